@@ -80,6 +80,11 @@ class CloseParams:
         """Every month of the creation window."""
         return period_range(self.period_from, self.period_to)
 
+    @property
+    def window_end(self) -> date:
+        """The last day of the creation window."""
+        return last_day(self.period_to)
+
     def closing_month_only(self) -> "CloseParams":
         """These settings with the creation window narrowed to the month being closed."""
         if not self.period_from <= self.period <= self.period_to:
