@@ -85,6 +85,20 @@ class CloseParams:
         """The last day of the creation window."""
         return last_day(self.period_to)
 
+    @property
+    def accrual_rules(self) -> dict[str, object]:
+        """The settings that decide what accrues in a given month, as JSON values."""
+        return {
+            "companies": sorted(self.companies),
+            "accrual_statuses": sorted(self.accrual_statuses),
+            "ap_doc_type": self.ap_doc_type,
+            "excluded_cost_centers": sorted(self.excluded_cost_centers),
+            "with_vat": self.with_vat,
+            "legal_name": self.legal_name,
+            "ap_posting_period": self.ap_posting_period,
+            "invoiced_from": self.invoiced_from and self.invoiced_from.isoformat(),
+        }
+
     def closing_month_only(self) -> "CloseParams":
         """These settings with the creation window narrowed to the month being closed."""
         if not self.period_from <= self.period <= self.period_to:

@@ -38,7 +38,7 @@ class Extracts:
 
         def read(table: str) -> DataFrame:
             if table == "ledger":
-                return checked(table, read_as_stored(table))
+                return conformed(table, read_as_stored(table))
             return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
         return cls(read, read_as_stored)
@@ -50,7 +50,7 @@ class Extracts:
         def read(table: str) -> DataFrame:
             if table not in frames:
                 raise SchemaError(f"{table} is missing")
-            return checked(table, frames[table])
+            return conformed(table, frames[table])
 
         return cls(read)
 
@@ -98,8 +98,8 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def checked(table: str, rows: DataFrame) -> DataFrame:
-    """`rows`, once it is known to hold the declared columns of `table`."""
+def conformed(table: str, rows: DataFrame) -> DataFrame:
+    """The declared columns of `table` in `rows`, after checking them. A ledger keeps all."""
     if faults := schema_faults(table, rows.schema):
         raise SchemaError("; ".join(faults))
-    return rows
+    return rows if table == "ledger" else rows.select(SCHEMAS[table].names)

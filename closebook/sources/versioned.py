@@ -41,10 +41,15 @@ class VersionedTable:
         self._partition_by = self._log.entry.get("partition_by", partition_by)
         self._compact = compact
 
+    @property
+    def version(self) -> int:
+        """The number of changes published so far."""
+        return self._log.number
+
     @property
     def exists(self) -> bool:
         """Whether any version was published."""
-        return self._log.number > 0
+        return self.version > 0
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -79,11 +84,19 @@ class VersionedTable:
         """Make `rows` the whole content of `partitions`; one without rows becomes empty."""
         self._swap(self._names(partitions), rows, notes, within=partitions)
 
-    def insert_missing(self, rows: DataFrame, on: list[str] | None = None) -> None:
-        """Add those `rows` that no stored row equals in the columns `on`, by default in all."""
-        if self._names(None):
-            rows = null_safe_filter(rows, self.read(), on or rows.columns, "left_anti")
-        self.append(rows)
+    def insert_missing(
+        self,
+        rows: DataFrame,
+        on: list[str] | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Add those `rows` that no stored row equals in the columns `on`, by default in all.
+
+        If `partitions` names all that the rows fall into, no others are read.
+        """
+        if stored := self._names(partitions):
+            rows = null_safe_filter(rows, self._read(stored), on or rows.columns, "left_anti")
+        self._swap([], rows, None, within=partitions)
 
     def rewrite(
         self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame], notes: Notes = None
