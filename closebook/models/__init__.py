@@ -1,5 +1,7 @@
-"""Predictions that help to prepare a close. Each job learns from the past and scores what came
-later, so its result shows how good the model is; the model classes score new rows.
+"""Predictions that help to prepare a close.
+
+Each job learns from the past and scores what came later, so its result also shows how good the
+model is.
 """
 
 from closebook.models.cost_centers import cost_center_suggestions

@@ -26,18 +26,19 @@ class Extracts:
         self._read_as_stored = read_as_stored or self._read
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Extracts":
+    def from_folder(cls, spark: SparkSession, folder: str, check: bool = False) -> "Extracts":
         """Tables kept as `<folder>/<table>.parquet`, read with their declared schemas.
 
-        The ledger is checked against its declared schema instead, and keeps its own column order
-        and any further columns, because the ledger reports pass them through.
+        With `check`, a table's stored schema is compared with the declared one on opening;
+        otherwise a missing column reads as null. The ledger is always checked, and keeps its own
+        column order and any further columns, because the ledger reports pass them through.
         """
 
         def read_as_stored(table: str) -> DataFrame:
             return spark.read.parquet(table_path(folder, table))
 
         def read(table: str) -> DataFrame:
-            if table == "ledger":
+            if check or table == "ledger":
                 return conformed(table, read_as_stored(table))
             return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 

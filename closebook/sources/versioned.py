@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.operators.joins import null_safe_filter
-from closebook.sources.versions import VersionLog
+from closebook.sources.versions import VersionLog, relative_name
 
 Notes = Mapping[str, Any] | None
 
@@ -110,7 +110,8 @@ class VersionedTable:
         if self._names(None):
             located = self.read().select(*keys.columns, "_metadata.file_path")
             hits = null_safe_filter(located, keys, keys.columns, "left_semi")
-            touched = [_name(row[0]) for row in hits.select("file_path").distinct().collect()]
+            paths = hits.select("file_path").distinct().collect()
+            touched = [relative_name(row.file_path) for row in paths]
         self._swap(touched, revise(self._read(touched)).orderBy(*keys.columns), notes)
 
     def _schema(self) -> StructType:
@@ -156,7 +157,7 @@ class VersionedTable:
         else:
             rows.write.parquet(folder)
         written = self._spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
-        return [_name(path) for path in written.inputFiles()]
+        return [relative_name(path) for path in written.inputFiles()]
 
     def _publish(self, schema: StructType, names: list[str], notes: Notes) -> None:
         self._log.publish(
@@ -169,10 +170,5 @@ class VersionedTable:
         )
 
 
-def _name(path: str) -> str:
-    """A data file's path relative to the table's root."""
-    return path[path.rindex("/data/") + 1 :]
-
-
 def _partition(name: str) -> str:
     return name.split("/")[-2].removeprefix("_part=")

@@ -6,11 +6,14 @@ published nothing, so readers keep seeing the version before.
 """
 
 import json
+import re
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_DATA_FOLDER = "data/v[0-9]+-[0-9a-f]+"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a version after this one had read the folder."""
@@ -58,3 +61,27 @@ class VersionLog:
         finally:
             stream.close()
         self.number = int(path.getName().removesuffix(".json"))
+
+
+def relative_name(path: str) -> str:
+    """A data file's path relative to its output folder."""
+    return path[path.rindex("/data/") + 1 :]
+
+
+def unused_files(spark: SparkSession, root: str) -> list[str]:
+    """The data files under `root` that the current version doesn't use.
+
+    They belong to earlier versions or to runs that stopped, and can be deleted once no job is
+    reading or writing the folder. The library never deletes them itself.
+    """
+    log = VersionLog(spark, root)
+    if not log.entry:
+        raise FileNotFoundError(f"nothing has been published at {root}")
+    used = set(log.entry["files"])
+    listing = spark.read.load(log.root, "binaryFile", recursiveFileLookup=True).inputFiles()
+    names = [relative_name(path) for path in listing if re.search(_DATA_FOLDER, path)]
+    return sorted(
+        f"{log.root}/{name}"
+        for name in names
+        if name not in used and re.match(_DATA_FOLDER, name)[0] not in used
+    )

@@ -20,23 +20,13 @@ _WAITS = schema_of(statement_id=ID, waiting_since=TIME, ended_at=TIME, is_overdu
 
 def follow_current_status(status_history: DataFrame, target: str) -> StreamJob:
     """Keep each statement's latest status and first change, from changes in any order."""
-    latest = F.max(F.struct("changed_at", "status_id"))
-    statuses = (
-        complete_history(status_history)
-        .groupBy("statement_id")
-        .agg(
-            latest["status_id"].alias("status_id"),
-            latest["changed_at"].alias("changed_at"),
-            F.min("changed_at").alias("first_changed_at"),
-        )
-    )
-    table = VersionedTable(status_history.sparkSession, f"{target}/current_status")
-    table.ensure(statuses.schema)
+    changes = complete_history(status_history).withColumn("first_changed_at", F.col("changed_at"))
+    table = VersionedTable(changes.sparkSession, f"{target}/current_status").ensure(changes.schema)
 
-    def apply(updates: DataFrame) -> None:
-        _replace_statements(table, updates, updates)
+    def apply(batch: DataFrame) -> None:
+        table.rewrite(batch.select("statement_id"), lambda stored: _condensed(stored.union(batch)))
 
-    return StreamJob(for_each_batch(statuses, apply).outputMode("update"), target, table.read)
+    return StreamJob(for_each_batch(changes, apply), target, table.read)
 
 
 def follow_overdue_approvals(
@@ -65,7 +55,11 @@ def follow_overdue_approvals(
             .withColumn("is_overdue", is_overdue)
             .where("is_overdue OR ended_at IS NULL")
         )
-        _replace_statements(waits, affected, reviewed, {"latest_change": latest_change})
+        waits.rewrite(
+            affected,
+            lambda stored: anti_join(stored, affected, "statement_id").unionByName(reviewed),
+            notes={"latest_change": latest_change},
+        )
 
     def alerts() -> DataFrame:
         return waits.read().where("is_overdue").drop("is_overdue")
@@ -73,6 +67,15 @@ def follow_overdue_approvals(
     return StreamJob(for_each_batch(complete_history(status_history), apply), target, alerts)
 
 
+def _condensed(changes: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("changed_at", "status_id"))
+    return changes.groupBy("statement_id").agg(
+        latest["status_id"].alias("status_id"),
+        latest["changed_at"].alias("changed_at"),
+        F.min("first_changed_at").alias("first_changed_at"),
+    )
+
+
 def _waits(changes: DataFrame, waiting_statuses: DataFrame) -> DataFrame:
     return (
         with_next(changes, ["statement_id"], ["changed_at", "status_id"], "following")
@@ -84,11 +87,3 @@ def _waits(changes: DataFrame, waiting_statuses: DataFrame) -> DataFrame:
 
 def _lasts_beyond(limit: timedelta, now: Column) -> Column:
     return F.coalesce("ended_at", now) - F.col("waiting_since") > F.lit(limit)
-
-
-def _replace_statements(
-    table: VersionedTable, statements: DataFrame, rows: DataFrame, notes: dict | None = None
-) -> None:
-    """Make `rows` all that `table` holds about `statements`."""
-    ids = statements.select("statement_id")
-    table.rewrite(ids, lambda old: anti_join(old, ids, "statement_id").unionByName(rows), notes)
