@@ -95,8 +95,9 @@ def statement_amount_outliers(
         .distinct()
     )
     median = {"median_amount": Fraction(1, 2)}
-    medians = exact_quantiles(entries, ["subcontract_id"], "converted_amount", median, "entry_count")
-    judged = medians.where(F.col("entry_count") >= min_entries)
+    judged = exact_quantiles(
+        entries, ["subcontract_id"], "converted_amount", median, count="entry_count"
+    ).where(F.col("entry_count") >= min_entries)
     return (
         skew_safe_join(entries, judged, "subcontract_id")
         .where(F.col("converted_amount") > F.col("median_amount") * times_median)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.codes import code
 from closebook.functions.money import money_total
+from closebook.operators.bitsets import BLOCK, in_both, pack_numbers
 from closebook.operators.joins import semi_join, skew_safe_join
 from closebook.reports.rules import LINE_KEY
 from closebook.sources.extracts import Source, open_extracts
@@ -64,30 +65,31 @@ def invoice_allocation_trace(spark: SparkSession, source: Source) -> DataFrame:
     """Trace every invoice through statements and lines to cost centres, to where the trail ends."""
     tables = open_extracts(spark, source)
     billed = tables.statements.select("statement_id", "invoice_id").dropna().distinct()
-    lines = tables.statement_lines.select(*LINE_KEY).distinct()
     charges = tables.line_allocations.select(*LINE_KEY, code("cost_center")).dropna()
+    existing = pack_numbers(tables.statement_lines, ["statement_id"], "line_id", "existing")
+    charged = pack_numbers(charges, ["statement_id", "cost_center"], "line_id", "charged")
+    blocks = existing.join(charged, ["statement_id", BLOCK], "left")
+    traced = skew_safe_join(billed, blocks, "statement_id")
 
-    allocated = charges.select(*LINE_KEY).distinct().withColumn("is_allocated", F.lit(True))
-    lines_by_statement = (
-        lines.join(allocated, list(LINE_KEY), "left")
-        .groupBy("statement_id")
-        .agg(F.count("*").alias("lines"), F.count("is_allocated").alias("allocated"))
-    )
-    line_counts = (
-        skew_safe_join(billed, lines_by_statement, "statement_id", "left")
-        .groupBy("invoice_id")
+    # One row per block of an invoice's lines, and one per cost centre that it is charged to.
+    is_block = F.col(BLOCK).isNotNull()
+    counts = (
+        traced.groupingSets(
+            [("invoice_id", "statement_id", BLOCK), ("invoice_id", "cost_center")],
+            *("invoice_id", "statement_id", BLOCK, "cost_center"),
+        )
         .agg(
-            F.count("*").alias("statement_count"),
-            F.sum("lines").alias("line_count"),
-            F.sum("allocated").alias("allocated_lines"),
+            F.bit_count(F.bit_or("existing")).alias("lines"),
+            F.bit_count(F.bit_or(in_both("existing", "charged"))).alias("allocated"),
         )
-    )
-    centers = semi_join(charges, lines, LINE_KEY).drop("line_id").distinct()
-    center_counts = (
-        skew_safe_join(billed, centers, "statement_id")
         .groupBy("invoice_id")
-        .agg(F.count_distinct("cost_center").alias("center_count"))
+        .agg(
+            F.sum(F.when(is_block, F.col("lines"))).alias("line_count"),
+            F.sum(F.when(is_block, F.col("allocated"))).alias("allocated_lines"),
+            F.count(F.when(F.col("allocated") > 0, F.col("cost_center"))).alias("center_count"),
+        )
     )
+    statements = billed.groupBy("invoice_id").agg(F.count("*").alias("statement_count"))
     trail = (
         F.when(F.col("statement_count") == 0, "no_statement")
         .when(F.col("line_count") == 0, "no_line")
@@ -98,8 +100,8 @@ def invoice_allocation_trace(spark: SparkSession, source: Source) -> DataFrame:
     return (
         tables.invoices.select("invoice_id")
         .distinct()
-        .join(line_counts, "invoice_id", "left")
-        .join(center_counts, "invoice_id", "left")
+        .join(statements, "invoice_id", "left")
+        .join(counts, "invoice_id", "left")
         .fillna(0, ["statement_count", "line_count", "allocated_lines", "center_count"])
         .withColumn("trail", trail)
     )

@@ -1,6 +1,7 @@
 """Splitting whole amounts in proportion to weights, without losing or gaining a unit."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def apportion(
     )
     base = F.lit(_DIGIT_BASE).cast("decimal(9,0)")
     for place in _DIGIT_PLACES:
-        digit = (_quotient(F.col(total), F.lit(place)) % _DIGIT_BASE).cast("decimal(8,0)")
+        lower_digits = F.col(total) % Decimal(place * _DIGIT_BASE)
+        digit = _quotient(lower_digits, F.lit(place)).cast("decimal(8,0)")
         dividend = F.col("_rest") * base + digit * F.col("_running")
         worth = F.col("_worth") * base + _quotient(dividend, F.col("_overall"))
         steps = steps.withColumns(

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from closebook.functions.names import quoted
+
 Keys = str | Sequence[str]
 
 _MAX_TILED_KEYS = 1_000
@@ -91,7 +93,7 @@ def _band_counts(rows: DataFrame, keys: list[str], tile_rows: int, name: str) ->
 
 def _tiled(rows: DataFrame, tiles: DataFrame, keys: list[str], own: str, across: str) -> DataFrame:
     """Put each row in one band of its own side, and repeat it for every band of the other."""
-    hashable = [rows[i] for i, f in enumerate(rows.schema) if isinstance(f.dataType, AtomicType)]
+    hashable = quoted(f.name for f in rows.schema if isinstance(f.dataType, AtomicType))
     return (
         rows.join(tiles, keys, "left")
         .withColumn(own, F.pmod(F.xxhash64(*hashable), _at_least_one(own)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from closebook.analysis.accruals import ITEM, split_over_centers
 from closebook.analysis.vendors import awaiting_invoice
 from closebook.functions.money import WHOLE_UNITS, whole_units
+from closebook.functions.names import quoted
 from closebook.operators.joins import skew_safe_join
 from closebook.params import DEFAULTS, CloseParams
 from closebook.reports import accrual_amounts, open_retentions
@@ -131,4 +132,4 @@ def _with_sums(
     """Ledger `rows` with `measure` set to the whole-unit sum of their entries' `amount`."""
     sums = entries.withColumns(key).groupBy(*key).agg(whole_units(F.sum("amount")).alias(measure))
     matched = skew_safe_join(rows.drop(measure).withColumns(key), sums, list(key), "left")
-    return matched.select(rows.columns)
+    return matched.select(quoted(rows.columns))

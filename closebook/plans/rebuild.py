@@ -39,9 +39,8 @@ def ledger_rebuild(
         .groupBy(*month)
         .agg(money_total("booked_cost").alias("booked_cost"))
         .where(F.col("booked_cost") != 0)
-        .withColumns(
-            {"period": F.col("posting_period"), "source_rows": F.lit(0), "origin": F.lit("payables")}
-        )
+        .withColumn("period", F.col("posting_period"))
+        .withColumns({"source_rows": F.lit(0), "origin": F.lit("payables")})
     )
     target = target or scratch_folder(spark, "rebuilt-ledger")
     table = VersionedTable(spark, target, partition_by="posting_period")

@@ -198,5 +198,6 @@ def accrue(
     rows = look_up(rows, invoices, "invoice_id", [*columns, "invoice_period"])
     rows = rows.where(rules.invoiced_in_another_month())
     rows = look_up(rows, subcontracts, "subcontract_id", columns)
-    rows = look_up(rows, rules.charged_centers(tables, params), "statement_id", columns)
+    join = skew_safe_join if "cost_center" in columns else semi_join
+    rows = join(rows, rules.charged_centers(tables, params), "statement_id")
     return rows.select(*columns).distinct()

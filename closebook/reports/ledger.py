@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.names import quoted
 from closebook.functions.periods import first_day
 from closebook.operators.joins import fan_out_join, skew_safe_join
 from closebook.params import DEFAULTS, CloseParams
@@ -67,9 +68,9 @@ def attach_accruals(ledger: DataFrame, amounts: DataFrame, period: str) -> DataF
         .withColumns(key)
         .select(*key, F.col("converted_amount").alias("accrual_amount"))
     )
-    # The further sort columns let the rows of one large project spread over several partitions.
     pairs = skew_safe_join(posted, accrued, list(key)).drop(*key)
-    return pairs.orderBy(pairs[1], "cost_item", "accrual_amount")
+    # The further sort columns let the rows of one large project spread over several partitions.
+    return pairs.orderBy(quoted(ledger.columns)[1], "cost_item", "accrual_amount")
 
 
 def attach_retentions(ledger: DataFrame, retentions: DataFrame) -> DataFrame:

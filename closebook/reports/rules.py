@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebook.functions.codes import code, code_in, label_in, payable_folio, withholds_vat
 from closebook.functions.money import converted
 from closebook.functions.periods import day_of, period_of
-from closebook.operators.joins import semi_join
+from closebook.operators.bitsets import BLOCK, in_both, pack_numbers
 from closebook.params import CloseParams
 from closebook.sources.extracts import Extracts
 
@@ -108,8 +108,15 @@ def accruing_allocations(tables: Extracts, params: CloseParams) -> DataFrame:
 
 
 def charged_centers(tables: Extracts, params: CloseParams) -> DataFrame:
-    """The accruing allocations that belong to an existing line."""
-    return semi_join(accruing_allocations(tables, params), tables.statement_lines, LINE_KEY)
+    """The accruing cost centres of each statement's existing lines, at most once per 64 lines."""
+    center = ("statement_id", "cost_center")
+    charged = pack_numbers(accruing_allocations(tables, params), center, "line_id", "charged")
+    existing = pack_numbers(tables.statement_lines, ["statement_id"], "line_id", "existing")
+    return (
+        charged.join(existing, ["statement_id", BLOCK])
+        .where(in_both("charged", "existing") != 0)
+        .select(*center)
+    )
 
 
 def invoiced_in_another_month() -> Column:

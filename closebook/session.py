@@ -10,6 +10,9 @@ RECOMMENDED_SETTINGS = {
     # Hot join keys and hot output partitions are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The jobs share most of their steps, so keep and reuse the code generated for these.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python line behind every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -35,7 +35,10 @@ class Extracts:
         """
 
         def read_as_stored(table: str) -> DataFrame:
-            return spark.read.parquet(table_path(folder, table))
+            try:
+                return spark.read.parquet(table_path(folder, table))
+            except AnalysisException as error:
+                raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error
 
         def read(table: str) -> DataFrame:
             if check or table == "ledger":
@@ -78,8 +81,6 @@ class Extracts:
             return schema_faults(table, self._read_as_stored(table).schema)
         except SchemaError as error:
             return [str(error)]
-        except AnalysisException as error:
-            return [f"{table} cannot be read ({error.getCondition()})"]
 
 
 Source = str | Mapping[str, DataFrame] | Extracts

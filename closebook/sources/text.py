@@ -18,12 +18,20 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-STATEMENT_FIELDS = ("statement_id", "statement_no", "created_at", "approved_at", "amount", "fx_rate")
+STATEMENT_FIELDS = (
+    "statement_id",
+    "statement_no",
+    "created_at",
+    "approved_at",
+    "amount",
+    "fx_rate",
+)
 
 # Dates are year/month/day, with or without a time of day.
 _TEXT_DATE = r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"

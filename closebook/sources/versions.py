@@ -51,7 +51,7 @@ class VersionLog:
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentWriteError(f"{self.root} was changed by another job; run this one again")
+            raise ConcurrentWriteError(f"{self.root} was changed by another job; run again")
         self.number, self.entry = self.number + 1, entry
 
     def _load(self, path: Any) -> None:

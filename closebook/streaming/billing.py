@@ -44,7 +44,9 @@ def follow_invoice_matches(
     matches = (
         claims.join(issues, ["invoice_id", "lane"])
         .where(invoiced_in_another_month())
-        .select("statement_id", "invoice_id", "created_period", "invoice_period", "converted_amount")
+        .select(
+            "statement_id", "invoice_id", "created_period", "invoice_period", "converted_amount"
+        )
     )
     folder = f"{target}/invoice_matches"
 

@@ -45,20 +45,20 @@ def follow_overdue_approvals(
     def apply(batch: DataFrame) -> None:
         history.append(batch)
         earlier = F.lit(waits.notes.get("latest_change")).cast(TIME)
-        latest_change = batch.agg(F.greatest(F.max("changed_at"), earlier).cast("string")).first()[0]
-        is_overdue = _lasts_beyond(limit, F.lit(latest_change).cast(TIME))
+        (now,) = batch.agg(F.greatest(F.max("changed_at"), earlier).cast("string")).first()
+        is_overdue = _lasts_beyond(limit, F.lit(now).cast(TIME))
 
         newly_due = waits.read().where(~F.col("is_overdue") & is_overdue)
         affected = batch.select("statement_id").union(newly_due.select("statement_id"))
-        reviewed = (
+        recomputed = (
             _waits(semi_join(history.read(), affected, "statement_id").distinct(), waiting)
             .withColumn("is_overdue", is_overdue)
             .where("is_overdue OR ended_at IS NULL")
         )
         waits.rewrite(
             affected,
-            lambda stored: anti_join(stored, affected, "statement_id").unionByName(reviewed),
-            notes={"latest_change": latest_change},
+            lambda stored: anti_join(stored, affected, "statement_id").unionByName(recomputed),
+            notes={"latest_change": now},
         )
 
     def alerts() -> DataFrame:

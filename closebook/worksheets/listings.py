@@ -89,4 +89,4 @@ def staged_retentions(
 def ledger_by_project(spark: SparkSession, source: Source) -> DataFrame:
     """List the ledger in the order of its second column, nulls first, as its report is sorted."""
     ledger = open_extracts(spark, source).ledger
-    return ledger.orderBy(ledger[1], "posting_period", "cost_item", "booked_cost")
+    return ledger.orderBy(2, "posting_period", "cost_item", "booked_cost")
