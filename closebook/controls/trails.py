@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebook.functions.codes import code
 from closebook.functions.money import money_total
 from closebook.operators.bitsets import BLOCK, in_both, pack_numbers
-from closebook.operators.joins import semi_join, skew_safe_join
+from closebook.operators.joins import semi_join, skew_safe_join, with_all_partners
 from closebook.reports.rules import LINE_KEY
 from closebook.sources.extracts import Source, open_extracts
 
@@ -18,7 +18,7 @@ def origin_subcontracts(spark: SparkSession, source: Source) -> DataFrame:
     subcontracts = tables.subcontracts.select(
         "origin_id", "subcontract_id", "contract_no", "contract_seq", code("vendor_tax_id")
     )
-    return skew_safe_join(origins.distinct(), subcontracts.distinct(), "origin_id", "left")
+    return with_all_partners(origins.distinct(), subcontracts.distinct(), "origin_id")
 
 
 def line_cost_centers(spark: SparkSession, source: Source) -> DataFrame:

@@ -21,6 +21,7 @@ _AGE_LIMITS = (1, 2, 3, 5, 8, 12)
 _TREND_LIMITS = (0.6, 0.8, 1.0, 1.2)
 # Every stage is credited with this many months without growth, which steadies the rare ones.
 _FLAT_MONTHS = 10
+_MAX_GROWTH = 4
 _STAGE = ["age_band", "trend_band"]
 
 
@@ -39,7 +40,9 @@ def project_cost_forecast(
         .groupBy(code("project_code"), "posting_period")
         .agg(money_total("booked_cost").alias("cost"), F.count("*").alias("rows"))
     )
-    typical_growth = F.percentile_approx(F.col("next_cost").cast("double") / F.col("level"), 0.5)
+    # Clipped and cut to three decimals, growth has few enough values for an exact median.
+    ratio = F.col("next_cost").cast("double") / F.col("level")
+    typical_growth = F.median(F.round(F.least(F.greatest(ratio, F.lit(0)), F.lit(_MAX_GROWTH)), 3))
     growth = (typical_growth * F.count("*") + _FLAT_MONTHS) / (F.count("*") + _FLAT_MONTHS)
     stages = (
         months.where((period < params.period) & (F.col("level") > 0))

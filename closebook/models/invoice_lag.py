@@ -54,25 +54,27 @@ class InvoiceLagModel:
     def fit(cls, cases: DataFrame) -> "InvoiceLagModel":
         """Learn from statements with a `vendor`, which may be null, and their `lag_days`."""
         lag = F.col("lag_days")
-        log_wait = F.when(lag >= 0, F.log1p(lag))
+        # Decimal sums don't depend on the order of rows, so the same cases give the same model.
+        log_wait = F.when(lag >= 0, F.log1p(lag)).cast("decimal(8,6)")
         vendors = cases.groupBy("vendor").agg(
             F.count(log_wait).alias("waits"),
             F.sum(log_wait).alias("log_sum"),
-            (F.var_pop(log_wait) * F.count(log_wait)).alias("squares"),
+            F.sum(log_wait * log_wait).alias("square_sum"),
             F.count_if(lag < 0).alias("early"),
             F.sum(F.when(lag < 0, -lag)).alias("days_early"),
         )
         waits, early = F.sum("waits"), F.sum("early")
+        scatter = F.col("square_sum") - F.col("log_sum") * F.try_divide("log_sum", "waits")
         mean, variance, early_share, early_days = vendors.agg(
             F.try_divide(F.sum("log_sum"), waits),
-            F.try_divide(F.sum("squares"), waits - F.count("log_sum")),
+            F.try_divide(F.sum(scatter), waits - F.count("log_sum")),
             F.try_divide(early, early + waits),
             F.try_divide(F.sum("days_early"), early),
         ).first()
         return cls(
-            vendors=vendors.select("vendor", "waits", "log_sum"),
-            mean=mean or 0.0,
-            variance=max(variance or 0.0, _LEAST_VARIANCE),
+            vendors=vendors.select("vendor", "waits", F.col("log_sum").cast("double")),
+            mean=float(mean or 0),
+            variance=max(float(variance or 0), _LEAST_VARIANCE),
             early_share=early_share or 0.0,
             early_days=early_days or 1.0,
         )

@@ -32,6 +32,16 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inne
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def with_all_partners(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
+    """A left join for keys that may have countless `partners`.
+
+    Spark cannot split the optional side of an outer join, so the rows without a partner are found
+    apart from the inner join.
+    """
+    alone = anti_join(rows, partners, on)
+    return skew_safe_join(rows, partners, on).unionByName(alone, allowMissingColumns=True)
+
+
 def look_up(rows: DataFrame, other: DataFrame, on: Keys, wanted: Iterable[str]) -> DataFrame:
     """Inner-join `rows` to those `wanted` columns that `other` has.
 

@@ -6,7 +6,7 @@ Copies of a row in the first table are kept. Copies in the tables that it is lin
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.codes import code, payable_folio
-from closebook.operators.joins import anti_join, look_up, semi_join, skew_safe_join
+from closebook.operators.joins import look_up, semi_join, skew_safe_join, with_all_partners
 from closebook.params import DEFAULTS, CloseParams
 from closebook.reports import rules
 from closebook.reports.rules import LINE_KEY, LOGGED_STATUS_KEY
@@ -47,7 +47,7 @@ def invoices_with_statements(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_extracts(spark, source)
     statements = tables.statements.select("invoice_id", "statement_id", "statement_no").distinct()
     invoices = tables.invoices.select("invoice_id", code("folio"))
-    return skew_safe_join(statements, invoices, "invoice_id", "right")
+    return with_all_partners(invoices, statements, "invoice_id")
 
 
 def lines_with_allocations(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,12 +64,9 @@ def allocation_paths(
     tables = open_extracts(spark, source)
     billed = invoices_with_statements(spark, tables)
     posted = semi_join(billed, rules.posting_documents(tables, params), "folio").distinct()
-    # An outer join cannot split its optional side, where one statement may have countless lines.
-    paths = skew_safe_join(posted, lines_with_allocations(spark, tables).distinct(), "statement_id")
-    without_lines = anti_join(posted, tables.statement_lines, "statement_id")
-    return paths.unionByName(without_lines, allowMissingColumns=True).select(
-        "invoice_id", "folio", "statement_no", *LINE_KEY, "cost_center"
-    )
+    lines = lines_with_allocations(spark, tables).distinct()
+    paths = with_all_partners(posted, lines, "statement_id")
+    return paths.select("invoice_id", "folio", "statement_no", *LINE_KEY, "cost_center")
 
 
 def invoice_payables(spark: SparkSession, source: Source) -> DataFrame:

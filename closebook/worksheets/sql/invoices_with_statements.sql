@@ -1,3 +1,3 @@
-SELECT invoice_id, statement_id, statement_no, rtrim(folio, ' ') AS folio
+SELECT invoice_id, rtrim(folio, ' ') AS folio, statement_id, statement_no
 FROM invoices
 LEFT JOIN (SELECT DISTINCT invoice_id, statement_id, statement_no FROM statements) USING (invoice_id)
