@@ -8,6 +8,7 @@ from closebook.analysis.accruals import (
     accrual_totals,
 )
 from closebook.analysis.invoicing import invoice_lag_triangle, uninvoiced_statements
+from closebook.analysis.journal import accrual_journal
 from closebook.analysis.ledger import ledger_period_shifts, project_cost_to_date
 from closebook.analysis.retentions import (
     org_tree_retentions,
@@ -33,6 +34,7 @@ __all__ = [
     "accrual_aging",
     "accrual_audit_sample",
     "accrual_cost_center_split",
+    "accrual_journal",
     "accrual_rollforward",
     "accrual_subtotals",
     "accrual_totals",

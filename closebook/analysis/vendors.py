@@ -90,7 +90,7 @@ def vendor_exposure(
 def awaiting_invoice(tables: Extracts, params: CloseParams, columns: Sequence[str]) -> DataFrame:
     """The distinct `columns` of accruals created by the closing month and invoiced after it."""
     up_to_close = replace(params, period_to=params.closing_month_only().period_to)
-    rows = accrual_rows(tables, up_to_close, (*columns, "invoice_period"))
+    rows = accrual_rows(tables, up_to_close, list(dict.fromkeys([*columns, "invoice_period"])))
     return rows.where(F.col("invoice_period") > params.period).select(*columns).distinct()
 
 

@@ -12,10 +12,12 @@ from closebook.controls.payables import (
     ap_posting_cutoff,
     folio_near_matches,
     invoice_ap_match,
+    repeated_ap_postings,
     statement_ap_amount_match,
 )
 from closebook.controls.statements import (
     duplicate_billing,
+    fx_rate_exceptions,
     statement_amount_outliers,
     statement_validation,
 )
@@ -33,12 +35,14 @@ __all__ = [
     "broken_links",
     "duplicate_billing",
     "folio_near_matches",
+    "fx_rate_exceptions",
     "invoice_allocation_trace",
     "invoice_ap_match",
     "ledger_accrual_gaps",
     "ledger_retention_gaps",
     "line_cost_centers",
     "origin_subcontracts",
+    "repeated_ap_postings",
     "retention_exceptions",
     "source_key_audit",
     "statement_amount_outliers",

@@ -113,3 +113,30 @@ def folio_near_matches(
     )
     rivalry = unmatched.groupBy("loose").agg((F.count("*") == 2).alias("is_unique"))
     return skew_safe_join(suggestions, rivalry, "loose").drop("loose")
+
+
+def repeated_ap_postings(
+    spark: SparkSession, source: Source, params: CloseParams = DEFAULTS
+) -> DataFrame:
+    """Find invoices that were posted again after their first month, and by how much.
+
+    A later posting is either a correction to a closed month or a double booking. Documents with a
+    malformed month don't count.
+    """
+    posted_first = F.min_by("posted", "posting_period")
+    return (
+        rules.posting_documents(open_extracts(spark, source), params)
+        .where(F.col("folio").isNotNull() & is_period("posting_period"))
+        .distinct()
+        .groupBy("folio", "posting_period")
+        .agg(money_total("doc_amount").alias("posted"))
+        .groupBy("folio")
+        .agg(
+            F.count("*").alias("month_count"),
+            F.min("posting_period").alias("first_period"),
+            F.max("posting_period").alias("last_period"),
+            posted_first.alias("posted_first"),
+            (F.sum("posted") - posted_first).alias("posted_later"),
+        )
+        .where(F.col("month_count") > 1)
+    )

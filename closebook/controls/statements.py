@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.findings import names_that_hold
+from closebook.functions.money import CONVERTED_TOTAL
 from closebook.operators.joins import mark_matches, skew_safe_join
 from closebook.operators.ordering import exact_quantiles, with_previous
 from closebook.reports.rules import statement_facts
@@ -103,3 +104,31 @@ def statement_amount_outliers(
         .where(F.col("converted_amount") > F.col("median_amount") * times_median)
         .select(*entry, "median_amount", "entry_count")
     )
+
+
+def fx_rate_exceptions(spark: SparkSession, source: Source, factor: int = 2) -> DataFrame:
+    """Find statements converted at over `factor` times their subcontract's rate, or as far under.
+
+    Such a rate is that of another currency, or none. `misstatement` is what it adds to the amount
+    in home currency. A subcontract stored with several rates is judged by the nearest.
+    """
+    tables = open_extracts(spark, source)
+    rate, lowest, highest = F.col("fx_rate"), F.col("lowest"), F.col("highest")
+    agreed = (
+        tables.subcontracts.where(rate > 0)
+        .groupBy("subcontract_id")
+        .agg(F.min(rate).alias("lowest"), F.max(rate).alias("highest"))
+    )
+    nearest = F.when(rate > highest, highest).otherwise(lowest)
+    return (
+        skew_safe_join(tables.statements, agreed, "subcontract_id")
+        .where((rate > highest * factor) | (rate * factor < lowest))
+        .select(
+            "statement_id",
+            "subcontract_id",
+            "fx_rate",
+            nearest.alias("contract_rate"),
+            (F.col("amount") * (rate - nearest)).cast(CONVERTED_TOTAL).alias("misstatement"),
+        )
+        .distinct()
+    )

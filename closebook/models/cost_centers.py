@@ -34,13 +34,19 @@ class CostCenterModel:
         outcomes = charges.groupingSets(
             [(*LINE_KEY, "cost_center"), LINE_KEY], *LINE_KEY, "cost_center"
         ).count()
-        is_center = F.col("cost_center").isNotNull()
-        best = F.max(F.when(is_center, F.struct("lines", "cost_center")))
-        return cls(
+        # Descriptions repeat a lot, so they are counted before they are split into words.
+        by_source = [("description", "cost_center"), ("subcontract_id", "cost_center")]
+        tallies = (
             lines.join(outcomes, list(LINE_KEY))
-            .select(F.explode(_cues()).alias("cue"), "cost_center")
+            .groupingSets(by_source, "description", "subcontract_id", "cost_center")
+            .agg(F.count("*").alias("lines"), (F.grouping("description") == 0).alias("is_text"))
+        )
+        cues = F.when(F.col("is_text"), _text_cues()).otherwise(_subcontract_cues())
+        best = F.max(F.when(F.col("cost_center").isNotNull(), F.struct("lines", "cost_center")))
+        return cls(
+            tallies.select(F.explode(cues).alias("cue"), "cost_center", "lines")
             .groupBy("cue", "cost_center")
-            .agg(F.count("*").alias("lines"))
+            .agg(F.sum("lines").alias("lines"))
             .groupBy("cue")
             .agg(
                 best["cost_center"].alias("suggested_center"),
@@ -50,7 +56,8 @@ class CostCenterModel:
 
     def suggest(self, lines: DataFrame) -> DataFrame:
         """One `suggested_center` per line; null only if the model has learned nothing."""
-        cued = lines.select(*LINE_KEY, F.explode(_cues()).alias("cue"))
+        cues = F.concat(_text_cues(), _subcontract_cues())
+        cued = lines.select(*LINE_KEY, F.explode(cues).alias("cue"))
         best = F.max(F.struct("reliability", "suggested_center"))
         return (
             skew_safe_join(cued, self.cues, "cue", "left")
@@ -77,20 +84,22 @@ def cost_center_suggestions(
 
 
 def dated_lines(tables: Extracts) -> DataFrame:
-    """Each line once, in lower case, with its statement's first `created_at` and subcontract."""
+    """The distinct lines, in lower case, with their statement's first time and subcontract."""
     statements = (
         tables.statements.where(F.col("created_at").isNotNull())
         .groupBy("statement_id")
         .agg(*[F.min(name).alias(name) for name in ("created_at", "subcontract_id")])
     )
-    lines = tables.statement_lines.groupBy(*LINE_KEY).agg(
-        F.max(F.lower("description")).alias("description")
-    )
+    lines = tables.statement_lines.where(F.col("line_id").isNotNull())
+    lines = lines.withColumn("description", F.lower("description")).distinct()
     return skew_safe_join(lines, statements, "statement_id")
 
 
-def _cues() -> Column:
-    """A line's words, its subcontract id, and the empty cue that all lines share."""
+def _text_cues() -> Column:
+    """The different words of a description, and the empty cue that all lines share."""
     words = F.regexp_extract_all(F.coalesce("description", F.lit("")), F.lit(r"\p{L}+"), 0)
-    subcontract = F.coalesce(F.col("subcontract_id").cast("string"), F.lit(""))
-    return F.array_union(words, F.array(subcontract, F.lit("")))
+    return F.array_union(words, F.array(F.lit("")))
+
+
+def _subcontract_cues() -> Column:
+    return F.array(F.col("subcontract_id").cast("string"))

@@ -39,8 +39,12 @@ def apportion(
         digit = _quotient(lower_digits, F.lit(place)).cast("decimal(8,0)")
         dividend = F.col("_rest") * base + digit * F.col("_running")
         worth = F.col("_worth") * base + _quotient(dividend, F.col("_overall"))
+        leading_zeros = F.when(F.abs(total) < place, 0)
         steps = steps.withColumns(
-            {"_worth": worth.cast(WHOLE_UNITS), "_rest": dividend % F.col("_overall")}
+            {
+                "_worth": leading_zeros.otherwise(worth.cast(WHOLE_UNITS)),
+                "_rest": leading_zeros.otherwise(dividend % F.col("_overall")),
+            }
         )
     gained = F.col("_worth") - F.lag("_worth", default=0).over(parts)
     return steps.select(*rows.columns, gained.cast(WHOLE_UNITS).alias(share))

@@ -10,18 +10,16 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.analysis.accruals import ITEM, split_over_centers
-from closebook.analysis.vendors import awaiting_invoice
+from closebook.analysis.journal import provided_shares
 from closebook.functions.money import WHOLE_UNITS, whole_units
 from closebook.functions.names import quoted
 from closebook.operators.joins import skew_safe_join
 from closebook.params import DEFAULTS, CloseParams
 from closebook.reports import accrual_amounts, open_retentions
-from closebook.reports.accruals import narrowed_to_window
 from closebook.reports.ledger import COST_ITEM_KEY, PROJECT_KEY, match_columns
 from closebook.reports.rules import retention_balance
 from closebook.sources.extracts import Extracts, Source, open_extracts
-from closebook.sources.scratch import materialize, scratch_folder
+from closebook.sources.scratch import scratch_folder
 from closebook.sources.versioned import VersionedTable
 
 MEASURES = ("provision_cost", "statement_provisions", "retentions")
@@ -91,17 +89,10 @@ def ledger_provision_cost(
     share of the month's statements that were still waiting for their invoice. Statements are split
     by their allocations here, so the measure can be added up over cost items.
     """
-    params = params.closing_month_only()
-    tables = narrowed_to_window(open_extracts(spark, source), params)
-    waiting = awaiting_invoice(tables, params, (*PROJECT_KEY, *ITEM, "cost_center"))
-    waiting = materialize(waiting, "waiting-accruals")
-    # A statement whose subcontract is stored under several projects is provided for only once.
-    owners = waiting.groupBy("statement_id").agg(F.min(F.struct(*PROJECT_KEY)).alias("owner"))
-    shares = split_over_centers(waiting, tables.line_allocations).join(owners, "statement_id")
-
+    tables = open_extracts(spark, source)
+    shares = provided_shares(tables, params).select(*PROJECT_KEY, "cost_center", "center_share")
     ledger = stored_ledger(spark, tables, target)
-    booked = ledger.read([params.period]).select(*COST_ITEM_KEY, "booked_cost")
-    entries = booked.union(shares.select("owner.*", "cost_center", "center_share"))
+    entries = ledger.read([params.period]).select(*COST_ITEM_KEY, "booked_cost").union(shares)
     _post_month(ledger, params.period, "provision_cost", entries.toDF(*COST_ITEM_KEY, "amount"))
     return ledger.read()
 

@@ -1,32 +1,9 @@
-WITH waiting AS (
-    SELECT * FROM {eligible_allocations} WHERE created_period = '201912' AND invoice_period > '201912'
-),
-totals AS (
-    SELECT statement_id, round(max(converted_amount))::HUGEINT AS total, min([company_id, project_code]) AS owner
-    FROM waiting
-    GROUP BY ALL
-),
-weights AS (
-    SELECT statement_id, rtrim(cost_center, ' ') AS cost_center, (sum(allocated_amount) * 10000)::HUGEINT AS weight
-    FROM (SELECT DISTINCT * FROM line_allocations)
-    GROUP BY ALL
-),
-laid_out AS (
-    SELECT *, sum(weight) OVER (PARTITION BY statement_id ORDER BY cost_center) AS running,
-           sum(weight) OVER (PARTITION BY statement_id) AS overall
-    FROM totals
-    JOIN weights USING (statement_id)
-    SEMI JOIN waiting USING (statement_id, cost_center)
-    WHERE weight > 0
-),
-costs(company_id, project_code, cost_item, amount) AS (
+WITH costs(company_id, project_code, cost_item, amount) AS (
     SELECT rtrim(company_id, ' '), rtrim(project_code, ' '), rtrim(cost_item, ' '), booked_cost
     FROM ledger
     WHERE posting_period = '201912'
     UNION ALL
-    SELECT owner[1], owner[2], cost_center,
-           (total * running // overall - total * (running - weight) // overall)::DECIMAL(25, 0)
-    FROM laid_out
+    SELECT company_id, project_code, cost_center, center_share FROM {provided_shares}
 )
 SELECT stored.* REPLACE (if(posting_period = '201912', round(cost)::DECIMAL(25, 0), NULL) AS provision_cost)
 FROM {ledger_add_measures} stored

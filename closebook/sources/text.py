@@ -84,7 +84,7 @@ def load_statement_text(spark: SparkSession, folder: str, target: str) -> Screen
 
 def text_date(name: str) -> Column:
     """The date in the year/month/day text of column `name`; null if there is no such moment."""
-    moment = F.translate(name, "/", "-").try_cast("timestamp_ntz")
+    moment = F.replace(name, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
     return F.when(F.col(name).rlike(_TEXT_DATE), moment.cast("date"))
 
 
@@ -96,23 +96,28 @@ def _parsed_statements(records: DataFrame) -> DataFrame:
         "amount": F.col("amount").try_cast(MONEY),
         "fx_rate": F.col("fx_rate").try_cast(RATE),
     }
-    unreadable = {name: F.col(name).isNotNull() & value.isNull() for name, value in values.items()}
+    unreadable = {name: F.col(f"text.{name}").isNotNull() & F.col(name).isNull() for name in values}
     problem = (
         F.when(F.col("misshapen").isNotNull() | unreadable["statement_id"], "bad_record")
         .when(unreadable["created_at"] | unreadable["approved_at"], "bad_date")
         .when(unreadable["amount"] | unreadable["fx_rate"], "bad_amount")
     )
-    as_written = F.coalesce("misshapen", F.to_csv(F.struct(*STATEMENT_FIELDS), CSV_OPTIONS))
-    evidence = {"problem": problem, "original_text": F.when(problem.isNotNull(), as_written)}
     facts = {
         "created_date": F.col("created_at"),
         "approved_date": F.col("approved_at"),
         "created_period": period_of("created_at"),
         "converted_amount": converted("amount"),
     }
-    return records.withColumns(values | evidence).select(
-        "statement_id",
-        "statement_no",
-        *[F.when(F.col("problem").isNull(), fact).alias(name) for name, fact in facts.items()],
-        *evidence,
+    is_sound = F.col("problem").isNull()
+    as_written = F.coalesce("misshapen", F.to_csv("text", CSV_OPTIONS))
+    return (
+        records.withColumns(values | {"text": F.struct(*STATEMENT_FIELDS)})
+        .withColumn("problem", problem)
+        .select(
+            "statement_id",
+            "statement_no",
+            *[F.when(is_sound, fact).alias(name) for name, fact in facts.items()],
+            "problem",
+            F.when(~is_sound, as_written).alias("original_text"),
+        )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.operators.joins import null_safe_filter
+from closebook.operators.pruning import key_ranges
 from closebook.sources.versions import VersionLog, relative_name
 
 Notes = Mapping[str, Any] | None
@@ -16,6 +17,8 @@ Notes = Mapping[str, Any] | None
 # Values that can name a folder as they are. Nulls and all other values share one partition.
 _PLAIN_VALUE = "[0-9A-Za-z]{1,32}"
 _OTHER_PARTITION = "other-values"
+# Up to this many files, processing all is quicker than finding out which ones matter.
+_FEW_FILES = 8
 
 
 class VersionedTable:
@@ -41,15 +44,10 @@ class VersionedTable:
         self._partition_by = self._log.entry.get("partition_by", partition_by)
         self._compact = compact
 
-    @property
-    def version(self) -> int:
-        """The number of changes published so far."""
-        return self._log.number
-
     @property
     def exists(self) -> bool:
         """Whether any version was published."""
-        return self.version > 0
+        return self._log.number > 0
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -64,6 +62,10 @@ class VersionedTable:
         """The current rows, optionally of some partitions only."""
         return self._read(self._names(partitions))
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that equal a row of `keys` in its columns, nulls being equal."""
+        return self._matching(self.read(), keys)
+
     def ensure(self, schema: StructType) -> "VersionedTable":
         """Create the table, without rows, unless it exists."""
         if not self.exists:
@@ -101,19 +103,23 @@ class VersionedTable:
     def rewrite(
         self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame], notes: Notes = None
     ) -> None:
-        """Update, insert or delete by key, leaving alone the files that hold none of `keys`.
+        """Update, insert or delete by key, without rewriting all of a large table.
 
-        `revise` is given every row of the other files and returns the rows that take their place.
-        These are written in key order, so that later changes to nearby keys touch few files.
+        `revise` is given every row of the files that may hold one of `keys`, and returns the rows
+        that take their place. These are written in key order, so that later changes to nearby keys
+        touch few files.
         """
-        touched = []
-        if self._names(None):
+        touched = self._names(None)
+        if len(touched) > _FEW_FILES:
             located = self.read().select(*keys.columns, "_metadata.file_path")
-            hits = null_safe_filter(located, keys, keys.columns, "left_semi")
-            paths = hits.select("file_path").distinct().collect()
+            paths = self._matching(located, keys).select("file_path").distinct().collect()
             touched = [relative_name(row.file_path) for row in paths]
         self._swap(touched, revise(self._read(touched)).orderBy(*keys.columns), notes)
 
+    def merge_files(self, order_by: Collection[str]) -> None:
+        """Write the same rows anew, sorted, in place of the many small files that streams leave."""
+        self.overwrite(self.read().orderBy(*order_by))
+
     def _schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"no table has been saved at {self._log.root}")
@@ -134,6 +140,13 @@ class VersionedTable:
             return self._spark.range(1).select(nulls).limit(0)
         return self._spark.read.schema(schema).parquet(*[f"{self._log.root}/{n}" for n in names])
 
+    def _matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        if len(self._names(None)) > _FEW_FILES:
+            leading = keys.columns[0]
+            (in_range,) = key_ranges(keys, leading)
+            stored = stored.where(in_range | F.col(leading).isNull())
+        return null_safe_filter(stored, keys, keys.columns, "left_semi")
+
     def _swap(
         self, old: list[str], rows: DataFrame, notes: Notes, within: Collection[str] | None = None
     ) -> None:

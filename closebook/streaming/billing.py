@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from closebook.functions.money import converted, converted_total
 from closebook.functions.periods import period_of
-from closebook.operators.joins import semi_join
-from closebook.plans.refresh import current_statements, merge_statements
+from closebook.plans.refresh import current_statements
 from closebook.reports.rules import invoiced_in_another_month
 from closebook.sources.schemas import SCHEMAS
+from closebook.sources.scratch import cached
 from closebook.sources.versioned import VersionedTable
 from closebook.streaming.jobs import StreamJob, for_each_batch
 
@@ -60,30 +60,28 @@ def follow_invoice_matches(
 def follow_monthly_billing(statements: DataFrame, target: str) -> StreamJob:
     """Keep totals of statements per subcontract and month, taking back what corrections replace.
 
-    A second table holds each statement's current row, which says what there is to take back.
+    A second table keeps the rows that have arrived, which say what there is to take back.
     """
     spark = statements.sparkSession
-    current = VersionedTable(spark, f"{target}/current_statements").ensure(SCHEMAS["statements"])
+    arrived = VersionedTable(spark, f"{target}/statements").ensure(SCHEMAS["statements"])
     totals = VersionedTable(spark, f"{target}/monthly_billing")
-    totals.ensure(_summed(_billing(current.read(), 1)).schema)
+    totals.ensure(_summed(_billing(arrived.read(), 1)).schema)
 
     def apply(batch: DataFrame) -> None:
-        # The totals are published first, noting the version of the statements that they expect.
-        # If the job stops between the two, the note keeps the repeated batch from counting twice.
-        expected = {"statements_version": current.version + 1}
-        if totals.notes != expected:
-            before = semi_join(current.read(), batch, "statement_id")
-            after = current_statements(before.unionByName(batch))
-            changes = _summed(_billing(after, 1).union(_billing(before, -1))).persist()
-            try:
+        # Both tables note how many batches they hold, and the totals go first. If the job stops
+        # between the two, the notes keep the repeated batch from being added twice.
+        done = {"batches": arrived.notes.get("batches", 0) + 1}
+        if totals.notes != done:
+            earlier_rows = arrived.matching(batch.select("statement_id"))
+            with cached(current_statements(earlier_rows)) as before:
+                after = current_statements(before.unionByName(batch))
+                changes = _billing(after, 1).union(_billing(before, -1))
                 totals.rewrite(
                     changes.select(*BILLING_KEY),
                     lambda stored: _summed(stored.union(changes)).where("statement_count > 0"),
-                    notes=expected,
+                    notes=done,
                 )
-            finally:
-                changes.unpersist()
-        merge_statements(current, batch)
+        arrived.append(batch, notes=done)
 
     return StreamJob(for_each_batch(statements, apply), target, totals.read)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from closebook.sources.schemas import SCHEMAS
+from closebook.sources.scratch import cached
 
 
 def read_feed(
@@ -47,11 +48,8 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> Dat
     """A sink that calls `apply`, which may read a batch many times and be given one twice."""
 
     def apply_cached(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
+        with cached(batch):
+            if not batch.isEmpty():
                 apply(batch)
-        finally:
-            batch.unpersist()
 
     return stream.writeStream.foreachBatch(apply_cached)

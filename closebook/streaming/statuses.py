@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from closebook.operators.joins import anti_join, semi_join
 from closebook.operators.ordering import with_next
 from closebook.params import AWAITING_APPROVAL
 from closebook.reports.rules import complete_history, listed_statuses
 from closebook.sources.extracts import Source, open_extracts
 from closebook.sources.schemas import ID, SCHEMAS, TIME, schema_of
+from closebook.sources.scratch import cached
 from closebook.sources.versioned import VersionedTable
 from closebook.streaming.jobs import StreamJob, for_each_batch
 
@@ -49,17 +49,15 @@ def follow_overdue_approvals(
         is_overdue = _lasts_beyond(limit, F.lit(now).cast(TIME))
 
         newly_due = waits.read().where(~F.col("is_overdue") & is_overdue)
-        affected = batch.select("statement_id").union(newly_due.select("statement_id"))
-        recomputed = (
-            _waits(semi_join(history.read(), affected, "statement_id").distinct(), waiting)
-            .withColumn("is_overdue", is_overdue)
-            .where("is_overdue OR ended_at IS NULL")
-        )
-        waits.rewrite(
-            affected,
-            lambda stored: anti_join(stored, affected, "statement_id").unionByName(recomputed),
-            notes={"latest_change": now},
-        )
+        ids = newly_due.select("statement_id").union(batch.select("statement_id")).distinct()
+        with cached(ids) as affected, cached(history.matching(affected).distinct()) as changes:
+            kept = _waits(changes, waiting).withColumn("is_overdue", is_overdue)
+            kept = kept.where("is_overdue OR ended_at IS NULL")
+            waits.rewrite(
+                affected,
+                lambda stored: stored.join(affected, "statement_id", "left_anti").union(kept),
+                notes={"latest_change": now},
+            )
 
     def alerts() -> DataFrame:
         return waits.read().where("is_overdue").drop("is_overdue")

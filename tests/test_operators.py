@@ -49,6 +49,11 @@ def test_skew_safe_join_equals_the_plain_join(sides, how):
     assert joined.columns == plain.columns and bag(joined) == bag(plain)
 
 
+def test_with_all_partners_equals_the_left_join(sides):
+    left, right = sides
+    assert bag(joins.with_all_partners(left, right, "k")) == bag(left.join(right, "k", "left"))
+
+
 def test_look_up_multiplies_only_by_distinct_wanted_values(sides):
     assert bag(joins.look_up(*sides, "k", ["r", "elsewhere"])) == {
         (1, "a", "x"): 2,

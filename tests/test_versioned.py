@@ -72,14 +72,33 @@ def test_insert_missing_takes_nulls_as_equal(spark, target):
 
 def test_rewrite_touches_only_files_that_hold_the_keys(spark, target):
     table = VersionedTable(spark, target).ensure(spark.range(0).schema)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "4"}):
         table.rewrite(spark.range(80), lambda stored: stored.union(spark.range(80)))
     before = set(table.files())
 
     table.rewrite(spark.range(2), lambda stored: stored.where("id >= 2"))
 
     assert sorted(tuples(table.read())) == [(n,) for n in range(2, 80)]
-    assert len(before) == 8 and len(before - set(table.files())) == 1
+    assert len(before) == 20 and len(before - set(table.files())) == 1
+
+
+def test_matching_finds_null_keys_too(spark, target):
+    table = VersionedTable(spark, target, partition_by="period")
+    table.overwrite(months(spark, (None, 0), *[(f"2019{n:02}", n) for n in range(1, 13)]))
+    keys = months(spark, ("201910", 0), ("201912", 0), (None, 0)).select("period")
+
+    assert sorted(tuples(table.matching(keys), "n")) == [(0,), (10,), (12,)]
+
+
+def test_merging_files_keeps_rows_and_notes(spark, target):
+    table = VersionedTable(spark, target)
+    for number in (3, 1, 2):
+        table.append(months(spark, ("201912", number)), {"last": number})
+
+    table.merge_files(order_by=["n"])
+
+    assert tuples(table.read(), "n") == [(1,), (2,), (3,)]
+    assert (len(table.files()), table.notes) == (1, {"last": 2})
 
 
 def test_a_table_that_was_never_saved_cannot_be_read(spark, target):
