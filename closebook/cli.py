@@ -5,11 +5,11 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 from datetime import date
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from closebook import analysis, controls, models, plans, reports, streaming, worksheets
@@ -17,6 +17,7 @@ from closebook.params import DEFAULTS, CloseParams
 from closebook.session import build_session
 from closebook.sources.database import Database, IncompleteCopyError, RemoteTable
 from closebook.sources.extracts import Extracts
+from closebook.sources.layout import arrange_extracts
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.text import load_statement_text
 from closebook.sources.versioned import VersionedTable
@@ -30,12 +31,20 @@ STREAMS = {
     if name.startswith("follow_")
 }
 
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    IncompleteCopyError,
+    OSError,
+    ValueError,
+)
 _SHOWN_ROWS = 30
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _SETTINGS = {
-    "period": {"metavar": "YYYYMM", "help": "the month being closed"},
-    "period_from": {"metavar": "YYYYMM", "help": "first month of the creation window"},
-    "period_to": {"metavar": "YYYYMM", "help": "last month of the creation window"},
-    "cutoff": {"type": date.fromisoformat, "metavar": "DAY", "help": "last day for retentions"},
+    "period": {"metavar": "YYYYMM", "help": f"the month being closed ({DEFAULTS.period})"},
+    "period_from": {"metavar": "YYYYMM", "help": "start of the window (23 months earlier)"},
+    "period_to": {"metavar": "YYYYMM", "help": "end of the window (2 months later)"},
+    "cutoff": {**_DAY, "help": "last day for retentions (end of the following month)"},
     "companies": {"nargs": "+", "metavar": "CODE", "help": "the companies that report"},
     "accrual_statuses": {"nargs": "+", "metavar": "LABEL", "help": "statuses that accrue"},
     "retention_statuses": {"nargs": "+", "metavar": "LABEL", "help": "statuses for retentions"},
@@ -44,7 +53,7 @@ _SETTINGS = {
     "with_vat": {"type": int, "metavar": "FLAG", "help": "VAT flag of accrued statements"},
     "legal_name": {"metavar": "NAME", "help": "accrue only for this buying company"},
     "ap_posting_period": {"metavar": "YYYYMM", "help": "accrue only payables of this month"},
-    "invoiced_from": {"type": date.fromisoformat, "metavar": "DAY", "help": "first invoice day"},
+    "invoiced_from": {**_DAY, "help": "accrue only invoices issued from this day on"},
     "project_status": {"type": int, "metavar": "N", "help": "retentions only of such projects"},
 }
 
@@ -54,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (ValueError, FileNotFoundError, ConcurrentWriteError, IncompleteCopyError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"closebook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -120,6 +129,11 @@ def _extract(arguments: argparse.Namespace) -> None:
     print(f"Copied {', '.join(tables)} to {arguments.target}")
 
 
+def _arrange(arguments: argparse.Namespace) -> None:
+    """Copy extracts into the order in which a monthly close reads least."""
+    arrange_extracts(build_session(), arguments.source, arguments.target)
+
+
 def _load_text(arguments: argparse.Namespace) -> None:
     """Load statements from comma-separated files, and count the records that don't parse."""
     loaded = load_statement_text(build_session(), arguments.text, arguments.target)
@@ -128,7 +142,7 @@ def _load_text(arguments: argparse.Namespace) -> None:
 
 
 def _unused_files(arguments: argparse.Namespace) -> None:
-    """List the files of a stored result that its current version no longer uses."""
+    """List the files of stored results that their current versions no longer use."""
     for path in unused_files(build_session(), arguments.target):
         print(path)
 
@@ -143,10 +157,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=run)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        for setting, options in _SETTINGS.items() if with_settings else ():
-            described = options | {"help": f"{options['help']} (default: %(default)s)"}
-            flag = f"--{setting.replace('_', '-')}"
-            sub.add_argument(flag, default=getattr(DEFAULTS, setting), **described)
+        if with_settings:
+            group = sub.add_argument_group("settings of the close")
+            for setting, options in _SETTINGS.items():
+                group.add_argument(f"--{setting.replace('_', '-')}", **options)
         return sub
 
     command(_list)
@@ -160,13 +174,15 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
     extract = command(_extract, "target")
     extract.add_argument("--connection", required=True, metavar="FILE", help="settings, as JSON")
+    command(_arrange, "source", "target")
     command(_load_text, "text", "target")
     command(_unused_files, "target")
     return parser
 
 
 def _params(arguments: argparse.Namespace) -> CloseParams:
-    return CloseParams(**{f.name: getattr(arguments, f.name) for f in fields(CloseParams)})
+    given = {name: value for name in _SETTINGS if (value := getattr(arguments, name)) is not None}
+    return CloseParams.for_period(**{"period": DEFAULTS.period} | given)
 
 
 def _call(job: Callable, **offered: Any) -> Any:

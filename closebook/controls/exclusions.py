@@ -11,7 +11,7 @@ from closebook.operators.joins import anti_join, mark_matches, skew_safe_join
 from closebook.operators.latest import latest_rows
 from closebook.params import CLOSED_SUBCONTRACT, DEFAULTS, CloseParams
 from closebook.reports import rules
-from closebook.reports.accruals import accrual_amounts, admitted_invoices
+from closebook.reports.accruals import accrual_amounts, admitted_invoices, admitted_payables
 from closebook.reports.contracts import reporting_subcontracts
 from closebook.reports.ledger import COST_ITEM_KEY, PROJECT_KEY
 from closebook.reports.retentions import open_retentions
@@ -57,7 +57,7 @@ def _accrual_evidence(tables: Extracts, params: CloseParams) -> DataFrame:
     subcontracts = reporting_subcontracts(tables, params, [], params.legal_name)
     rows = mark_matches(rows, subcontracts, "subcontract_id", "has_contract")
 
-    payables = rules.posting_documents(tables, params)
+    payables = admitted_payables(tables, params)
     posted_period = F.when(F.col("is_posted"), F.col("invoice_period"))
     invoices = (
         mark_matches(admitted_invoices(tables, params), payables, "folio", "is_posted")

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from typing import Any
 
-from closebook.functions.periods import first_day, last_day, period_range
+from closebook.functions.periods import first_day, last_day, period_range, shift_period
 
 # Status labels of statements whose work is accepted and therefore accrues.
 ACCRUAL_STATUSES = (
@@ -70,6 +71,20 @@ class CloseParams:
         self._tidy_list("excluded_cost_centers")
         self._check_options()
 
+    @classmethod
+    def for_period(cls, period: str, **settings: Any) -> "CloseParams":
+        """The close of `period`, with dates that lie as far from it as the default ones do.
+
+        Unless given in `settings`, the cutoff is the end of the following month, and the window
+        runs from 23 months before the period to 2 months after it.
+        """
+        dates = {
+            "period_from": shift_period(period, -23),
+            "period_to": shift_period(period, 2),
+            "cutoff": last_day(shift_period(period, 1)),
+        }
+        return cls(period=period, **dates | settings)
+
     @property
     def closing_day(self) -> date:
         """The last day of the month being closed."""

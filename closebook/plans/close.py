@@ -1,8 +1,11 @@
 """The whole month-end close."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import quote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +34,16 @@ def month_end_close(
     tables.check()
 
     close = saved_close(spark, target or scratch_folder(spark, "close"), params)
-    detail = close.write("accrual_detail", accrual_detail(spark, tables, params))
-    accruals = attach_accruals(tables.ledger, distinct_amounts(detail), params.period)
-    close.write("ledger_accruals", accruals)
-    close.write("ledger_retentions", ledger_retentions(spark, tables, params))
+
+    def save_accruals() -> None:
+        detail = close.write("accrual_detail", accrual_detail(spark, tables, params))
+        on_ledger = attach_accruals(tables.ledger, distinct_amounts(detail), params.period)
+        close.write("ledger_accruals", on_ledger)
+
+    def save_retentions() -> None:
+        close.write("ledger_retentions", ledger_retentions(spark, tables, params))
+
+    _side_by_side(spark, save_accruals, save_retentions)
     close.publish()
     return control_totals(close, params)
 
@@ -71,3 +80,10 @@ def control_totals(close: Bundle, params: CloseParams = DEFAULTS) -> DataFrame:
         .groupBy("report", "company_id")
         .agg(F.sum("rows").alias("row_count"), converted_total("amount").alias("amount_total"))
     )
+
+
+def _side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run independent steps at once, so that each uses the executors that another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            running.result()

@@ -173,12 +173,18 @@ def admitted_invoices(tables: Extracts, params: CloseParams) -> DataFrame:
     return invoices
 
 
+def admitted_payables(tables: Extracts, params: CloseParams) -> DataFrame:
+    """The folio and month of all posting documents, or of those of `params.ap_posting_period`."""
+    payables = rules.posting_documents(tables, params)
+    if params.ap_posting_period:
+        payables = payables.where(F.col("posting_period") == params.ap_posting_period)
+    return payables.select("folio", F.col("posting_period").alias("ap_posting_period"))
+
+
 def posted_invoices(tables: Extracts, params: CloseParams, wanted: Sequence[str]) -> DataFrame:
     """The admitted invoices that have a payable, with its `ap_posting_period` if `wanted`."""
-    payables = rules.posting_documents(tables, params).select(
-        "folio", F.col("posting_period").alias("ap_posting_period")
-    )
-    return look_up(admitted_invoices(tables, params), payables, "folio", wanted)
+    invoices, payables = admitted_invoices(tables, params), admitted_payables(tables, params)
+    return look_up(invoices, payables, "folio", wanted)
 
 
 def accrue(

@@ -95,8 +95,6 @@ def buyers(tables: Extracts) -> DataFrame:
 def posting_documents(tables: Extracts, params: CloseParams) -> DataFrame:
     """The payables that post an invoice, as stored, followed by that invoice's `folio`."""
     documents = tables.ap_documents.where(code_in("doc_type", [params.ap_doc_type]))
-    if params.ap_posting_period:
-        documents = documents.where(F.col("posting_period") == params.ap_posting_period)
     return documents.select("*", payable_folio())
 
 

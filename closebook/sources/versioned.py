@@ -87,18 +87,14 @@ class VersionedTable:
         self._swap(self._names(partitions), rows, notes, within=partitions)
 
     def insert_missing(
-        self,
-        rows: DataFrame,
-        on: list[str] | None = None,
-        partitions: Collection[str] | None = None,
+        self, rows: DataFrame, on: list[str] | None = None, among: DataFrame | None = None
     ) -> None:
         """Add those `rows` that no stored row equals in the columns `on`, by default in all.
 
-        If `partitions` names all that the rows fall into, no others are read.
+        A caller who knows `among` which stored rows the equal ones must be can spare the rest.
         """
-        if stored := self._names(partitions):
-            rows = null_safe_filter(rows, self._read(stored), on or rows.columns, "left_anti")
-        self._swap([], rows, None, within=partitions)
+        stored = self.ensure(rows.schema).read() if among is None else among
+        self.append(null_safe_filter(rows, stored, on or rows.columns, "left_anti"))
 
     def rewrite(
         self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame], notes: Notes = None

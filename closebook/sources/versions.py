@@ -7,12 +7,14 @@ published nothing, so readers keep seeing the version before.
 
 import json
 import re
+from functools import cache
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_DATA_FOLDER = "data/v[0-9]+-[0-9a-f]+"
+_DATA_FILE = re.compile("(?P<root>.*)/(?P<name>(?P<folder>data/v[0-9]{6,}-[0-9a-f]{12})/.*)")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -24,7 +26,8 @@ class VersionLog:
 
     Attributes:
         number: The entry's number, 0 if nothing was published yet.
-        entry: What its writer recorded, empty if nothing was published yet.
+        entry: What its writer recorded, empty if nothing was published yet. Its "files" are the
+            data files or whole data folders in use, relative to the root.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -65,23 +68,16 @@ class VersionLog:
 
 def relative_name(path: str) -> str:
     """A data file's path relative to its output folder."""
-    return path[path.rindex("/data/") + 1 :]
+    return _DATA_FILE.fullmatch(path)["name"]
 
 
-def unused_files(spark: SparkSession, root: str) -> list[str]:
-    """The data files under `root` that the current version doesn't use.
+def unused_files(spark: SparkSession, folder: str) -> list[str]:
+    """The data files of the outputs in or below `folder` that no current version uses.
 
     They belong to earlier versions or to runs that stopped, and can be deleted once no job is
-    reading or writing the folder. The library never deletes them itself.
+    reading or writing these outputs. The library never deletes them itself.
     """
-    log = VersionLog(spark, root)
-    if not log.entry:
-        raise FileNotFoundError(f"nothing has been published at {root}")
-    used = set(log.entry["files"])
-    listing = spark.read.load(log.root, "binaryFile", recursiveFileLookup=True).inputFiles()
-    names = [relative_name(path) for path in listing if re.search(_DATA_FOLDER, path)]
-    return sorted(
-        f"{log.root}/{name}"
-        for name in names
-        if name not in used and re.match(_DATA_FOLDER, name)[0] not in used
-    )
+    in_use = cache(lambda root: set(VersionLog(spark, root).entry.get("files", [])))
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
+    data_files = filter(None, (_DATA_FILE.fullmatch(unquote(uri)) for uri in listing))
+    return sorted(f[0] for f in data_files if not in_use(f["root"]) & {f["name"], f["folder"]})

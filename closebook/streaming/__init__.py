@@ -1,8 +1,11 @@
 """Stored results that are kept current as rows arrive.
 
-Accounting rows count however late they are, so no job sets a watermark or forgets anything. Every
-job can be stopped at any moment and started again on the same `target` folder, and its result
-doesn't depend on how rows fall into batches.
+Accounting rows count however late they are, so no watermark could ever let a job forget anything.
+The jobs therefore keep their state in Parquet tables, which may grow without limit and whose hot
+keys can be split, rather than in Spark's state store.
+
+Every job can be stopped at any moment and started again on the same `target` folder, and its
+result doesn't depend on how rows fall into batches.
 """
 
 from closebook.streaming.billing import follow_invoice_matches, follow_monthly_billing

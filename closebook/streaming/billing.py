@@ -5,56 +5,53 @@ from pyspark.sql import functions as F
 
 from closebook.functions.money import converted, converted_total
 from closebook.functions.periods import period_of
+from closebook.operators.joins import look_up
+from closebook.operators.pruning import key_ranges
 from closebook.plans.refresh import current_statements
 from closebook.reports.rules import invoiced_in_another_month
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.scratch import cached
 from closebook.sources.versioned import VersionedTable
-from closebook.streaming.jobs import StreamJob, for_each_batch
-
+from closebook.streaming.jobs import StreamJob
+
+MATCH_COLUMNS = (
+    "statement_id",
+    "invoice_id",
+    "created_period",
+    "invoice_period",
+    "converted_amount",
+)
 BILLING_KEY = ("subcontract_id", "created_period")
 
 
-def follow_invoice_matches(
-    statements: DataFrame, invoices: DataFrame, target: str, lanes: int = 4
-) -> StreamJob:
+def follow_invoice_matches(statements: DataFrame, invoices: DataFrame, target: str) -> StreamJob:
     """Match statements and invoices, whichever comes first, and store those of different months.
 
-    Both sides stay in Spark's state store, cut down to the reported columns and without repeats.
-    The statements of one invoice are spread over `lanes` keys, each with a copy of the invoice;
-    the number cannot change once the job has run.
+    A second table keeps the reported columns of all that has arrived. Each batch meets only the
+    part of it that lies in the batch's range of invoice ids.
     """
-    claims = (
-        statements.where("invoice_id IS NOT NULL AND created_at IS NOT NULL")
-        .select(
-            "statement_id",
-            "invoice_id",
-            period_of("created_at").alias("created_period"),
-            converted("amount").alias("converted_amount"),
-        )
-        .distinct()
-        .withColumn("lane", F.pmod(F.xxhash64("statement_id"), F.lit(lanes)).cast("int"))
-    )
-    issues = (
-        invoices.where("invoice_id IS NOT NULL AND issued_at IS NOT NULL")
-        .select("invoice_id", period_of("issued_at").alias("invoice_period"))
-        .distinct()
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    spark = statements.sparkSession
+    claims = statements.where(F.col("created_at").isNotNull()).select(
+        "statement_id",
+        "invoice_id",
+        period_of("created_at").alias("created_period"),
+        converted("amount").alias("converted_amount"),
     )
-    matches = (
-        claims.join(issues, ["invoice_id", "lane"])
-        .where(invoiced_in_another_month())
-        .select(
-            "statement_id", "invoice_id", "created_period", "invoice_period", "converted_amount"
-        )
+    issues = invoices.where(F.col("issued_at").isNotNull()).select(
+        "invoice_id", period_of("issued_at").alias("invoice_period")
     )
-    folder = f"{target}/invoice_matches"
+    halves = claims.unionByName(issues, allowMissingColumns=True).select(*MATCH_COLUMNS)
+    arrived = VersionedTable(spark, f"{target}/arrivals").ensure(halves.schema)
+    matches = VersionedTable(spark, f"{target}/invoice_matches").ensure(halves.schema)
 
-    def stored_matches() -> DataFrame:
-        return statements.sparkSession.read.schema(matches.schema).parquet(folder)
+    def apply(batch: DataFrame) -> None:
+        arrived.append(batch)
+        (nearby,) = key_ranges(batch, "invoice_id")
+        known = arrived.read().where(nearby)
+        found = _paired(batch, known).union(_paired(known, batch)).distinct()
+        matches.insert_missing(found, among=matches.read().where(nearby))
 
-    writer = matches.writeStream.format("parquet").option("path", folder)
-    return StreamJob(writer, target, stored_matches)
+    return StreamJob(halves.where(F.col("invoice_id").isNotNull()), apply, target, matches.read)
 
 
 def follow_monthly_billing(statements: DataFrame, target: str) -> StreamJob:
@@ -83,7 +80,15 @@ def follow_monthly_billing(statements: DataFrame, target: str) -> StreamJob:
                 )
         arrived.append(batch, notes=done)
 
-    return StreamJob(for_each_batch(statements, apply), target, totals.read)
+    return StreamJob(statements, apply, target, totals.read)
+
+
+def _paired(claiming: DataFrame, issuing: DataFrame) -> DataFrame:
+    """The statements among the arrivals `claiming`, with their invoices among `issuing`."""
+    claims = claiming.where(F.col("created_period").isNotNull()).drop("invoice_period")
+    issues = issuing.where(F.col("invoice_period").isNotNull())
+    pairs = look_up(claims, issues, "invoice_id", ["invoice_period"])
+    return pairs.where(invoiced_in_another_month()).select(*MATCH_COLUMNS)
 
 
 def _billing(statements: DataFrame, sign: int) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.scratch import cached
@@ -23,33 +23,29 @@ class StreamJob:
     """A streaming job that is ready to start.
 
     Attributes:
-        writer: The stream with its sink.
+        stream: The arriving rows.
+        apply: Takes a batch into the stored tables. After a stop it may get a batch again.
         target: The folder that holds its tables and its progress.
         result: Reads the stored result.
     """
 
-    writer: DataStreamWriter
+    stream: DataFrame
+    apply: Callable[[DataFrame], None]
     target: str
     result: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as "5 minutes", or else just until the feed is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer.option("checkpointLocation", f"{self.target}/progress")
-        return writer.trigger(**trigger).start()
+        writer = self.stream.writeStream.foreachBatch(self._take).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.target}/progress").start()
 
     def catch_up(self) -> DataFrame:
         """Process whatever has arrived since the last run, then return the stored result."""
         self.start().awaitTermination()
         return self.result()
 
-
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A sink that calls `apply`, which may read a batch many times and be given one twice."""
-
-    def apply_cached(batch: DataFrame, _batch_id: int) -> None:
+    def _take(self, batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
             if not batch.isEmpty():
-                apply(batch)
-
-    return stream.writeStream.foreachBatch(apply_cached)
+                self.apply(batch)

@@ -15,11 +15,10 @@ from closebook.reports.retentions import (
     qualifying_statements,
     unsettled_subcontracts,
 )
-from closebook.reports.rules import posting_documents
 from closebook.sources.extracts import Source, open_extracts
 from closebook.sources.scratch import materialize
 from closebook.sources.versioned import VersionedTable
-from closebook.streaming.jobs import StreamJob, for_each_batch
+from closebook.streaming.jobs import StreamJob
 
 
 def follow_accrual_detail(
@@ -38,11 +37,11 @@ def follow_accrual_detail(
     report.ensure(lacking_only_a_payable.drop("folio").schema)
 
     def apply(batch: DataFrame) -> None:
-        payables = posting_documents(tables.replace(ap_documents=batch), params)
+        payables = accruals.admitted_payables(tables.replace(ap_documents=batch), params)
         posted = semi_join(lacking_only_a_payable, payables, "folio")
         report.insert_missing(posted.select(*DETAIL_COLUMNS).distinct())
 
-    return StreamJob(for_each_batch(ap_documents, apply), target, report.read)
+    return StreamJob(ap_documents, apply, target, report.read)
 
 
 def follow_open_retentions(
@@ -63,7 +62,7 @@ def follow_open_retentions(
 
     def apply(batch: DataFrame) -> None:
         periods = [row.period for row in batch.select("period").distinct().collect()]
-        listed = look_up(unsettled, batch, "subcontract_id", ["period"])
-        report.insert_missing(listed.select(*RETENTION_COLUMNS).distinct(), partitions=periods)
+        listed = look_up(unsettled, batch, "subcontract_id", ["period"]).select(*RETENTION_COLUMNS)
+        report.insert_missing(listed.distinct(), among=report.read(periods))
 
-    return StreamJob(for_each_batch(months, apply), target, report.read)
+    return StreamJob(months, apply, target, report.read)

@@ -13,7 +13,7 @@ from closebook.sources.extracts import Source, open_extracts
 from closebook.sources.schemas import ID, SCHEMAS, TIME, schema_of
 from closebook.sources.scratch import cached
 from closebook.sources.versioned import VersionedTable
-from closebook.streaming.jobs import StreamJob, for_each_batch
+from closebook.streaming.jobs import StreamJob
 
 _WAITS = schema_of(statement_id=ID, waiting_since=TIME, ended_at=TIME, is_overdue=BooleanType())
 
@@ -26,7 +26,7 @@ def follow_current_status(status_history: DataFrame, target: str) -> StreamJob:
     def apply(batch: DataFrame) -> None:
         table.rewrite(batch.select("statement_id"), lambda stored: _condensed(stored.union(batch)))
 
-    return StreamJob(for_each_batch(changes, apply), target, table.read)
+    return StreamJob(changes, apply, target, table.read)
 
 
 def follow_overdue_approvals(
@@ -62,7 +62,7 @@ def follow_overdue_approvals(
     def alerts() -> DataFrame:
         return waits.read().where("is_overdue").drop("is_overdue")
 
-    return StreamJob(for_each_batch(complete_history(status_history), apply), target, alerts)
+    return StreamJob(complete_history(status_history), apply, target, alerts)
 
 
 def _condensed(changes: DataFrame) -> DataFrame:

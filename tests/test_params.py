@@ -49,6 +49,14 @@ def test_the_window_narrows_to_the_closing_month():
     assert params.closing_day == date(2020, 2, 29)
 
 
+def test_the_dates_move_with_the_period_unless_given():
+    later = CloseParams.for_period("202401", period_from="202301")
+
+    assert CloseParams.for_period("201912") == CloseParams()
+    assert (later.period_from, later.period_to) == ("202301", "202403")
+    assert later.cutoff == date(2024, 2, 29)
+
+
 def test_a_closing_month_outside_the_window_is_rejected():
     with pytest.raises(ValueError, match="outside the creation window"):
         CloseParams(period="202003").closing_month_only()

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from closebook import CloseParams, Extracts, SchemaError, VersionedTable, plans
 from closebook.controls import statement_validation
@@ -96,6 +97,16 @@ def test_adding_the_measures_touches_no_file_and_can_be_repeated(spark, books, t
     spark.sql("DROP TABLE narrow_ledger")
 
 
+def test_storing_the_ledger_never_clears_a_folder(spark, books):
+    folder = worked_example(books).write()
+    files = sorted(Path(folder).iterdir())
+
+    with pytest.raises(AnalysisException, match="non-empty"):
+        plans.ledger_add_measures(spark, folder, target=folder)
+
+    assert sorted(Path(folder).iterdir()) == files
+
+
 def test_postings_keep_each_other_and_survive_a_stop(spark, books, target):
     worked_example(books).statement(9, "2019-11-01", amount="0.5")
     books.booking("05150 ", period=None, booked_cost=5)

@@ -1,13 +1,16 @@
 """What the jobs' plans must look like for them to hold up on large, skewed tables."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from closebook import Extracts, analysis, reports
 from closebook.operators import joins, ordering
-from tests.support import physical_plan, settings, tuples
+from closebook.sources.layout import arrange_extracts
+from tests.support import bag, physical_plan, settings, tuples
 
 ROWS = 90_000
 # Makes small tables behave as large ones do: nothing is broadcast, and little counts as skewed.
@@ -90,6 +93,20 @@ def test_a_monthly_close_pushes_its_filters_into_the_scans(spark, test_data):
         assert unused not in plan
 
 
+def test_arranged_extracts_keep_their_rows_in_files_of_separate_id_ranges(spark, books, target):
+    for number in range(60):
+        books.statement(number * 37 % 60)
+    source = Extracts.from_folder(spark, books.write())
+
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "20"}):
+        arranged = arrange_extracts(spark, source, target)
+
+    files = Path(target, "line_allocations.parquet").glob("*.parquet")
+    ids = sorted(pq.read_table(file)["statement_id"].to_pylist() for file in files)
+    assert ids == [list(range(start, start + 20)) for start in (0, 20, 40)]
+    assert all(bag(arranged[table]) == bag(source[table]) for table in books.rows)
+
+
 def test_the_reports_force_no_broadcast(as_if_large, spark, test_data):
     for report in (reports.accrual_detail, reports.ledger_accruals, reports.open_retentions):
         assert "Broadcast" not in physical_plan(report(spark, str(test_data / "sf0.001")))

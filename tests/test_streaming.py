@@ -77,9 +77,11 @@ def test_a_retention_month_appears_with_its_first_statement(spark, books, tmp_pa
 def test_statements_and_invoices_match_whichever_comes_first(spark, tmp_path, target):
     statements, invoices = Feed(spark, tmp_path, "statements"), Feed(spark, tmp_path, "invoices")
 
+    def job():
+        return streaming.follow_invoice_matches(statements.stream, invoices.stream, target)
+
     def matches():
-        job = streaming.follow_invoice_matches(statements.stream, invoices.stream, target)
-        return bag(job.catch_up(), "statement_id", "invoice_period", "converted_amount")
+        return bag(job().catch_up(), "statement_id", "invoice_period", "converted_amount")
 
     early = {"invoice_id": 2, "issued_at": "2001-01-01"}
     statements.deliver(claim(1, 5), claim(1, 5), claim(3, 1, created_at=None))
@@ -88,6 +90,7 @@ def test_statements_and_invoices_match_whichever_comes_first(spark, tmp_path, ta
 
     statements.deliver(claim(1, 5), claim(2, None, invoice_id=2), claim(4, 1, invoice_id=None))
     invoices.deliver(early, {"invoice_id": 1, "issued_at": "2020-01-01"})
+    run_until_stopped(job(), publication=2)
     assert matches() == {(1, "202001", 10): 1, (2, "200101", None): 1}
 
 

@@ -34,7 +34,8 @@ def test_replacing_partitions_empties_those_without_rows_and_keeps_the_rest(spar
     reopened = VersionedTable(spark, target)
     assert sorted(tuples(reopened.read())) == [("201910", 1), ("201912", 2)]
     assert (reopened.files(["201910"]), reopened.notes) == (kept, {"a": 1, "b": 2})
-    assert unused_files(spark, target) == sorted(set(before) - set(kept))
+    replaced = sorted(f"file://{path}" for path in before if path not in kept)
+    assert unused_files(spark, str(Path(target).parent)) == replaced
     assert all(Path(path).exists() for path in before)
 
 
@@ -71,9 +72,9 @@ def test_insert_missing_takes_nulls_as_equal(spark, target):
 
 
 def test_rewrite_touches_only_files_that_hold_the_keys(spark, target):
-    table = VersionedTable(spark, target).ensure(spark.range(0).schema)
+    table = VersionedTable(spark, target)
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "4"}):
-        table.rewrite(spark.range(80), lambda stored: stored.union(spark.range(80)))
+        table.append(spark.range(80, numPartitions=1))
     before = set(table.files())
 
     table.rewrite(spark.range(2), lambda stored: stored.where("id >= 2"))
