@@ -84,14 +84,17 @@ def cost_center_suggestions(
 
 
 def dated_lines(tables: Extracts) -> DataFrame:
-    """The distinct lines, in lower case, with their statement's first time and subcontract."""
+    """Each line once, with one lower-case text, and its statement's first time and subcontract."""
     statements = (
         tables.statements.where(F.col("created_at").isNotNull())
         .groupBy("statement_id")
         .agg(*[F.min(name).alias(name) for name in ("created_at", "subcontract_id")])
     )
-    lines = tables.statement_lines.where(F.col("line_id").isNotNull())
-    lines = lines.withColumn("description", F.lower("description")).distinct()
+    lines = (
+        tables.statement_lines.where(F.col("line_id").isNotNull())
+        .groupBy(*LINE_KEY)
+        .agg(F.max(F.lower("description")).alias("description"))
+    )
     return skew_safe_join(lines, statements, "statement_id")
 
 

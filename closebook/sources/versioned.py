@@ -91,7 +91,7 @@ class VersionedTable:
     ) -> None:
         """Add those `rows` that no stored row equals in the columns `on`, by default in all.
 
-        A caller who knows `among` which stored rows the equal ones must be can spare the rest.
+        If only a part of the table can hold equal rows, pass it as `among` to skip the rest.
         """
         stored = self.ensure(rows.schema).read() if among is None else among
         self.append(null_safe_filter(rows, stored, on or rows.columns, "left_anti"))

@@ -1,6 +1,8 @@
 """Every job that has a SQL definition returns exactly what that defines."""
 
 import random
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from closebook.cli import JOBS
 from closebook.definitions import sql_definition
 from closebook.sources.catalog import catalog_unit_projects
 from closebook.sources.schemas import SCHEMAS
+from tests.books import Books
 from tests.support import assert_matches_sql, physical_plan
 
 ESTIMATES = {
@@ -80,22 +83,43 @@ def rough_extracts(test_data, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_definition(spark, rough_extracts, name):
-    result = EXACT_JOBS[name](spark, rough_extracts)
-    sql = sql_definition(SAVED_REPORTS.get(name, name))
+@pytest.fixture(scope="module")
+def empty_extracts(tmp_path_factory):
+    books = Books(tmp_path_factory.mktemp("empty"))
+    books.rows = {table: [] for table in SCHEMAS}
+    return books.write()
 
-    assert assert_matches_sql(result, sql, rough_extracts) > 0
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert operator not in physical_plan(result)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_extracts, empty_extracts):
+    """Starts the selected comparisons, several at once, since a small job uses just one core."""
+    folders = {
+        test_job_matches_its_definition: rough_extracts,
+        test_job_copes_with_empty_tables: empty_extracts,
+    }
+    own = threading.local()
 
-@pytest.mark.parametrize("name", [*ROWS_EVEN_WITHOUT_INPUT, *STORING_OR_ITERATING])
-def test_job_copes_with_empty_tables(spark, books, name):
-    books.rows = {table: [] for table in SCHEMAS}
-    folder = books.write()
-    sql = sql_definition(SAVED_REPORTS.get(name, name))
+    def compare(name, folder):
+        own.session = getattr(own, "session", None) or spark.newSession()
+        result = EXACT_JOBS[name](own.session, folder)
+        for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+            assert operator not in physical_plan(result)
+        return assert_matches_sql(result, sql_definition(SAVED_REPORTS.get(name, name)), folder)
 
-    rows = assert_matches_sql(JOBS[name](spark, folder), sql, folder)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        test.name: pool.submit(compare, test.callspec.params["name"], folders[test.function])
+        for test in request.session.items
+        if test.function in folders
+    }
+    pool.shutdown(cancel_futures=True)
 
-    assert rows == ROWS_EVEN_WITHOUT_INPUT.get(name, 0)
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_matches_its_definition(comparisons, request, name):
+    assert comparisons[request.node.name].result() > 0, f"{name} has no rows to compare"
+
+
+@pytest.mark.parametrize("name", [*ROWS_EVEN_WITHOUT_INPUT, *STORING_OR_ITERATING])
+def test_job_copes_with_empty_tables(comparisons, request, name):
+    assert comparisons[request.node.name].result() == ROWS_EVEN_WITHOUT_INPUT.get(name, 0)
