@@ -7,13 +7,13 @@ different amounts counts with both, unless a function says otherwise.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.codes import code
-from closebook.functions.money import converted_total, minus, money_total, whole_units
+from closebook.functions.money import converted_total, minus, whole_units
 from closebook.operators.apportion import apportion
 from closebook.operators.ordering import with_running_total
 from closebook.params import DEFAULTS, CloseParams
 from closebook.reports.accruals import accrual_rows
 from closebook.reports.ledger import PROJECT_KEY
+from closebook.reports.rules import allocation_totals
 from closebook.sources.extracts import Source, open_extracts
 from closebook.sources.scratch import materialize
 
@@ -125,9 +125,8 @@ def split_over_centers(accruals: DataFrame, allocations: DataFrame) -> DataFrame
         .agg(whole_units(F.max("converted_amount")).alias("statement_total"))
     )
     weights = (
-        allocations.distinct()
-        .groupBy("statement_id", code("cost_center"))
-        .agg(money_total("allocated_amount").alias("weight"))
+        allocation_totals(allocations, center)
+        .select(*center, F.col("allocated_total").alias("weight"))
         .where(F.col("weight") > 0)
     )
     return apportion(

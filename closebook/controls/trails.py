@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import code
-from closebook.functions.money import money_total
 from closebook.operators.bitsets import BLOCK, in_both, pack_numbers
-from closebook.operators.joins import semi_join, skew_safe_join, with_all_partners
-from closebook.reports.rules import LINE_KEY
+from closebook.operators.joins import skew_safe_join, with_all_partners
+from closebook.reports.rules import LINE_KEY, allocation_totals
 from closebook.sources.extracts import Source, open_extracts
 
 
@@ -25,14 +24,7 @@ def line_cost_centers(spark: SparkSession, source: Source) -> DataFrame:
     """List every statement line with what it charges to each cost centre, if to any."""
     tables = open_extracts(spark, source)
     lines = tables.statement_lines.select(*LINE_KEY).distinct()
-    charges = (
-        tables.line_allocations.distinct()
-        .groupBy(*LINE_KEY, code("cost_center"))
-        .agg(
-            F.count("*").alias("allocations"),
-            money_total("allocated_amount").alias("allocated_total"),
-        )
-    )
+    charges = allocation_totals(tables.line_allocations, (*LINE_KEY, "cost_center"))
     return lines.join(charges, list(LINE_KEY), "left").fillna(0, ["allocations", "allocated_total"])
 
 
@@ -45,13 +37,10 @@ def allocation_amount_check(spark: SparkSession, source: Source) -> DataFrame:
     amounts = tables.statements.select("statement_id", "amount").dropna().distinct()
     placed = tables.line_allocations.where(F.col("cost_center").isNotNull())
     allocated = (
-        semi_join(placed, tables.statement_lines, LINE_KEY)
-        .distinct()
+        allocation_totals(placed, LINE_KEY)
+        .join(tables.statement_lines.select(*LINE_KEY).distinct(), list(LINE_KEY))
         .groupBy("statement_id")
-        .agg(
-            F.count("*").alias("allocations"),
-            money_total("allocated_amount").alias("allocated_total"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in ("allocations", "allocated_total")])
     )
     return (
         skew_safe_join(amounts, allocated, "statement_id", "left")

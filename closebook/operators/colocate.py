@@ -1,0 +1,35 @@
+"""Several aggregations for the price of one shuffle."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SAMPLE_SHARE = 0.01
+# A key that is drawn less often than this is too small to matter, whatever its share.
+_LEAST_DRAWS = 10
+
+
+def per_key(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `steps`, which must treat the rows of each key independently of all others.
+
+    Removing copies and then summing would shuffle a table twice, and a join on the key once more.
+    Here the rows are partitioned by key once, and all such steps reuse that. Keys too large for a
+    partition are set apart and take the ordinary way, which spreads them over all tasks.
+    """
+    hot = _hot_key_hashes(rows, keys)
+    if not hot:
+        return steps(rows.repartition(*keys))
+    is_hot = F.xxhash64(*keys).isin(hot)
+    return steps(rows.where(~is_hot).repartition(*keys)).union(steps(rows.where(is_hot)))
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The keys that would fill over half a partition. The sample decides only a row's route."""
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    tallies = dict(draws.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
+    total = tallies.pop(None, 0)
+    return [key for key, count in tallies.items() if count > max(total / most, _LEAST_DRAWS)]

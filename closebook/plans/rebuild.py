@@ -12,6 +12,7 @@ from closebook.sources.extracts import Extracts, Source, open_extracts
 from closebook.sources.scratch import scratch_folder
 from closebook.sources.versioned import VersionedTable
 
+_KEY = ("company_id", "project_code", "cost_item", "posting_period", "period")
 _COMPANY_CODE_LENGTH = 4
 
 
@@ -29,26 +30,21 @@ def ledger_rebuild(
     payables have posted beyond the ledger's cost, if that is not 0.
     """
     tables = open_extracts(spark, source)
-    rows = _consolidated(tables)
-    month = ("company_id", "posting_period")
-    posted = posting_documents(tables, params).select(
-        _company(), _repaired("posting_period"), F.col("doc_amount").alias("booked_cost")
-    )
-    unassigned = (
-        posted.union(rows.select(*month, -F.col("booked_cost")))
-        .groupBy(*month)
-        .agg(money_total("booked_cost").alias("booked_cost"))
-        .where(F.col("booked_cost") != 0)
-        .withColumn("period", F.col("posting_period"))
-        .withColumns({"source_rows": F.lit(0), "origin": F.lit("payables")})
+    bookings = _tidied_bookings(tables)
+    consolidated = (
+        bookings.groupBy(*_KEY, "origin")
+        .agg(money_total("booked_cost").alias("booked_cost"), F.count("*").alias("source_rows"))
+        .select(*_KEY, "booked_cost", "source_rows", "origin")
     )
+    unassigned = _unassigned(posting_documents(tables, params), bookings)
+
     target = target or scratch_folder(spark, "rebuilt-ledger")
     table = VersionedTable(spark, target, partition_by="posting_period")
-    table.overwrite(rows.unionByName(unassigned, allowMissingColumns=True))
+    table.overwrite(consolidated.unionByName(unassigned, allowMissingColumns=True))
     return table.read()
 
 
-def _consolidated(tables: Extracts) -> DataFrame:
+def _tidied_bookings(tables: Extracts) -> DataFrame:
     owner = F.when(F.min(_company()) == F.max(_company()), F.min(_company()))
     projects = tables.projects.groupBy(code("project_code")).agg(
         owner.alias("owner"), F.lit("ledger").alias("origin")
@@ -61,13 +57,23 @@ def _consolidated(tables: Extracts) -> DataFrame:
         _repaired("period"),
         "booked_cost",
     )
-    key = ("company_id", "project_code", "cost_item", "posting_period", "period")
     return (
         skew_safe_join(tidied, projects, "project_code", "left")
         .withColumn("company_id", F.coalesce("company_id", "owner"))
-        .groupBy(*key, F.coalesce("origin", F.lit("unknown_project")).alias("origin"))
-        .agg(money_total("booked_cost").alias("booked_cost"), F.count("*").alias("source_rows"))
-        .select(*key, "booked_cost", "source_rows", "origin")
+        .fillna({"origin": "unknown_project"})
+    )
+
+
+def _unassigned(payables: DataFrame, bookings: DataFrame) -> DataFrame:
+    month = ("company_id", "posting_period")
+    posted = payables.select(_company(), _repaired("posting_period"), "doc_amount")
+    return (
+        posted.union(bookings.select(*month, -F.col("booked_cost")))
+        .groupBy(*month)
+        .agg(money_total("doc_amount").alias("booked_cost"))
+        .where(F.col("booked_cost") != 0)
+        .withColumn("period", F.col("posting_period"))
+        .withColumns({"source_rows": F.lit(0), "origin": F.lit("payables")})
     )
 
 

@@ -1,14 +1,15 @@
 """The single rules of the close, each applied to the one table that it concerns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import code, code_in, label_in, payable_folio, withholds_vat
-from closebook.functions.money import converted
+from closebook.functions.money import converted, money_total
 from closebook.functions.periods import day_of, period_of
 from closebook.operators.bitsets import BLOCK, in_both, pack_numbers
+from closebook.operators.colocate import per_key
 from closebook.params import CloseParams
 from closebook.sources.extracts import Extracts
 
@@ -117,6 +118,27 @@ def charged_centers(tables: Extracts, params: CloseParams) -> DataFrame:
     )
 
 
+def allocation_totals(allocations: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number and sum of `allocations` per group `by`; rows equal as stored count once.
+
+    The result is partitioned by the first two columns of `by`, ready for a join on them.
+    """
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .groupBy(*by)
+            .agg(
+                F.count("*").alias("allocations"),
+                money_total("allocated_amount").alias("allocated_total"),
+            )
+        )
+
+    padding = F.octet_length("cost_center").alias("stored_length")
+    rows = allocations.select(*LINE_KEY, code("cost_center"), padding, "allocated_amount")
+    return per_key(rows, by[:2], totals)
+
+
 def invoiced_in_another_month() -> Column:
     """Whether the invoice was issued before or after the month of its statement."""
     return F.col("created_period") != F.col("invoice_period")

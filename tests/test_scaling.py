@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook import Extracts, analysis, reports
 from closebook.operators import joins, ordering
+from closebook.operators.colocate import per_key
 from closebook.sources.layout import arrange_extracts
 from tests.support import bag, physical_plan, settings, tuples
 
@@ -67,6 +68,18 @@ def test_a_hot_group_is_sliced_for_windows(as_if_large, skewed):
     assert largest_share(ordering.with_running_total(skewed, [], ["id"], "key")) < 0.15
 
 
+def test_steps_per_key_share_one_shuffle_unless_a_key_is_hot(as_if_large, skewed):
+    def sums(rows):
+        return rows.distinct().groupBy("key").sum("id")
+
+    even = skewed.withColumn("key", F.col("id") % 5_000)
+    doubled = skewed.union(skewed).withColumn("key", F.nullif("key", F.lit(0)))
+
+    assert physical_plan(per_key(even, ["key"], sums)).count("Exchange") == 1
+    assert largest_share(per_key(doubled, ["key"], lambda rows: rows.distinct())) < 0.1
+    assert bag(per_key(doubled, ["key"], sums)) == bag(sums(doubled))
+
+
 def test_a_hot_subcontract_is_split_in_the_accrual_join(as_if_large, spark, test_data):
     tables = Extracts.from_folder(spark, str(test_data / "sf0.1"))
     [(busiest,)] = tuples(tables.statements, F.mode("subcontract_id"))
