@@ -24,12 +24,13 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inne
     """`left.join(right, on, how)` in a shape whose hot partitions Spark can split.
 
     Joining on the key's hash as well changes no result, but gives the join a partitioning of its
-    own that neighbouring steps cannot share. The keys must have the same types on both sides.
+    own that neighbouring steps cannot share. The hash leads because it sorts faster than codes
+    that start alike. The keys must have the same types on both sides.
     """
     keys = _names(on)
     key_hash = F.hash(*keys)
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def with_all_partners(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
@@ -94,7 +95,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = 1
     left = _tiled(left, tiles, keys, own="_left_bands", across="_right_bands")
     right = _tiled(right, tiles, keys, own="_right_bands", across="_left_bands")
     tile = ["_left_bands", "_right_bands"]
-    return left.join(right, [*keys, *tile]).drop(*tile)
+    return skew_safe_join(left, right, [*keys, *tile]).drop(*tile)
 
 
 def _band_counts(rows: DataFrame, keys: list[str], tile_rows: int, name: str) -> DataFrame:

@@ -90,7 +90,7 @@ def test_a_hot_subcontract_is_split_in_the_accrual_join(as_if_large, spark, test
 
     accruals.toArrow()
 
-    assert re.search(r"Join\(skew=true\) \[subcontract_id", physical_plan(accruals))
+    assert re.search(r"Join\(skew=true\) \[\S+ subcontract_id", physical_plan(accruals))
 
 
 def test_a_monthly_close_pushes_its_filters_into_the_scans(spark, test_data):
