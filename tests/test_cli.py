@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 from closebook import CloseParams, VersionedTable
 from closebook.cli import JOBS, STREAMS, main
 from closebook.plans.close import saved_close
+from closebook.sources.text import STATEMENT_FIELDS
 from tests.books import worked_example
 from tests.support import tuples
 
@@ -44,6 +45,19 @@ def test_follow_drains_the_feed(spark, books, tmp_path, target):
     assert VersionedTable(spark, f"{target}/monthly_billing").read().count() == 4
 
 
+def test_loading_text_twice_leaves_the_first_load_unused(spark, tmp_path, target, capsys):
+    extract = tmp_path / "statements.csv"
+    extract.write_text(",".join(STATEMENT_FIELDS) + "\n1,EP-1,2019/12/10,,100,1\n")
+    for _ in range(2):
+        assert main(["load-text", "--text", str(extract), "--target", target]) == 0
+    assert "Accepted 1 records" in capsys.readouterr().out
+
+    assert main(["unused-files", "--target", target]) == 0
+
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert "/data/v000001-" in unused
+
+
 def test_mistakes_end_with_a_message_before_anything_is_written(spark, tmp_path, target, capsys):
     folders = ["--source", str(tmp_path), "--target", target]
 
