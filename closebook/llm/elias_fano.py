@@ -11,7 +11,7 @@ from typing import Self
 import numpy as np
 
 # The number of values, low bits per value, and bytes of the vector of high bits.
-_HEADER = struct.Struct("<IBI")
+_HEADER = "<IBI"
 # The place of every so-manieth set bit is kept, so a select scans only from the nearest one.
 _SELECT_STRIDE = 256
 # The vector has under three bits per value, so up to here its places fit in 32 bits.
@@ -43,14 +43,14 @@ class EliasFano:
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Self:
-        size, low_width, high_bytes = _HEADER.unpack_from(data)
+        size, low_width, high_bytes = struct.unpack_from(_HEADER, data)
         low_bytes = -(-size * low_width // 8)
-        body = np.frombuffer(data, np.uint8)[_HEADER.size :]
+        body = np.frombuffer(data, np.uint8)[struct.calcsize(_HEADER) :]
         lows, highs, samples = np.split(body, [low_bytes, low_bytes + high_bytes])
         return cls(size, low_width, lows, highs, samples.view("<u4"))
 
     def to_bytes(self) -> bytes:
-        header = _HEADER.pack(self.size, self.low_width, len(self.highs))
+        header = struct.pack(_HEADER, self.size, self.low_width, len(self.highs))
         return b"".join([header, self.lows, self.highs, self.select_samples])
 
     def select(self, first: int, stop: int) -> np.ndarray:
