@@ -1,0 +1,116 @@
+"""The per-task steps of stupid-backoff scoring, on n-grams that are packed into binary blocks.
+
+A *chunk* is a few megabytes of documents, as word hashes. A *block* holds the distinct n-grams of
+one chunk that belong to one shard of the count table. A row for every n-gram would make the
+shuffles several times as large as the text.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from closebook.llm.ragged import Ragged
+from closebook.llm.tasks import record_batch
+from closebook.llm.words import hash_ngrams, hash_words, split_words
+
+CHUNKS = pa.schema(
+    {
+        "n_words": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "lengths": pa.list_(pa.int64()),
+        "codes": pa.binary(),
+        "word_hashes": pa.binary(),
+    }
+)
+BLOCKS = pa.schema(
+    {
+        "shard": pa.int64(),
+        "chunk": pa.int64(),
+        "is_scored": pa.bool_(),
+        "ngrams": pa.binary(),
+        "counts": pa.binary(),
+    }
+)
+JOINED = pa.schema({"shard": pa.int64(), "chunk": pa.int64(), "elsewhere": pa.binary()})
+SCORES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "n_words": pa.int64(),
+        "n_backoffs": pa.int64(),
+        "n_unseen": pa.int64(),
+        "log10_score": pa.float64(),
+    }
+)
+
+
+def make_chunk(doc_ids: pa.Array, texts: pa.Array) -> list:
+    """One row of CHUNKS."""
+    codes, distinct = split_words(pc.utf8_lower(texts))
+    # Most high bytes are zero, and compress better when they stand together.
+    planes = codes.values.view(np.uint8).reshape(-1, 4).T.tobytes()
+    packed = pa.compress(planes, "zstd", asbytes=True)
+    hashes = hash_words(distinct).tobytes()
+    return [[len(codes.values)], [doc_ids.to_pylist()], [codes.lengths], [packed], [hashes]]
+
+
+def explode_ngrams(chunk: dict, order: int, shards: int) -> pa.RecordBatch:
+    """The BLOCKS of a chunk. An n-gram appears once however frequent it is, so no shard is hot."""
+    words = _words(chunk)
+    complete = words.places() >= order - 1
+    ngrams, counts = np.unique(hash_ngrams(words, order)[complete], return_counts=True)
+    shard, sizes = np.unique((ngrams >> 32) * shards >> 32, return_counts=True)
+    counts = (counts * chunk["is_counted"]).astype(np.uint32)
+    same_for_all = [np.full(len(shard), chunk[name]) for name in ("chunk", "is_scored")]
+    packed = [Ragged.of_lengths(values, sizes).to_binary() for values in (ngrams, counts)]
+    return record_batch(BLOCKS, [shard, *same_for_all, *packed])
+
+
+def count_and_join(blocks: pa.Table) -> pa.Table:
+    """Sum one shard's blocks to its part of the count table, and join that to the scored blocks.
+
+    Each gets its n-grams' counts in all other chunks, in its own order. The keys need not return.
+    """
+    ngrams = Ragged.of_binary(blocks["ngrams"], np.uint64)
+    counts = Ragged.of_binary(blocks["counts"], np.uint32).values
+    _, table_rows = np.unique(ngrams.values, return_inverse=True)
+    count_table = np.bincount(table_rows, counts).astype(np.int64)
+    elsewhere = Ragged(count_table[table_rows] - counts, ngrams.offsets).to_binary()
+    joined = pa.table([blocks["shard"], blocks["chunk"], elsewhere], schema=JOINED)
+    return joined.filter(blocks["is_scored"])
+
+
+def score_chunk(
+    chunk: dict, joined: pa.Table, corpus_words: int, top_order: int, backoff: float
+) -> pa.Table:
+    """The SCORES of a chunk's documents, from the JOINED blocks of all orders."""
+    words = _words(chunk)
+    documents, places = words.rows(), words.places()
+    joined = joined.sort_by("shard")
+    context = corpus_words - words.lengths[documents] * chunk["is_counted"]
+    ratio, matched = 1 / (context + 1), np.zeros(len(places), np.int64)
+    for order in range(1, top_order + 1):
+        complete = places >= order - 1
+        _, ngram = np.unique(hash_ngrams(words, order)[complete], return_inverse=True)
+        blocks = joined["elsewhere"].filter(joined["order"].to_numpy() == order)
+        count = np.zeros(len(places), np.int64)
+        count[complete] = Ragged.of_binary(blocks, np.int64).values[ngram]
+        if chunk["is_counted"]:
+            count[complete] += _in_other_documents(ngram, documents[complete])
+        seen = count > 0
+        ratio[seen], matched[seen] = count[seen] / context[seen], order
+        context = np.roll(count, 1)
+    backoffs = np.minimum(places + 1, top_order) - matched
+    sums = [backoffs, (matched == 0).astype(np.int64), np.log10(ratio * backoff**backoffs)]
+    columns = [chunk["doc_ids"], words.lengths, *map(words.sum, sums)]
+    return pa.Table.from_batches([record_batch(SCORES, columns)])
+
+
+def _words(chunk: dict) -> Ragged:
+    planes = np.frombuffer(pa.decompress(chunk["codes"], 4 * chunk["n_words"], "zstd"), np.uint8)
+    codes = np.frombuffer(planes.reshape(4, -1).T.tobytes(), np.int32)
+    return Ragged.of_lengths(np.frombuffer(chunk["word_hashes"], np.uint64)[codes], chunk["lengths"])
+
+
+def _in_other_documents(ngram: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    _, own, own_counts = np.unique(documents << 32 | ngram, return_inverse=True, return_counts=True)
+    return np.bincount(ngram)[ngram] - own_counts[own]

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from closebook.llm.documents import ids_and_texts
 from closebook.llm.ragged import Ragged
-from closebook.llm.tasks import broadcast, ids_and_texts, record_batch
+from closebook.llm.tasks import broadcast, record_batch
 from closebook.llm.vocabularies import load_vocabulary
 
 _PIECES = pa.schema(

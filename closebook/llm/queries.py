@@ -1,15 +1,37 @@
 """Each operator with its production settings, applied to a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.llm.credentials import STRONG_PARTS, find_credentials
+from closebook.llm.decontamination import mark_leaks
+from closebook.llm.language_model import score_documents
+from closebook.llm.minhash import Similarity
+from closebook.llm.near_duplicates import group_near_duplicates
 from closebook.llm.packing import pack_documents
+from closebook.llm.quality import judge_quality
 from closebook.llm.token_counts import with_token_counts
 from closebook.llm.token_files import read_token_files, write_token_files
+from closebook.llm.url_rules import (
+    ALLOW,
+    BLOCK,
+    SiteRule,
+    judge_urls,
+    mine_url_rules,
+    with_site_verdicts,
+)
+from closebook.operators.joins import skew_safe_join
 from closebook.sources.scratch import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+SITE_RULES = (
+    SiteRule(BLOCK, "net", "/"),
+    SiteRule(ALLOW, "example.net", "/en/"),
+    SiteRule(BLOCK, "example.com", "/de/"),
+    SiteRule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -30,6 +52,21 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing_report(read_table(spark, folder, "documents"))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word counts and tokeniser fertility, and whether it is kept."""
+    return judge_quality(read_table(spark, folder, "documents"), PIECE_VOCABULARY).select(
+        *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
+        *["base_failed", "kept", "rejected_by", "script", "n_tokens"],
+        *["chars_per_token", "fallback_share", "token_entropy"],
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by pairs of words, and whether it is the one kept."""
+    docs = read_table(spark, folder, "documents")
+    return group_near_duplicates(docs, Similarity(shingle_words=2)).drop("row")
+
+
 def token_counts(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more tokens than `limit`."""
     counted = with_token_counts(read_table(spark, folder, "documents"), BYTE_VOCABULARY)
@@ -37,9 +74,57 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 512) -> DataFram
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def credential_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's strong spans, counted and digested, and all its spans as text."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    strong = [part.kind for part in STRONG_PARTS]
+    return find_credentials(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in strong],
+        F.sha2(listed(of_kind(*strong)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(of_kind(*strong))).cast("long").alias("n_linked"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's trigram score and perplexity, on the counts of all other documents."""
+    return score_documents(read_table(spark, folder, "documents"))
+
+
 def token_file_index(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write all documents as token files, and list from these each one's place and checksum."""
     target = target or scratch_folder(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), target, BYTE_VOCABULARY, end_id=0)
     stored = read_token_files(spark, target)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block each page, by the site rules or else by rules mined from labelled pages.
+
+    A page is labelled by the site rule that fits it. Failing that, if its path ends in the number
+    of a labelled document, it is unwanted when that document is toxic or of low quality.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    number = F.regexp_extract("path", r"/([0-9]+)(\.html|/)?$", 1).try_cast("long")
+    listed = with_site_verdicts(pages, SITE_RULES).withColumn("doc_id", number)
+    labels = read_table(spark, folder, "labels").select(
+        F.col("doc_id").cast("long"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
+    )
+    labelled = skew_safe_join(listed, labels, "doc_id", "left").select(
+        "url", F.coalesce(F.col("verdict") == BLOCK, "bad").alias("unwanted")
+    )
+    return judge_urls(pages, SITE_RULES, mine_url_rules(labelled))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether it holds a benchmark item, and which one is closest."""
+    return mark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

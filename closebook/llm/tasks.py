@@ -1,4 +1,4 @@
-"""What passes between Spark and Python tasks: texts, batches of even size, and shared models."""
+"""What passes between Spark and Python tasks: batches of even size, and shared models."""
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -9,23 +9,14 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from closebook.llm.documents import ids_and_texts
 from closebook.llm.ragged import Ragged
 
 BATCH_BYTES = 2**20
 
 
-def whole_text(column: str = "text") -> Column:
-    """The text, with null as empty and bytes that are not UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
-
-
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-
-
 def even_slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Runs of whole rows, given by their offsets, of about equal size: `size` plus a row at most."""
     goals = np.linspace(0, offsets[-1], offsets[-1] // size + 1, endpoint=False)
@@ -48,14 +39,15 @@ def record_batch(schema: pa.Schema, columns: Sequence) -> pa.RecordBatch:
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], result: pa.DataType, batch_bytes: int = BATCH_BYTES
+    compute: Callable[[pa.Array], Sequence], fields: pa.Schema, batch_bytes: int = BATCH_BYTES
 ) -> Callable[[Column], Column]:
-    """A column function that calls `compute` on batches of texts, for one result each."""
+    """A column function from text to a struct, whose `fields` `compute` makes of each batch."""
 
     def in_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in byte_slices(texts, batch_bytes)])
+        results = (compute(texts[rows]) for rows in byte_slices(texts, batch_bytes))
+        return pa.concat_arrays([record_batch(fields, some).to_struct_array() for some in results])
 
-    return F.arrow_udf(in_batches, from_arrow_type(result))
+    return F.arrow_udf(in_batches, from_arrow_schema(fields))
 
 
 def map_documents(

@@ -4,8 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.llm.documents import whole_text
 from closebook.llm.lexicon import PIECE_BATCH_BYTES
-from closebook.llm.tasks import broadcast, whole_text
+from closebook.llm.tasks import broadcast
 from closebook.llm.vocabularies import load_vocabulary
 
 

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from closebook.llm.documents import ids_and_texts
 from closebook.llm.elias_fano import EliasFano
 from closebook.llm.lexicon import PIECE_BATCH_BYTES
 from closebook.llm.ragged import Ragged
-from closebook.llm.tasks import broadcast, byte_slices, even_slices, ids_and_texts, record_batch
+from closebook.llm.tasks import broadcast, byte_slices, even_slices, record_batch
 from closebook.llm.vocabularies import load_vocabulary
 from closebook.operators.ordering import with_running_total
 from closebook.sources.scratch import materialize

@@ -2,12 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
+import regex
 from xxhash import xxh3_64_intdigest
 
 from closebook.llm.ragged import Ragged
 
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# Scripts that are written without spaces, in which every character counts as a term.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
+_TERM = regex.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
 
 def is_word_byte(data: np.ndarray) -> np.ndarray:
@@ -31,6 +35,11 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
 
 
+def terms_of(text: str) -> list[str]:
+    """The runs of letters and digits, without regard to case or punctuation."""
+    return _TERM.findall(text.casefold())
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
     hashes = (hashes ^ hashes >> 30) * np.uint64(_MIXERS[0])
