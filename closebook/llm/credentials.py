@@ -96,16 +96,26 @@ def find_credentials(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int
 
 
 def redact_credentials(
-    docs: DataFrame, mask: str = "[REDACTED]", parts: Sequence[Part] = PARTS, reach: int = 256
+    docs: DataFrame,
+    mask: str = "[REDACTED]",
+    parts: Sequence[Part] = PARTS,
+    reach: int = 256,
+    length_column: str | None = None,
 ) -> DataFrame:
     """`docs` with `mask` in place of each span; spans that overlap or touch share one mask.
 
-    All rows and other columns stay as they are, and so does a text without spans, even a null one.
+    If there is a `length_column`, it gets the new length of each changed text. All rows and other
+    columns stay as they are, and so does a text without spans, even a null one.
     """
     found = materialize(_spans_by_row(docs, parts, reach), "credential-spans")
     masked = _masked(whole_text(docs["text"]), found["spans"], mask)
-    text = F.when(found["spans"].isNull(), docs["text"]).otherwise(masked).alias("text")
-    columns = [text if name == "`text`" else docs[name] for name in quoted(docs.columns)]
+    changes = {"text": masked, length_column: F.length(masked)}
+    columns = [
+        F.when(found["spans"].isNull(), docs[literal]).otherwise(changes[name]).alias(name)
+        if name in changes
+        else docs[literal]
+        for name, literal in zip(docs.columns, quoted(docs.columns))
+    ]
     return docs.join(found, row_key(docs) == found["row"], "left").select(columns)
 
 

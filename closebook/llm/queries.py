@@ -12,6 +12,7 @@ from closebook.llm.packing import pack_documents
 from closebook.llm.quality import judge_quality
 from closebook.llm.token_counts import with_token_counts
 from closebook.llm.token_files import read_token_files, write_token_files
+from closebook.llm.toxicity import fit_toxicity, with_toxicity
 from closebook.llm.url_rules import (
     ALLOW,
     BLOCK,
@@ -38,18 +39,18 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Where each piece of `docs` lies in sequences of up to 4,096 tokens, with a checksum."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of `docs` in sequences of up to 4,096 tokens, with their ids and a checksum."""
     pieces = pack_documents(docs, WORD_VOCABULARY, end_id=2)
     return pieces.select(
         *["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"],
-        *["sequence_id", "offset", "tier", "step_id", "rank"],
+        *["sequence_id", "offset", "tier", "step_id", "rank", "ids"],
     )
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The pieces of all documents, packed into sequences of up to 4,096 tokens."""
-    return packing_report(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies in the packed sequences."""
+    return packed_pieces(read_table(spark, folder, "documents")).drop("ids")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +95,17 @@ def credential_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Each document's toxicity. A third of the documents is held out from learning, by its id."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return with_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's trigram score and perplexity, on the counts of all other documents."""
     return score_documents(read_table(spark, folder, "documents"))
