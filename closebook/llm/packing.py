@@ -4,20 +4,20 @@ Documents are dealt by hash into pools of a fixed size, and each pool is packed
 
 1. Each document goes to the shortest tier that holds it. One that no tier holds is first cut into
    full windows of the longest tier and a remainder.
-2. Tiers are packed from the longest down, always adding the longest piece that still fits.
-3. When none of a tier's own pieces fits, the gap is filled from the shorter tiers. When nothing
-   fits whole, a piece is cut to close the gap, so only a pool's last sequence needs padding.
+2. Tiers are packed from the longest down, each window beginning with the longest piece left.
+3. A window's gap is filled from its own and the shorter tiers, by pieces that close it exactly if
+   there are any. When nothing fits whole, a piece is cut, so only a pool's last window is padded.
 4. A tier's sequences are grouped into steps of equal numbers of tokens, and dealt to the ranks of
    a step so that these have about equal attention costs.
 
 After Yao et al., "Hierarchical Balance Packing", 2025.
 """
 
-from bisect import bisect_left, bisect_right, insort
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, count, pairwise
-from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -133,36 +133,68 @@ def _pieces(pool: int, doc_ids: pa.Array, ids: Ragged, layout: PackingLayout) ->
     return pa.Table.from_batches([record_batch(_PIECES, columns)])
 
 
+class _Waiting:
+    """The pieces that have no place yet, by length.
+
+    The lengths that occur are kept as bits, also mirrored, so two that add up to a gap are found
+    by a shift and an AND.
+    """
+
+    def __init__(self, longest: int) -> None:
+        self._longest, self._pieces = longest, defaultdict(list)
+        self._lengths = self._mirrored = 0
+
+    def __bool__(self) -> bool:
+        return self._lengths > 0
+
+    def add(self, piece: _Piece) -> None:
+        if not self._pieces[piece.length]:
+            self._flip(piece.length)
+        self._pieces[piece.length].append(piece)
+
+    def take_longest(self) -> _Piece:
+        return self._take(self._lengths)
+
+    def take_for(self, gap: int) -> _Piece:
+        """A piece that fills the gap, alone or with a second; else the longest that fits; else a cut."""
+        fitting = self._lengths & ((2 << gap) - 1)
+        paired = fitting & (self._mirrored >> (self._longest - gap))
+        if gap % 2 == 0 and len(self._pieces[gap // 2]) == 1:
+            paired ^= 1 << (gap // 2)
+        if fitting:
+            return self._take(fitting & (1 << gap) or paired or fitting)
+        shortest = self._take(self._lengths & -self._lengths)
+        self.add(_Piece(shortest.length - gap, shortest.document, shortest.start + gap))
+        return shortest._replace(length=gap)
+
+    def _take(self, among: int) -> _Piece:
+        piece = self._pieces[among.bit_length() - 1].pop()
+        if not self._pieces[piece.length]:
+            self._flip(piece.length)
+        return piece
+
+    def _flip(self, length: int) -> None:
+        self._lengths ^= 1 << length
+        self._mirrored ^= 1 << (self._longest - length)
+
+
 def _pack_tiers(lengths: list[int], tiers: tuple[int, ...]) -> dict[int, list[list[_Piece]]]:
-    """The sequences of each tier. Sorted by length, the waiting pieces lie tier after tier."""
-    longest = tiers[-1]
-    waiting = sorted(
-        _Piece(min(longest, length - start), document, start)
-        for document, length in enumerate(lengths)
-        for start in range(0, length, longest)
-    )
-    packed = {tier: [] for tier in reversed(tiers)}
+    """The sequences of each tier. The longest waiting piece opens a window of its own tier."""
+    waiting, packed = _Waiting(tiers[-1]), defaultdict(list)
+    for document, length in enumerate(lengths):
+        for start in range(0, length, tiers[-1]):
+            waiting.add(_Piece(min(tiers[-1], length - start), document, start))
     while waiting:
-        tier = tiers[bisect_left(tiers, waiting[-1].length)]
-        packed[tier].append(_fill_window(waiting, tier))
+        sequence = [waiting.take_longest()]
+        tier = tiers[bisect_left(tiers, sequence[0].length)]
+        gap = tier - sequence[0].length
+        while gap and waiting:
+            sequence.append(waiting.take_for(gap))
+            gap -= sequence[-1].length
+        packed[tier].append(sequence)
     return packed
 
 
-def _fill_window(waiting: list[_Piece], gap: int) -> list[_Piece]:
-    """Take pieces from `waiting` until they fill the gap exactly or none is left."""
-    sequence = []
-    while gap and waiting:
-        if fitting := bisect_right(waiting, gap, key=attrgetter("length")):
-            piece = waiting.pop(fitting - 1)
-        else:
-            whole = waiting.pop(0)
-            piece = whole._replace(length=gap)
-            insort(waiting, _Piece(whole.length - gap, whole.document, whole.start + gap))
-        sequence.append(piece)
-        gap -= piece.length
-    return sequence
-
-
 def _balanced_steps(
     sequences: list[list[_Piece]], ranks: int, per_rank: int
 ) -> Iterator[list[tuple[int, list[_Piece]]]]:
