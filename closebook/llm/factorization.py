@@ -32,7 +32,8 @@ class Descent:
     """Adagrad on batches with equally many rows of either class.
 
     The penalties pull a feature's weight, and its vector as a whole, to exactly zero unless it
-    keeps helping. Without them the model would learn the rare words of single texts by heart.
+    keeps helping. Without them the model would learn the rare words of single texts by heart. A
+    vector at zero stays there, so its penalty sets in gradually, over the first half of the steps.
     """
 
     factors: int = 8
@@ -41,7 +42,7 @@ class Descent:
     weight_rate: float = 4.0
     weight_penalty: float = 2e-4
     vector_rate: float = 0.3
-    vector_penalty: float = 1e-3
+    vector_penalty: float = 2e-3
 
 
 @dataclass
@@ -66,9 +67,9 @@ class FactorizationMachine:
         vectors = random.standard_normal((size, descent.factors), np.float32) * _INITIAL_SPREAD
         vectors[np.bincount(examples.features.values, minlength=size) == 0] = 0
         model = cls(0.0, weights, vectors)
-        move_weights = _Adagrad(weights[:, None], descent.weight_rate, descent.weight_penalty)
-        move_vectors = _Adagrad(vectors, descent.vector_rate, descent.vector_penalty)
-        for _ in range(descent.steps):
+        move_weights = _Adagrad(weights[:, None], descent.weight_rate)
+        move_vectors = _Adagrad(vectors, descent.vector_rate)
+        for step in range(1, descent.steps + 1):
             drawn = np.concatenate([random.choice(rows, descent.batch_rows // 2) for rows in classes])
             batch = examples.take(drawn)
             predicted, terms, sums = model._forward(batch)
@@ -76,8 +77,9 @@ class FactorizationMachine:
             rows = batch.features.rows()
             slopes = (errors[rows] * batch.values)[:, None]
             model.bias -= float(errors.sum())
-            move_weights(batch.features.values, slopes)
-            move_vectors(batch.features.values, slopes * (sums[rows] - terms))
+            move_weights(batch.features.values, slopes, descent.weight_penalty)
+            penalty = descent.vector_penalty * min(2 * step / descent.steps, 1) ** 3
+            move_vectors(batch.features.values, slopes * (sums[rows] - terms), penalty)
         return model
 
     def predict(self, examples: Examples) -> np.ndarray:
@@ -97,18 +99,18 @@ class FactorizationMachine:
 class _Adagrad:
     """Moves the rows of `parameters` in place, each at its own pace, and shrinks them."""
 
-    def __init__(self, parameters: np.ndarray, rate: float, penalty: float) -> None:
-        self._parameters, self._rate, self._penalty = parameters, rate, penalty
+    def __init__(self, parameters: np.ndarray, rate: float) -> None:
+        self._parameters, self._rate = parameters, rate
         self._squares = np.full(len(parameters), _DAMPING**2, np.float32)
 
-    def __call__(self, features: np.ndarray, gradients: np.ndarray) -> None:
+    def __call__(self, features: np.ndarray, gradients: np.ndarray, penalty: float) -> None:
         touched, repeats = np.unique(features, return_counts=True)
         order = np.argsort(features)
         gradient = Ragged.of_lengths(order, repeats).sum(gradients.take(order, axis=0))
         self._squares[touched] += _squared_lengths(gradient)
         pace = self._rate / np.sqrt(self._squares[touched])
         moved = self._parameters[touched] - pace[:, None] * gradient
-        pull = pace * self._penalty
+        pull = pace * penalty
         remaining = 1 - pull / np.maximum(np.sqrt(_squared_lengths(moved)), pull)
         self._parameters[touched] = moved * remaining[:, None]
 
