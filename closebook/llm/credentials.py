@@ -58,7 +58,7 @@ WEAK_PARTS = (
     Part(
         "opaque",
         SECRET,
-        rf"(?<![.:{_BASE64}])(?=[{_BASE64}]{{24}})"
+        rf"(?<![.:{_BASE64}])(?=[{_BASE64}]{{24}})(?<![?&]\w{{1,32}}=)"
         rf"(?=[{_BASE64}]*[a-z])(?=[{_BASE64}]*[A-Z])(?=[{_BASE64}]*[0-9])([{_BASE64}]+=*)",
     ),
     Part(

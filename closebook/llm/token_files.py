@@ -19,7 +19,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -70,6 +70,9 @@ def write_token_files(
     come first. Repeated rows are all written, ties in the order of their texts' hashes. Other
     columns are ignored, and an empty table gives an empty manifest.
     """
+    files, path = FileSystem.from_uri(folder)
+    if files.get_file_info(f"{path}/manifest").type != FileType.NotFound:
+        raise FileExistsError(f"{folder} already holds a corpus")
     shared = broadcast(docs.sparkSession, load_vocabulary(vocabulary))
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
