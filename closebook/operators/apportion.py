@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.money import WHOLE_UNITS
+from closebook.operators.ordering import with_running_total
 
 # A total times a weight can exceed 38 digits, so totals are taken eight digits at a time.
 _DIGIT_BASE = 10**8
@@ -25,10 +26,29 @@ def apportion(
     """
     parts = Window.partitionBy(*keys).orderBy(part)
     all_parts = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = _with_worth(rows, total, F.sum(weight).over(parts), F.sum(weight).over(all_parts))
+    gained = F.col("_worth") - F.lag("_worth", default=0).over(parts)
+    return steps.select(*rows.columns, gained.cast(WHOLE_UNITS).alias(share))
+
+
+def apportion_widely(
+    rows: DataFrame, keys: Sequence[str], parts: Sequence[str], total: str, weight: str, share: str
+) -> DataFrame:
+    """`apportion` for groups with any number of parts. `rows` should be stored."""
+    running, overall = F.col("running_total"), F.col("group_total")
+    steps = with_running_total(rows, keys, parts, weight)
+    steps = _with_worth(steps, total, running - F.col(weight), overall)
+    steps = _with_worth(steps.withColumnRenamed("_worth", "_earlier"), total, running, overall)
+    gained = F.col("_worth") - F.col("_earlier")
+    return steps.select(*rows.columns, gained.cast(WHOLE_UNITS).alias(share))
+
+
+def _with_worth(rows: DataFrame, total: str, running: Column, overall: Column) -> DataFrame:
+    """Add `_worth`: the whole part of `total` x `running` / `overall`, by long division."""
     steps = rows.withColumns(
         {
-            "_running": F.sum(weight).over(parts).cast(_WEIGHT),
-            "_overall": F.sum(weight).over(all_parts).cast(_WEIGHT),
+            "_running": running.cast(_WEIGHT),
+            "_overall": overall.cast(_WEIGHT),
             "_worth": F.lit(0).cast(WHOLE_UNITS),
             "_rest": F.lit(0).cast(_WEIGHT),
         }
@@ -46,8 +66,7 @@ def apportion(
                 "_rest": leading_zeros.otherwise(dividend % F.col("_overall")),
             }
         )
-    gained = F.col("_worth") - F.lag("_worth", default=0).over(parts)
-    return steps.select(*rows.columns, gained.cast(WHOLE_UNITS).alias(share))
+    return steps
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

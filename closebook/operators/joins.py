@@ -17,8 +17,6 @@ from closebook.functions.names import quoted
 
 Keys = str | Sequence[str]
 
-_MAX_TILED_KEYS = 1_000
-
 
 def skew_safe_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """`left.join(right, on, how)` in a shape whose hot partitions Spark can split.
@@ -81,16 +79,14 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = 1
     """An inner join for keys that have many rows on both sides.
 
     Adaptive execution judges a partition by its input, so it misses a key whose modest input
-    yields an enormous output. Here the most productive keys are cut into tiles of about
-    `tile_rows` rows a side, and each tile is joined on its own. Other keys form a single tile.
+    yields an enormous output. Here every key is cut into tiles of about `tile_rows` rows a side,
+    and each tile is joined on its own. Only the keys with several tiles need to be looked up.
     """
     keys = _names(on)
-    tiles = F.broadcast(
+    tiles = (
         _band_counts(left, keys, tile_rows, "_left_bands")
         .join(_band_counts(right, keys, tile_rows, "_right_bands"), keys)
         .where(F.col("_left_bands") * F.col("_right_bands") > 1)
-        .orderBy((F.col("_left_bands") * F.col("_right_bands")).desc(), *keys)
-        .limit(_MAX_TILED_KEYS)
     )
     left = _tiled(left, tiles, keys, own="_left_bands", across="_right_bands")
     right = _tiled(right, tiles, keys, own="_right_bands", across="_left_bands")
@@ -106,7 +102,7 @@ def _tiled(rows: DataFrame, tiles: DataFrame, keys: list[str], own: str, across:
     """Put each row in one band of its own side, and repeat it for every band of the other."""
     hashable = quoted(f.name for f in rows.schema if isinstance(f.dataType, AtomicType))
     return (
-        rows.join(tiles, keys, "left")
+        skew_safe_join(rows, tiles, keys, "left")
         .withColumn(own, F.pmod(F.xxhash64(*hashable), _at_least_one(own)))
         .withColumn(across, F.explode(F.sequence(F.lit(0), _at_least_one(across) - 1)))
     )

@@ -1,7 +1,7 @@
 """Neighbours, running totals and exact quantiles within groups of any size.
 
-A window puts a whole group into one task. These operators first draw a fixed number of rows as
-cut points and cut each group's order at them, so a group is split into slices in proportion to
+A window puts a whole group into one task. These operators first draw a few rows per shuffle
+partition and cut each group's order at them, so a group is split into slices in proportion to
 its size, and small groups are rarely cut at all. The window then runs per slice, and the little
 that has to cross a cut is broadcast.
 
@@ -12,11 +12,10 @@ should be cheap, stored, or the direct result of a shuffle, which Spark then reu
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLICES_PER_PARTITION = 4
-_MAX_CUTS = 2**14 - 1
 
 
 def with_previous(
@@ -91,6 +90,41 @@ def with_running_total(
     )
 
 
+def with_adjacent_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Add `<value>_before` and `<value>_after`: the nearest non-null ones in the group's order."""
+
+    def adjacent(group: Sequence[str], by: Sequence[str], last: str, first: str) -> dict[str, Column]:
+        earlier = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+        sides = [("before", last, F.asc), ("after", first, F.desc)]
+        return {
+            f"{value}_{side}": F.last(value + suffix, True).over(earlier.orderBy(*map(way, by)))
+            for side, suffix, way in sides
+            for value in values
+        }
+
+    sliced = _sliced(rows, keys, order)
+    ends = [
+        pick(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias(value + suffix)
+        for pick, suffix in [(F.max_by, "_last"), (F.min_by, "_first")]
+        for value in values
+    ]
+    across = adjacent(keys, ["_slice"], "_last", "_first")
+    carried = (
+        sliced.where(F.col("_cuts").isNotNull())
+        .groupBy(*keys, "_slice")
+        .agg(*ends)
+        .select(*keys, "_slice", *[found.alias(f"_{name}") for name, found in across.items()])
+    )
+    return (
+        sliced.drop("_cuts")
+        .withColumns(adjacent([*keys, "_slice"], order, "", ""))
+        .join(F.broadcast(carried), [*keys, "_slice"], "left")
+        .select(*rows.columns, *[F.coalesce(name, f"_{name}").alias(name) for name in across])
+    )
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction], count: str
 ) -> DataFrame:
@@ -119,7 +153,7 @@ def _sliced(
     A cut point is the last row of its slice, or the first if `cut_opens_slice`.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut_count = min(partitions * _SLICES_PER_PARTITION - 1, _MAX_CUTS)
+    cut_count = partitions * _SLICES_PER_PARTITION - 1
     draw = F.xxhash64(*rows.columns)
     position = F.struct(*order)
     cuts = (

@@ -1,15 +1,40 @@
 """Filters that let a join skip most of a large table before it is shuffled."""
 
+from heapq import nlargest
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_RANGES = 8
+# Ids that agree in this many leading bits are summarised together, in under 8,000 groups.
+_LEADING_BITS = 7
+
 
 def key_ranges(rows: DataFrame, *keys: str) -> list[Column]:
-    """For each key, a filter that keeps the values from its least to its greatest in `rows`.
+    """For each id column, a filter that keeps a few ranges which hold all its values in `rows`.
 
     Applied to a table that is about to be joined to `rows`, such a filter loses no match. Ids are
     usually handed out in time order, so the ids of one month span a narrow range and the scan
-    skips the files and row groups outside it. Finding the bounds runs one small job right away.
+    skips the files and row groups outside it. The widest gaps are left out, so a stray id gets a
+    range of its own. Finding the ranges runs one small job right away.
     """
-    bounds = rows.agg(*[F.struct(F.min(key), F.max(key)) for key in keys]).first()
-    return [F.col(key).between(low, high) for key, (low, high) in zip(keys, bounds)]
+    shift = f"CAST(greatest(log2(abs(double(id))) - {_LEADING_BITS - 1}, 0) AS INT)"
+    spans = (
+        rows.select(F.posexplode(F.array(*keys)).alias("key", "id"))
+        .where("id IS NOT NULL")
+        .groupBy("key", F.expr(f"shiftleft(shiftright(id, {shift}), {shift})"))
+        .agg(F.min("id"), F.max("id"))
+        .collect()
+    )
+    return [
+        _covering(key, sorted((low, high) for of, _, low, high in spans if of == number))
+        for number, key in enumerate(keys)
+    ]
+
+
+def _covering(key: str, spans: list[tuple[int, int]]) -> Column:
+    if not spans:
+        return F.lit(False)
+    cuts = sorted(nlargest(_RANGES - 1, range(1, len(spans)), lambda i: spans[i][0] - spans[i - 1][1]))
+    ranges = ((spans[first][0], spans[end - 1][1]) for first, end in zip([0, *cuts], [*cuts, 0]))
+    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in ranges))

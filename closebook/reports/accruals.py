@@ -143,7 +143,7 @@ def distinct_amounts(accruals: DataFrame) -> DataFrame:
 
 
 def narrowed_to_window(tables: Extracts, params: CloseParams) -> Extracts:
-    """Keep the statements that pass rule 1, and of the large tables the id range they refer to."""
+    """Keep the statements that pass rule 1, and of the large tables the ids they refer to."""
     statements = tables.statements.where(
         in_periods("created_at", params.period_from, params.period_to)
         & (F.col("with_vat") == params.with_vat)

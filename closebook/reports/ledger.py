@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.codes import code_in
 from closebook.functions.names import quoted
 from closebook.functions.periods import first_day
 from closebook.operators.joins import fan_out_join, skew_safe_join
@@ -55,8 +56,9 @@ def ledger_retentions(
     Amounts repeat whole on every ledger row, whatever its cost item.
     """
     tables = open_extracts(spark, source)
+    ledger = tables.ledger.where(code_in("company_id", params.companies))
     with staged(open_retentions(spark, tables, params), "open_retentions") as name:
-        return attach_retentions(tables.ledger, spark.table(name))
+        return attach_retentions(ledger, spark.table(name))
 
 
 def attach_accruals(ledger: DataFrame, amounts: DataFrame, period: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import code, code_in, label_in, payable_folio, withholds_vat
 from closebook.functions.money import converted, money_total
 from closebook.functions.periods import day_of, period_of
 from closebook.operators.bitsets import BLOCK, in_both, pack_numbers
-from closebook.operators.colocate import per_key
 from closebook.params import CloseParams
 from closebook.sources.extracts import Extracts
 
@@ -107,36 +106,32 @@ def accruing_allocations(tables: Extracts, params: CloseParams) -> DataFrame:
 
 
 def charged_centers(tables: Extracts, params: CloseParams) -> DataFrame:
-    """The accruing cost centres of each statement's existing lines, at most once per 64 lines."""
+    """The accruing cost centres of each statement's existing lines, at most once per 64 lines.
+
+    The lines are packed in the same shuffle as the allocations, as a centre that is null.
+    """
     center = ("statement_id", "cost_center")
-    charged = pack_numbers(accruing_allocations(tables, params), center, "line_id", "charged")
-    existing = pack_numbers(tables.statement_lines, ["statement_id"], "line_id", "existing")
+    lines = tables.statement_lines.select(*LINE_KEY)
+    both = accruing_allocations(tables, params).unionByName(lines, allowMissingColumns=True)
+    is_line = F.col("cost_center").isNull()
+    existing = F.max(F.when(is_line, F.col("lines"))).over(Window.partitionBy("statement_id", BLOCK))
     return (
-        charged.join(existing, ["statement_id", BLOCK])
-        .where(in_both("charged", "existing") != 0)
+        pack_numbers(both, center, "line_id", "lines")
+        .withColumn("existing", existing)
+        .where(~is_line & (in_both("lines", "existing") != 0))
         .select(*center)
     )
 
 
 def allocation_totals(allocations: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The number and sum of `allocations` per group `by`; rows equal as stored count once.
-
-    The result is partitioned by the first two columns of `by`, ready for a join on them.
-    """
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return (
-            rows.distinct()
-            .groupBy(*by)
-            .agg(
-                F.count("*").alias("allocations"),
-                money_total("allocated_amount").alias("allocated_total"),
-            )
-        )
-
-    padding = F.octet_length("cost_center").alias("stored_length")
-    rows = allocations.select(*LINE_KEY, code("cost_center"), padding, "allocated_amount")
-    return per_key(rows, by[:2], totals)
+    """The number and sum of `allocations` per group `by`; rows equal as stored count once."""
+    return (
+        allocations.distinct()
+        .withColumn("cost_center", code("cost_center"))
+        .groupBy(*by)
+        .agg(F.count("*"), money_total("allocated_amount"))
+        .toDF(*by, "allocations", "allocated_total")
+    )
 
 
 def invoiced_in_another_month() -> Column:
