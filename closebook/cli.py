@@ -16,12 +16,12 @@ from closebook import analysis, controls, models, plans, reports, streaming, wor
 from closebook.params import DEFAULTS, CloseParams
 from closebook.session import build_session
 from closebook.sources.database import Database, IncompleteCopyError, RemoteTable
-from closebook.sources.extracts import Extracts
 from closebook.sources.layout import arrange_extracts
 from closebook.sources.schemas import SCHEMAS
+from closebook.sources.scratch import cached
 from closebook.sources.text import load_statement_text
 from closebook.sources.versioned import VersionedTable
-from closebook.sources.versions import ConcurrentWriteError, unused_files
+from closebook.sources.versions import ConcurrentWriteError, VersionLog
 
 JOB_PACKAGES = (reports, plans, analysis, controls, models, worksheets)
 JOBS = {name: getattr(package, name) for package in JOB_PACKAGES for name in package.__all__}
@@ -38,7 +38,6 @@ _EXPECTED_ERRORS = (
     OSError,
     ValueError,
 )
-_SHOWN_ROWS = 30
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _SETTINGS = {
     "period": {"metavar": "YYYYMM", "help": f"the month being closed ({DEFAULTS.period})"},
@@ -84,7 +83,7 @@ def _close(arguments: argparse.Namespace) -> None:
     """Save the three reports of a month-end close, and show their control totals."""
     params = _params(arguments)
     totals = plans.month_end_close(build_session(), arguments.source, params, arguments.target)
-    _show(totals.orderBy("report", "company_id"))
+    _show_all(totals.orderBy("report", "company_id"))
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -93,7 +92,7 @@ def _run(arguments: argparse.Namespace) -> None:
     result = _call(
         job,
         spark=spark,
-        source=Extracts.from_folder(spark, arguments.source, check=True),
+        source=arguments.source,
         folder=arguments.source,
         params=params,
         target=arguments.target,
@@ -102,7 +101,7 @@ def _run(arguments: argparse.Namespace) -> None:
         table = VersionedTable(spark, arguments.target)
         table.overwrite(result)
         result = table.read()
-    _show(result)
+    result.show(arguments.rows, truncate=False)
 
 
 def _follow(arguments: argparse.Namespace) -> None:
@@ -117,8 +116,10 @@ def _follow(arguments: argparse.Namespace) -> None:
         if table in accepted
     }
     stream = _call(job, source=arguments.source, target=arguments.target, params=params, **feeds)
+    if arguments.compact:
+        stream.compact()
     stream.start(arguments.every).awaitTermination()
-    _show(stream.result())
+    stream.result().show(arguments.rows, truncate=False)
 
 
 def _extract(arguments: argparse.Namespace) -> None:
@@ -136,14 +137,15 @@ def _arrange(arguments: argparse.Namespace) -> None:
 
 def _load_text(arguments: argparse.Namespace) -> None:
     """Load statements from comma-separated files, and count the records that don't parse."""
-    loaded = load_statement_text(build_session(), arguments.text, arguments.target)
+    multiline = not arguments.single_line
+    loaded = load_statement_text(build_session(), arguments.text, arguments.target, multiline)
     print(f"Accepted {loaded.accepted().count()} records")
-    _show(loaded.quarantined().groupBy("problem").count())
+    _show_all(loaded.quarantined().groupBy("problem").count())
 
 
-def _unused_files(arguments: argparse.Namespace) -> None:
-    """List the files of stored results that their current versions no longer use."""
-    for path in unused_files(build_session(), arguments.target):
+def _unused_folders(arguments: argparse.Namespace) -> None:
+    """List the folders of a stored result that its current version no longer uses."""
+    for path in VersionLog(build_session(), arguments.target).unused_folders():
         print(path)
 
 
@@ -172,11 +174,15 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--source", metavar="FOLDER")
     follow.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
+    follow.add_argument("--compact", action="store_true", help="first fold earlier batches into one")
+    for previewing in (run, follow):
+        previewing.add_argument("--rows", type=int, default=30, help="rows to show (30)")
     extract = command(_extract, "target")
     extract.add_argument("--connection", required=True, metavar="FILE", help="settings, as JSON")
     command(_arrange, "source", "target")
-    command(_load_text, "text", "target")
-    command(_unused_files, "target")
+    load = command(_load_text, "text", "target")
+    load.add_argument("--single-line", action="store_true", help="no field spans lines; split files")
+    command(_unused_folders, "target")
     return parser
 
 
@@ -195,5 +201,6 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show_all(totals: DataFrame) -> None:
+    with cached(totals):
+        totals.show(totals.count(), truncate=False)

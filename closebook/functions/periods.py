@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PERIOD_PATTERN = "[0-9]{4}(0[1-9]|1[0-2])"
+# Dates as the source writes them: year/month/day, with or without a time of day.
+_TEXT_DATE = r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def first_day(period: str) -> date:
@@ -38,6 +40,20 @@ def period_range(first: str, last: str) -> list[str]:
     return [shift_period(first, offset) for offset in range(months + 1)]
 
 
+def text_time(name: str) -> Column:
+    """The time in the year/month/day text of column `name`; null if there is no such moment."""
+    moment = F.replace(name, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
+    return F.when(F.col(name).rlike(_TEXT_DATE), moment)
+
+
+def required_time(name: str) -> Column:
+    """The time in year/month/day or ISO text. Null stays null, and other text fails the job."""
+    text = F.col(name)
+    iso = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("timestamp_ntz"))
+    failure = F.raise_error(F.concat(F.lit(f"{name} is not a date: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text_time(name), iso, failure))
+
+
 def day_of(name: str) -> Column:
     """The date of the time in column `name`."""
     return F.col(name).cast("date")

@@ -114,6 +114,15 @@ class CloseParams:
             "invoiced_from": self.invoiced_from and self.invoiced_from.isoformat(),
         }
 
+    @property
+    def retention_rules(self) -> dict[str, object]:
+        """The settings that decide which retentions are open at a given cutoff, as JSON values."""
+        return {
+            "companies": sorted(self.companies),
+            "retention_statuses": sorted(self.retention_statuses),
+            "project_status": self.project_status,
+        }
+
     def closing_month_only(self) -> "CloseParams":
         """These settings with the creation window narrowed to the month being closed."""
         if not self.period_from <= self.period <= self.period_to:

@@ -30,8 +30,7 @@ def backfill_accrual_detail(
     tables = open_extracts(spark, source)
     target = target or scratch_folder(spark, "accrual-backfill")
     table = VersionedTable(spark, target, partition_by="created_period")
-    if table.notes.get("rules", params.accrual_rules) != params.accrual_rules:
-        raise ValueError(f"{target} was filled under other rules: {table.notes['rules']}")
+    table.require_note("rules", params.accrual_rules)
 
     finished = table.notes.get("finished_months", [])
     for months in batched([m for m in params.window if m not in finished], months_per_step):

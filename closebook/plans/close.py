@@ -1,9 +1,10 @@
 """The whole month-end close."""
 
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import quote
+from hashlib import sha256
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ def month_end_close(
     """Save the accrual detail and the two ledger reports, and return their control totals.
 
     Settings and source schemas are checked before anything is written. The three reports become
-    current together, replacing an earlier run with the same period, cutoff and companies.
+    current together, replacing an earlier run only if all its settings were the same.
     """
     params = params.closing_month_only()
     tables = open_extracts(spark, source)
@@ -49,9 +50,10 @@ def month_end_close(
 
 
 def saved_close(spark: SparkSession, target: str, params: CloseParams = DEFAULTS) -> Bundle:
-    """The reports of one close under `target`, by name."""
-    companies = "+".join(quote(company, safe="") for company in sorted(params.companies))
-    return Bundle(spark, f"{target}/{params.period}_{params.cutoff}_{companies}")
+    """The reports of one close under `target`. Other companies or rules make another close."""
+    rules = json.dumps([params.accrual_rules, params.retention_rules], sort_keys=True)
+    variant = sha256(rules.encode()).hexdigest()[:12]
+    return Bundle(spark, f"{target}/{params.period}_{params.cutoff}_{variant}")
 
 
 def control_totals(close: Bundle, params: CloseParams = DEFAULTS) -> DataFrame:

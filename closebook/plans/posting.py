@@ -1,8 +1,9 @@
 """The ledger's three provision measures: adding them, and filling them in a stored ledger.
 
 A measure describes a key, such as a cost item in a month, so ledger rows that share the key each
-get the whole figure. Posting sets the measure afresh, so doing it twice changes nothing, and it
-never inserts or deletes a row.
+get the whole figure. Every posting job first loads the source's ledger into the stored one, so one
+target serves close after close. Posting itself sets the measure afresh, so doing it twice changes
+nothing, and it never inserts or deletes a row.
 """
 
 from uuid import uuid4
@@ -18,6 +19,7 @@ from closebook.params import DEFAULTS, CloseParams
 from closebook.reports import accrual_amounts, open_retentions
 from closebook.reports.ledger import COST_ITEM_KEY, PROJECT_KEY, match_columns
 from closebook.reports.rules import retention_balance
+from closebook.sources.changes import differing_partitions
 from closebook.sources.extracts import Extracts, Source, open_extracts
 from closebook.sources.scratch import scratch_folder
 from closebook.sources.versioned import VersionedTable
@@ -59,7 +61,7 @@ def ledger_post_accruals(
     """
     tables = open_extracts(spark, source)
     amounts = accrual_amounts(spark, tables, params.closing_month_only())
-    ledger = stored_ledger(spark, tables, target)
+    ledger = load_ledger(spark, tables, target)
     entries = amounts.withColumnRenamed("converted_amount", "amount")
     _post_month(ledger, params.period, "statement_provisions", entries)
     return ledger.read()
@@ -70,13 +72,17 @@ def ledger_post_retentions(
 ) -> DataFrame:
     """Fill `retentions` in every month, and return the whole stored ledger.
 
-    It is the balance of the retentions that the ledger report shows beside the row.
+    It is the balance of the retentions that the ledger report shows beside the row. Only the
+    posting periods in which it changes are written.
     """
     tables = open_extracts(spark, source)
     entries = open_retentions(spark, tables, params).withColumn("amount", retention_balance())
-    ledger = stored_ledger(spark, tables, target)
+    ledger = load_ledger(spark, tables, target)
     key = match_columns(PROJECT_KEY, ["period"])
-    ledger.overwrite(_with_sums(ledger.read(), "retentions", entries, key))
+    sums = materialize(_sums("retentions", entries, key), "retention-sums")
+    posted = _with_measure(ledger.read(), sums, key)
+    if changed := differing_partitions(ledger.read(), posted, ledger.partition):
+        ledger.replace_partitions(_with_measure(ledger.read(changed), sums, key), changed)
     return ledger.read()
 
 
@@ -91,36 +97,55 @@ def ledger_provision_cost(
     """
     tables = open_extracts(spark, source)
     shares = provided_shares(tables, params).select(*PROJECT_KEY, "cost_center", "center_share")
-    ledger = stored_ledger(spark, tables, target)
+    ledger = load_ledger(spark, tables, target)
     entries = ledger.read([params.period]).select(*COST_ITEM_KEY, "booked_cost").union(shares)
     _post_month(ledger, params.period, "provision_cost", entries.toDF(*COST_ITEM_KEY, "amount"))
     return ledger.read()
 
 
-def stored_ledger(spark: SparkSession, tables: Extracts, target: str | None) -> VersionedTable:
-    """The ledger at `target`. If there is none yet, the source's is stored with null measures."""
-    target = target or scratch_folder(spark, "ledger")
-    ledger = VersionedTable(spark, target, partition_by="posting_period")
+def load_ledger(spark: SparkSession, tables: Extracts, target: str | None) -> VersionedTable:
+    """Make the ledger at `target` hold exactly the source's rows, keeping what has been posted.
+
+    A row takes the measures of a stored row with the same codes and months, even if its cost has
+    changed. Only the posting periods that differ are written, unless the columns have changed too.
+    """
+    ledger = VersionedTable(spark, target or scratch_folder(spark, "ledger"), "posting_period")
+    blanks = dict.fromkeys(_missing_measures(tables.ledger), F.lit(None).cast(WHOLE_UNITS))
+    newer = tables.ledger.withColumns(blanks)
     if not ledger.exists:
-        blanks = dict.fromkeys(_missing_measures(tables.ledger), F.lit(None).cast(WHOLE_UNITS))
-        ledger.overwrite(tables.ledger.withColumns(blanks))
+        ledger.overwrite(newer)
+    elif newer.dtypes != ledger.read().dtypes:
+        ledger.overwrite(_with_posted_measures(newer, ledger.read()))
+    elif changed := differing_partitions(ledger.read(), newer.drop(*MEASURES), ledger.partition):
+        rows = newer.where(ledger.partition.isin(changed))
+        ledger.replace_partitions(_with_posted_measures(rows, ledger.read(changed)), changed)
     return ledger
 
 
+def _with_posted_measures(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    key = F.struct(*COST_ITEM_KEY, "posting_period", "period").alias("_key")
+    posted = stored.groupBy(key).agg(*[F.max(name).alias(f"_{name}") for name in MEASURES])
+    matched = skew_safe_join(rows.select("*", key), posted, "_key", "left")
+    kept = {name: F.coalesce(f"_{name}", name) for name in MEASURES}
+    return matched.withColumns(kept).select(quoted(rows.columns))
+
+
 def _missing_measures(ledger: DataFrame) -> list[str]:
     present = {name.lower() for name in ledger.columns}
     return [measure for measure in MEASURES if measure not in present]
 
 
 def _post_month(ledger: VersionedTable, period: str, measure: str, entries: DataFrame) -> None:
-    posted = _with_sums(ledger.read([period]), measure, entries, match_columns(COST_ITEM_KEY))
+    key = match_columns(COST_ITEM_KEY)
+    posted = _with_measure(ledger.read([period]), _sums(measure, entries, key), key)
     ledger.replace_partitions(posted, [period])
 
 
-def _with_sums(
-    rows: DataFrame, measure: str, entries: DataFrame, key: dict[str, Column]
-) -> DataFrame:
-    """Ledger `rows` with `measure` set to the whole-unit sum of their entries' `amount`."""
-    sums = entries.withColumns(key).groupBy(*key).agg(whole_units(F.sum("amount")).alias(measure))
-    matched = skew_safe_join(rows.drop(measure).withColumns(key), sums, list(key), "left")
-    return matched.select(quoted(rows.columns))
+def _sums(measure: str, entries: DataFrame, key: dict[str, Column]) -> DataFrame:
+    return entries.withColumns(key).groupBy(*key).agg(whole_units(F.sum("amount")).alias(measure))
+
+
+def _with_measure(rows: DataFrame, sums: DataFrame, key: dict[str, Column]) -> DataFrame:
+    """Ledger `rows` with the measure of `sums` set afresh, to null where there is no sum."""
+    unposted = rows.drop(sums.columns[-1]).withColumns(key)
+    return skew_safe_join(unposted, sums, list(key), "left").select(quoted(rows.columns))

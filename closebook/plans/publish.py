@@ -16,7 +16,7 @@ def publish_accrual_detail(
     """Save the closing month's accrual detail, replacing that month only, and return it."""
     detail = accrual_detail(spark, source, params)
     target = target or scratch_folder(spark, "accrual-detail")
-    table = VersionedTable(spark, target, partition_by="created_period", compact=False)
+    table = VersionedTable(spark, target, partition_by="created_period", gather=False)
     table.replace_partitions(detail, [params.period])
     return table.read([params.period])
 

@@ -26,17 +26,19 @@ def ledger_rebuild(
     Rows that then agree in all five key columns, such as a row and its adjustment, are summed.
 
     `origin` is 'ledger', or 'unknown_project' if the project view lacks the project. For each
-    company and posting month, one more row of origin 'payables' and without a project holds what
-    payables have posted beyond the ledger's cost, if that is not 0.
+    company and posting month, one more row of origin 'payables' and without a project shows in
+    `unbooked_payables` what payables have posted beyond the ledger's cost, if that is not 0. Equal
+    payables count once. `booked_cost` adds up to the source ledger, and both columns together to
+    the payables.
     """
     tables = open_extracts(spark, source)
     bookings = _tidied_bookings(tables)
     consolidated = (
         bookings.groupBy(*_KEY, "origin")
         .agg(money_total("booked_cost").alias("booked_cost"), F.count("*").alias("source_rows"))
-        .select(*_KEY, "booked_cost", "source_rows", "origin")
+        .select(*_KEY, "booked_cost", F.lit(0).alias("unbooked_payables"), "source_rows", "origin")
     )
-    unassigned = _unassigned(posting_documents(tables, params), bookings)
+    unassigned = _unassigned(posting_documents(tables, params).distinct(), bookings)
 
     target = target or scratch_folder(spark, "rebuilt-ledger")
     table = VersionedTable(spark, target, partition_by="posting_period")
@@ -70,9 +72,9 @@ def _unassigned(payables: DataFrame, bookings: DataFrame) -> DataFrame:
     return (
         posted.union(bookings.select(*month, -F.col("booked_cost")))
         .groupBy(*month)
-        .agg(money_total("doc_amount").alias("booked_cost"))
-        .where(F.col("booked_cost") != 0)
-        .withColumn("period", F.col("posting_period"))
+        .agg(money_total("doc_amount").alias("unbooked_payables"))
+        .where(F.col("unbooked_payables") != 0)
+        .withColumns({"period": F.col("posting_period"), "booked_cost": F.lit(0)})
         .withColumns({"source_rows": F.lit(0), "origin": F.lit("payables")})
     )
 

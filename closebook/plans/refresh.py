@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.periods import on_or_before
-from closebook.operators.joins import semi_join
 from closebook.operators.latest import latest_rows
 from closebook.params import DEFAULTS, CloseParams
 from closebook.reports import accrual_amounts
-from closebook.sources.extracts import Extracts, Source, open_extracts
+from closebook.sources.changes import ChangeTable, differing_partitions
+from closebook.sources.extracts import Source, open_extracts
 from closebook.sources.schemas import SCHEMAS
-from closebook.sources.scratch import scratch_folder
+from closebook.sources.scratch import materialize, scratch_folder
 from closebook.sources.versioned import VersionedTable
 
 
@@ -23,18 +23,15 @@ def statement_upsert(
 
     The rows recorded by the end of the closing month are merged in first, then all others.
     """
-    table = VersionedTable(spark, target or scratch_folder(spark, "current-statements"))
+    table = statement_table(spark, target or scratch_folder(spark, "current-statements"))
     for load in _split_by_arrival(open_extracts(spark, source).statements, params.closing_day):
-        merge_statements(table, load)
+        table.merge(load)
     return table.read()
 
 
-def merge_statements(table: VersionedTable, arrivals: DataFrame) -> None:
-    """Insert new statements and replace corrected ones. Batches may come in any order, or twice."""
-    table.ensure(SCHEMAS["statements"]).rewrite(
-        arrivals.select("statement_id"),
-        lambda stored: current_statements(stored.unionByName(arrivals)),
-    )
+def statement_table(spark: SparkSession, target: str) -> ChangeTable:
+    """The current statements at `target`. Batches may be merged into it in any order, or twice."""
+    return ChangeTable(spark, target, SCHEMAS["statements"], "statement_id", current_statements)
 
 
 def current_statements(statements: DataFrame) -> DataFrame:
@@ -45,25 +42,33 @@ def current_statements(statements: DataFrame) -> DataFrame:
 def accrual_late_refresh(
     spark: SparkSession, source: Source, params: CloseParams = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Add to the stored accrual amounts what was recorded after the cutoff, and return them all.
+    """Bring the stored accrual amounts up to date with what came after the cutoff, and return them.
 
-    The first run stores the amounts as they were known at the cutoff. Every run then appends those
-    that late statements and invoices give, marked `is_late`. No stored file is ever rewritten.
+    The first run stores the amounts as they were known at the cutoff. Every run then rewrites the
+    months in which the full input gives other amounts, marking the new ones `is_late`. Payables,
+    lines and history carry no time of arrival, so any statement may be affected and all are
+    revisited. It refuses a table that was filled under other rules, window or cutoff.
     """
     tables = open_extracts(spark, source)
     target = target or scratch_folder(spark, "accrual-amounts")
     table = VersionedTable(spark, target, partition_by="created_period")
-    statements, late_statements = _split_by_arrival(tables.statements, params.cutoff)
-    invoices, late_invoices = _split_by_arrival(tables.invoices, params.cutoff)
-
-    def amounts(known: Extracts, is_late: bool) -> DataFrame:
-        return accrual_amounts(spark, known, params).withColumn("is_late", F.lit(is_late))
+    scope = [params.period_from, params.period_to, params.cutoff.isoformat()]
+    notes = {"rules": params.accrual_rules | {"scope": scope}}
+    table.require_note("rules", notes["rules"])
 
     if not table.exists:
-        table.overwrite(amounts(tables.replace(statements=statements, invoices=invoices), False))
-    affected = late_statements.unionByName(semi_join(statements, late_invoices, "invoice_id"))
-    additions = amounts(tables.replace(statements=affected), True)
-    table.insert_missing(additions, on=additions.drop("is_late").columns)
+        dated = ("statements", "invoices")
+        in_time = {name: _split_by_arrival(tables[name], params.cutoff)[0] for name in dated}
+        first = accrual_amounts(spark, tables.replace(**in_time), params)
+        table.overwrite(first.withColumn("is_late", F.lit(False)), notes)
+
+    current = materialize(accrual_amounts(spark, tables, params), "accrual-amounts")
+    if months := differing_partitions(table.read(), current, table.partition):
+        amount = F.struct(*current.columns).alias("amount")
+        known = table.read(months).select(amount, "is_late")
+        rows = current.where(table.partition.isin(months)).select(amount)
+        marked = rows.join(known, "amount", "left").select("amount.*", "is_late")
+        table.replace_partitions(marked.fillna({"is_late": True}), months)
     return table.read()
 
 

@@ -14,7 +14,7 @@ consolidated AS (
            rtrim(cost_item, ' ') AS cost_item,
            regexp_replace(posting_period, '^([0-9]{4})-([0-9]{2})$', '\1\2') AS posting_period,
            regexp_replace(period, '^([0-9]{4})-([0-9]{2})$', '\1\2') AS period,
-           coalesce(sum(booked_cost), 0) AS booked_cost, count(*) AS source_rows,
+           coalesce(sum(booked_cost), 0) AS booked_cost, 0 AS unbooked_payables, count(*) AS source_rows,
            if(project IS NULL, 'unknown_project', 'ledger') AS origin
     FROM ledger
     LEFT JOIN companies USING (company_id)
@@ -23,14 +23,14 @@ consolidated AS (
 ),
 movements(company_id, posting_period, amount) AS (
     SELECT company, regexp_replace(posting_period, '^([0-9]{4})-([0-9]{2})$', '\1\2'), doc_amount
-    FROM {posting_documents}
+    FROM (SELECT DISTINCT * FROM {posting_documents})
     LEFT JOIN companies USING (company_id)
     UNION ALL
     SELECT company_id, posting_period, -booked_cost FROM consolidated
 )
 SELECT * FROM consolidated
 UNION ALL
-SELECT company_id, NULL, NULL, posting_period, posting_period, sum(amount), 0, 'payables'
+SELECT company_id, NULL, NULL, posting_period, posting_period, 0, sum(amount), 0, 'payables'
 FROM movements
 GROUP BY company_id, posting_period
 HAVING sum(amount) <> 0

@@ -23,14 +23,14 @@ class Bundle:
 
     def publish(self) -> None:
         """Make the results written since the last publication the current ones."""
-        self._log.publish({"schemas": self._schemas, "files": [self._draft]})
+        self._log.publish({"schemas": self._schemas, "folders": [self._draft]})
         self._start_draft()
 
     def folder(self, name: str) -> str:
         """The folder that holds the current result called `name`."""
         if name not in self._log.entry.get("schemas", {}):
             raise FileNotFoundError(f"no {name} has been published at {self._log.root}")
-        return f"{self._log.root}/{self._log.entry['files'][0]}/{name}"
+        return f"{self._log.root}/{self._log.folders[0]}/{name}"
 
     def read(self, name: str) -> DataFrame:
         """The current result called `name`."""

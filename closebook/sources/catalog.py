@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.functions.codes import code
 from closebook.operators.joins import skew_safe_join
 from closebook.sources.extracts import Extracts, conformed, table_path
-from closebook.sources.schemas import PROCUREMENT, SCHEMAS
+from closebook.sources.schemas import CLOSE_TABLES, PROCUREMENT, SCHEMAS
 from closebook.sources.scratch import scratch_folder
 
 
@@ -35,7 +35,9 @@ class Namespaces:
         """The tables and views of these namespaces, as a source for any job."""
         return Extracts(lambda table: conformed(table, spark.table(self.qualified(table))))
 
-    def register(self, spark: SparkSession, folder: str, tables: Iterable[str] = SCHEMAS) -> None:
+    def register(
+        self, spark: SparkSession, folder: str, tables: Iterable[str] = CLOSE_TABLES
+    ) -> None:
         """Name the extracts in `folder` as external tables. `projects` becomes a view over one."""
         for name in (self.procurement, self.accounting):
             location = scratch_folder(spark, "namespace").replace("'", r"\'")
@@ -51,7 +53,7 @@ class Namespaces:
 
 @contextmanager
 def temporary_namespaces(
-    spark: SparkSession, folder: str, tables: Iterable[str] = SCHEMAS
+    spark: SparkSession, folder: str, tables: Iterable[str] = CLOSE_TABLES
 ) -> Iterator[Namespaces]:
     """Register extracts in two new namespaces for the length of the block.
 

@@ -1,12 +1,13 @@
 """The source tables of a close, wherever they are kept."""
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from closebook.sources.schemas import SCHEMAS, SchemaError, schema_faults
+from closebook.sources.schemas import CLOSE_TABLES, SCHEMAS, SchemaError, schema_faults
 
 Reader = Callable[[str], DataFrame]
 
@@ -17,35 +18,29 @@ class Extracts:
     A table is reached as `tables.statements` or `tables["statements"]`.
     """
 
-    def __init__(self, read: Reader, read_as_stored: Reader | None = None) -> None:
-        """Take a function that opens a table by name.
-
-        If `read` imposes the declared schema, `read_as_stored` lets `check` see the real one.
-        """
+    def __init__(self, read: Reader) -> None:
+        """Take a function that opens a table by name, and raises SchemaError if it is faulty."""
         self._read = cache(read)
-        self._read_as_stored = read_as_stored or self._read
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, check: bool = False) -> "Extracts":
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Extracts":
         """Tables kept as `<folder>/<table>.parquet`, read with their declared schemas.
 
-        With `check`, a table's stored schema is compared with the declared one on opening;
-        otherwise a missing column reads as null. The ledger is always checked, and keeps its own
-        column order and any further columns, because the ledger reports pass them through.
+        A table's stored schema is compared with the declared one on opening, so a missing column
+        never passes for nulls. The ledger keeps its own column order and any further columns,
+        because the ledger reports pass them through.
         """
 
-        def read_as_stored(table: str) -> DataFrame:
+        def read(table: str) -> DataFrame:
+            path = table_path(folder, table)
             try:
-                return spark.read.parquet(table_path(folder, table))
+                stored = _stored_schema(spark, path, _first_file(spark, path))
             except AnalysisException as error:
                 raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error
+            _require_schema(table, stored)
+            return spark.read.schema(stored if table == "ledger" else SCHEMAS[table]).parquet(path)
 
-        def read(table: str) -> DataFrame:
-            if check or table == "ledger":
-                return conformed(table, read_as_stored(table))
-            return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
-
-        return cls(read, read_as_stored)
+        return cls(read)
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> "Extracts":
@@ -71,16 +66,18 @@ class Extracts:
         return Extracts(lambda table: frames[table] if table in frames else self[table])
 
     def check(self, *tables: str) -> None:
-        """Raise one SchemaError for every fault of the named tables, by default of all twelve."""
-        faults = [fault for table in tables or SCHEMAS for fault in self._faults(table)]
+        """Raise one SchemaError for every fault of the named tables, by default of a close's."""
+        faults = [fault for table in tables or CLOSE_TABLES for fault in self.faults(table)]
         if faults:
             raise SchemaError("; ".join(faults))
 
-    def _faults(self, table: str) -> list[str]:
+    def faults(self, table: str) -> list[str]:
+        """Why `table` cannot be used; empty if it can."""
         try:
-            return schema_faults(table, self._read_as_stored(table).schema)
+            self._read(table)
         except SchemaError as error:
             return [str(error)]
+        return []
 
 
 Source = str | Mapping[str, DataFrame] | Extracts
@@ -102,6 +99,28 @@ def table_path(folder: str, table: str) -> str:
 
 def conformed(table: str, rows: DataFrame) -> DataFrame:
     """The declared columns of `table` in `rows`, after checking them. A ledger keeps all."""
-    if faults := schema_faults(table, rows.schema):
-        raise SchemaError("; ".join(faults))
+    _require_schema(table, rows.schema)
     return rows if table == "ledger" else rows.select(SCHEMAS[table].names)
+
+
+def _require_schema(table: str, stored: StructType) -> None:
+    if faults := schema_faults(table, stored):
+        raise SchemaError("; ".join(faults))
+
+
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, _identity: object) -> StructType:
+    """Reading a schema costs a job, so it is remembered for as long as the files stay the same."""
+    return spark.read.parquet(path).schema
+
+
+def _first_file(spark: SparkSession, path: str) -> object:
+    """The name, size and time of one data file, or something unique if none can be found."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    listing = files.listFiles(location, True) if files.exists(location) else None
+    while listing and listing.hasNext():
+        file = listing.next()
+        if not (name := file.getPath().getName()).startswith(("_", ".")):
+            return name, file.getLen(), file.getModificationTime()
+    return object()

@@ -18,7 +18,7 @@ FILTERED_BY = {
 
 
 def arrange_extracts(spark: SparkSession, source: Source, folder: str) -> Extracts:
-    """Copy all tables into a new folder of extracts, the large ones sorted.
+    """Copy the tables of a close, and any usable others, into a new folder, the large ones sorted.
 
     Parquet's statistics then let a close skip other months, and a statement's rows lie together,
     so they are condensed before any shuffle. Worthwhile if extracts come unordered and are reused.
@@ -26,6 +26,8 @@ def arrange_extracts(spark: SparkSession, source: Source, folder: str) -> Extrac
     tables = open_extracts(spark, source)
     tables.check()
     for table, schema in SCHEMAS.items():
+        if tables.faults(table):
+            continue
         rows = tables[table]
         if table in FILTERED_BY:
             # The hash lets the rows of one very common value spread over several files.

@@ -15,7 +15,7 @@ class ScreenedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = VersionedTable(spark, root, partition_by="verdict", compact=False)
+        self._table = VersionedTable(spark, root, partition_by="verdict", gather=False)
 
     def save(self, rows: DataFrame, faulty: Column, evidence: Sequence[str]) -> None:
         """Replace both outputs. The `evidence` columns are shown only with quarantined rows."""

@@ -1,4 +1,4 @@
-"""The declared columns of the twelve source tables.
+"""The declared columns of the source tables.
 
 No table has a key that can be relied on: any column may be null, any row may come twice, and any
 id may come again with other values.
@@ -72,6 +72,14 @@ PROCUREMENT = {
         org_id=ID, project_code=TEXT, tax_id=TEXT, legal_name=TEXT, parent_org_id=ID
     ),
     "statuses": schema_of(status_id=ID, status_label=TEXT, status_name=TEXT),
+    "retention_movements": schema_of(
+        movement_id=ID,
+        subcontract_id=ID,
+        moved_at=TIME,
+        withheld=MONEY,
+        returned=MONEY,
+        recorded_at=TIME,
+    ),
 }
 
 ACCOUNTING = {
@@ -92,6 +100,8 @@ ACCOUNTING = {
 }
 
 SCHEMAS = PROCUREMENT | ACCOUNTING
+# The tables that every source must have. Not every one keeps dated retention movements.
+CLOSE_TABLES = tuple(table for table in SCHEMAS if table != "retention_movements")
 
 
 def schema_faults(table: str, stored: StructType) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.functions.money import converted
-from closebook.functions.periods import period_of
+from closebook.functions.periods import period_of, text_time
 from closebook.sources.quarantine import ScreenedTable
 from closebook.sources.schemas import ID, MONEY, RATE, TEXT, schema_of
 from closebook.sources.versions import VersionLog
@@ -33,9 +33,6 @@ STATEMENT_FIELDS = (
     "fx_rate",
 )
 
-# Dates are year/month/day, with or without a time of day.
-_TEXT_DATE = r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
-
 
 def export_csv(rows: DataFrame, target: str, folders_by: Sequence[str]) -> str:
     """Make `rows` the current export at `target`, and return the folder that holds its files.
@@ -47,7 +44,7 @@ def export_csv(rows: DataFrame, target: str, folders_by: Sequence[str]) -> str:
     folder = log.new_data_folder()
     writer = rows.hint("rebalance", *folders_by).write.partitionBy(*folders_by)
     writer.options(**CSV_OPTIONS, lineSep="\n").csv(f"{log.root}/{folder}")
-    log.publish({"schema": rows.schema.jsonValue(), "files": [folder]})
+    log.publish({"schema": rows.schema.jsonValue(), "folders": [folder]})
     return f"{log.root}/{folder}"
 
 
@@ -60,18 +57,23 @@ def read_export(spark: SparkSession, target: str) -> DataFrame:
     # Spark reads empty text as null unless another text is named to stand for null. A random one
     # occurs in no file, which leaves only the unquoted empty field to be null.
     reader = spark.read.schema(schema).options(**CSV_OPTIONS, lineSep="\n", nullValue=uuid4().hex)
-    return reader.csv(f"{log.root}/{log.entry['files'][0]}").select(schema.names)
+    return reader.csv(f"{log.root}/{log.folders[0]}").select(schema.names)
 
 
-def load_statement_text(spark: SparkSession, folder: str, target: str) -> ScreenedTable:
+def load_statement_text(
+    spark: SparkSession, folder: str, target: str, multiline: bool = True
+) -> ScreenedTable:
     """Load the statement files in `folder` into typed rows at `target`.
 
-    A record that doesn't parse is quarantined with its `problem` and its `original_text`. Each
-    file is read by one task, because a field may span lines, so deliver large extracts in parts.
+    A record that doesn't parse is quarantined with its `problem` and its `original_text`. If a
+    field may span lines, each file is read by one task. Without `multiline`, every line is a
+    record, and Spark splits a large file over many tasks.
     """
     schema = schema_of(**dict.fromkeys((*STATEMENT_FIELDS, "misshapen"), TEXT))
-    reader = spark.read.schema(schema).options(
-        **CSV_OPTIONS, enforceSchema="false", columnNameOfCorruptRecord="misshapen"
+    reader = (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS, enforceSchema="false", columnNameOfCorruptRecord="misshapen")
+        .option("multiLine", multiline)
     )
     table = ScreenedTable(spark, target)
     table.save(
@@ -84,8 +86,7 @@ def load_statement_text(spark: SparkSession, folder: str, target: str) -> Screen
 
 def text_date(name: str) -> Column:
     """The date in the year/month/day text of column `name`; null if there is no such moment."""
-    moment = F.replace(name, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
-    return F.when(F.col(name).rlike(_TEXT_DATE), moment.cast("date"))
+    return text_time(name).cast("date")
 
 
 def _parsed_statements(records: DataFrame) -> DataFrame:

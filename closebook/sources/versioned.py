@@ -1,48 +1,45 @@
 """Parquet tables whose changes take effect all at once or not at all."""
 
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.operators.joins import null_safe_filter
-from closebook.operators.pruning import key_ranges
-from closebook.sources.versions import VersionLog, relative_name
+from closebook.sources.versions import VersionLog
 
 Notes = Mapping[str, Any] | None
 
 # Values that can name a folder as they are. Nulls and all other values share one partition.
 _PLAIN_VALUE = "[0-9A-Za-z]{1,32}"
 _OTHER_PARTITION = "other-values"
-# Up to this many files, processing all is quicker than finding out which ones matter.
-_FEW_FILES = 8
 
 
 class VersionedTable:
-    """A list of Parquet files written by Spark, replaced as a whole on every change.
+    """Folders written by Spark, and a pointer to those that are current.
 
     The object shows the version that was current when it was opened, plus its own changes. Every
     change may carry `notes`, small JSON values that are published together with its rows.
-    Replaced files stay on disk, so readers of an earlier version are never disturbed.
+    Replaced folders stay on disk, so readers of an earlier version are never disturbed.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, partition_by: str | None = None, compact: bool = True
+        self, spark: SparkSession, root: str, partition_by: str | None = None, gather: bool = True
     ) -> None:
         """Open the table at `root`, which need not exist yet.
 
         Args:
-            partition_by: For a new table, the text column whose values get files of their own.
+            partition_by: For a new table, the text column whose values get folders of their own.
                 The column stays in the files, so leading zeros, padding and nulls survive.
-            compact: Whether to shuffle partitioned rows into few, evenly sized files.
+            gather: Whether to shuffle partitioned rows into few, evenly sized files.
         """
         self._spark = spark
         self._log = VersionLog(spark, root)
         self._partition_by = self._log.entry.get("partition_by", partition_by)
-        self._compact = compact
+        self._gather = gather
 
     @property
     def exists(self) -> bool:
@@ -54,17 +51,23 @@ class VersionedTable:
         """The latest value of every note."""
         return dict(self._log.entry.get("notes", {}))
 
-    def files(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The paths of the current Parquet files, optionally of some partitions only."""
+    @property
+    def partition(self) -> Column:
+        """The name of the partition to which a row belongs."""
+        value = F.col(self._partition_by)
+        return F.when(value.rlike(rf"\A{_PLAIN_VALUE}\z"), value).otherwise(_OTHER_PARTITION)
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the current Parquet files, optionally of some partitions only."""
         return [f"{self._log.root}/{name}" for name in self._names(partitions)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, optionally of some partitions only."""
-        return self._read(self._names(partitions))
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that equal a row of `keys` in its columns, nulls being equal."""
-        return self._matching(self.read(), keys)
+        schema, folders = self._schema(), self.folders(partitions)
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self._spark.range(1).select(nulls).limit(0)
+        return self._spark.read.schema(schema).parquet(*folders)
 
     def ensure(self, schema: StructType) -> "VersionedTable":
         """Create the table, without rows, unless it exists."""
@@ -72,6 +75,11 @@ class VersionedTable:
             self._publish(schema, [], None)
         return self
 
+    def require_note(self, name: str, value: Any) -> None:
+        """Raise ValueError if the table was filled with another value of this note."""
+        if self.notes.get(name, value) != value:
+            raise ValueError(f"{self._log.root} was filled under other {name}: {self.notes[name]}")
+
     def overwrite(self, rows: DataFrame, notes: Notes = None) -> None:
         """Make `rows` the whole table."""
         self._publish(rows.schema, self._write(rows), notes)
@@ -86,35 +94,17 @@ class VersionedTable:
         """Make `rows` the whole content of `partitions`; one without rows becomes empty."""
         self._swap(self._names(partitions), rows, notes, within=partitions)
 
-    def insert_missing(
-        self, rows: DataFrame, on: list[str] | None = None, among: DataFrame | None = None
-    ) -> None:
-        """Add those `rows` that no stored row equals in the columns `on`, by default in all.
+    def insert_missing(self, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Add those `rows` that no stored row equals.
 
         If only a part of the table can hold equal rows, pass it as `among` to skip the rest.
         """
         stored = self.ensure(rows.schema).read() if among is None else among
-        self.append(null_safe_filter(rows, stored, on or rows.columns, "left_anti"))
+        self.append(null_safe_filter(rows, stored, rows.columns, "left_anti"))
 
-    def rewrite(
-        self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame], notes: Notes = None
-    ) -> None:
-        """Update, insert or delete by key, without rewriting all of a large table.
-
-        `revise` is given every row of the files that may hold one of `keys`, and returns the rows
-        that take their place. These are written in key order, so that later changes to nearby keys
-        touch few files.
-        """
-        touched = self._names(None)
-        if len(touched) > _FEW_FILES:
-            located = self.read().select(*keys.columns, "_metadata.file_path")
-            paths = self._matching(located, keys).select("file_path").distinct().collect()
-            touched = [relative_name(row.file_path) for row in paths]
-        self._swap(touched, revise(self._read(touched)).orderBy(*keys.columns), notes)
-
-    def merge_files(self, order_by: Collection[str]) -> None:
-        """Write the same rows anew, sorted, in place of the many small files that streams leave."""
-        self.overwrite(self.read().orderBy(*order_by))
+    def compact(self) -> None:
+        """Write the same rows anew, in place of the many small folders that appending leaves."""
+        self.overwrite(self.read())
 
     def _schema(self) -> StructType:
         if not self.exists:
@@ -122,26 +112,12 @@ class VersionedTable:
         return StructType.fromJson(self._log.entry["schema"])
 
     def _names(self, partitions: Collection[str] | None) -> list[str]:
-        names = self._log.entry.get("files", [])
         if partitions is None:
-            return names
-        if not self._partition_by or not all(re.fullmatch(_PLAIN_VALUE, p) for p in partitions):
+            return self._log.folders
+        possible = (re.fullmatch(f"{_PLAIN_VALUE}|{_OTHER_PARTITION}", p) for p in partitions)
+        if not self._partition_by or not all(possible):
             raise ValueError(f"{self._log.root} cannot have the partitions {list(partitions)}")
-        return [name for name in names if _partition(name) in partitions]
-
-    def _read(self, names: list[str]) -> DataFrame:
-        schema = self._schema()
-        if not names:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(1).select(nulls).limit(0)
-        return self._spark.read.schema(schema).parquet(*[f"{self._log.root}/{n}" for n in names])
-
-    def _matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        if len(self._names(None)) > _FEW_FILES:
-            leading = keys.columns[0]
-            (in_range,) = key_ranges(keys, leading)
-            stored = stored.where(in_range | F.col(leading).isNull())
-        return null_safe_filter(stored, keys, keys.columns, "left_semi")
+        return [name for name in self._log.folders if _partition(name) in partitions]
 
     def _swap(
         self, old: list[str], rows: DataFrame, notes: Notes, within: Collection[str] | None = None
@@ -152,32 +128,27 @@ class VersionedTable:
         new = self._write(rows)
         if within is not None and (strays := {_partition(name) for name in new} - set(within)):
             raise ValueError(f"rows of {sorted(strays)} lie outside the partitions being replaced")
-        self._publish(schema, [*set(self._names(None)).difference(old), *new], notes)
+        self._publish(schema, [*set(self._log.folders).difference(old), *new], notes)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{self._log.root}/{self._log.new_data_folder()}"
-        if self._partition_by:
-            value = F.col(self._partition_by)
-            plain = value.rlike(rf"\A{_PLAIN_VALUE}\z")
-            placed = rows.withColumn("_part", F.when(plain, value).otherwise(_OTHER_PARTITION))
-            if self._compact:
-                placed = placed.hint("rebalance", "_part")
-            placed.write.partitionBy("_part").parquet(folder)
-        else:
-            rows.write.parquet(folder)
-        written = self._spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
-        return [relative_name(path) for path in written.inputFiles()]
-
-    def _publish(self, schema: StructType, names: list[str], notes: Notes) -> None:
-        self._log.publish(
-            {
-                "schema": schema.jsonValue(),
-                "partition_by": self._partition_by,
-                "files": sorted(names),
-                "notes": self.notes | dict(notes or {}),
-            }
-        )
-
-
-def _partition(name: str) -> str:
-    return name.split("/")[-2].removeprefix("_part=")
+        folder = self._log.new_data_folder()
+        if not self._partition_by:
+            rows.write.parquet(f"{self._log.root}/{folder}")
+            return [folder]
+        placed = rows.withColumn("_part", self.partition)
+        if self._gather:
+            placed = placed.hint("rebalance", "_part")
+        placed.write.partitionBy("_part").parquet(f"{self._log.root}/{folder}")
+        return self._log.subfolders(folder)
+
+    def _publish(self, schema: StructType, folders: list[str], notes: Notes) -> None:
+        details = {
+            "schema": schema.jsonValue(),
+            "partition_by": self._partition_by,
+            "notes": self.notes | dict(notes or {}),
+        }
+        self._log.publish(details | {"folders": sorted(folders)})
+
+
+def _partition(folder: str) -> str:
+    return folder.rpartition("/_part=")[2]

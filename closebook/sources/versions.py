@@ -6,16 +6,12 @@ published nothing, so readers keep seeing the version before.
 """
 
 import json
-import re
-from functools import cache
+from bisect import bisect_left
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_DATA_FILE = re.compile("(?P<root>.*)/(?P<name>(?P<folder>data/v[0-9]{6,}-[0-9a-f]{12})/.*)")
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a version after this one had read the folder."""
@@ -26,28 +22,46 @@ class VersionLog:
 
     Attributes:
         number: The entry's number, 0 if nothing was published yet.
-        entry: What its writer recorded, empty if nothing was published yet. Its "files" are the
-            data files or whole data folders in use, relative to the root.
+        entry: What its writer recorded, empty if nothing was published yet.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
-        self.number = 0
-        self.entry: dict[str, Any] = {}
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-        published = self._files.globStatus(self._path(f"{self.root}/_versions/*.json"))
-        if published:
-            self._load(published[len(published) - 1].getPath())
+        self.number = self._newest_number()
+        self.entry: dict[str, Any] = self._load(self.number) if self.number else {}
+
+    @property
+    def folders(self) -> list[str]:
+        """The data folders in use, relative to the root."""
+        return self.entry["folders"] if self.entry else []
 
     def new_data_folder(self) -> str:
         """An unused folder, relative to the root, for the files of the next version."""
         return f"data/v{self.number + 1:06d}-{uuid4().hex[:12]}"
 
+    def subfolders(self, folder: str) -> list[str]:
+        """The folders right below `folder`, all relative to the root."""
+        listing = self._files.listStatus(self._path(f"{self.root}/{folder}"))
+        return sorted(f"{folder}/{e.getPath().getName()}" for e in listing if e.isDirectory())
+
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier versions and of stopped runs that nothing points to.
+
+        They can be deleted once no job is using this output. The library never does so itself.
+        """
+        if not self.entry:
+            raise FileNotFoundError(f"nothing has been published at {self.root}")
+        if not self._files.exists(self._path(f"{self.root}/data")):
+            return []
+        in_use = {"/".join(folder.split("/")[:2]) for folder in self.folders}
+        return [f"{self.root}/{name}" for name in self.subfolders("data") if name not in in_use]
+
     def publish(self, entry: dict[str, Any]) -> None:
-        """Make `entry` current, in a single rename."""
+        """Make `entry`, which lists its "folders", current in a single rename."""
         draft = self._path(f"{self.root}/_versions/{uuid4().hex}.draft")
-        final = self._path(f"{self.root}/_versions/{self.number + 1:012d}.json")
+        final = self._entry_path(self.number + 1)
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(entry).encode())
@@ -57,27 +71,23 @@ class VersionLog:
             raise ConcurrentWriteError(f"{self.root} was changed by another job; run again")
         self.number, self.entry = self.number + 1, entry
 
-    def _load(self, path: Any) -> None:
-        stream = self._files.open(path)
-        try:
-            self.entry = json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-        self.number = int(path.getName().removesuffix(".json"))
-
+    def _entry_path(self, number: int) -> Any:
+        return self._path(f"{self.root}/_versions/{number:012d}.json")
 
-def relative_name(path: str) -> str:
-    """A data file's path relative to its output folder."""
-    return _DATA_FILE.fullmatch(path)["name"]
+    def _newest_number(self) -> int:
+        """Entries are numbered without gaps, so the last one is found without listing them."""
 
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._entry_path(number))
 
-def unused_files(spark: SparkSession, folder: str) -> list[str]:
-    """The data files of the outputs in or below `folder` that no current version uses.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
-    They belong to earlier versions or to runs that stopped, and can be deleted once no job is
-    reading or writing these outputs. The library never deletes them itself.
-    """
-    in_use = cache(lambda root: set(VersionLog(spark, root).entry.get("files", [])))
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
-    data_files = filter(None, (_DATA_FILE.fullmatch(unquote(uri)) for uri in listing))
-    return sorted(f[0] for f in data_files if not in_use(f["root"]) & {f["name"], f["folder"]})
+    def _load(self, number: int) -> dict[str, Any]:
+        stream = self._files.open(self._entry_path(number))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from closebook.functions.money import converted, converted_total
 from closebook.functions.periods import period_of
 from closebook.operators.joins import look_up
-from closebook.operators.pruning import key_ranges
-from closebook.plans.refresh import current_statements
+from closebook.plans.refresh import current_statements, statement_table
 from closebook.reports.rules import invoiced_in_another_month
-from closebook.sources.schemas import SCHEMAS
+from closebook.sources.changes import ChangeTable
 from closebook.sources.scratch import cached
-from closebook.sources.versioned import VersionedTable
 from closebook.streaming.jobs import StreamJob
 
 MATCH_COLUMNS = (
@@ -28,7 +26,7 @@ def follow_invoice_matches(statements: DataFrame, invoices: DataFrame, target: s
     """Match statements and invoices, whichever comes first, and store those of different months.
 
     A second table keeps the reported columns of all that has arrived. Each batch meets only the
-    part of it that lies in the batch's range of invoice ids.
+    part of it that has the batch's invoice ids.
     """
     spark = statements.sparkSession
     claims = statements.where(F.col("created_at").isNotNull()).select(
@@ -41,46 +39,42 @@ def follow_invoice_matches(statements: DataFrame, invoices: DataFrame, target: s
         "invoice_id", period_of("issued_at").alias("invoice_period")
     )
     halves = claims.unionByName(issues, allowMissingColumns=True).select(*MATCH_COLUMNS)
-    arrived = VersionedTable(spark, f"{target}/arrivals").ensure(halves.schema)
-    matches = VersionedTable(spark, f"{target}/invoice_matches").ensure(halves.schema)
+    arrived, matches = (
+        ChangeTable(spark, f"{target}/{name}", halves.schema, "invoice_id", DataFrame.distinct)
+        for name in ("arrivals", "invoice_matches")
+    )
 
     def apply(batch: DataFrame) -> None:
-        arrived.append(batch)
-        (nearby,) = key_ranges(batch, "invoice_id")
-        known = arrived.read().where(nearby)
-        found = _paired(batch, known).union(_paired(known, batch)).distinct()
-        matches.insert_missing(found, among=matches.read().where(nearby))
+        arrived.merge(batch)
+        known = arrived.read_keys_of(batch)
+        matches.merge(_paired(batch, known).union(_paired(known, batch)))
 
-    return StreamJob(halves.where(F.col("invoice_id").isNotNull()), apply, target, matches.read)
+    invoiced = halves.where(F.col("invoice_id").isNotNull())
+    return StreamJob(invoiced, apply, target, matches.read, [arrived, matches])
 
 
 def follow_monthly_billing(statements: DataFrame, target: str) -> StreamJob:
     """Keep totals of statements per subcontract and month, taking back what corrections replace.
 
-    A second table keeps the rows that have arrived, which say what there is to take back.
+    A batch stores by how much it changes each total. A second table keeps the rows that have
+    arrived, which say what there is to take back.
     """
     spark = statements.sparkSession
-    arrived = VersionedTable(spark, f"{target}/statements").ensure(SCHEMAS["statements"])
-    totals = VersionedTable(spark, f"{target}/monthly_billing")
-    totals.ensure(_summed(_billing(arrived.read(), 1)).schema)
+    arrived = statement_table(spark, f"{target}/statements")
+    schema = _summed(_billing(statements, 1)).schema
+    totals = ChangeTable(spark, f"{target}/monthly_billing", schema, "subcontract_id", _summed)
 
     def apply(batch: DataFrame) -> None:
         # Both tables note how many batches they hold, and the totals go first. If the job stops
         # between the two, the notes keep the repeated batch from being added twice.
         done = {"batches": arrived.notes.get("batches", 0) + 1}
         if totals.notes != done:
-            earlier_rows = arrived.matching(batch.select("statement_id"))
-            with cached(current_statements(earlier_rows)) as before:
+            with cached(arrived.read_keys_of(batch)) as before:
                 after = current_statements(before.unionByName(batch))
-                changes = _billing(after, 1).union(_billing(before, -1))
-                totals.rewrite(
-                    changes.select(*BILLING_KEY),
-                    lambda stored: _summed(stored.union(changes)).where("statement_count > 0"),
-                    notes=done,
-                )
-        arrived.append(batch, notes=done)
+                totals.merge(_billing(after, 1).union(_billing(before, -1)), done)
+        arrived.merge(batch, done)
 
-    return StreamJob(statements, apply, target, totals.read)
+    return StreamJob(statements, apply, target, totals.read, [arrived, totals])
 
 
 def _paired(claiming: DataFrame, issuing: DataFrame) -> DataFrame:
@@ -102,7 +96,8 @@ def _billing(statements: DataFrame, sign: int) -> DataFrame:
 
 
 def _summed(billing: DataFrame) -> DataFrame:
-    return billing.groupBy(*BILLING_KEY).agg(
+    sums = billing.groupBy(*BILLING_KEY).agg(
         F.sum("statement_count").alias("statement_count"),
         converted_total("converted_total").alias("converted_total"),
     )
+    return sums.where("statement_count != 0 OR converted_total != 0")

@@ -1,13 +1,15 @@
 """Feeds of arriving rows, and the handle by which a streaming job is run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.sources.changes import ChangeTable
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.scratch import cached
+from closebook.sources.versioned import VersionedTable
 
 
 def read_feed(
@@ -27,12 +29,14 @@ class StreamJob:
         apply: Takes a batch into the stored tables. After a stop it may get a batch again.
         target: The folder that holds its tables and its progress.
         result: Reads the stored result.
+        tables: The tables to which every batch adds a folder.
     """
 
     stream: DataFrame
     apply: Callable[[DataFrame], None]
     target: str
     result: Callable[[], DataFrame]
+    tables: Sequence[ChangeTable | VersionedTable]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as "5 minutes", or else just until the feed is drained."""
@@ -45,6 +49,11 @@ class StreamJob:
         self.start().awaitTermination()
         return self.result()
 
+    def compact(self) -> None:
+        """Fold each table's folders into one. Run it now and then, while the job is not running."""
+        for table in self.tables:
+            table.compact()
+
     def _take(self, batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
             if not batch.isEmpty():

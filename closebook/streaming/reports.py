@@ -1,7 +1,7 @@
 """The two listings of the close, growing as rows arrive.
 
 All tables but the feed are taken as they stand when the job is made. Their share of the work is
-done once; a batch only has to meet that result and the stored report.
+done once and stored. Every batch scans that result, and the stored report of the months it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,7 @@ def follow_accrual_detail(
         posted = semi_join(lacking_only_a_payable, payables, "folio")
         report.insert_missing(posted.select(*DETAIL_COLUMNS).distinct())
 
-    return StreamJob(ap_documents, apply, target, report.read)
+    return StreamJob(ap_documents, apply, target, report.read, [report])
 
 
 def follow_open_retentions(
@@ -65,4 +65,4 @@ def follow_open_retentions(
         listed = look_up(unsettled, batch, "subcontract_id", ["period"]).select(*RETENTION_COLUMNS)
         report.insert_missing(listed.distinct(), among=report.read(periods))
 
-    return StreamJob(months, apply, target, report.read)
+    return StreamJob(months, apply, target, report.read, [report])

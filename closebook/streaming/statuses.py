@@ -4,29 +4,26 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from closebook.operators.ordering import with_next
 from closebook.params import AWAITING_APPROVAL
 from closebook.reports.rules import complete_history, listed_statuses
+from closebook.sources.changes import ChangeTable
 from closebook.sources.extracts import Source, open_extracts
-from closebook.sources.schemas import ID, SCHEMAS, TIME, schema_of
+from closebook.sources.schemas import ID, TIME, schema_of
 from closebook.sources.scratch import cached
-from closebook.sources.versioned import VersionedTable
 from closebook.streaming.jobs import StreamJob
 
-_WAITS = schema_of(statement_id=ID, waiting_since=TIME, ended_at=TIME, is_overdue=BooleanType())
+_KEY = "statement_id"
+_WAITS = schema_of(statement_id=ID, status_id=ID, waiting_since=TIME, ended_at=TIME)
 
 
 def follow_current_status(status_history: DataFrame, target: str) -> StreamJob:
     """Keep each statement's latest status and first change, from changes in any order."""
+    spark = status_history.sparkSession
     changes = complete_history(status_history).withColumn("first_changed_at", F.col("changed_at"))
-    table = VersionedTable(changes.sparkSession, f"{target}/current_status").ensure(changes.schema)
-
-    def apply(batch: DataFrame) -> None:
-        table.rewrite(batch.select("statement_id"), lambda stored: _condensed(stored.union(batch)))
-
-    return StreamJob(changes, apply, target, table.read)
+    table = ChangeTable(spark, f"{target}/current_status", changes.schema, _KEY, _condensed)
+    return StreamJob(changes, table.merge, target, table.read, [table])
 
 
 def follow_overdue_approvals(
@@ -35,34 +32,28 @@ def follow_overdue_approvals(
     """Keep alerts for statements that wait, or waited, longer than `limit` for approval.
 
     A wait ends at the statement's next change. An open one is measured up to the latest change
-    seen for any statement. A late change that shortens a wait enough withdraws its alert.
+    seen for any statement, which is stored with the waits, so it becomes an alert without being
+    written again. A late change that shortens a wait enough withdraws its alert.
     """
-    spark = status_history.sparkSession
+    spark, changes = status_history.sparkSession, complete_history(status_history)
     waiting = listed_statuses(open_extracts(spark, source), [AWAITING_APPROVAL])
-    history = VersionedTable(spark, f"{target}/status_history").ensure(SCHEMAS["status_history"])
-    waits = VersionedTable(spark, f"{target}/approval_waits").ensure(_WAITS)
+    history = ChangeTable(spark, f"{target}/history", changes.schema, _KEY, DataFrame.distinct)
+    waits = ChangeTable(spark, f"{target}/approval_waits", _WAITS, _KEY, _earliest_ends)
+
+    def latest_change() -> Column:
+        return F.lit(waits.notes.get("latest_change")).cast(TIME)
 
     def apply(batch: DataFrame) -> None:
-        history.append(batch)
-        earlier = F.lit(waits.notes.get("latest_change")).cast(TIME)
-        (now,) = batch.agg(F.greatest(F.max("changed_at"), earlier).cast("string")).first()
-        is_overdue = _lasts_beyond(limit, F.lit(now).cast(TIME))
-
-        newly_due = waits.read().where(~F.col("is_overdue") & is_overdue)
-        ids = newly_due.select("statement_id").union(batch.select("statement_id")).distinct()
-        with cached(ids) as affected, cached(history.matching(affected).distinct()) as changes:
-            kept = _waits(changes, waiting).withColumn("is_overdue", is_overdue)
-            kept = kept.where("is_overdue OR ended_at IS NULL")
-            waits.rewrite(
-                affected,
-                lambda stored: stored.join(affected, "statement_id", "left_anti").union(kept),
-                notes={"latest_change": now},
-            )
+        history.merge(batch)
+        (now,) = batch.agg(F.greatest(F.max("changed_at"), latest_change()).cast("string")).first()
+        with cached(history.read_keys_of(batch)) as affected:
+            waits.merge(_waits(affected, waiting), {"latest_change": now})
 
     def alerts() -> DataFrame:
-        return waits.read().where("is_overdue").drop("is_overdue")
+        lasted = F.coalesce("ended_at", latest_change()) - F.col("waiting_since")
+        return waits.read().where(lasted > F.lit(limit)).drop("status_id")
 
-    return StreamJob(complete_history(status_history), apply, target, alerts)
+    return StreamJob(changes, apply, target, alerts, [history, waits])
 
 
 def _condensed(changes: DataFrame) -> DataFrame:
@@ -78,10 +69,11 @@ def _waits(changes: DataFrame, waiting_statuses: DataFrame) -> DataFrame:
     return (
         with_next(changes, ["statement_id"], ["changed_at", "status_id"], "following")
         .join(waiting_statuses, "status_id", "left_semi")
-        .select("statement_id", "changed_at", "following.changed_at")
-        .toDF("statement_id", "waiting_since", "ended_at")
+        .select("statement_id", "status_id", "changed_at", "following.changed_at")
+        .toDF(*_WAITS.names)
     )
 
 
-def _lasts_beyond(limit: timedelta, now: Column) -> Column:
-    return F.coalesce("ended_at", now) - F.col("waiting_since") > F.lit(limit)
+def _earliest_ends(waits: DataFrame) -> DataFrame:
+    """A further change can only bring the end of a wait forward."""
+    return waits.groupBy(*_WAITS.names[:-1]).agg(F.min("ended_at").alias("ended_at"))
