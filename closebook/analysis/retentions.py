@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from closebook.functions.money import CONVERTED_TOTAL, MONEY_TOTAL, converted_total, money_total
 from closebook.functions.periods import day_of, on_or_before
-from closebook.operators.graphs import ancestors
 from closebook.operators.joins import skew_safe_join
 from closebook.operators.latest import latest_rows
+from closebook.operators.subtrees import subtree_totals
 from closebook.params import DEFAULTS, CloseParams
 from closebook.reports import rules
 from closebook.reports.ledger import PROJECT_KEY
@@ -142,16 +142,11 @@ def org_tree_retentions(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("org_id").alias("node"))
         .agg(F.count("*").alias("items"), F.sum("balance").alias("balance"))
     )
-    lineage = ancestors(tables.org_units.select("org_id", "parent_org_id"))
-    return (
-        skew_safe_join(lineage, own_balances, "node", "left")
-        .groupBy(F.col("ancestor").alias("org_id"))
-        .agg(
-            F.count("*").alias("node_count"),
-            F.coalesce(F.sum("items"), F.lit(0)).alias("item_count"),
-            converted_total("balance").alias("balance_total"),
-            F.bool_or(F.col("node") == F.col("ancestor")).alias("is_known"),
-        )
-        .where("is_known")
-        .drop("is_known")
+    links = tables.org_units.where(F.col("org_id").isNotNull()).select("org_id", "parent_org_id")
+    nodes = links.selectExpr("org_id AS node", "1L AS nodes").distinct()
+    return subtree_totals(nodes.join(own_balances, "node", "left").fillna(0), links).select(
+        F.col("node").alias("org_id"),
+        F.col("nodes").alias("node_count"),
+        F.col("items").alias("item_count"),
+        F.col("balance").cast(CONVERTED_TOTAL).alias("balance_total"),
     )

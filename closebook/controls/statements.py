@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from closebook.functions.findings import names_that_hold
 from closebook.functions.money import CONVERTED_TOTAL
 from closebook.operators.joins import mark_matches, skew_safe_join
-from closebook.operators.ordering import exact_quantiles, with_previous
+from closebook.operators.ordering import exact_quantiles, with_adjacent_values, with_previous
 from closebook.reports.rules import statement_facts
 from closebook.sources.extracts import Extracts, Source, open_extracts
 from closebook.sources.quarantine import ScreenedTable
-from closebook.sources.scratch import scratch_folder
+from closebook.sources.scratch import materialize, scratch_folder
 
 
 def statement_validation(
@@ -110,25 +110,41 @@ def fx_rate_exceptions(spark: SparkSession, source: Source, factor: int = 2) ->
     """Find statements converted at over `factor` times their subcontract's rate, or as far under.
 
     Such a rate is that of another currency, or none. `misstatement` is what it adds to the amount
-    in home currency. A subcontract stored with several rates is judged by the nearest.
+    in home currency. A subcontract stored with several rates is judged by the one that is nearest
+    as a ratio, and by the lower of two that are equally near. A statement without a rate is listed
+    too, against the lowest rate and with a null misstatement.
     """
     tables = open_extracts(spark, source)
-    rate, lowest, highest = F.col("fx_rate"), F.col("lowest"), F.col("highest")
-    agreed = (
-        tables.subcontracts.where(rate > 0)
-        .groupBy("subcontract_id")
-        .agg(F.min(rate).alias("lowest"), F.max(rate).alias("highest"))
-    )
-    nearest = F.when(rate > highest, highest).otherwise(lowest)
+    rate, nearest = F.col("fx_rate"), F.col("contract_rate")
+    used = F.struct("subcontract_id", "fx_rate").alias("used")
+    is_far = rate.isNull() | (rate > nearest * factor) | (rate * factor < nearest)
+    far_rates = _nearest_agreed_rates(tables).where(nearest.isNotNull() & is_far)
     return (
-        skew_safe_join(tables.statements, agreed, "subcontract_id")
-        .where((rate > highest * factor) | (rate * factor < lowest))
+        skew_safe_join(tables.statements.select("*", used), far_rates.select(used, nearest), "used")
         .select(
             "statement_id",
             "subcontract_id",
             "fx_rate",
-            nearest.alias("contract_rate"),
+            "contract_rate",
             (F.col("amount") * (rate - nearest)).cast(CONVERTED_TOTAL).alias("misstatement"),
         )
         .distinct()
     )
+
+
+def _nearest_agreed_rates(tables: Extracts) -> DataFrame:
+    """Each subcontract's rates that were used but not agreed, with the nearest `contract_rate`."""
+    rate, lower, upper = F.col("fx_rate"), F.col("agreed_before"), F.col("agreed_after")
+    agreed = tables.subcontracts.where(rate > 0).select("subcontract_id", rate, rate.alias("agreed"))
+    rates = (
+        agreed.union(tables.statements.select("subcontract_id", rate, F.lit(None)))
+        .where(F.col("subcontract_id").isNotNull())
+        .groupBy("subcontract_id", "fx_rate")
+        .agg(F.max("agreed").alias("agreed"))
+    )
+    nearest = F.when(lower.isNull() | (rate * rate > lower * upper), upper).otherwise(lower)
+    return (
+        with_adjacent_values(materialize(rates, "rates"), ["subcontract_id"], ["fx_rate"], ["agreed"])
+        .where(F.col("agreed").isNull())
+        .select("subcontract_id", "fx_rate", nearest.alias("contract_rate"))
+    )
