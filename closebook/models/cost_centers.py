@@ -2,7 +2,8 @@
 
 The model is a decision list (Yarowsky, "Decision lists for lexical ambiguity resolution", 1994).
 Every word of a description, and the line's subcontract, is a cue. Each cue learns the centre that
-it most often comes with, and a new line follows its most reliable cue.
+it most often comes with, and a new line follows its most reliable cue. A line that is stored with
+several descriptions teaches with each, and has the cues of all.
 """
 
 from dataclasses import dataclass
@@ -84,7 +85,7 @@ def cost_center_suggestions(
 
 
 def dated_lines(tables: Extracts) -> DataFrame:
-    """Each line once, with one lower-case text, and its statement's first time and subcontract."""
+    """Each line once per lower-case text, with its statement's first time and subcontract."""
     statements = (
         tables.statements.where(F.col("created_at").isNotNull())
         .groupBy("statement_id")
@@ -92,8 +93,8 @@ def dated_lines(tables: Extracts) -> DataFrame:
     )
     lines = (
         tables.statement_lines.where(F.col("line_id").isNotNull())
-        .groupBy(*LINE_KEY)
-        .agg(F.max(F.lower("description")).alias("description"))
+        .select(*LINE_KEY, F.lower("description").alias("description"))
+        .distinct()
     )
     return skew_safe_join(lines, statements, "statement_id")
 

@@ -1,8 +1,10 @@
 """What a project will cost next month.
 
 Costs rise and fall over a project's life, and single months are noisy or largely missing. So the
-forecast is a smoothed recent level, times the median growth that projects of a similar age and
-trend have shown from one month to the next.
+forecast is a smoothed recent level, times the median growth that projects at a similar stage have
+shown from one month to the next. The stage is a project's age, its trend, and how many ledger rows
+its latest month has against recent ones. So the data decide whether a thin month is more often a
+gap or the end of the work.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,10 +21,11 @@ _MONTH_WEIGHTS = (1.0, 0.5, 0.25)
 # Band limits for a project's age in months, and for its level over its mean cost so far.
 _AGE_LIMITS = (1, 2, 3, 5, 8, 12)
 _TREND_LIMITS = (0.6, 0.8, 1.0, 1.2)
+# Band limits for a month's ledger rows over the most that it or one of those before it has.
+_COVERAGE_LIMITS = (0.5,)
 # Every stage is credited with this many months without growth, which steadies the rare ones.
 _FLAT_MONTHS = 10
-_MAX_GROWTH = 4
-_STAGE = ["age_band", "trend_band"]
+_STAGE = ["age_band", "trend_band", "coverage_band"]
 
 
 def project_cost_forecast(
@@ -40,16 +43,14 @@ def project_cost_forecast(
         .groupBy(code("project_code"), "posting_period")
         .agg(money_total("booked_cost").alias("cost"), F.count("*").alias("rows"))
     )
-    # Clipped and cut to three decimals, growth has few enough values for an exact median.
-    ratio = F.col("next_cost").cast("double") / F.col("level")
-    typical_growth = F.median(F.round(F.least(F.greatest(ratio, F.lit(0)), F.lit(_MAX_GROWTH)), 3))
+    typical_growth = F.percentile_approx(F.col("next_cost").cast("double") / F.col("level"), 0.5)
     growth = (typical_growth * F.count("*") + _FLAT_MONTHS) / (F.count("*") + _FLAT_MONTHS)
     stages = (
         months.where((period < params.period) & (F.col("level") > 0))
         .groupBy(_STAGE)
         .agg(growth.alias("growth"))
     )
-    # The band limits allow for 35 stages at most.
+    # The band limits allow for 70 stages at most.
     return (
         months.where(period == params.period)
         .join(F.broadcast(stages), _STAGE, "left")
@@ -69,24 +70,26 @@ def _with_stage(months: DataFrame) -> DataFrame:
     def months_ago(name: str, ago: int) -> Column:
         return F.coalesce(F.sum(name).over(history.rangeBetween(-ago, -ago)), F.lit(0))
 
-    # A month with no more than half the ledger rows of a recent one is incomplete and is skipped.
     rows = [months_ago("rows", ago) for ago in range(len(_MONTH_WEIGHTS))]
-    weights = [
-        F.when(count * 2 > F.greatest(*rows), weight).otherwise(0.0)
-        for count, weight in zip(rows, _MONTH_WEIGHTS)
-    ]
-    costs = [months_ago("cost", ago).cast("double") * weight for ago, weight in enumerate(weights)]
+    costs = [months_ago("cost", ago).cast("double") * w for ago, w in enumerate(_MONTH_WEIGHTS)]
+    # The level is a mean over the months that the ledger has.
+    weights = [F.sign(count) * weight for count, weight in zip(rows, _MONTH_WEIGHTS)]
     described = months.withColumn("month", period_index("posting_period")).withColumns(
         {
             "next_cost": months_ago("cost", -1),
             "level": sum(costs) / sum(weights),
             "age": F.col("month") - F.min("month").over(history),
             "mean_cost": F.avg(F.col("cost").cast("double")).over(history),
+            "coverage": F.col("rows") / F.greatest(*rows),
         }
     )
     trend = F.coalesce(F.try_divide("level", "mean_cost"), F.lit(1.0))
     return described.withColumns(
-        {"age_band": _band(F.col("age"), _AGE_LIMITS), "trend_band": _band(trend, _TREND_LIMITS)}
+        {
+            "age_band": _band(F.col("age"), _AGE_LIMITS),
+            "trend_band": _band(trend, _TREND_LIMITS),
+            "coverage_band": _band(F.col("coverage"), _COVERAGE_LIMITS),
+        }
     )
 
 
