@@ -7,9 +7,11 @@ from closebook.analysis.accruals import (
     accrual_subtotals,
     accrual_totals,
 )
+from closebook.analysis.attribution import payable_cost_attribution
 from closebook.analysis.invoicing import invoice_lag_triangle, uninvoiced_statements
 from closebook.analysis.journal import accrual_journal
 from closebook.analysis.ledger import ledger_period_shifts, project_cost_to_date
+from closebook.analysis.movements import retention_balance_as_of, retention_release_matching
 from closebook.analysis.retentions import (
     org_tree_retentions,
     retention_aging,
@@ -44,9 +46,12 @@ __all__ = [
     "invoice_lag_triangle",
     "ledger_period_shifts",
     "org_tree_retentions",
+    "payable_cost_attribution",
     "project_cost_to_date",
     "retention_aging",
+    "retention_balance_as_of",
     "retention_balances",
+    "retention_release_matching",
     "retention_revaluation",
     "retention_share_of_billing",
     "status_backlog_by_month",

@@ -8,6 +8,7 @@ from closebook.controls.exclusions import (
     status_history_gaps,
 )
 from closebook.controls.integrity import broken_links, source_key_audit
+from closebook.controls.movements import retention_movement_gaps
 from closebook.controls.payables import (
     ap_posting_cutoff,
     folio_near_matches,
@@ -44,6 +45,7 @@ __all__ = [
     "origin_subcontracts",
     "repeated_ap_postings",
     "retention_exceptions",
+    "retention_movement_gaps",
     "source_key_audit",
     "statement_amount_outliers",
     "statement_ap_amount_match",
