@@ -53,10 +53,19 @@ def sql_over(folder):
     return connection
 
 
+def assert_result(result, columns, rows, among_others=False):
+    """The result has exactly these columns, given with their types, and these rows in any order."""
+    schema = StructType.fromDDL(columns)
+    result = result.select(schema.names) if among_others else result
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
+    assert bag(result) == Counter(rows)
+
+
 def assert_matches_sql(result, sql, folder):
-    """The result has the query's columns, and each of its rows equally often."""
+    """The result has the query's columns, of the same kinds, and each of its rows equally often."""
     actual, expected = result.toArrow(), sql_over(folder).sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     actual, expected = _comparable(actual), _comparable(expected)
     assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
     return actual.total()
@@ -87,6 +96,13 @@ def _tuples(table):
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def _kind(arrow_type):
+    """The type without its width, which the two engines choose differently for sums."""
+    if pa.types.is_integer(arrow_type) or pa.types.is_decimal(arrow_type):
+        return f"number with {getattr(arrow_type, 'scale', 0)} decimals"
+    return str(arrow_type)
+
+
 def _comparable(table):
     return Counter(
         tuple(f"{value:.11g}" if isinstance(value, float) else value for value in row)

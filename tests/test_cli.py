@@ -19,11 +19,13 @@ def test_list_names_every_job_and_stream(capsys):
 
 def test_close_saves_the_reports_and_prints_control_totals(spark, books, target, capsys):
     folders = ["--source", worked_example(books).write(), "--target", target]
+    companies = [f"02{number:02}" for number in range(1, 13)]
 
-    assert main(["close", *folders, "--cutoff", "2020-01-31", "--companies", "0201"]) == 0
+    assert main(["close", *folders, "--cutoff", "2020-01-31", "--companies", *companies]) == 0
 
-    assert "650.0000000000" in capsys.readouterr().out
-    close = saved_close(spark, target, CloseParams(companies=["0201"]))
+    printed = capsys.readouterr().out
+    assert "650.0000000000" in printed and all(printed.count(code) == 3 for code in companies)
+    close = saved_close(spark, target, CloseParams(companies=companies))
     assert close.read("ledger_retentions").count() == 3
 
 
@@ -40,7 +42,8 @@ def test_follow_drains_the_feed(spark, books, tmp_path, target):
     feeds = str(tmp_path / "feeds")
     pq.write_to_dataset(statements, f"{feeds}/statements")
 
-    assert main(["follow", "monthly_billing", "--feeds", feeds, "--target", target]) == 0
+    command = ["follow", "monthly_billing", "--feeds", feeds, "--target", target]
+    assert main(command) == main([*command, "--compact", "--rows", "1"]) == 0
 
     assert VersionedTable(spark, f"{target}/monthly_billing").read().count() == 4
 
@@ -52,7 +55,7 @@ def test_loading_text_twice_leaves_the_first_load_unused(spark, tmp_path, target
         assert main(["load-text", "--text", str(extract), "--target", target]) == 0
     assert "Accepted 1 records" in capsys.readouterr().out
 
-    assert main(["unused-files", "--target", target]) == 0
+    assert main(["unused-folders", "--target", target]) == 0
 
     (unused,) = capsys.readouterr().out.splitlines()
     assert "/data/v000001-" in unused

@@ -67,7 +67,8 @@ def test_a_rate_is_judged_by_the_nearest_rate_of_its_subcontract(spark, books):
 
     exceptions = controls.fx_rate_exceptions(spark, books.write())
 
-    assert sorted(tuples(exceptions)) == [(2, 1, 0, 10, -1000), (3, 1, 41, 20, 2100)]
+    expected = [(2, 1, 0, 10, -1000), (3, 1, 41, 20, 2100), (4, 1, None, 10, None)]
+    assert sorted(tuples(exceptions)) == expected
 
 
 def test_posted_amounts_may_be_off_by_exactly_one(spark, books):
@@ -143,3 +144,20 @@ def test_a_retention_can_have_several_findings(spark, books):
         (1, "hidden_by_rate", 10),
         (2, "over_returned", -1),
     ]
+
+
+def test_a_rate_is_judged_by_the_nearest_agreed_one_and_a_missing_rate_is_listed(spark, books):
+    for agreed in (1, 28_000, 0):
+        books.subcontract(1, fx_rate=agreed)
+    for number, rate in enumerate([1, 2, 14_000, 750, 3, 0, None]):
+        books.statement(number, amount=1, fx_rate=rate)
+    books.statement(9, subcontract_id=2, fx_rate=None)
+
+    flagged = controls.fx_rate_exceptions(spark, books.write())
+
+    assert sorted(tuples(flagged, "statement_id", "contract_rate", "misstatement")) == [
+        (3, 28_000, -27_250),
+        (4, 1, 2),
+        (5, 1, -1),
+        (6, 1, None),
+    ]

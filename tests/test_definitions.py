@@ -1,12 +1,15 @@
 """Every job that has a SQL definition returns exactly what that defines."""
 
 import random
+import re
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from closebook.cli import JOBS
 from closebook.definitions import sql_definition
@@ -21,6 +24,7 @@ ESTIMATES = {
     "cost_center_suggestions",
     "invoice_lag_estimate",
     "late_invoice_risk",
+    "payable_cost_attribution",
     "project_cost_forecast",
     "vendor_segments",
 }
@@ -40,6 +44,7 @@ NEVER_NULL = {
     "contract_origins": {"origin_id"},
     "org_units": {"org_id"},
     "statuses": {"status_id"},
+    "retention_movements": {"movement_id"},
 }
 ROWS_EVEN_WITHOUT_INPUT = {
     "accrual_subtotals": 1,
@@ -55,6 +60,7 @@ STORING_OR_ITERATING = (
     "ledger_post_retentions",
     "ledger_provision_cost",
     "org_tree_retentions",
+    "retention_release_matching",
     "retention_report_export",
     "statement_upsert",
     "statement_validation",
@@ -102,17 +108,26 @@ def comparisons(request, spark, rough_extracts, empty_extracts):
     def compare(name, folder):
         own.session = getattr(own, "session", None) or spark.newSession()
         result = EXACT_JOBS[name](own.session, folder)
-        for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-            assert operator not in physical_plan(result)
+        assert_scalable(result)
         return assert_matches_sql(result, sql_definition(SAVED_REPORTS.get(name, name)), folder)
 
+    def checked_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
     pool = ThreadPoolExecutor(4)
-    yield {
-        test.name: pool.submit(compare, test.callspec.params["name"], folders[test.function])
-        for test in request.session.items
-        if test.function in folders
-    }
-    pool.shutdown(cancel_futures=True)
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        yield {
+            test.name: pool.submit(compare, test.callspec.params["name"], folders[test.function])
+            for test in request.session.items
+            if test.function in folders
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_scalable(rows):
+    """Holds for a job's result, and for everything that it stores on the way."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

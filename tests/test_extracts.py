@@ -4,6 +4,7 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from closebook import Extracts, SchemaError, reports
 from closebook.sources.catalog import (
@@ -12,9 +13,10 @@ from closebook.sources.catalog import (
     default_namespace,
     temporary_namespaces,
 )
+from closebook.sources.procurement import load_procurement
 from closebook.sources.scratch import materialize, scratch_folder, staged
 from tests.books import worked_example
-from tests.support import bag, tuples
+from tests.support import bag, frame, tuples
 
 
 def test_check_names_every_fault(spark, tmp_path):
@@ -42,6 +44,27 @@ def test_frames_are_a_source_and_only_the_ledger_keeps_further_columns(spark, bo
         Extracts.from_frames({}).check("statements")
 
 
+def test_two_lists_and_text_dates_load_into_tables_that_give_the_same_reports(spark, books, target):
+    stored = Extracts.from_folder(spark, worked_example(books).write())
+    units = frame(spark, [(1, "P1")], "org_id long, project_code string")
+    entities = frame(spark, [("B1 ", "Buyer One S.A.")], "tax_id string, legal_name string")
+    others = {table: stored[table] for table in books.rows if table != "org_units"}
+    others["statements"] = stored.statements.withColumn(
+        "created_at", F.date_format("created_at", "yyyy/MM/dd HH:mm:ss")
+    )
+    others["invoices"] = stored.invoices.withColumn(
+        "issued_at", F.date_format("issued_at", "yyyy/MM/dd")
+    )
+
+    loaded = load_procurement(units, entities, others, target)
+
+    for report in (reports.accrual_detail, reports.open_retentions):
+        assert bag(report(spark, loaded)) == bag(report(spark, stored))
+    undatable = {"invoices": stored.invoices.withColumn("issued_at", F.lit("2019/02/30"))}
+    with pytest.raises(Exception, match="issued_at is not a date: 2019/02/30"):
+        load_procurement(units, entities, undatable, f"{target}-again")
+
+
 def test_reports_run_on_catalog_tables_which_are_forgotten_afterwards(spark, books):
     folder = worked_example(books).write()
     files, namespaces = sorted(Path(folder).iterdir()), spark.catalog.listDatabases()

@@ -121,6 +121,17 @@ def test_a_line_without_known_words_still_gets_a_center(spark, books):
     assert suggested() == {1: "05150", 2: "05150", 3: "05800"}
 
 
+def test_every_description_of_a_repeated_line_counts(spark, books):
+    for number in range(2, 12):
+        books.statement(number, created_at="2019-11-30", centers=["05800" if number < 6 else "05150"])
+        books.rows["statement_lines"][-1]["description"] = "grúa" if number < 6 else None
+    books.statement(1, without=["statement_lines"])
+    for description in ("grúa", "varios"):
+        books.add("statement_lines", statement_id=1, line_id=1, description=description)
+
+    assert tuples(models.cost_center_suggestions(spark, books.write())) == [(1, 1, True, "05800")]
+
+
 def test_the_forecast_beats_repeating_the_last_month_without_looking_ahead(spark, large):
     tables = Extracts.from_folder(spark, large)
     result = models.project_cost_forecast(spark, tables)
@@ -152,6 +163,21 @@ def test_a_project_without_history_is_forecast_to_stay_as_it_is(spark, books):
     assert sorted(tuples(forecast)) == [("P1", 40, 0, 40.0), ("P2", 0, 0, 0.0)]
 
 
+def test_the_last_month_of_a_project_that_winds_down_counts(spark, books):
+    for item in range(10):
+        books.booking(str(item), "201910", booked_cost=100)
+        books.booking(str(item), "201911", booked_cost=100)
+    books.booking("0", booked_cost=100)
+
+    def forecast():
+        return tuples(models.project_cost_forecast(spark, books.write()), "forecast_cost")[0][0]
+
+    before = forecast()
+    books.rows["ledger"][-1]["booked_cost"] = 10
+
+    assert forecast() < before < 500
+
+
 def test_five_segments_explain_most_of_how_vendors_differ(spark, large):
     result = models.vendor_segments(spark, large)
     profiles = """

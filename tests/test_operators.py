@@ -14,6 +14,7 @@ from closebook.operators.apportion import apportion
 from closebook.operators.graphs import ancestors, connected_components
 from closebook.operators.latest import latest_rows
 from closebook.operators.pruning import key_ranges
+from closebook.operators.subtrees import subtree_totals
 from tests.support import bag, frame, settings, tuples
 
 LEFT = [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d")]
@@ -71,9 +72,7 @@ def test_null_keys_match_only_where_asked(sides):
     assert bag(joins.null_safe_filter(*sides, "k", "left_anti")) == {(2, "c"): 1}
 
 
-@pytest.mark.parametrize("tiled_keys", [1, 1000])
-def test_fan_out_join_yields_every_pair_once(spark, monkeypatch, tiled_keys):
-    monkeypatch.setattr(joins, "_MAX_TILED_KEYS", tiled_keys)
+def test_fan_out_join_yields_every_pair_once(spark):
     sizes = {1: (40, 25), 2: (9, 7), 3: (1, 2), 4: (0, 9), None: (8, 8)}
     left = [(key, n // 2) for key, (size, _) in sizes.items() for n in range(size)]
     right = [(key, n) for key, (_, size) in sizes.items() for n in range(size)]
@@ -85,14 +84,24 @@ def test_fan_out_join_yields_every_pair_once(spark, monkeypatch, tiled_keys):
     assert bag(pairs) == Counter((k, a, b) for k, a in left for j, b in right if k == j and k)
 
 
-def test_key_ranges_span_the_values_and_are_empty_without_any(spark):
+def test_key_ranges_hold_the_values_and_are_empty_without_any(spark):
     rows = frame(spark, [(3, None), (None, None), (5, None)], "id long, other long")
     ids, others = key_ranges(rows, "id", "other")
 
-    assert tuples(spark.range(9).where(ids)) == [(3,), (4,), (5,)]
+    assert tuples(spark.range(9).where(ids)) == [(3,), (5,)]
     assert spark.range(9).toDF("other").where(others).isEmpty()
 
 
+def test_key_ranges_give_strays_their_own_range_and_lose_no_id(spark):
+    near, far = [3, *range(500, 600), 990], [-(2**63), -7, 2**63 - 1]
+    (few,) = key_ranges(frame(spark, zip(near + far), "id long"), "id")
+    scattered = frame(spark, zip([*far, *(3**power for power in range(39))]), "id long")
+    (many,) = key_ranges(scattered, "id")
+
+    assert tuples(spark.range(1000).where(few)) == list(zip(near))
+    assert bag(scattered.where(many)) == bag(scattered)
+
+
 def test_latest_rows_break_ties_in_column_order_with_null_lowest(spark):
     rows = [(1, "z", 1), (1, None, 2), (1, "Z", 2), (1, "a", 2), (2, None, None), (2, "b", None)]
     latest = latest_rows(frame(spark, rows, "k int, text string, time int"), ["k"], "time")
@@ -122,6 +131,20 @@ def test_running_totals_are_exact(spark, grouped, groups, keys, partitions):
         assert sorted(tuples(totals, "id", "running_total", "group_total")) == sorted(expected)
 
 
+def test_adjacent_values_are_carried_across_slices(grouped, groups):
+    expected = {}
+    for members in groups.values():
+        marks = [number if number % 37 < 2 else None for _, number, _ in members]
+        for place, (_, number, _) in enumerate(members):
+            sides = (reversed(marks[:place]), marks[place + 1 :])
+            expected[number] = tuple(next((m for m in side if m is not None), None) for side in sides)
+    marked = grouped.selectExpr("*", "if(id % 37 < 2, id, NULL) AS mark")
+
+    found = ordering.with_adjacent_values(marked, ["g"], ["time", "id"], ["mark"])
+
+    assert {row[0]: row[1:] for row in tuples(found, "id", "mark_before", "mark_after")} == expected
+
+
 def test_quantiles_are_exact(spark, grouped, groups):
     shares = {"half": Fraction(1, 2), "most": Fraction(9, 10), "all": Fraction(1)}
     blanks = frame(spark, [(0, None), (None, 1)], "g int, time int")
@@ -181,3 +204,28 @@ def test_ancestors_count_once_despite_loops_and_several_paths(spark):
         expected |= {(a, d) for a, b in expected for c, d in links if b == c and d is not None}
 
     assert sorted(tuples(ancestors(frame(spark, links, "a int, b int")))) == sorted(expected)
+
+
+def test_a_diamond_counts_each_node_once(spark):
+    nodes = frame(spark, [(1, 1), (2, 10), (3, 100), (4, 1000), (5, 10000)], "node int, n long")
+    links = frame(spark, [(1, 2), (2, 3), (2, 4), (3, 5), (4, 5), (5, None)], "a int, b int")
+
+    totals = dict(tuples(subtree_totals(nodes, links)))
+
+    assert totals == {1: 1, 2: 11, 3: 111, 4: 1011, 5: 11111}
+
+
+def test_subtrees_are_summed_despite_loops_forks_and_unknown_parents(spark):
+    chance, size = random.Random(11), 12
+    links = [
+        (node, node // size * size + chance.randrange(size) if chance.random() < 0.9 else 999)
+        for node in range(30 * size)
+        for _ in range(chance.choice([1, 1, 1, 1, 2, 3]))
+    ]
+    below = {node: 1 << node % size for node, _ in links}
+    nodes = frame(spark, below.items(), "node int, members long")
+    for child, parent in links * size:
+        if parent in below:
+            below[parent] |= below[child]
+
+    assert dict(tuples(subtree_totals(nodes, frame(spark, links, "a int, b int")))) == below

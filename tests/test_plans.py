@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from closebook import CloseParams, Extracts, SchemaError, VersionedTable, plans
+from closebook import CloseParams, Extracts, SchemaError, VersionedTable, plans, reports
 from closebook.controls import statement_validation
 from closebook.definitions import sql_definition
-from closebook.plans.close import saved_close
-from closebook.plans.posting import MEASURES, add_measures
-from closebook.plans.refresh import merge_statements
+from closebook.plans.close import control_totals, saved_close
+from closebook.plans.posting import MEASURES, add_measures, load_ledger
+from closebook.plans.refresh import statement_table
 from closebook.sources.quarantine import ScreenedTable
 from tests.books import worked_example
 from tests.stops import Stopped, stopping_before
@@ -51,6 +51,29 @@ def test_a_close_writes_nothing_unless_settings_and_schemas_are_right(spark, boo
     assert not Path(target).exists()
 
 
+@pytest.mark.parametrize("narrowing", [{"ap_posting_period": "202002"}, {"project_status": 0}])
+def test_a_filtered_close_leaves_the_full_close_alone(spark, books, target, narrowing):
+    folder, filtered = worked_example(books).write(), CloseParams(**narrowing)
+    full_totals = bag(plans.month_end_close(spark, folder, target=target))
+
+    assert bag(plans.month_end_close(spark, folder, filtered, target)) != full_totals
+
+    assert bag(control_totals(saved_close(spark, target))) == full_totals
+
+
+def test_a_missing_column_fails_before_a_published_month_is_touched(spark, books, target):
+    folder = worked_example(books).write()
+    plans.publish_accrual_detail(spark, folder, target=target)
+    written = sorted(Path(target).rglob("*"))
+    path = f"{folder}/ap_documents.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("doc_type"), path)
+
+    with pytest.raises(SchemaError, match="ap_documents.doc_type is missing"):
+        plans.publish_accrual_detail(spark, folder, target=target)
+
+    assert sorted(Path(target).rglob("*")) == written
+
+
 def test_publishing_a_month_replaces_only_that_month(spark, books, target):
     worked_example(books).statement(9, created_at="2019-11-15")
     folder = books.write()
@@ -70,14 +93,14 @@ def test_a_stopped_backfill_resumes_without_touching_finished_months(spark, book
     with pytest.raises(Stopped), stopping_before(publication=2):
         plans.backfill_accrual_detail(spark, folder, target=target)
     table = VersionedTable(spark, target)
-    finished_files = table.files()
+    finished_folders = table.folders()
     assert table.notes["finished_months"] == CloseParams().window[:12]
     table.append(table.read().replace("201812", "201902").where("created_period = '201902'"))
 
     totals = plans.backfill_accrual_detail(spark, folder, target=target, months_per_step=14)
 
     assert_matches_sql(totals, sql_definition("backfill_accrual_detail"), folder)
-    assert set(finished_files) < set(VersionedTable(spark, target).files())
+    assert set(finished_folders) < set(VersionedTable(spark, target).folders())
     with pytest.raises(ValueError, match="other rules"):
         plans.backfill_accrual_detail(spark, folder, CloseParams(companies=["0310"]), target)
 
@@ -128,7 +151,47 @@ def test_postings_keep_each_other_and_survive_a_stop(spark, books, target):
         (4, None, None, None),
         (5, 306, 251, None),
     ]
-    assert VersionedTable(spark, target).files(["202002"]) == before.files(["202002"])
+    assert VersionedTable(spark, target).folders(["202002"]) == before.folders(["202002"])
+
+
+@pytest.mark.parametrize(
+    ("post", "measure", "december", "january"),
+    [
+        (plans.ledger_post_accruals, "statement_provisions", 100, 70),
+        (plans.ledger_post_retentions, "retentions", 18, 18),
+        (plans.ledger_provision_cost, "provision_cost", 101, 74),
+    ],
+)
+def test_one_ledger_serves_close_after_close(spark, books, target, post, measure, december, january):
+    books.subcontract(1)
+    books.statement(1)
+    books.booking("05150", booked_cost=1)
+    books.booking("05150", "201901", "201901", booked_cost=2)
+    books.booking("05150", None, None, booked_cost=9)
+    post(spark, books.write(), target=target)
+    unchanged = VersionedTable(spark, target).folders(["201901"])
+    books.rows["ledger"][0]["booked_cost"] = 3
+    books.rows["ledger"].pop()
+    books.statement(2, "2020-02-03", created_at="2020-01-15", amount=70)
+    books.booking("05150", "202001", "202001", booked_cost=4)
+    books.booking("05150", "2020-01", None, booked_cost=5)
+
+    for _ in range(2):
+        ledger = post(spark, books.write(), CloseParams.for_period("202001"), target)
+
+    expected = [(2, None), (3, december), (4, january), (5, None)]
+    assert sorted(tuples(ledger, "booked_cost", measure)) == expected
+    assert VersionedTable(spark, target).folders(["201901"]) == unchanged
+
+
+def test_a_ledger_that_gains_a_column_keeps_its_measures(spark, books, target):
+    tables = Extracts.from_folder(spark, worked_example(books).write())
+    posted = plans.ledger_post_retentions(spark, tables, target=target)
+    wider = tables.replace(ledger=tables.ledger.selectExpr("*", "'x' AS `a.note`"))
+
+    loaded = load_ledger(spark, wider, target).read()
+
+    assert "a.note" in loaded.columns and bag(loaded, *posted.columns) == bag(posted)
 
 
 def test_a_rebuilt_ledger_has_each_key_once_and_ties_to_payables(spark, books):
@@ -136,14 +199,14 @@ def test_a_rebuilt_ledger_has_each_key_once_and_ties_to_payables(spark, books):
     books.booking("05150  ", "2019-12", company_id="201", booked_cost=-30)
     books.booking("05150", company_id=None, booked_cost=None)
     books.booking("05150", project_code="P9", booked_cost=5)
-    for doc_type, amount in (("D", 90), ("P", -90)):
+    for doc_type, amount in (("D", 90), ("D", 90), ("P", -90)):
         posting = {"doc_type": doc_type, "posting_period": "201912", "doc_amount": amount}
         books.add("ap_documents", company_id="0201 ", **posting)
 
     assert bag(plans.ledger_rebuild(spark, books.write())) == {
-        ("0201", "P1", "05150", "201912", "201912", 70, 3, "ledger"): 1,
-        ("0201", "P9", "05150", "201912", "201912", 5, 1, "unknown_project"): 1,
-        ("0201", None, None, "201912", "201912", 15, 0, "payables"): 1,
+        ("0201", "P1", "05150", "201912", "201912", 70, 0, 3, "ledger"): 1,
+        ("0201", "P9", "05150", "201912", "201912", 5, 0, 1, "unknown_project"): 1,
+        ("0201", None, None, "201912", "201912", 0, 15, 0, "payables"): 1,
     }
 
 
@@ -153,10 +216,10 @@ def test_merging_is_indifferent_to_order_and_repeats(spark, books, target):
     books.add("statements", statement_id=1, amount=3)
     books.add("statements", statement_id=2, amount=3)
     statements = Extracts.from_folder(spark, books.write()).statements
-    table = VersionedTable(spark, target)
+    table = statement_table(spark, target)
 
     for amount in (2, 3, 1, 3):
-        merge_statements(table, statements.where(f"amount = {amount}"))
+        table.merge(statements.where(f"amount = {amount}"))
 
     merged = tuples(table.read(), "statement_id", "amount", "with_vat")
     assert sorted(merged) == [(1, 2, None), (2, 3, None)]
@@ -168,7 +231,7 @@ def test_late_rows_add_amounts_once_and_leave_other_months_alone(spark, books, t
     books.statement(2, amount=None)
     books.statement(3, amount=30, created_at="2019-11-10")
     plans.accrual_late_refresh(spark, books.write(), target=target)
-    november = VersionedTable(spark, target).files(["201911"])
+    november = VersionedTable(spark, target).folders(["201911"])
     books.statement(4, "2020-02-01", amount=40)
     books.statement(5, amount=50, recorded_at=None)
     books.statement(6, amount=None, recorded_at="2020-02-01")
@@ -178,7 +241,24 @@ def test_late_rows_add_amounts_once_and_leave_other_months_alone(spark, books, t
 
     expected = [(10, False), (None, False), (30, False), (40, True), (50, True)]
     assert bag(refreshed, "converted_amount", "is_late") == dict.fromkeys(expected, 1)
-    assert VersionedTable(spark, target).files(["201911"]) == november
+    assert VersionedTable(spark, target).folders(["201911"]) == november
+
+
+def test_a_refresh_follows_late_payables_and_keeps_to_its_rules(spark, books, target):
+    books.subcontract(1)
+    books.statement(1, amount=10)
+    books.statement(2, amount=20, without=["ap_documents"])
+    assert plans.accrual_late_refresh(spark, books.write(), target=target).count() == 1
+    books.add("ap_documents", company_id="0201", ref_no="2", doc_type="D")
+    books.add("line_allocations", statement_id=1, line_id=1, cost_center="05151")
+    folder = books.write()
+
+    refreshed = plans.accrual_late_refresh(spark, folder, target=target)
+
+    assert bag(refreshed.drop("is_late")) == bag(reports.accrual_amounts(spark, folder))
+    assert bag(refreshed, "is_late") == {(False,): 1, (True,): 2}
+    with pytest.raises(ValueError, match="other rules"):
+        plans.accrual_late_refresh(spark, folder, CloseParams(with_vat=0), target)
 
 
 def test_validation_puts_every_row_in_exactly_one_output(spark, books, target):

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook import Extracts, analysis, reports
-from closebook.operators import joins, ordering
-from closebook.operators.colocate import per_key
+from closebook.operators import graphs, joins, ordering, subtrees
+from closebook.params import DEFAULTS
+from closebook.reports.accruals import narrowed_to_window
 from closebook.sources.layout import arrange_extracts
+from closebook.sources.scratch import materialize
 from tests.support import bag, physical_plan, settings, tuples
 
 ROWS = 90_000
@@ -68,16 +70,34 @@ def test_a_hot_group_is_sliced_for_windows(as_if_large, skewed):
     assert largest_share(ordering.with_running_total(skewed, [], ["id"], "key")) < 0.15
 
 
-def test_steps_per_key_share_one_shuffle_unless_a_key_is_hot(as_if_large, skewed):
-    def sums(rows):
-        return rows.distinct().groupBy("key").sum("id")
+@pytest.mark.parametrize("last_parent", ["NULL", "0"], ids=["chain", "loop"])
+def test_a_long_path_is_rolled_up_with_one_row_per_node(spark, monkeypatch, last_parent):
+    size, stored_rows = 20_000, []
 
-    even = skewed.withColumn("key", F.col("id") % 5_000)
-    doubled = skewed.union(skewed).withColumn("key", F.nullif("key", F.lit(0)))
+    def counting(rows, purpose):
+        stored = materialize(rows, purpose)
+        stored_rows.append(stored.count())
+        return stored
 
-    assert physical_plan(per_key(even, ["key"], sums)).count("Exchange") == 1
-    assert largest_share(per_key(doubled, ["key"], lambda rows: rows.distinct())) < 0.1
-    assert bag(per_key(doubled, ["key"], sums)) == bag(sums(doubled))
+    for module in (subtrees, graphs):
+        monkeypatch.setattr(module, "materialize", counting)
+    nodes = spark.range(size).selectExpr("id AS node", "1L AS n")
+    links = nodes.selectExpr("node", f"if(node + 1 < {size}, node + 1, {last_parent})")
+
+    totals = dict(tuples(subtrees.subtree_totals(nodes, links)))
+
+    assert totals == {node: node + 1 if last_parent == "NULL" else size for node in range(size)}
+    assert max(stored_rows) == size and len(stored_rows) < 25
+
+
+def test_a_stray_id_lets_no_other_month_into_the_shuffles(spark, books):
+    books.subcontract(1)
+    for number in range(300):
+        in_december = number == 0 or number >= 280
+        books.statement(number, created_at="2019-12-10" if in_december else "2019-06-10")
+    tables = Extracts.from_folder(spark, books.write())
+
+    assert narrowed_to_window(tables, DEFAULTS.closing_month_only()).line_allocations.count() == 21
 
 
 def test_a_hot_subcontract_is_split_in_the_accrual_join(as_if_large, spark, test_data):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from closebook.sources.text import STATEMENT_FIELDS, export_csv, load_statement_text, read_export
-from tests.support import bag, frame, tuples
+from tests.support import bag, frame, settings, tuples
 
 EXPORTED = "name string, company_id string, amount decimal(32,10), seq string"
 # Deliberately awkward names, made up for the test.
@@ -79,3 +79,14 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path, target):
 
     with pytest.raises(Exception, match="header"):
         load_statement_text(spark, str(extract), target)
+
+
+def test_a_file_of_single_line_records_is_split_over_tasks(spark, tmp_path, target):
+    records = [f"{number},EP-{number},2019/12/10,,1,1" for number in range(500)]
+    (tmp_path / "large.csv").write_text("\n".join([",".join(STATEMENT_FIELDS), *records]))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        loaded = load_statement_text(spark, str(tmp_path / "large.csv"), target, multiline=False)
+
+    assert sorted(tuples(loaded.accepted(), "statement_id")) == list(zip(range(500)))
+    assert len(loaded.accepted().inputFiles()) > 2

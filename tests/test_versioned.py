@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from closebook import VersionedTable
 from closebook.sources.bundles import Bundle
-from closebook.sources.versions import ConcurrentWriteError, unused_files
-from tests.support import bag, frame, settings, tuples
+from closebook.sources.changes import ChangeTable
+from closebook.sources.versions import ConcurrentWriteError, VersionLog
+from tests.support import bag, frame, tuples
 
 
 def months(spark, *rows):
@@ -27,15 +28,18 @@ def test_partition_values_survive_as_stored(spark, tmp_path):
 def test_replacing_partitions_empties_those_without_rows_and_keeps_the_rest(spark, target):
     table = VersionedTable(spark, target, partition_by="period")
     table.overwrite(months(spark, ("201910", 1), ("201911", 1), ("201912", 1)), {"a": 1})
-    before, kept = table.files(), table.files(["201910"])
+    before, kept = table.folders(), table.folders(["201910"])
 
     table.replace_partitions(months(spark, ("201912", 2)), ["201911", "201912"], {"b": 2})
 
     reopened = VersionedTable(spark, target)
     assert sorted(tuples(reopened.read())) == [("201910", 1), ("201912", 2)]
-    assert (reopened.files(["201910"]), reopened.notes) == (kept, {"a": 1, "b": 2})
-    replaced = sorted(f"file://{path}" for path in before if path not in kept)
-    assert unused_files(spark, str(Path(target).parent)) == replaced
+    assert (reopened.folders(["201910"]), reopened.notes) == (kept, {"a": 1, "b": 2})
+    assert VersionLog(spark, target).unused_folders() == []
+
+    table.replace_partitions(months(spark), ["201910"])
+    first, empty = VersionLog(spark, target).unused_folders()
+    assert first == str(Path(kept[0]).parent) and "/v000003-" in empty
     assert all(Path(path).exists() for path in before)
 
 
@@ -71,35 +75,39 @@ def test_insert_missing_takes_nulls_as_equal(spark, target):
     assert bag(table.read()) == {("201912", None): 1, (None, 1): 1, ("201912", 0): 1}
 
 
-def test_rewrite_touches_only_files_that_hold_the_keys(spark, target):
-    table = VersionedTable(spark, target)
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "4"}):
-        table.append(spark.range(80, numPartitions=1))
-    before = set(table.files())
+def tallies(spark, target):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table.rewrite(spark.range(2), lambda stored: stored.where("id >= 2"))
+    return ChangeTable(spark, target, ones(spark.range(0)).schema, "id", summed)
 
-    assert sorted(tuples(table.read())) == [(n,) for n in range(2, 80)]
-    assert len(before) == 20 and len(before - set(table.files())) == 1
 
+def ones(ids):
+    return ids.selectExpr("nullif(id, 0) AS id", "1L AS n")
 
-def test_matching_finds_null_keys_too(spark, target):
-    table = VersionedTable(spark, target, partition_by="period")
-    table.overwrite(months(spark, (None, 0), *[(f"2019{n:02}", n) for n in range(1, 13)]))
-    keys = months(spark, ("201910", 0), ("201912", 0), (None, 0)).select("period")
 
-    assert sorted(tuples(table.matching(keys), "n")) == [(0,), (10,), (12,)]
+def test_a_scattered_batch_writes_only_its_own_rows(spark, target):
+    tallies(spark, target).merge(ones(spark.range(20_000)))
+    before = VersionedTable(spark, target).folders()
 
+    tallies(spark, target).merge(ones(spark.range(0, 20_000, 200)))
 
-def test_merging_files_keeps_rows_and_notes(spark, target):
-    table = VersionedTable(spark, target)
-    for number in (3, 1, 2):
-        table.append(months(spark, ("201912", number)), {"last": number})
+    *untouched, added = VersionedTable(spark, target).folders()
+    assert untouched == before and spark.read.parquet(added).count() == 100
+    assert bag(tallies(spark, target).read(), "n") == {(1,): 19_900, (2,): 100}
+
+
+def test_compacting_keeps_rows_and_notes_and_null_keys_can_be_looked_up(spark, target):
+    for size in range(1, 7):
+        tallies(spark, target).merge(ones(spark.range(size)), {"last": size})
+    table = tallies(spark, target)
+    assert bag(table.read_keys_of(ones(spark.range(0, 6, 4)))) == {(None, 6): 1, (4, 2): 1}
+    before = bag(table.read())
 
-    table.merge_files(order_by=["n"])
+    table.compact()
 
-    assert tuples(table.read(), "n") == [(1,), (2,), (3,)]
-    assert (len(table.files()), table.notes) == (1, {"last": 2})
+    stored = VersionedTable(spark, target)
+    assert (bag(stored.read()), len(stored.folders()), stored.notes) == (before, 1, {"last": 6})
 
 
 def test_a_table_that_was_never_saved_cannot_be_read(spark, target):
@@ -111,7 +119,7 @@ def test_a_bundle_changes_only_when_published(spark, target):
     bundle = Bundle(spark, target)
     bundle.write("numbers", spark.range(1))
     bundle.publish()
-    assert unused_files(spark, target) == []
+    assert VersionLog(spark, target).unused_folders() == []
 
     bundle.write("numbers", spark.range(2))
     assert Bundle(spark, target).read("numbers").count() == 1
