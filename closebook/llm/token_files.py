@@ -61,7 +61,7 @@ def write_token_files(
 
     Returns the manifest: per shard its `file`, `n_documents`, `n_tokens`, `boundary_bytes`, and
     `start`, the number of ids in all shards before it. A shard is closed with the batch that takes
-    it to `shard_tokens`. `folder` is an absolute path or a URI, and must not hold a corpus yet.
+    it to `shard_tokens`. `folder` must not hold a corpus yet.
 
     Every attempt of a task writes files of its own, and the manifest, which is written last, names
     only those of attempts that ended. So a lost executor leaves at worst a file that nothing reads.
@@ -70,7 +70,8 @@ def write_token_files(
     come first. Repeated rows are all written, ties in the order of their texts' hashes. Other
     columns are ignored, and an empty table gives an empty manifest.
     """
-    files, path = FileSystem.from_uri(folder)
+    uri = _uri(docs.sparkSession, folder)
+    files, path = FileSystem.from_uri(uri)
     if files.get_file_info(f"{path}/manifest").type != FileType.NotFound:
         raise FileExistsError(f"{folder} already holds a corpus")
     shared = broadcast(docs.sparkSession, load_vocabulary(vocabulary))
@@ -84,7 +85,7 @@ def write_token_files(
         for serial, (batch, ids) in enumerate(encoded):
             part = batch["part"][0].as_py()
             file = f"{part:06}-{serial:05}-{uuid4().hex}.tokens"
-            sizes = _write_shard(folder, file, chain([(batch, ids)], encoded), shard_tokens)
+            sizes = _write_shard(uri, file, chain([(batch, ids)], encoded), shard_tokens)
             yield record_batch(_SHARDS, [[value] for value in (part, serial, file, *sizes)])
 
     order = ["doc_id", F.xxhash64("text")]
@@ -108,9 +109,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     `ids` holds little-endian unsigned 32-bit integers, whatever their width in the files.
     """
+    uri = _uri(spark, folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = FileSystem.from_uri(folder)
+        files, path = FileSystem.from_uri(uri)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(f"{path}/{entry['file']}") as file:
                 shard = TokenShard(file)
@@ -163,11 +165,18 @@ class TokenShard:
         return pa.concat_arrays([pa.nulls(stop - first - len(names), pa.int64()), names])
 
 
+def _uri(spark: SparkSession, folder: str) -> str:
+    """Where Spark takes `folder` to be. To pyarrow, a bare path would mean each executor's disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def _write_shard(
-    folder: str, name: str, encoded: Iterable[tuple[pa.RecordBatch, Ragged]], shard_tokens: int
+    uri: str, name: str, encoded: Iterable[tuple[pa.RecordBatch, Ragged]], shard_tokens: int
 ) -> tuple[int, int, int]:
     """Write batches until the shard is full. Returns its documents, tokens and boundary bytes."""
-    files, path = FileSystem.from_uri(folder)
+    files, path = FileSystem.from_uri(uri)
     files.create_dir(path)
     boundaries, names, documents, tokens = [[0]], [], 0, 0
     with files.open_output_stream(f"{path}/{name}") as file:

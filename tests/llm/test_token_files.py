@@ -40,7 +40,8 @@ def test_boundaries_take_few_more_bits_than_they_must():
         EliasFano.encode(offsets[::-1])
 
 
-def test_odd_rows_come_back_whole_and_in_order_of_id(spark, target):
+def test_odd_rows_come_back_whole_and_in_order_of_id(spark, tmp_path):
+    target = str(tmp_path / "token files 100%")
     rows = [*ODD_ROWS, *[(number * 37 % 300 + 10, prose(number, 30)) for number in range(300)]]
     whole = load_vocabulary(BYTE_VOCABULARY).encode_whole
 
