@@ -40,7 +40,7 @@ class Descent:
     steps: int = 600
     batch_rows: int = 64
     weight_rate: float = 4.0
-    weight_penalty: float = 2e-4
+    weight_penalty: float = 1e-4
     vector_rate: float = 0.3
     vector_penalty: float = 2e-3
 
@@ -70,7 +70,7 @@ class FactorizationMachine:
         move_weights = _Adagrad(weights[:, None], descent.weight_rate)
         move_vectors = _Adagrad(vectors, descent.vector_rate)
         for step in range(1, descent.steps + 1):
-            drawn = np.concatenate([random.choice(rows, descent.batch_rows // 2) for rows in classes])
+            drawn = np.hstack([random.choice(rows, descent.batch_rows // 2) for rows in classes])
             batch = examples.take(drawn)
             predicted, terms, sums = model._forward(batch)
             errors = ((predicted - labels[drawn]) / len(drawn)).astype(np.float32)

@@ -28,7 +28,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    chars_per_token_factors: tuple[float, float] = (0.85, 1.3)
+    chars_per_token_factors: tuple[float, float] = (0.8, 1.3)
     token_entropy_factor: float = 0.945
     fallback_margin: float = 0.1
 
