@@ -39,6 +39,7 @@ class Part:
 _IS = r"""["']? *[:=] *["']?"""
 _VALUE = r"""([^\s"',;&<>]+)"""
 _NAME_START = r"(?i)(?<![a-z])"
+_PASSWORD = "(?:pass(?:word|wd|phrase)?|pwd|secret)"
 _BASE64 = "A-Za-z0-9+/_-"
 
 STRONG_PARTS = (
@@ -53,7 +54,7 @@ STRONG_PARTS = (
     Part("hex", SECRET, r"([0-9a-f]{32,})", is_weak=False),
 )
 WEAK_PARTS = (
-    Part("passphrase", SECRET, rf"{_NAME_START}(?:pass(?:word|wd|phrase)?|pwd|secret){_IS}{_VALUE}", 4),
+    Part("passphrase", SECRET, rf"{_NAME_START}{_PASSWORD}{_IS}{_VALUE}", min_length=4),
     Part("url_password", SECRET, r"://[^\s/:@]*:([^\s/@]++)(?=@)"),
     Part(
         "opaque",
@@ -145,6 +146,7 @@ def _located(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
         ).otherwise(found),
     )
     of_kind = Window.partitionBy("row", "rank").orderBy("number")
+    of_text = Window.partitionBy("row").orderBy("end")
     is_scope_end = F.col("kind") == _SCOPE_END.kind
     return (
         texts.select("row", F.inline_outer(with_scopes))
@@ -153,7 +155,7 @@ def _located(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
         .repartition("row")
         .withColumn("end", F.sum("advance").over(of_kind))
         .withColumn("start", F.col("end") - F.col("length"))
-        .withColumn("scope", F.count_if(is_scope_end).over(Window.partitionBy("row").orderBy("end")))
+        .withColumn("scope", F.count_if(is_scope_end).over(of_text))
         .where(F.col("is_long_enough") & ~is_scope_end)
         .select("row", "scope", "start", "end", "rank", "kind", "is_secret", "is_weak")
     )

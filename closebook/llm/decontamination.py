@@ -53,7 +53,9 @@ class LeakSearch:
             raise ValueError("min_words must be positive, and at most half of passage_words")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """The `row` key of each document with each `item_id` in it, and the fewest `edits` needed.
 
     `benchmark` has an `item_id` and a `text`. Items without text are never found. Items with equal
@@ -67,7 +69,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     return leaks.groupBy("row", "item_id").agg(F.min("edits").alias("edits"))
 
 
-def mark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def mark_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """Per row `doc_id`, `contaminated`, `n_items`, and the closest item's `item_id` and `edits`.
 
     Of items that are equally close, the smallest id is named. A null or empty text is clean, and
@@ -92,7 +96,9 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, with all their columns."""
     return without_rows(docs, find_leaks(docs, benchmark, search))
 
@@ -142,10 +148,11 @@ class LeakFinder:
         """Each text between enough foreign words that its neighbours in the batch play no part."""
         margin = self._edits.max(initial=0) + 1
         edges = np.repeat(np.concatenate([words.offsets[:-1], words.offsets[1:]]), margin)
-        return Ragged.of_lengths(np.insert(words.values, edges, FOREIGN), words.lengths + 2 * margin)
+        spaced = np.insert(words.values, edges, FOREIGN)
+        return Ragged.of_lengths(spaced, words.lengths + 2 * margin)
 
-    def _stretches(self, words: Ragged) -> list[list[int]]:
-        """Passage, text and range of words to verify. Ranges around nearby collisions are merged."""
+    def _stretches(self, words: Ragged) -> list[tuple[int, int, int, int]]:
+        """Passage, text and range of words to verify. Overlapping ranges are merged."""
         stretches = []
         for rows, index in self.indexes:
             members, starts = np.unique(index.candidates(words.values), axis=1)
@@ -154,11 +161,9 @@ class LeakFinder:
             ends = starts + self._passages.lengths[passages]
             lows = np.maximum(starts - slack, words.offsets[texts])
             highs = np.minimum(ends + slack, words.offsets[texts + 1])
-            for stretch in np.array([passages, texts, lows, highs]).T.tolist():
-                if stretches and stretches[-1][:2] == stretch[:2] and stretches[-1][3] >= stretch[2]:
-                    stretches[-1][3] = stretch[3]
-                else:
-                    stretches.append(stretch)
+            opens = (np.diff(passages, prepend=-1) != 0) | (lows >= np.roll(highs, 1))
+            closes = np.roll(opens, -1)
+            stretches += zip(passages[opens], texts[opens], lows[opens], highs[closes])
         return stretches
 
 

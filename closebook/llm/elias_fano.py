@@ -77,4 +77,5 @@ def _packed(bits: np.ndarray) -> np.ndarray:
 
 
 def _bits(packed: np.ndarray, low: int, high: int) -> np.ndarray:
-    return np.unpackbits(packed[low // 8 : -(-high // 8)], bitorder="little")[low % 8 :][: high - low]
+    whole_bytes = np.unpackbits(packed[low // 8 : -(-high // 8)], bitorder="little")
+    return whole_bytes[low % 8 :][: high - low]

@@ -139,4 +139,5 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, and which one is closest."""
-    return mark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    docs = read_table(spark, folder, "documents")
+    return mark_leaks(docs, read_table(spark, folder, "benchmark"))

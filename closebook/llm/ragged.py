@@ -94,8 +94,6 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """One binary value for each row. Spark moves these much faster than arrays."""
-        buffers = [self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *map(pa.py_buffer, buffers)])
-
-    def to_lists(self, dtype: type) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values.astype(dtype))
+        offsets = pa.py_buffer(self.offsets * self.values.itemsize)
+        data = pa.py_buffer(np.ascontiguousarray(self.values))
+        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, offsets, data])

@@ -111,7 +111,8 @@ class _HashedTerms:
 def _within_budget(drawn: DataFrame, class_bytes: int) -> pa.Table:
     """Fetch, in the order of their draws, the texts of each class that still fit its budget."""
     room, chosen = [class_bytes, class_bytes], []
-    for draw, label, size in sorted(drawn.select("draw", "toxic", F.octet_length("text")).collect()):
+    sizes = drawn.select("draw", "toxic", F.octet_length("text")).collect()
+    for draw, label, size in sorted(sizes):
         if size <= room[label]:
             room[label] -= size
             chosen.append(draw)

@@ -27,8 +27,9 @@ def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[text.offsets] = False
     starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    words = Ragged.of_lengths(text.values[inside], lasts + 1 - starts).to_binary().dictionary_encode()
-    return Ragged(words.indices.to_numpy(), np.searchsorted(starts, text.offsets)), words.dictionary
+    words = Ragged.of_lengths(text.values[inside], lasts + 1 - starts).to_binary()
+    coded = words.dictionary_encode()
+    return Ragged(coded.indices.to_numpy(), np.searchsorted(starts, text.offsets)), coded.dictionary
 
 
 def hash_words(words: pa.Array) -> np.ndarray:

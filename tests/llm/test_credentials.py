@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from closebook.llm.credentials import find_credentials, redact_credentials
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
-from tests.support import bag, frame, physical_plan, tuples
+from tests.support import bag, physical_plan, tuples
 
 ACCESS = "AKIA" + "MADEUP00" * 2
 OPAQUE = "Made/Up+0" * 4
@@ -19,10 +19,10 @@ LINKED = {
     "user=ann host=db.example": [],
     f"see {OPAQUE}": [],
     "user=ann pwd=hunter2": [("account", "ann"), ("passphrase", "hunter2")],
-    "🏗 DB_HOST: db.example:5432\nDB_PASS: 'h!nt'": [("host", "db.example:5432"), ("passphrase", "h!nt")],
+    "🏗 DB_HOST: db:5432\nDB_PASS: 'h!nt'": [("host", "db:5432"), ("passphrase", "h!nt")],
     f"{ACCESS} / {OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
     f"https://api.example/v1 with {HEX}": [("url_host", "api.example"), ("hex", HEX)],
-    "db://ann:pw@db.example/x": [("url_user", "ann"), ("url_password", "pw"), ("url_host", "db.example")],
+    "db://ann:pw@db.test/x": [("url_user", "ann"), ("url_password", "pw"), ("url_host", "db.test")],
     f"https://files.example/{OPAQUE}": [],
     f"https://files.example/get?id={OPAQUE}": [],
     f"client_id={OPAQUE}": [],
@@ -41,7 +41,8 @@ def spans_of(spark, texts):
 
 def strong_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    assigned = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
+    spans = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -72,12 +73,13 @@ def test_a_text_full_of_credentials_is_masked_throughout(spark):
 
 def test_overlapping_spans_share_a_mask_and_lengths_follow(spark):
     texts = [f"🏗 token={HEX}xyz.", f"{HEX} and {ACCESS}{HEX}", "clean", None]
-    docs = frame(spark, [(*row, 99) for row in enumerate(texts)], "doc_id long, text string, n long")
+    docs = documents(spark, enumerate(texts)).selectExpr("*", "99L AS n")
 
     redacted = redact_credentials(docs, "?", length_column="n")
 
     assert redacted.dtypes == docs.dtypes
-    assert sorted(tuples(redacted)) == [(0, "🏗 token=?", 9), (1, "? and ?", 7), (2, "clean", 99), (3, None, 99)]
+    expected = [(0, "🏗 token=?", 9), (1, "? and ?", 7), (2, "clean", 99), (3, None, 99)]
+    assert sorted(tuples(redacted)) == expected
 
 
 def test_odd_rows_are_each_scanned_by_built_in_functions_alone(spark):

@@ -41,7 +41,8 @@ def test_the_most_edited_copies_are_found_with_the_recall_asked_for(recall):
     for number, (item_id, item) in enumerate(ITEMS * 4):
         copy = item.split()
         for _ in range(len(copy) // 5):
-            place, (removed, added) = chance.randrange(len(copy)), chance.choice([(1, 1), (1, 0), (0, 1)])
+            place = chance.randrange(len(copy))
+            removed, added = chance.choice([(1, 1), (1, 0), (0, 1)])
             copy[place : place + removed] = chance.choices(WORDS, k=added)
         text = words(number, number % 30) + copy + words(-number, number % 7)
         planted.append((" ".join(text), (item_id, table_distance(item.split(), text))))
@@ -58,7 +59,7 @@ def test_the_most_edited_copies_are_found_with_the_recall_asked_for(recall):
 def test_exact_copies_are_always_found_and_distant_ones_never():
     finder = LeakFinder(ITEMS, LeakSearch())
     restyled = [f"“{',\n'.join(item.upper().split())}!”" for _, item in ITEMS]
-    spoilt = [" ".join(w if n % 3 else "x" for n, w in enumerate(item.split())) for _, item in ITEMS]
+    spoilt = [" ".join(w if n % 3 else "x" for n, w in enumerate(t.split())) for _, t in ITEMS]
 
     assert finder.leaks(pa.array(restyled)) == [[(item_id, 0)] for item_id, _ in ITEMS]
     assert not any(finder.leaks(pa.array([*spoilt, prose(1, 20_000)])))
@@ -66,7 +67,7 @@ def test_exact_copies_are_always_found_and_distant_ones_never():
 
 def test_long_short_unspaced_and_repeated_items(spark):
     long, unspaced = words(7, 200), "天地玄黄宇宙洪荒日月盈昃"
-    items = [(1, " ".join(long)), (2, "ta ne"), (3, None), (4, unspaced), (5, unspaced), (None, unspaced)]
+    items = [(1, " ".join(long)), (2, "ta ne"), (3, None), *[(n, unspaced) for n in (4, 5, None)]]
     docs = documents(spark, enumerate([" ".join(long[90:160]), "ta ne", f"前{unspaced[:-1]}後"]))
 
     leaks = find_leaks(docs, benchmark(spark, items), LeakSearch(block_chars=150))

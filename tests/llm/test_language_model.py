@@ -43,8 +43,9 @@ def test_each_document_is_scored_on_all_others_across_chunks_and_shards(spark, o
 
 def test_a_worked_example_on_another_corpus(spark):
     corpus = documents(spark, [(1, "a b c"), (2, "A b d b")])
+    docs = documents(spark, [(9, "a b c b x")])
 
-    ((_, *counts, score, perplexity),) = tuples(score_documents(documents(spark, [(9, "a b c b x")]), corpus))
+    ((_, *counts, score, perplexity),) = tuples(score_documents(docs, corpus))
 
     expected = 2 / 7 * 2 / 2 * 1 / 2 * (0.4**2 * 3 / 7) * (0.4**3 / 8)
     assert counts == [5, 5, 1]

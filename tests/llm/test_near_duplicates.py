@@ -38,7 +38,7 @@ def brute_force(texts, width):
 
 
 @pytest.mark.parametrize(("width", "most_changes"), [(2, 7), (5, 3)])
-def test_groups_equal_the_brute_force_ones_around_the_threshold(spark, monkeypatch, width, most_changes):
+def test_groups_near_the_threshold_equal_brute_force(spark, monkeypatch, width, most_changes):
     monkeypatch.setattr(near_duplicates, "_PIVOT_GROWTH", 4)
     monkeypatch.setattr(near_duplicates, "_TILE_MEMBERS", 8)
     chance, chain = random.Random(width), [words(0, 100)]
@@ -100,7 +100,8 @@ def test_components_are_the_same_however_the_links_are_shared_out(spark, links_p
 
 
 def test_odd_rows_link_as_documented_and_keep_their_columns(spark):
-    copies = [(20, prose(8)), (21, "ONE"), (22, "x " + ODD_ROWS[6][1]), (23, None), (None, prose(1))]
+    copies = [(20, prose(8)), (21, "ONE"), (22, "x " + ODD_ROWS[6][1])]
+    copies += [(23, None), (None, prose(1))]
     docs = odd_documents(spark, ODD_ROWS + copies)
 
     kept = drop_near_duplicates(docs)

@@ -17,7 +17,8 @@ ROWS = [(n, prose(n, int(random.Random(n).lognormvariate(3, 1.3)))) for n in ran
 
 @pytest.fixture(scope="module")
 def packed(spark):
-    return materialize(pack_documents(documents(spark, ROWS), WORD_VOCABULARY, END, SMALL), "pieces")
+    pieces = pack_documents(documents(spark, ROWS), WORD_VOCABULARY, END, SMALL)
+    return materialize(pieces, "pieces")
 
 
 def assert_gapless(pieces):
@@ -28,8 +29,9 @@ def assert_gapless(pieces):
 
 def test_the_pieces_of_each_document_are_its_ids_in_order(packed):
     pieces, whole = packed.toPandas(), load_vocabulary(WORD_VOCABULARY).encode_whole
+    by_document = pieces.sort_values("start").groupby("doc_id")
 
-    for (doc_id, text), (found, own) in zip(ROWS, pieces.sort_values("start").groupby("doc_id"), strict=True):
+    for (doc_id, text), (found, own) in zip(ROWS, by_document, strict=True):
         assert (found, unpacked(b"".join(own.ids))) == (doc_id, [*whole(text), END])
         assert list(own.start) == list(own.length.cumsum() - own.length)
         assert set(own.doc_tokens) == {own.length.sum()}
@@ -40,12 +42,19 @@ def test_all_tiers_are_used_and_only_one_sequence_per_pool_is_padded(packed):
     pieces = packed.toPandas()
     sequences = pieces.groupby(["sequence_id", "tier"]).length.agg(["sum", "min"]).reset_index()
     pools = (sequences.sequence_id // 2**32).nunique()
-    fitting = pieces[pieces.doc_tokens <= 512]
 
     assert set(sequences.tier) == set(SMALL.tiers) and pools > 1
     assert (sequences["sum"] < sequences.tier).sum() <= pools
     assert (sequences[sequences.tier == 512]["min"] <= 32).any()
-    assert len(fitting) < 1.02 * fitting.doc_id.nunique()
+
+
+def test_a_document_that_fits_is_cut_only_to_close_a_gap_that_nothing_else_fits(packed):
+    pieces = packed.toPandas().query("doc_tokens <= 512")
+    uncut = pieces[pieces.length == pieces.doc_tokens]
+
+    for cut in pieces[pieces.start + pieces.length < pieces.doc_tokens].itertuples():
+        still_waiting = uncut[(uncut.sequence_id - cut.sequence_id).between(1, len(ROWS))]
+        assert cut.offset + cut.length == cut.tier and (still_waiting.length > cut.length).all()
 
 
 def test_the_ranks_of_a_step_get_equal_tokens_and_similar_attention_costs(packed):

@@ -7,7 +7,6 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from closebook.definitions import sql_definition
@@ -42,7 +41,8 @@ def by_id(result):
 def test_token_counts_and_token_files_agree_with_the_tokenizer(spark, folder, texts):
     ids = list(map(load_vocabulary(queries.BYTE_VOCABULARY).encode_whole, texts))
 
-    counts, files = (by_id(job(spark, folder)) for job in (queries.token_counts, queries.token_file_index))
+    counts = by_id(queries.token_counts(spark, folder))
+    files = by_id(queries.token_file_index(spark, folder))
 
     assert list(counts.n_tokens) == list(files.n_tokens - 1) == list(map(len, ids))
     assert list(counts.over_limit) == [len(own) > 512 for own in ids]
@@ -84,7 +84,9 @@ def test_held_out_labels_change_no_score(spark, test_data, tmp_path):
     labels.to_parquet(tmp_path / "labels.parquet")
     table(folder, "documents").assign(lang="xx").to_parquet(tmp_path / "documents.parquet")
 
-    assert bag(queries.toxicity_scores(spark, str(tmp_path))) == bag(queries.toxicity_scores(spark, folder))
+    changed = queries.toxicity_scores(spark, str(tmp_path))
+
+    assert bag(changed) == bag(queries.toxicity_scores(spark, folder))
 
 
 def test_language_model_scores_match_their_sql(spark, folder):
@@ -123,7 +125,8 @@ def test_every_stage_of_the_pipeline_takes_effect_and_no_more(spark, folder):
         outputs.append(materialize(stage(spark, outputs[-1], folder), name))
     pieces = outputs.pop().toPandas()
     raw, sound, unique, clean, masked = map(by_id, outputs)
-    items, whole = table(folder, "benchmark").text, load_vocabulary(queries.WORD_VOCABULARY).encode_whole
+    items = table(folder, "benchmark").text
+    whole = load_vocabulary(queries.WORD_VOCABULARY).encode_whole
 
     assert all(output.dtypes == docs.dtypes for output in outputs)
     assert len(raw) > len(sound) > len(unique) > len(clean) == len(masked)
@@ -134,10 +137,12 @@ def test_every_stage_of_the_pipeline_takes_effect_and_no_more(spark, folder):
     assert list(pieces.groupby("doc_id").length.sum()) == [len(whole(t)) + 1 for t in masked.text]
 
 
-@pytest.mark.parametrize(("rows", "left"), [(ODD_ROWS, {1, 6, 7, None}), ([], set())], ids=["odd", "empty"])
+@pytest.mark.parametrize(("rows", "left"), [(ODD_ROWS, {1, 6, 7, None}), ([], set())])
 def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, rows, left):
     odd_documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     items = documents(spark, rows[2:6]).toDF("item_id", "text")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
 
-    assert {doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")} == left
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+
+    assert {doc_id for (doc_id,) in tuples(pieces, "doc_id")} == left

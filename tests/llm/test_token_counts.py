@@ -18,8 +18,9 @@ from closebook.llm.vocabularies import load_vocabulary
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import bag, physical_plan
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000\u200b\u0301\x00▁Σİ日🏗'sSt1<|>-_", *MARKS]
-FRAGMENTS += [" ", " ", "\n", "the", "The", "'ll", "<|endoftext|>", "<|startoftext|>", "</s>", "..."]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000\u200b\u0301\x00▁Σİ日🏗'sSt1<|>-_"]
+FRAGMENTS += [*MARKS, " ", " ", "\n", "the", "The", "'ll", "..."]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "</s>"]
 tiny_batches = cache(lambda name: load_vocabulary(name, batch_bytes=16))
 
 

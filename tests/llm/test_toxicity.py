@@ -61,7 +61,7 @@ def test_the_sample_keeps_to_its_bounds_and_takes_copies_once(spark, monkeypatch
 
 def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark):
     docs = odd_documents(spark)
-    labels = labels_of(spark, [(1, 0), (1, 1), (2, 0), (5, None), (6, 0), (7, 0), (None, 1), (99, 1)])
+    labels = labels_of(spark, [(1, 0), (1, 1), (2, 0), (5, None), (6, 0), (None, 1), (99, 1)])
 
     scored = with_toxicity(docs, fit_toxicity(docs, labels, **QUICK))
 

@@ -64,7 +64,8 @@ def test_mined_rules_equal_the_brute_force_ones_and_hold_for_new_urls(spark):
 
     found = {frozenset(t): rest for t, *rest in tuples(mined, "tokens", "support", "confidence")}
     assert found == {r: [bad[r], bad[r] / seen[r]] for r in good if not any(o < r for o in good)}
-    fresh = ["http://x/ne?RI=1", "http://x/ne", "http://x/ri?ne", "http://m.ta.org/", "http://ta.org/fr/"]
+    fresh = ["http://x/ne?RI=1", "http://x/ne", "http://x/ri?ne", "http://m.ta.org/"]
+    fresh.append("http://ta.org/fr/")
     judged = judge_urls(pages(spark, enumerate(fresh)), SITE_RULES, mined)
     assert bag(judged.where("verdict = 'block'"), "page_id") == {(0,): 1, (3,): 1}
 
