@@ -43,11 +43,11 @@ def payable_cost_attribution(
         materialize(traced, "traced-payables"), ["posting"], _ITEM, "units", "weight", "share"
     )
     untraced = anti_join(postings, weights, "folio").withColumn("share", F.col("units"))
-    cost = F.sum("share").cast("decimal(32,0)") * _SMALLEST_AMOUNT
+    cost = (F.sum("share").cast("decimal(32,0)") * _SMALLEST_AMOUNT).cast(MONEY_TOTAL)
     return (
         shares.unionByName(untraced, allowMissingColumns=True)
         .groupBy("company_id", *_ITEM, "posting_period")
-        .agg(F.sum("documents").alias("document_count"), cost.cast(MONEY_TOTAL).alias("payable_cost"))
+        .agg(F.sum("documents").alias("document_count"), cost.alias("payable_cost"))
     )
 
 

@@ -79,12 +79,14 @@ def movement_totals(movements: DataFrame) -> DataFrame:
 def _movement_ends(movements: DataFrame) -> DataFrame:
     """Per subcontract and running total `end`, the `withholding` and `release` that end there."""
     net = F.coalesce("withheld", F.lit(0)) - F.coalesce("returned", F.lit(0))
-    sized = movements.where(F.col("subcontract_id").isNotNull() & (net != 0)).select(
-        "subcontract_id", (net > 0).alias("withholds"), "moved_at", "movement_id", F.abs(net).alias("size")
+    line, order = ["subcontract_id", "withholds"], ["moved_at", "movement_id"]
+    sized = (
+        movements.where(F.col("subcontract_id").isNotNull() & (net != 0))
+        .withColumns({"withholds": net > 0, "size": F.abs(net)})
+        .select(*line, *order, "size")
     )
-    lined_up = with_running_total(
-        materialize(sized, "net-movements"), sized.columns[:2], ["moved_at", "movement_id"], "size"
-    ).withColumnRenamed("running_total", "end")
+    lined_up = with_running_total(materialize(sized, "net-movements"), line, order, "size")
+    lined_up = lined_up.withColumnRenamed("running_total", "end")
     movement = F.struct("movement_id", day_of("moved_at").alias("day"), "end")
     ends = lined_up.groupBy("subcontract_id", "end").agg(
         F.max(F.when(F.col("withholds"), movement)).alias("withholding"),

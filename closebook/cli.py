@@ -174,14 +174,14 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--source", metavar="FOLDER")
     follow.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
-    follow.add_argument("--compact", action="store_true", help="first fold earlier batches into one")
+    follow.add_argument("--compact", action="store_true", help="fold earlier batches first")
     for previewing in (run, follow):
         previewing.add_argument("--rows", type=int, default=30, help="rows to show (30)")
     extract = command(_extract, "target")
     extract.add_argument("--connection", required=True, metavar="FILE", help="settings, as JSON")
     command(_arrange, "source", "target")
     load = command(_load_text, "text", "target")
-    load.add_argument("--single-line", action="store_true", help="no field spans lines; split files")
+    load.add_argument("--single-line", action="store_true", help="no field spans lines")
     command(_unused_folders, "target")
     return parser
 

@@ -135,16 +135,18 @@ def fx_rate_exceptions(spark: SparkSession, source: Source, factor: int = 2) ->
 def _nearest_agreed_rates(tables: Extracts) -> DataFrame:
     """Each subcontract's rates that were used but not agreed, with the nearest `contract_rate`."""
     rate, lower, upper = F.col("fx_rate"), F.col("agreed_before"), F.col("agreed_after")
-    agreed = tables.subcontracts.where(rate > 0).select("subcontract_id", rate, rate.alias("agreed"))
     rates = (
-        agreed.union(tables.statements.select("subcontract_id", rate, F.lit(None)))
+        tables.subcontracts.where(rate > 0)
+        .select("subcontract_id", rate, rate.alias("agreed"))
+        .union(tables.statements.select("subcontract_id", rate, F.lit(None)))
         .where(F.col("subcontract_id").isNotNull())
         .groupBy("subcontract_id", "fx_rate")
         .agg(F.max("agreed").alias("agreed"))
     )
+    rates = materialize(rates, "rates")
     nearest = F.when(lower.isNull() | (rate * rate > lower * upper), upper).otherwise(lower)
     return (
-        with_adjacent_values(materialize(rates, "rates"), ["subcontract_id"], ["fx_rate"], ["agreed"])
+        with_adjacent_values(rates, ["subcontract_id"], ["fx_rate"], ["agreed"])
         .where(F.col("agreed").isNull())
         .select("subcontract_id", "fx_rate", nearest.alias("contract_rate"))
     )

@@ -12,7 +12,7 @@ should be cheap, stored, or the direct result of a shuffle, which Spark then reu
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLICES_PER_PARTITION = 4
@@ -95,7 +95,7 @@ def with_adjacent_values(
 ) -> DataFrame:
     """Add `<value>_before` and `<value>_after`: the nearest non-null ones in the group's order."""
 
-    def adjacent(group: Sequence[str], by: Sequence[str], last: str, first: str) -> dict[str, Column]:
+    def adjacent(group: Sequence[str], by: Sequence[str], last: str, first: str) -> dict:
         earlier = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
         sides = [("before", last, F.asc), ("after", first, F.desc)]
         return {

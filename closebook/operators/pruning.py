@@ -1,6 +1,7 @@
 """Filters that let a join skip most of a large table before it is shuffled."""
 
 from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ def key_ranges(rows: DataFrame, *keys: str) -> list[Column]:
 def _covering(key: str, spans: list[tuple[int, int]]) -> Column:
     if not spans:
         return F.lit(False)
-    cuts = sorted(nlargest(_RANGES - 1, range(1, len(spans)), lambda i: spans[i][0] - spans[i - 1][1]))
-    ranges = ((spans[first][0], spans[end - 1][1]) for first, end in zip([0, *cuts], [*cuts, 0]))
+    gaps = [(below[1], above[0]) for below, above in pairwise(spans) if above[0] > below[1] + 1]
+    widest = sorted(nlargest(_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ranges = batched([spans[0][0], *chain(*widest), spans[-1][1]], 2)
     return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in ranges))

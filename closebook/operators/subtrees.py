@@ -43,8 +43,8 @@ def _summed(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
 def _jumps(nodes: DataFrame, values: Sequence[str]) -> list[DataFrame]:
     """The state of every pass.
 
-    In pass k, `top` is the node 2**k steps up if `goes_on`, and else the end of the path. `least` is
-    the smallest node on the way there, and the values are summed over fewer steps down than that.
+    In pass k, `top` is the node 2**k steps up if `goes_on`, and else the end of the path. `least`
+    is the smallest node on the way there, and the values are summed over fewer steps down.
     """
     state = nodes.select(
         "node",
@@ -61,7 +61,7 @@ def _jumps(nodes: DataFrame, values: Sequence[str]) -> list[DataFrame]:
         if going_on == 0 or earlier == going_on <= 2 ** (len(passes) - 1):
             return passes
         earlier = going_on
-        upper = state.select(F.col("node").alias("top"), F.struct("top", "goes_on", "least").alias("up"))
+        upper = state.select("node", F.struct("top", "goes_on", "least")).toDF("top", "up")
         handed_up = state.where("goes_on").select("top", *values)
         state = (
             skew_safe_join(state, upper, "top")
@@ -71,7 +71,7 @@ def _jumps(nodes: DataFrame, values: Sequence[str]) -> list[DataFrame]:
 
 
 def _with_loops_collapsed(state: DataFrame, nodes: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Each node's `top` and sums. The nodes of a loop all get the sums of whatever leads into it."""
+    """Each node's `top` and sums. The nodes of a loop all get the sums of what leads into it."""
     circling = state.where("goes_on")
     loops = semi_join(circling.selectExpr("node AS top", "least AS loop"), circling, "top")
     leading_in = skew_safe_join(circling.select("node", "top"), loops, "top").join(nodes, "node")

@@ -114,10 +114,10 @@ def charged_centers(tables: Extracts, params: CloseParams) -> DataFrame:
     lines = tables.statement_lines.select(*LINE_KEY)
     both = accruing_allocations(tables, params).unionByName(lines, allowMissingColumns=True)
     is_line = F.col("cost_center").isNull()
-    existing = F.max(F.when(is_line, F.col("lines"))).over(Window.partitionBy("statement_id", BLOCK))
+    centers_of_block = Window.partitionBy("statement_id", BLOCK)
     return (
         pack_numbers(both, center, "line_id", "lines")
-        .withColumn("existing", existing)
+        .withColumn("existing", F.max(F.when(is_line, F.col("lines"))).over(centers_of_block))
         .where(~is_line & (in_both("lines", "existing") != 0))
         .select(*center)
     )

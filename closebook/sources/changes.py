@@ -63,7 +63,7 @@ class ChangeTable:
 
 
 def differing_partitions(stored: DataFrame, newer: DataFrame, partition: Column) -> list[str]:
-    """The partitions whose rows differ in the columns of `newer`, judged by sums of their hashes."""
+    """The partitions whose rows differ in the columns of `newer`, by the sums of their hashes."""
     digest = F.xxhash64(F.to_json(F.struct(quoted(newer.columns)))).cast("decimal(28,0)")
     return [
         row.partition

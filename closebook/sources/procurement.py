@@ -41,9 +41,11 @@ def merged_directory(units: DataFrame, legal_entities: DataFrame) -> DataFrame:
 
 def loaded_statement_links(tables: Extracts) -> DataFrame:
     """Each statement's three dates, project and buyer, to hold a load against its source."""
+    issued_date = day_of("issued_at").alias("issued_date")
+    subcontracts = rules.subcontract_facts(tables)
     links = {
-        "invoice_id": tables.invoices.select("invoice_id", day_of("issued_at").alias("issued_date")),
-        "subcontract_id": rules.subcontract_facts(tables)["subcontract_id", "org_id", "buyer_tax_id"],
+        "invoice_id": tables.invoices.select("invoice_id", issued_date),
+        "subcontract_id": subcontracts.select("subcontract_id", "org_id", "buyer_tax_id"),
         "org_id": rules.buying_units(tables),
         "buyer_tax_id": rules.buyers(tables),
     }
@@ -55,9 +57,11 @@ def loaded_statement_links(tables: Extracts) -> DataFrame:
 
 
 def _with_times(table: str, rows: DataFrame) -> DataFrame:
-    stored = dict(rows.dtypes)
-    times = [field.name for field in SCHEMAS[table] if field.dataType == TIME]
+    times = {field.name for field in SCHEMAS[table] if field.dataType == TIME}
     return rows.withColumns(
-        {name: required_time(name) for name in times if stored.get(name) == "string"}
-        | {name: F.col(name).cast(TIME) for name in times if stored.get(name) in ("date", "timestamp")}
+        {
+            name: required_time(name) if kind == "string" else F.col(name).cast(TIME)
+            for name, kind in rows.dtypes
+            if name in times
+        }
     )

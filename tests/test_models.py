@@ -123,7 +123,8 @@ def test_a_line_without_known_words_still_gets_a_center(spark, books):
 
 def test_every_description_of_a_repeated_line_counts(spark, books):
     for number in range(2, 12):
-        books.statement(number, created_at="2019-11-30", centers=["05800" if number < 6 else "05150"])
+        center = "05800" if number < 6 else "05150"
+        books.statement(number, created_at="2019-11-30", centers=[center])
         books.rows["statement_lines"][-1]["description"] = "grúa" if number < 6 else None
     books.statement(1, without=["statement_lines"])
     for description in ("grúa", "varios"):

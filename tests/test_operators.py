@@ -137,7 +137,8 @@ def test_adjacent_values_are_carried_across_slices(grouped, groups):
         marks = [number if number % 37 < 2 else None for _, number, _ in members]
         for place, (_, number, _) in enumerate(members):
             sides = (reversed(marks[:place]), marks[place + 1 :])
-            expected[number] = tuple(next((m for m in side if m is not None), None) for side in sides)
+            nearest = [next((mark for mark in side if mark is not None), None) for side in sides]
+            expected[number] = tuple(nearest)
     marked = grouped.selectExpr("*", "if(id % 37 < 2, id, NULL) AS mark")
 
     found = ordering.with_adjacent_values(marked, ["g"], ["time", "id"], ["mark"])

@@ -162,7 +162,7 @@ def test_postings_keep_each_other_and_survive_a_stop(spark, books, target):
         (plans.ledger_provision_cost, "provision_cost", 101, 74),
     ],
 )
-def test_one_ledger_serves_close_after_close(spark, books, target, post, measure, december, january):
+def test_one_ledger_serves_every_close(spark, books, target, post, measure, december, january):
     books.subcontract(1)
     books.statement(1)
     books.booking("05150", booked_cost=1)

@@ -53,7 +53,8 @@ WHOLE_RESULTS = {
         [("0201", "V1", 2, "201911", 200, 50, 0, 0, 250)],
     ),
     "accrual_subtotals": (
-        f"group_level string, {PROJECT}, cost_center string, statement_count bigint, accrued {TOTAL}",
+        f"""group_level string, {PROJECT}, cost_center string, statement_count bigint,
+        accrued {TOTAL}""",
         [
             ("cost_center", *P1, "A", 1, 200),
             ("cost_center", *P1, "B", 1, 200),
@@ -172,7 +173,8 @@ WHOLE_RESULTS = {
         ],
     ),
     "ledger_retention_gaps": (
-        f"{PROJECT}, period string, retention_rows bigint, balance {TOTAL}, project_in_ledger boolean",
+        f"""{PROJECT}, period string, retention_rows bigint, balance {TOTAL},
+        project_in_ledger boolean""",
         [(*P1, "201911", 1, 18, True), (*P2, "201910", 1, -3, False)],
     ),
     "line_cost_centers": (
@@ -208,7 +210,8 @@ WHOLE_RESULTS = {
         ],
     ),
     "status_history_gaps": (
-        "statement_id bigint, status_id bigint, last_status_id bigint, last_changed_at timestamp_ntz",
+        """statement_id bigint, status_id bigint, last_status_id bigint,
+        last_changed_at timestamp_ntz""",
         [(5, REJECTED, WAITING, datetime(2020, 3, 1))],
     ),
 }
@@ -303,7 +306,10 @@ TELLING_COLUMNS = {
     "supported_statements": (STATEMENT, each(1, 1, 2, 3)),
     "unit_projects": ("org_id bigint, company_id string", [(1, "0201"), (2, "0202"), (3, "0310")]),
     "unsettled_retentions": ("subcontract_id bigint", each(1, 2)),
-    "vat_withholding": ("vat_flag string, withholds_vat string", [("0 ", "SI"), *[(None, "NO")] * 2]),
+    "vat_withholding": (
+        "vat_flag string, withholds_vat string",
+        [("0 ", "SI"), (None, "NO"), (None, "NO")],
+    ),
     "window_statements": (STATEMENT, each(1, 1, 2, 3, 4)),
 }
 
