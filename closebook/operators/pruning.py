@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RANGES = 8
-# Ids that agree in this many leading bits are summarised together, in under 8,000 groups.
-_LEADING_BITS = 7
+# Ids are summarised by their distance from one of them, in this many groups per doubling.
+_GROUPS_PER_DOUBLING = 16
 
 
 def key_ranges(rows: DataFrame, *keys: str) -> list[Column]:
@@ -17,16 +17,13 @@ def key_ranges(rows: DataFrame, *keys: str) -> list[Column]:
     Applied to a table that is about to be joined to `rows`, such a filter loses no match. Ids are
     usually handed out in time order, so the ids of one month span a narrow range and the scan
     skips the files and row groups outside it. The widest gaps are left out, so a stray id gets a
-    range of its own. Finding the ranges runs one small job right away.
+    range of its own. Finding the ranges runs two small jobs right away.
     """
-    shift = f"CAST(greatest(log2(abs(double(id))) - {_LEADING_BITS - 1}, 0) AS INT)"
-    spans = (
-        rows.select(F.posexplode(F.array(*keys)).alias("key", "id"))
-        .where("id IS NOT NULL")
-        .groupBy("key", F.expr(f"shiftleft(shiftright(id, {shift}), {shift})"))
-        .agg(F.min("id"), F.max("id"))
-        .collect()
-    )
+    ids = rows.selectExpr(f"posexplode(array({', '.join(keys)})) AS (key, id)").dropna()
+    origins = rows.select(*keys).dropna().first() or [0] * len(keys)
+    distance = f"double(id) - array({', '.join(map(str, origins))})[key]"
+    group = f"sign({distance}) * ceil(log2(1 + abs({distance})) * {_GROUPS_PER_DOUBLING})"
+    spans = ids.groupBy("key", F.expr(group)).agg(F.min("id"), F.max("id")).collect()
     return [
         _covering(key, sorted((low, high) for of, _, low, high in spans if of == number))
         for number, key in enumerate(keys)

@@ -198,7 +198,8 @@ def accrue(
 
     Joins that drop statements come first. Cost centres, which multiply them, come last.
     """
-    statuses = rules.listed_statuses(tables, params.accrual_statuses)
+    # The statuses are a short, fixed list. In one partition, its copies go without a shuffle.
+    statuses = rules.listed_statuses(tables, params.accrual_statuses).coalesce(1)
     subcontracts = reporting_subcontracts(tables, params, columns, params.legal_name)
     rows = look_up(statements, statuses, "status_id", columns)
     rows = look_up(rows, invoices, "invoice_id", [*columns, "invoice_period"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.codes import label_in
-from closebook.operators.joins import look_up
+from closebook.operators.joins import look_up, skew_safe_join
 from closebook.params import DEFAULTS, CloseParams
 from closebook.reports import rules
 from closebook.sources.extracts import Extracts, Source, open_extracts
@@ -49,5 +49,12 @@ def reporting_subcontracts(
         rules.subcontract_facts(tables), rules.buying_units(tables), "org_id", ["project_code"]
     )
     rows = look_up(rows, rules.reporting_projects(tables, params), "project_code", wanted)
-    rows = look_up(rows, buyers, "buyer_tax_id", wanted)
-    return look_up(rows, tables.contract_origins, "origin_id", wanted)
+    rows = _named(rows, buyers, "buyer_tax_id", wanted)
+    return _named(rows, tables.contract_origins, "origin_id", wanted)
+
+
+def _named(rows: DataFrame, names: DataFrame, key: str, wanted: Sequence[str]) -> DataFrame:
+    """The rows that a list of names has. Its copies need removing only if a name is `wanted`."""
+    if set(names.columns).intersection(wanted) - {key}:
+        return look_up(rows, names, key, wanted)
+    return skew_safe_join(rows, names.select(key), key, "left_semi")

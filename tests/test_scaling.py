@@ -94,7 +94,7 @@ def test_a_stray_id_lets_no_other_month_into_the_shuffles(spark, books):
     books.subcontract(1)
     for number in range(300):
         in_december = number == 0 or number >= 280
-        books.statement(number, created_at="2019-12-10" if in_december else "2019-06-10")
+        books.statement(10**12 + number, created_at="2019-12-10" if in_december else "2019-06-10")
     tables = Extracts.from_folder(spark, books.write())
 
     assert narrowed_to_window(tables, DEFAULTS.closing_month_only()).line_allocations.count() == 21
