@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from closebook.functions.names import quoted
+from closebook.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
@@ -80,13 +81,15 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = 1
 
     Adaptive execution judges a partition by its input, so it misses a key whose modest input
     yields an enormous output. Here every key is cut into tiles of about `tile_rows` rows a side,
-    and each tile is joined on its own. Only the keys with several tiles need to be looked up.
+    and each tile is joined on its own. The keys with several tiles are stored, so Spark knows
+    whether it can broadcast them. Both inputs are read twice, first only their keys.
     """
     keys = _names(on)
-    tiles = (
+    tiles = materialize(
         _band_counts(left, keys, tile_rows, "_left_bands")
         .join(_band_counts(right, keys, tile_rows, "_right_bands"), keys)
-        .where(F.col("_left_bands") * F.col("_right_bands") > 1)
+        .where(F.col("_left_bands") * F.col("_right_bands") > 1),
+        "tiled-keys",
     )
     left = _tiled(left, tiles, keys, own="_left_bands", across="_right_bands")
     right = _tiled(right, tiles, keys, own="_right_bands", across="_left_bands")

@@ -1,12 +1,14 @@
 """Filters that let a join skip most of a large table before it is shuffled."""
 
 from heapq import nlargest
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RANGES = 8
+# A gap that saves less than this share of a scan is not worth a further range.
+_LEAST_GAP_SHARE = 0.05
 # Ids are summarised by their distance from one of them, in this many groups per doubling.
 _GROUPS_PER_DOUBLING = 16
 
@@ -33,7 +35,10 @@ def key_ranges(rows: DataFrame, *keys: str) -> list[Column]:
 def _covering(key: str, spans: list[tuple[int, int]]) -> Column:
     if not spans:
         return F.lit(False)
-    gaps = [(below[1], above[0]) for below, above in pairwise(spans) if above[0] > below[1] + 1]
-    widest = sorted(nlargest(_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    ranges = batched([spans[0][0], *chain(*widest), spans[-1][1]], 2)
+    gaps = [(above[0] - below[1], below[1], above[0]) for below, above in pairwise(spans)]
+    bounds, covered = [spans[0][0], spans[-1][1]], spans[-1][1] - spans[0][0]
+    for width, *edges in nlargest(_RANGES - 1, gaps):
+        if width > max(covered * _LEAST_GAP_SHARE, 1):
+            bounds, covered = bounds + edges, covered - width
+    ranges = batched(sorted(bounds), 2)
     return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in ranges))

@@ -19,7 +19,7 @@ from closebook.params import DEFAULTS, CloseParams
 from closebook.reports.accruals import accrual_amounts
 from closebook.reports.retentions import open_retentions
 from closebook.sources.extracts import Source, open_extracts
-from closebook.sources.scratch import staged
+from closebook.sources.scratch import materialize, staged
 
 PROJECT_KEY = ("company_id", "project_code")
 COST_ITEM_KEY = (*PROJECT_KEY, "cost_item")
@@ -57,7 +57,8 @@ def ledger_retentions(
     """
     tables = open_extracts(spark, source)
     ledger = tables.ledger.where(code_in("company_id", params.companies))
-    with staged(open_retentions(spark, tables, params), "open_retentions") as name:
+    retentions = materialize(open_retentions(spark, tables, params), "open-retentions")
+    with staged(retentions, "open_retentions") as name:
         return attach_retentions(ledger, spark.table(name))
 
 

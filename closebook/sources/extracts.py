@@ -118,9 +118,12 @@ def _first_file(spark: SparkSession, path: str) -> object:
     """The name, size and time of one data file, or something unique if none can be found."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    listing = files.listFiles(location, True) if files.exists(location) else None
-    while listing and listing.hasNext():
-        file = listing.next()
-        if not (name := file.getPath().getName()).startswith(("_", ".")):
-            return name, file.getLen(), file.getModificationTime()
+    listings = [files.listStatusIterator(location)] if files.exists(location) else []
+    while listings and listings[-1].hasNext():
+        entry = listings[-1].next()
+        if (name := entry.getPath().getName()).startswith(("_", ".")):
+            continue
+        if entry.isFile():
+            return name, entry.getLen(), entry.getModificationTime()
+        listings.append(files.listStatusIterator(entry.getPath()))
     return object()
