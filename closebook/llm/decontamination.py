@@ -100,7 +100,7 @@ def drop_leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, with all their columns."""
-    return without_rows(docs, find_leaks(docs, benchmark, search))
+    return without_rows(docs, find_leaks(docs, benchmark, search), are_rare=True)
 
 
 class LeakFinder:

@@ -22,10 +22,12 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_hash.alias("text_hash"))
 
 
-def without_rows(docs: DataFrame, findings: DataFrame) -> DataFrame:
+def without_rows(docs: DataFrame, findings: DataFrame, are_rare: bool = False) -> DataFrame:
     """The `docs`, with all their columns, whose key is not a `row` of `findings`.
 
-    The keys are stored first, so Spark knows their size when it chooses how to join.
+    Findings that make up a share of the corpus are too many to broadcast, and a hash join spares
+    sorting the texts. If they `are_rare`, they are stored, and Spark chooses by their size.
     """
-    unwanted = materialize(findings.select("row").distinct(), "unwanted-rows")
-    return docs.join(unwanted, row_key(docs) == unwanted["row"], "left_anti")
+    keys = findings.select("row").distinct()
+    keys = materialize(keys, "unwanted-rows") if are_rare else keys.hint("shuffle_hash")
+    return docs.join(keys, row_key(docs) == keys["row"], "left_anti")

@@ -80,6 +80,7 @@ def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         _hubs(halves)
         .join(halves, "doc_id")
         .join(originals.select("doc_id", "row", "n_shingles", "parity"), "doc_id")
+        .hint("shuffle_hash")
         .join(texts, "row")
         .dropDuplicates(["row"])
     )
