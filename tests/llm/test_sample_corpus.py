@@ -130,7 +130,8 @@ def test_every_stage_of_the_pipeline_takes_effect_and_no_more(spark, folder):
 
     assert all(output.dtypes == docs.dtypes for output in outputs)
     assert len(raw) > len(sound) > len(unique) > len(clean) == len(masked)
-    assert list(unique.doc_id) == list(sound.doc_id[[row[-1] for row in brute_force(sound.text, 5)]])
+    is_first = [kept for *_, kept in brute_force(sound.text, 5)]
+    assert list(unique.doc_id) == list(sound.doc_id[is_first])
     assert list(clean.text) == [text for text in unique.text if not any(i in text for i in items)]
     assert list(clean.text != masked.text) == [bool(strong_spans(text)) for text in clean.text]
     assert not any(map(strong_spans, masked.text)) and all(masked.n_chars == masked.text.str.len())
