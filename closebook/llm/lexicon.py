@@ -1,12 +1,14 @@
 """Turns texts into numbers piece by piece, translating each distinct piece only once.
 
-A text is cut before every space or line feed that follows something other than white space. No
-token spans such a boundary, so the pieces' tokens, end to end, are the tokens of the whole text.
-Most pieces of a corpus are repeats, and looking one up is far cheaper than tokenising it.
+A text is cut before every space or line feed that follows something other than white space, and
+between a letter and certain punctuation marks. No token spans such a boundary, so the pieces'
+tokens, end to end, are the tokens of the whole text. Most pieces of a corpus are repeats, and
+looking one up is far cheaper than tokenising it.
 """
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +16,21 @@ import pyarrow.compute as pc
 
 from closebook.llm.ragged import Ragged
 
-PIECE_BATCH_BYTES = 2**22
+PIECE_BATCH_BYTES = 6 * 2**20
+MARKS = ",.;:!?)]}\"#$%&*"
 _REMEMBERED_BYTES = 2**23
 
 
+def _among(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode("ascii")))
+
+
 def _white_space_endings() -> np.ndarray:
     """For every two bytes, whether a white space character may end with them."""
     endings = np.zeros((256, 256), bool)
     endings[:, : ord(" ") + 1] = True
-    for character in filter(str.isspace, map(chr, range(0x80, 0x10000))):
+    # To sentencepiece, U+2581 is a space as well.
+    for character in ["\u2581", *filter(str.isspace, map(chr, range(0x80, 0x10000)))]:
         endings[tuple(character.encode()[-2:])] = True
     return endings
 
@@ -30,7 +38,7 @@ def _white_space_endings() -> np.ndarray:
 _ENDS_WHITE_SPACE = _white_space_endings()
 
 
-def balanced_batches(text: Ragged, batch_bytes: int) -> Iterator[np.ndarray]:
+def balanced_batches(text: Ragged, batch_bytes: int, marks: str) -> Iterator[np.ndarray]:
     """The safe boundaries of the texts' bytes, in runs that span about equal numbers of bytes.
 
     Each run begins where the last one ended. A run holds many short texts or part of a long one,
@@ -38,11 +46,16 @@ def balanced_batches(text: Ragged, batch_bytes: int) -> Iterator[np.ndarray]:
     """
     data, done = text.values, 0
     edges = np.linspace(0, len(data), -(-len(data) // batch_bytes) + 1, dtype=np.int64)
+    is_letter, is_mark = _among(ascii_letters), _among(marks)
+    may_begin = _among(" \n" + marks).tobytes()
     for low, high in pairwise(edges + 1):
-        window = data[low:high]
-        spaces = np.flatnonzero((window == ord(" ")) | (window == ord("\n"))) + low
+        marked = data[low:high].tobytes().translate(may_begin)
+        at = np.flatnonzero(np.frombuffer(marked, bool)) + low
+        before = data[at - 1]
         is_boundary = np.zeros(high - low, bool)
-        is_boundary[spaces - low] = ~_ENDS_WHITE_SPACE[data[spaces - 2], data[spaces - 1]]
+        is_boundary[at - low] = np.where(
+            is_mark[data[at]], is_letter[before], ~_ENDS_WHITE_SPACE[data[at - 2], before]
+        )
         is_boundary[text.offsets[(text.offsets >= low) & (text.offsets < high)] - low] = True
         boundaries = np.concatenate([[done], np.flatnonzero(is_boundary) + low])
         if len(boundaries) > 1:
@@ -62,10 +75,12 @@ class Lexicon:
         translate: Callable[[list[str]], Ragged],
         dtype: type,
         batch_bytes: int = PIECE_BATCH_BYTES,
+        marks: str = MARKS,
         remembered_bytes: int = _REMEMBERED_BYTES,
     ) -> None:
         self._translate = translate
         self._batch_bytes = batch_bytes
+        self._marks = marks
         self._remembered_bytes = remembered_bytes
         self._pieces = Ragged.of_lists([], np.uint8)
         self._numbers = Ragged.of_lists([], dtype)
@@ -85,7 +100,7 @@ class Lexicon:
     def _look_up(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each batch, the entries of its pieces and the numbers that it adds to each text."""
         text = Ragged.of_binary(texts)
-        for boundaries in balanced_batches(text, self._batch_bytes):
+        for boundaries in balanced_batches(text, self._batch_bytes, self._marks):
             first, last = boundaries[0], boundaries[-1]
             pieces = Ragged(text.values[first:last], boundaries - first).to_binary()
             pieces = pieces.dictionary_encode()

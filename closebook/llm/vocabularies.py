@@ -5,6 +5,7 @@ tokens, truncation or padding.
 """
 
 import os
+import re
 from abc import ABC, abstractmethod
 from functools import cached_property
 from itertools import batched
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders
 
-from closebook.llm.lexicon import PIECE_BATCH_BYTES, Lexicon
+from closebook.llm.lexicon import MARKS, PIECE_BATCH_BYTES, Lexicon
 from closebook.llm.ragged import Ragged
 
 _PIECES_PER_CALL = 512
@@ -24,7 +25,7 @@ _PROBE = " One of the  words, it's 12 345\n\n in a\ttext;\r\n naïve  日本語
 
 
 class Vocabulary(ABC):
-    """A tokenizer that travels as the bytes of its file, so only the submitting machine needs that."""
+    """A tokenizer that travels as the bytes of its file, so executors need no copy of that."""
 
     def __init__(self, model: bytes, batch_bytes: int) -> None:
         self._model = model
@@ -58,6 +59,9 @@ class Vocabulary(ABC):
     def encode_whole(self, text: str) -> list[int]:
         """The ids of one text, straight from the file's library."""
 
+    @abstractmethod
+    def _tokens(self) -> list[str]: ...
+
     @abstractmethod
     def _encode_pieces(self, pieces: list[str]) -> Ragged: ...
 
@@ -70,7 +74,9 @@ class Vocabulary(ABC):
 
     @cached_property
     def _lexicon(self) -> Lexicon:
-        return Lexicon(self._encode_pieces, self._id_type, self._batch_bytes)
+        joined_to_letters = set(re.findall("(?<=[A-Za-z])[^A-Za-z]", " ".join(self._tokens())))
+        marks = "".join(mark for mark in MARKS if mark not in joined_to_letters)
+        return Lexicon(self._encode_pieces, self._id_type, self._batch_bytes, marks)
 
 
 def load_vocabulary(path: str, batch_bytes: int = PIECE_BATCH_BYTES) -> Vocabulary:
@@ -104,12 +110,14 @@ class _Tokenizers(Vocabulary):
     @cached_property
     def is_fallback(self) -> np.ndarray:
         spell = decoders.ByteLevel().decode
-        tokens = (self._tokenizer.id_to_token(number) or "" for number in range(self.size))
-        return np.array(["\ufffd" in spell([token]) for token in tokens])
+        return np.array(["\ufffd" in spell([token]) for token in self._tokens()])
 
     def encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _tokens(self) -> list[str]:
+        return [self._tokenizer.id_to_token(number) or "" for number in range(self.size)]
+
     def _encode_pieces(self, pieces: list[str]) -> Ragged:
         ids, lengths = [], []
         for some in batched(pieces, _PIECES_PER_CALL):
@@ -143,6 +151,9 @@ class _SentencePiece(Vocabulary):
     def encode_whole(self, text: str) -> list[int]:
         return self._processor.encode(text)
 
+    def _tokens(self) -> list[str]:
+        return list(map(self._processor.id_to_piece, range(self.size)))
+
     def _prepared(self, texts: pa.Array) -> pa.Array:
         return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
 
