@@ -52,7 +52,7 @@ _POOL_SHIFT = 32
 
 @dataclass(frozen=True)
 class PackingLayout:
-    """The context sizes, and a step of `ranks` devices that each take one longest window's tokens."""
+    """The context sizes. In a step, each of `ranks` devices takes the longest one's tokens."""
 
     tiers: tuple[int, ...] = (512, 1024, 2048, 4096)
     ranks: int = 8
@@ -91,14 +91,15 @@ def pack_documents(
     shared = broadcast(docs.sparkSession, load_vocabulary(vocabulary))
     texts = ids_and_texts(docs)
     total_bytes = texts.select(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(total_bytes // layout.pool_bytes + 1))
+    pool_count = total_bytes // layout.pool_bytes + 1
+    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(pool_count)).cast("int")
 
     def pack_pool(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids = shared.value.encode_documents(rows["text"], end_id)
         return _pieces(rows["pool"][0].as_py(), rows["doc_id"].combine_chunks(), ids, layout)
 
-    pools = texts.withColumn("pool", pool).groupBy("pool")
+    pools = texts.withColumn("pool", pool).repartitionById(pool_count, "pool").groupBy("pool")
     return pools.applyInArrow(pack_pool, from_arrow_schema(_PIECES))
 
 
@@ -127,8 +128,8 @@ def _pieces(pool: int, doc_ids: pa.Array, ids: Ragged, layout: PackingLayout) ->
                     placed.append((*piece, sequence_id, offset, tier, step_id, rank))
                     offset += piece.length
     length, document, start, *place = np.array(placed).T
-    cut = ids.spans(ids.offsets[document] + start, length)
-    content = Ragged(cut.values.astype("<u4"), cut.offsets).to_binary()
+    cut = [ids.values[first:][:size] for first, size in zip(ids.offsets[document] + start, length)]
+    content = Ragged.of_lengths(np.concatenate(cut, dtype="<u4"), length).to_binary()
     columns = [doc_ids.take(document), start, length, ids.lengths[document], *place, content]
     return pa.Table.from_batches([record_batch(_PIECES, columns)])
 
@@ -156,7 +157,7 @@ class _Waiting:
         return self._take(self._lengths)
 
     def take_for(self, gap: int) -> _Piece:
-        """A piece that fills the gap, alone or with a second; else the longest that fits; else a cut."""
+        """A piece that fills the gap alone or with a second, the longest that fits, or a cut."""
         fitting = self._lengths & ((2 << gap) - 1)
         paired = fitting & (self._mirrored >> (self._longest - gap))
         if gap % 2 == 0 and len(self._pieces[gap // 2]) == 1:
