@@ -7,20 +7,17 @@ No n-gram is pruned, and the number of partitions grows with the corpus.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebook.llm import ngram_blocks
-from closebook.llm.tasks import map_documents
+from closebook.llm.tasks import map_documents, releasing_shuffles
 from closebook.sources.scratch import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def score_documents(
     docs: DataFrame,
@@ -55,7 +52,7 @@ def score_documents(
     all_words, corpus_words = chunks.select(F.sum("n_words"), F.sum(counted)).fillna(0).first()
 
     # One order at a time, so that the cluster's disks only ever hold one shuffle of n-grams.
-    with _releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession):
         joined = [_joined(chunks, n, all_words // shard_words + 1) for n in range(order, 0, -1)]
 
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
@@ -90,14 +87,3 @@ def _joined(chunks: DataFrame, order: int, shards: int) -> DataFrame:
         .applyInArrow(ngram_blocks.count_and_join, from_arrow_schema(ngram_blocks.JOINED))
     )
     return materialize(joined.withColumn("order", F.lit(order)), "ngram-counts", compression="zstd")
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files when it ends, instead of at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

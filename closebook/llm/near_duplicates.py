@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from closebook.llm.components import label_components
 from closebook.llm.documents import row_key, whole_text, without_rows
 from closebook.llm.minhash import PARITY_WORDS, SIGNATURE, Similarity, sign_texts
-from closebook.llm.tasks import text_function
+from closebook.llm.tasks import releasing_shuffles, text_function
 from closebook.operators.joins import skew_safe_join
 from closebook.sources.scratch import materialize
 
@@ -43,8 +43,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     sign = text_function(lambda some: sign_texts(some, similarity), SIGNATURE)
     signed = texts.select("row", sign("text").alias("signature")).select("row", "signature.*")
     signed = materialize(signed, "signatures")
-    originals = materialize(_originals(signed), "originals")
-    groups = _labelled(originals, _link(originals, texts, similarity))
+    with releasing_shuffles(docs.sparkSession):
+        originals = materialize(_originals(signed), "originals")
+        groups = _labelled(originals, _link(originals, texts, similarity))
     own_id = F.col("row.doc_id")
     component_id = F.when(own_id.isNotNull(), F.coalesce("component_id", own_id))
     return skew_safe_join(
@@ -75,7 +76,7 @@ def _originals(signed: DataFrame) -> DataFrame:
 
 def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the originals that have a link."""
-    halves = materialize(_shared_half_keys(originals), "half-keys")
+    halves = materialize(_shared_half_keys(originals, between="doc_id"), "half-keys")
     candidates = (
         _hubs(halves)
         .join(halves, "doc_id")
@@ -111,14 +112,23 @@ def _draw() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
 
 
-def _shared_half_keys(originals: DataFrame) -> DataFrame:
-    """Each document's `lefts` and `rights` that others have too, and how `central` that makes it."""
-    halves = originals.select("doc_id", F.explode("half_keys").alias("half"))
-    shared = halves.groupBy("half").count().where(F.col("count") > 1)
+def _mixed(rows: DataFrame, key: str, between: str) -> DataFrame:
+    """The keys that occur with several values of column `between`, and their `count` of rows."""
+    tallies = rows.groupBy(key).agg(F.count("*"), F.min(between) < F.max(between))
+    return tallies.toDF(key, "count", "is_mixed").where("is_mixed").drop("is_mixed")
+
+
+def _shared_half_keys(rows: DataFrame, between: str) -> DataFrame:
+    """Each document's `lefts` and `rights` that it shares with another value of column `between`.
+
+    The more others have them, the more `central` it is.
+    """
+    owner = dict.fromkeys(["doc_id", between])
+    halves = rows.select(*owner, F.explode("half_keys").alias("half"))
     is_left = F.col("half") % 2 == 0
     return (
-        skew_safe_join(halves, shared, "half")
-        .groupBy("doc_id")
+        skew_safe_join(halves, _mixed(halves, "half", between), "half")
+        .groupBy(*owner)
         .agg(
             F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
             F.collect_set(F.when(~is_left, F.col("half"))).alias("rights"),
@@ -155,19 +165,15 @@ def _contested(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     The buckets of one `left` half key are settled together, so a member's signature travels once
     for all of them.
     """
-    members = _in_tables(_labelled(candidates, labels)).select(
-        "bucket", "left", "doc_id", "component_id"
-    )
-    mixed = (
-        members.groupBy("bucket")
-        .agg((F.min("component_id") < F.max("component_id")).alias("is_mixed"))
-        .where("is_mixed")
-    )
+    labelled = _labelled(candidates, labels).withColumn("half_keys", F.concat("lefts", "rights"))
+    halves = materialize(_shared_half_keys(labelled, between="component_id"), "contested-keys")
+    members = _in_tables(halves).select("bucket", "left", "doc_id", "component_id")
     return (
-        skew_safe_join(members, mixed, "bucket")
+        skew_safe_join(members, _mixed(members, "bucket", "component_id"), "bucket")
         .select("doc_id", "left")
         .distinct()
-        .join(candidates.select("doc_id", "lefts", "rights", "n_shingles", "parity"), "doc_id")
+        .join(halves.select("doc_id", "lefts", "rights"), "doc_id")
+        .join(candidates.select("doc_id", "n_shingles", "parity"), "doc_id")
     )
 
 
@@ -204,8 +210,10 @@ def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     pivots = members.where("is_pivot").withColumn("tile", every_tile).alias("pivot")
     first_shared = F.array_min(F.array_intersect("pivot.lefts", "mate.lefts"))
+    # Signatures compress so well that Spark might take far too many for few enough to broadcast.
     return (
-        pivots.join(mates, ["left", "tile"])
+        pivots.hint("merge")
+        .join(mates, ["left", "tile"])
         .where(F.col("pivot.component_id") != F.col("mate.component_id"))
         .where(~F.col("mate.is_pivot") | (F.col("pivot.doc_id") < F.col("mate.doc_id")))
         .where(_may_be_similar(percent))

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -15,10 +16,11 @@ from closebook.llm.documents import ids_and_texts
 from closebook.llm.ragged import Ragged
 
 BATCH_BYTES = 2**20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def even_slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
-    """Runs of whole rows, given by their offsets, of about equal size: `size` plus a row at most."""
+    """Runs of whole rows, given by their offsets, that span `size` plus one row at most."""
     goals = np.linspace(0, offsets[-1], offsets[-1] // size + 1, endpoint=False)
     edges = np.union1d(np.searchsorted(offsets, goals), [len(offsets) - 1])
     return (slice(low, high) for low, high in pairwise(edges.tolist()))
@@ -66,6 +68,17 @@ def map_documents(
     return ids_and_texts(docs).mapInArrow(in_batches, from_arrow_schema(schema))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a job's shuffle files when it ends, instead of at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of bounded size to the Python workers, which keep it from task to task."""
     return spark.sparkContext.broadcast(_WithCode(model))
