@@ -49,11 +49,11 @@ def test_all_tiers_are_used_and_only_one_sequence_per_pool_is_padded(packed):
 
 
 def test_a_document_that_fits_is_cut_only_to_close_a_gap_that_nothing_else_fits(packed):
-    pieces = packed.toPandas().query("doc_tokens <= 512")
+    pieces = packed.toPandas().query("doc_tokens <= 512").eval("pool = sequence_id // 2**32")
     uncut = pieces[pieces.length == pieces.doc_tokens]
 
     for cut in pieces[pieces.start + pieces.length < pieces.doc_tokens].itertuples():
-        still_waiting = uncut[(uncut.sequence_id - cut.sequence_id).between(1, len(ROWS))]
+        still_waiting = uncut[(uncut.pool == cut.pool) & (uncut.tier < cut.tier)]
         assert cut.offset + cut.length == cut.tier and (still_waiting.length > cut.length).all()
 
 
