@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,6 +18,9 @@ from closebook.llm import ngram_blocks
 from closebook.llm.tasks import map_documents, releasing_shuffles
 from closebook.sources.scratch import materialize
 
+# A chunk's number is that of the task that made it, and in these low bits its place in the task.
+_SERIAL_BITS = 33
+
 
 def score_documents(
     docs: DataFrame,
@@ -49,19 +52,26 @@ def score_documents(
     # Stored, so that a chunk's number and content stay the same for every later step and retry.
     chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "word-chunks")
     counted = F.col("n_words") * F.col("is_counted").cast("long")
-    all_words, corpus_words = chunks.select(F.sum("n_words"), F.sum(counted)).fillna(0).first()
+    task, serial = F.shiftright("chunk", _SERIAL_BITS), F.col("chunk") % 2**_SERIAL_BITS
+    sizes = chunks.select(F.sum("n_words"), F.sum(counted), F.count("*"), F.max(serial) + 1)
+    all_words, corpus_words, chunk_count, most_per_task = sizes.fillna(0).first()
 
     # One order at a time, so that the cluster's disks only ever hold one shuffle of n-grams.
     with releasing_shuffles(docs.sparkSession):
         joined = [_joined(chunks, n, all_words // shard_words + 1) for n in range(order, 0, -1)]
 
+    def by_chunk(rows: DataFrame) -> GroupedData:
+        """Dealt out in turn, since hashing would give some tasks many chunks and others none."""
+        turn = (task * most_per_task + serial) % (chunk_count + 1)
+        dealt = rows.withColumn("turn", turn.cast("int")).repartitionById(chunk_count + 1, "turn")
+        return dealt.groupBy("turn", "chunk")
+
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
         return ngram_blocks.score_chunk(chunk.to_pylist()[0], counts, corpus_words, order, backoff)
 
     return (
-        chunks.where("is_scored")
-        .groupBy("chunk")
-        .cogroup(reduce(DataFrame.union, joined).groupBy("chunk"))
+        by_chunk(chunks.where("is_scored"))
+        .cogroup(by_chunk(reduce(DataFrame.union, joined)))
         .applyInArrow(score, from_arrow_schema(ngram_blocks.SCORES))
         .withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
     )
@@ -83,6 +93,7 @@ def _joined(chunks: DataFrame, order: int, shards: int) -> DataFrame:
     joined = (
         chunks.drop("doc_ids")
         .mapInArrow(explode, from_arrow_schema(ngram_blocks.BLOCKS))
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(ngram_blocks.count_and_join, from_arrow_schema(ngram_blocks.JOINED))
     )

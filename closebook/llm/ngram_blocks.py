@@ -24,14 +24,14 @@ CHUNKS = pa.schema(
 )
 BLOCKS = pa.schema(
     {
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "chunk": pa.int64(),
         "is_scored": pa.bool_(),
         "ngrams": pa.binary(),
         "counts": pa.binary(),
     }
 )
-JOINED = pa.schema({"shard": pa.int64(), "chunk": pa.int64(), "elsewhere": pa.binary()})
+JOINED = pa.schema({"shard": pa.int32(), "chunk": pa.int64(), "elsewhere": pa.binary()})
 SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -108,7 +108,8 @@ def score_chunk(
 def _words(chunk: dict) -> Ragged:
     planes = np.frombuffer(pa.decompress(chunk["codes"], 4 * chunk["n_words"], "zstd"), np.uint8)
     codes = np.frombuffer(planes.reshape(4, -1).T.tobytes(), np.int32)
-    return Ragged.of_lengths(np.frombuffer(chunk["word_hashes"], np.uint64)[codes], chunk["lengths"])
+    hashes = np.frombuffer(chunk["word_hashes"], np.uint64)
+    return Ragged.of_lengths(hashes[codes], chunk["lengths"])
 
 
 def _in_other_documents(ngram: np.ndarray, documents: np.ndarray) -> np.ndarray:
