@@ -112,6 +112,11 @@ def _draw() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
 
 
+def _join_exploded(exploded: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Spark takes exploded rows to be as few as they were before, so it must not broadcast them."""
+    return skew_safe_join(exploded, per_key.hint("merge"), key)
+
+
 def _mixed(rows: DataFrame, key: str, between: str) -> DataFrame:
     """The keys that occur with several values of column `between`, and their `count` of rows."""
     tallies = rows.groupBy(key).agg(F.count("*"), F.min(between) < F.max(between))
@@ -127,7 +132,7 @@ def _shared_half_keys(rows: DataFrame, between: str) -> DataFrame:
     halves = rows.select(*owner, F.explode("half_keys").alias("half"))
     is_left = F.col("half") % 2 == 0
     return (
-        skew_safe_join(halves, _mixed(halves, "half", between), "half")
+        _join_exploded(halves, _mixed(halves, "half", between), "half")
         .groupBy(*owner)
         .agg(
             F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
@@ -155,7 +160,7 @@ def _hubs(halves: DataFrame) -> DataFrame:
         .toDF("bucket", "hub", "most_central", "size")
         .where(F.col("size") > 1)
     )
-    collisions = skew_safe_join(members.select("bucket", "doc_id"), buckets, "bucket")
+    collisions = _join_exploded(members.select("bucket", "doc_id"), buckets, "bucket")
     return collisions.groupBy("doc_id").agg(F.max_by("hub", "most_central").alias("hub"))
 
 
@@ -169,7 +174,7 @@ def _contested(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     halves = materialize(_shared_half_keys(labelled, between="component_id"), "contested-keys")
     members = _in_tables(halves).select("bucket", "left", "doc_id", "component_id")
     return (
-        skew_safe_join(members, _mixed(members, "bucket", "component_id"), "bucket")
+        _join_exploded(members, _mixed(members, "bucket", "component_id"), "bucket")
         .select("doc_id", "left")
         .distinct()
         .join(halves.select("doc_id", "lefts", "rights"), "doc_id")
@@ -192,7 +197,7 @@ def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
         .where(F.col("outsiders") > 0)
     )
     is_outsider = F.col("component_id") != F.col("main.component_id")
-    return skew_safe_join(members, open_keys, "left").select(
+    return _join_exploded(members, open_keys, "left").select(
         *members.columns,
         F.ceil(F.col("size") / _TILE_MEMBERS).alias("tiles"),
         is_outsider.alias("is_outsider"),
