@@ -19,7 +19,7 @@ from closebook.llm.words import mix
 FOREIGN = 0
 _TABLES_PER_WALK = 4
 _SAMPLES_PER_KEY = 6
-_WINDOWS_AT_ONCE = 2**14
+_WINDOWS_AT_ONCE = 2**13
 _PROBES = 1000
 
 
@@ -30,7 +30,7 @@ class _Walk:
         # A walk moves on at every other step, so this many take it through a window on average.
         steps = 2 * width
         self._width = width
-        self._coins = random.integers(2**64, size=steps, dtype=np.uint64) | 1
+        self._coins = random.integers(2**31, size=steps, dtype=np.int32) | 1
         shape = (_TABLES_PER_WALK, _SAMPLES_PER_KEY)
         self._coordinates = random.integers(steps, size=shape)
         self._weights = random.integers(2**64, size=(*shape, 1), dtype=np.uint64) | 1
@@ -48,11 +48,13 @@ class _Walk:
 
     def embed(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A column for each window. A walk that has left its window writes zeros."""
-        embedded = np.empty((len(self._coins), len(starts)), np.uint64)
+        embedded = np.empty((len(self._coins), len(starts)), np.int32)
         places, ends = starts.copy(), starts + self._width
-        for written, coin in zip(embedded, self._coins):
-            np.multiply(words.take(places, mode="clip"), places < ends, out=written)
-            places += (written * coin >> 63).view(np.int64)
+        for step, (written, coin) in enumerate(zip(embedded, self._coins)):
+            words.take(places, mode="clip", out=written)
+            if step >= self._width:
+                written *= places < ends
+            places += written * coin < 0
         return embedded
 
     def _keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -106,7 +108,7 @@ class WindowIndex:
 
 
 def _scrambled(words: np.ndarray) -> np.ndarray:
-    return mix(words.astype(np.uint64) + 1)
+    return mix(np.arange(1, words.max() + 2, dtype=np.uint64)).astype(np.int32)[words]
 
 
 def _edited(passage: np.ndarray, edits: int, random: np.random.Generator) -> list[int]:
