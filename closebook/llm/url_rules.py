@@ -3,6 +3,9 @@
 FP-growth finds the combinations of tokens that are frequent among unwanted URLs. Those with enough
 support and confidence over all labelled URLs become rules, and URLs meet them through an inverted
 index that lists each rule under its rarest token.
+
+Every token of every URL counts. Tokens that occur in exactly the same URLs, like the words of one
+long path, are mined as one and told apart again in the finished rules.
 """
 
 from collections.abc import Sequence
@@ -36,16 +39,19 @@ class Mining:
     """What a rule of up to `rule_tokens` tokens must reach.
 
     It must fit `min_support` of the unwanted URLs, and `min_urls` of them at least. FP-growth lists
-    every subset of a frequent URL's tokens, so a URL proposes combinations from only its
-    `basket_tokens` most telling ones. That bounds the rules by 2 ** basket_tokens / min_support,
-    whatever the data. Counting and matching use all tokens.
+    every subset of a basket, so a long one is handed over in parts of `rule_tokens` runs of
+    `run_tokens` tokens. That sets the cost only; the rules are the same for any `run_tokens`.
     """
 
     min_support: float = 0.01
     min_urls: int = 10
     min_confidence: float = 0.85
     rule_tokens: int = 3
-    basket_tokens: int = 10
+    run_tokens: int = 3
+
+    def __post_init__(self) -> None:
+        if min(self.min_urls, self.rule_tokens, self.run_tokens) < 1:
+            raise ValueError("min_urls, rule_tokens and run_tokens must be positive")
 
 
 def with_site_verdicts(pages: DataFrame, sites: Sequence[SiteRule]) -> DataFrame:
@@ -81,28 +87,31 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     support, total = F.count_if("unwanted").alias("support"), F.count("*").alias("total")
     confidence = (F.count_if("unwanted") / F.count("*")).alias("confidence")
 
-    occurrences = urls.select(F.xxhash64("url").alias("url"), "unwanted", F.explode("url_tokens"))
-    frequent = occurrences.groupBy("col").agg(support, total, confidence)
+    occurrences = urls.select(
+        F.xxhash64("url", "unwanted"), "unwanted", F.explode("url_tokens")
+    ).toDF("url", "unwanted", "token")
+    frequent = occurrences.groupBy("token").agg(support, total, F.bit_xor("url").alias("cover"))
     frequent = materialize(frequent.where(F.col("support") >= least), "frequent-tokens")
-    combinations = _frequent_combinations(occurrences.where("unwanted"), frequent, least, mining)
+    leaders = frequent.groupBy("cover", "total").agg(F.min("token").alias("token"))
+    combinations = _frequent_combinations(occurrences.where("unwanted"), leaders, least, mining)
     candidates = (
-        combinations.select("tokens", F.explode("tokens"))
-        .join(frequent, "col")
+        combinations.withColumn("token", F.explode("tokens"))
+        .join(leaders, "token")
         .groupBy("tokens")
-        .agg(F.min(F.struct("total", "col"))["col"].alias("anchor"))
+        .agg(F.min(F.struct("total", "token"))["token"].alias("anchor"))
     )
     rules = (
         _matches(urls, materialize(candidates, "url-candidates"))
         .groupBy("tokens", "anchor")
         .agg(support, confidence)
-        .where(F.col("confidence") >= mining.min_confidence)
+        .where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence))
     )
     rules = materialize(rules, "confident-rules")
     implied = _matches(rules.select(F.col("tokens").alias("url_tokens")), rules).where(
         F.size("url_tokens") > F.size("tokens")
     )
     minimal = anti_join(rules, implied.select(F.col("url_tokens").alias("tokens")), "tokens")
-    return materialize(minimal, "url-rules")
+    return materialize(_spelled_out(minimal, leaders, frequent, mining), "url-rules")
 
 
 def judge_urls(pages: DataFrame, sites: Sequence[SiteRule], mined: DataFrame) -> DataFrame:
@@ -144,15 +153,15 @@ def _url_tokens() -> Column:
 
 
 def _frequent_combinations(
-    occurrences: DataFrame, frequent: DataFrame, least: int, mining: Mining
+    occurrences: DataFrame, leaders: DataFrame, least: int, mining: Mining
 ) -> DataFrame:
-    ranked = F.sort_array(F.collect_set(F.struct("confidence", "col")), asc=False)
+    """All combinations that `least` URLs have, and some that only several parts of fewer do."""
     baskets = (
-        skew_safe_join(occurrences, frequent, "col")
+        skew_safe_join(occurrences, leaders, "token")
         .groupBy("url")
-        .agg(F.slice(ranked["col"], 1, mining.basket_tokens).alias("items"))
+        .agg(F.sort_array(F.collect_set("token")).alias("whole"))
     )
-    baskets = materialize(baskets, "url-baskets")
+    baskets = materialize(_in_parts(baskets, mining), "url-baskets")
     growth = FPGrowth(
         minSupport=(least - 0.5) / max(baskets.count(), least),
         numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
@@ -161,10 +170,41 @@ def _frequent_combinations(
     return itemsets.select(F.sort_array("items").alias("tokens"))
 
 
+def _in_parts(baskets: DataFrame, mining: Mining) -> DataFrame:
+    """The `items` of every choice of `rule_tokens` runs, so any rule's tokens meet in some part.
+
+    A basket that has no more runs than that is its own only part.
+    """
+    runs = F.greatest(F.ceil(F.size("whole") / mining.run_tokens), F.lit(mining.rule_tokens))
+    run = F.slice("whole", F.col("run") * mining.run_tokens + 1, mining.run_tokens)
+    parts = baskets.withColumns({"run": F.lit(-1), "items": F.array().cast("array<string>")})
+    for to_choose in range(mining.rule_tokens, 0, -1):
+        later = F.sequence(F.col("run") + 1, (runs - to_choose).cast("int"))
+        parts = parts.withColumn("run", F.explode(later))
+        parts = parts.withColumn("items", F.concat("items", run))
+    return parts.select("items")
+
+
+def _spelled_out(
+    rules: DataFrame, leaders: DataFrame, frequent: DataFrame, mining: Mining
+) -> DataFrame:
+    """Each rule with, for each of its tokens, any token that occurs in the same URLs."""
+    peers = leaders.withColumnRenamed("token", "leader").join(frequent, ["cover", "total"])
+    peers = peers.select("leader", "token")
+    anchor = F.when(F.col("leader") == F.col("anchor"), F.col("token")).otherwise(F.col("anchor"))
+    rules = rules.withColumn("spelled", F.array().cast("array<string>"))
+    for place in range(mining.rule_tokens):
+        rules = rules.withColumn("leader", F.get("tokens", place))
+        rules = (
+            skew_safe_join(rules, peers, "leader", "left")
+            .withColumns({"spelled": F.array_append("spelled", F.col("token")), "anchor": anchor})
+            .drop("leader", "token")
+        )
+    return rules.withColumn("tokens", F.sort_array(F.array_compact("spelled"))).drop("spelled")
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each URL with every rule whose tokens it has. `Mining` bounds the index that is broadcast."""
-    return (
-        urls.withColumn("anchor", F.explode_outer("url_tokens"))
-        .join(F.broadcast(rules), "anchor")
-        .where(F.size(F.array_except("tokens", "url_tokens")) == 0)
-    )
+    """Each URL with every rule whose tokens it has. Spark broadcasts the index if it is small."""
+    by_token = urls.withColumn("anchor", F.explode_outer("url_tokens"))
+    has_all = F.size(F.array_except("tokens", "url_tokens")) == 0
+    return skew_safe_join(by_token, rules, "anchor").where(has_all)

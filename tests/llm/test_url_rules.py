@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from closebook.llm.queries import SITE_RULES
@@ -34,6 +35,20 @@ def labelled(spark, rows):
     return frame(spark, rows, "url string, unwanted boolean")
 
 
+def brute_force_rules(examples):
+    seen, bad = Counter(), Counter()
+    for _, unwanted, tokens in examples:
+        subsets = [frozenset(c) for size in (1, 2, 3) for c in combinations(tokens, size)]
+        seen.update(subsets)
+        bad.update(subsets * unwanted)
+    good = [rule for rule in bad if bad[rule] >= 10 and bad[rule] / seen[rule] >= 0.85]
+    return {r: [bad[r], bad[r] / seen[r]] for r in good if not any(o < r for o in good)}
+
+
+def by_tokens(mined):
+    return {frozenset(t): rest for t, *rest in tuples(mined, "tokens", "support", "confidence")}
+
+
 def test_the_longest_fitting_site_rule_decides_for_every_odd_row(spark):
     rows = [*enumerate(LISTED), *enumerate(LISTED), (None, "://net/")]
     crowded = pages(spark, rows).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
@@ -52,24 +67,35 @@ def test_mined_rules_equal_the_brute_force_ones_and_hold_for_new_urls(spark):
         unwanted = site == "ta" or (section, page) == ("ne", "ri") or chance.random() < 0.05
         tokens = {f"host:{site}", "host:example", f"path:{section}", f"query:{page}"}
         examples.append((f"http://{site}.example/{section}/{number}?{page}", unwanted, tokens))
-    seen, bad = Counter(), Counter()
-    for _, unwanted, tokens in examples:
-        subsets = [frozenset(c) for size in (1, 2, 3) for c in combinations(tokens, size)]
-        seen.update(subsets)
-        bad.update(subsets * unwanted)
-    good = [rule for rule in bad if bad[rule] >= 10 and bad[rule] / seen[rule] >= 0.85]
     rows = [example[:2] for example in examples] * 2 + [(None, True), ("http://ri.example", None)]
 
     mined = mine_url_rules(labelled(spark, rows))
 
-    found = {frozenset(t): rest for t, *rest in tuples(mined, "tokens", "support", "confidence")}
-    assert found == {r: [bad[r], bad[r] / seen[r]] for r in good if not any(o < r for o in good)}
+    assert by_tokens(mined) == brute_force_rules(examples)
     fresh = ["http://x/ne?RI=1", "http://x/ne", "http://x/ri?ne", "http://m.ta.org/"]
     fresh.append("http://ta.org/fr/")
     judged = judge_urls(pages(spark, enumerate(fresh)), SITE_RULES, mined)
     assert bag(judged.where("verdict = 'block'"), "page_id") == {(0,): 1, (3,): 1}
 
 
+@pytest.mark.parametrize("run_tokens", [1, 3])
+def test_long_urls_lose_no_rule_even_of_tokens_that_always_come_together(spark, run_tokens):
+    chance, examples = random.Random(2), []
+    for number in range(300):
+        path = chance.sample(WORDS[:20], 13) + ["free", "prize"] * (number % 2)
+        unwanted = {"ta", "ver", "prize"} <= set(path) or chance.random() < 0.2
+        tokens = {"host:x", *(f"path:{word}" for word in path)}
+        examples.append((f"http://x/{'/'.join(path)}/{number}", unwanted, tokens))
+    rows = labelled(spark, [example[:2] for example in examples])
+
+    mined = mine_url_rules(rows, Mining(run_tokens=run_tokens))
+
+    assert by_tokens(mined) == brute_force_rules(examples)
+    fresh = ["http://y/ta/ver/free", "http://y/ta/ver/prize", "http://y/free/prize"]
+    judged = judge_urls(pages(spark, enumerate(fresh)), [], mined)
+    assert bag(judged.where("verdict = 'block'"), "page_id") == {(0,): 1, (1,): 1}
+
+
 def test_a_frequent_url_with_very_many_tokens_is_mined_and_matched_whole(spark):
     long_path = "/".join(WORDS)
     rows = [(f"http://x/{long_path}/{'spam' * (n % 2)}{n}", n % 2 == 1) for n in range(40)]
