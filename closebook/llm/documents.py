@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import skew_safe_join
 from closebook.sources.scratch import materialize
 
 
@@ -31,3 +32,13 @@ def without_rows(docs: DataFrame, findings: DataFrame, are_rare: bool = False) -
     keys = findings.select("row").distinct()
     keys = materialize(keys, "unwanted-rows") if are_rare else keys.hint("shuffle_hash")
     return docs.join(keys, row_key(docs) == keys["row"], "left_anti")
+
+
+def one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """`keys`, each with one of the `docs` that have its `row` key, as the struct `document`.
+
+    If these differ in other columns, it is the one whose JSON comes first.
+    """
+    wrapped = docs.select(row_key(docs), F.struct("*")).toDF("row", "document")
+    first = F.min_by("document", F.to_json("document")).alias("document")
+    return skew_safe_join(wrapped, keys, "row").groupBy(keys.columns).agg(first)

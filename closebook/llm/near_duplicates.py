@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.components import label_components
-from closebook.llm.documents import row_key, whole_text, without_rows
+from closebook.llm.documents import one_of_each, row_key, whole_text, without_rows
 from closebook.llm.minhash import PARITY_WORDS, SIGNATURE, Similarity, sign_texts
 from closebook.llm.tasks import releasing_shuffles, text_function
 from closebook.operators.joins import skew_safe_join
@@ -60,8 +60,14 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs` that have the smallest id of their group, with all their columns."""
-    return without_rows(docs, group_near_duplicates(docs, similarity).where(~F.col("kept")))
+    """The rows of `docs` that have the smallest id of their group, with all their columns.
+
+    Of rows that are equal in id and text, even without an id, one stays.
+    """
+    tallies = group_near_duplicates(docs, similarity).groupBy("row", "kept").count()
+    copied = materialize(tallies.where(~F.col("kept") | (F.col("count") > 1)), "copied-rows")
+    repeated = materialize(copied.where("kept").select("row"), "repeated-rows")
+    return without_rows(docs, copied).union(one_of_each(docs, repeated).select("document.*"))
 
 
 def _originals(signed: DataFrame) -> DataFrame:

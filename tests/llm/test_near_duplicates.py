@@ -101,13 +101,14 @@ def test_components_are_the_same_however_the_links_are_shared_out(spark, links_p
 
 def test_odd_rows_link_as_documented_and_keep_their_columns(spark):
     copies = [(20, prose(8)), (21, "ONE"), (22, "x " + ODD_ROWS[6][1])]
-    copies += [(23, None), (None, prose(1))]
+    copies += [(23, None), (None, prose(1)), (None, prose(9))]
     docs = odd_documents(spark, ODD_ROWS + copies)
 
     kept = drop_near_duplicates(docs)
 
     assert kept.columns == docs.columns
-    assert bag(docs, "doc_id") - bag(kept, "doc_id") == {(20,): 1, (21,): 1, (22,): 1}
+    dropped = bag(docs, "doc_id") - bag(kept, "doc_id")
+    assert dropped == {(1,): 1, (20,): 1, (21,): 1, (22,): 1, (None,): 1}
 
 
 def test_an_empty_table_has_no_groups(spark):
