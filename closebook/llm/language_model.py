@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebook.llm import ngram_blocks
-from closebook.llm.tasks import map_documents, releasing_shuffles
+from closebook.llm.tasks import deal_groups, map_documents, releasing_shuffles
 from closebook.sources.scratch import materialize
 
 # A chunk's number is that of the task that made it, and in these low bits its place in the task.
@@ -61,9 +61,8 @@ def score_documents(
         joined = [_joined(chunks, n, all_words // shard_words + 1) for n in range(order, 0, -1)]
 
     def by_chunk(rows: DataFrame) -> GroupedData:
-        """Dealt out in turn, since hashing would give some tasks many chunks and others none."""
         turn = (task * most_per_task + serial) % (chunk_count + 1)
-        dealt = rows.withColumn("turn", turn.cast("int")).repartitionById(chunk_count + 1, "turn")
+        dealt = deal_groups(rows.withColumn("turn", turn.cast("int")), "turn", chunk_count + 1)
         return dealt.groupBy("turn", "chunk")
 
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
@@ -90,10 +89,9 @@ def _joined(chunks: DataFrame, order: int, shards: int) -> DataFrame:
             for chunk in batch.to_struct_array():
                 yield ngram_blocks.explode_ngrams(chunk.as_py(), order, shards)
 
+    blocks = chunks.drop("doc_ids").mapInArrow(explode, from_arrow_schema(ngram_blocks.BLOCKS))
     joined = (
-        chunks.drop("doc_ids")
-        .mapInArrow(explode, from_arrow_schema(ngram_blocks.BLOCKS))
-        .repartitionById(shards, "shard")
+        deal_groups(blocks, "shard", shards)
         .groupBy("shard")
         .applyInArrow(ngram_blocks.count_and_join, from_arrow_schema(ngram_blocks.JOINED))
     )

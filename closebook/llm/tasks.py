@@ -16,6 +16,7 @@ from closebook.llm.documents import ids_and_texts
 from closebook.llm.ragged import Ragged
 
 BATCH_BYTES = 2**20
+_TASKS_PER_CORE = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -68,6 +69,18 @@ def map_documents(
     return ids_and_texts(docs).mapInArrow(in_batches, from_arrow_schema(schema))
 
 
+def deal_groups(rows: DataFrame, number: str, groups: int) -> DataFrame:
+    """Deal groups, which column `number` counts from 0, to the tasks in turn.
+
+    Hashing would give some tasks many groups and others none. The groups multiply with the corpus,
+    but the tasks only with the cluster, since a shuffle cannot have millions of partitions.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartitionById(min(groups, tasks), number)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a job's shuffle files when it ends, instead of at some later collection."""
