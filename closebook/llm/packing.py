@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from closebook.llm.documents import ids_and_texts
+from closebook.llm.documents import ids_and_texts, one_of_each, row_key
 from closebook.llm.ragged import Ragged
-from closebook.llm.tasks import broadcast, record_batch
+from closebook.llm.tasks import broadcast, deal_groups, record_batch
 from closebook.llm.vocabularies import load_vocabulary
+from closebook.sources.scratch import materialize
 
 _PIECES = pa.schema(
     {
@@ -85,21 +86,18 @@ def pack_documents(
 
     The texts are shuffled once. The result depends on the rows alone, not on their order or
     partitioning; ties go by id and text. A null or empty text is the end id alone. Repeated rows
-    and rows without an id are packed like any other, other columns are ignored, and an empty table
-    gives no pieces.
+    are each packed, spread evenly over the pools, and so are rows without an id. Other columns are
+    ignored, and an empty table gives no pieces.
     """
     shared = broadcast(docs.sparkSession, load_vocabulary(vocabulary))
-    texts = ids_and_texts(docs)
-    total_bytes = texts.select(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    pool_count = total_bytes // layout.pool_bytes + 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(pool_count)).cast("int")
 
     def pack_pool(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        rows = rows.take(np.repeat(np.arange(len(rows)), rows["copies"].to_numpy()))
         ids = shared.value.encode_documents(rows["text"], end_id)
         return _pieces(rows["pool"][0].as_py(), rows["doc_id"].combine_chunks(), ids, layout)
 
-    pools = texts.withColumn("pool", pool).repartitionById(pool_count, "pool").groupBy("pool")
+    pools = _pooled(ids_and_texts(docs), layout.pool_bytes).groupBy("pool")
     return pools.applyInArrow(pack_pool, from_arrow_schema(_PIECES))
 
 
@@ -116,6 +114,29 @@ def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
     )
 
 
+def _pooled(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """Each distinct row with a `pool` and the number of its `copies` in there.
+
+    Equal rows hash alike, so they are counted first and dealt to the following pools in turn.
+    """
+    weight = F.sum(F.octet_length("text") + _ROW_BYTES)
+    tallies = texts.groupBy(row_key(texts)).agg(F.count("*"), weight)
+    tallies = materialize(tallies.toDF("row", "copies", "weight"), "row-weights")
+    pools = (tallies.select(F.sum("weight")).first()[0] or 0) // pool_bytes + 1
+    repeated = materialize(tallies.where("copies > 1").drop("weight"), "repeated-rows")
+
+    single = texts.join(repeated, row_key(texts) == repeated["row"], "left_anti")
+    turns = F.sequence(F.lit(0), F.least("copies", F.lit(pools)) - 1)
+    shares = (
+        one_of_each(texts, repeated)
+        .withColumn("turn", F.explode(turns))
+        .select("document.*", "turn", F.ceil((F.col("copies") - F.col("turn")) / pools))
+    )
+    rows = single.withColumns({"turn": F.lit(0), "copies": F.lit(1)}).union(shares)
+    pool = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)) + F.col("turn")) % pools
+    return deal_groups(rows.withColumn("pool", pool.cast("int")).drop("turn"), "pool", pools)
+
+
 def _pieces(pool: int, doc_ids: pa.Array, ids: Ragged, layout: PackingLayout) -> pa.Table:
     sequence_ids, step_ids = count(pool << _POOL_SHIFT), count(pool << _POOL_SHIFT)
     placed = []

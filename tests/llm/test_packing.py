@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from closebook.llm import tasks
 from closebook.llm.packing import PackingLayout, assemble_sequences, pack_documents
 from closebook.llm.queries import WORD_VOCABULARY
 from closebook.llm.vocabularies import load_vocabulary
@@ -88,6 +89,18 @@ def test_the_order_of_the_rows_changes_nothing(spark, packed):
     assert bag(pack_documents(shuffled, WORD_VOCABULARY, END, SMALL)) == bag(packed)
 
 
+def test_equal_rows_spread_over_all_pools_which_may_outnumber_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "_TASKS_PER_CORE", 0)
+    docs = documents(spark, [(None, "the same")] * 1000 + ROWS[:50])
+
+    pieces = pack_documents(docs, WORD_VOCABULARY, END, PackingLayout(pool_bytes=10_000))
+
+    copies = pieces.where("doc_id IS NULL AND start = 0").toPandas()
+    per_pool = (copies.sequence_id // 2**32).value_counts()
+    assert per_pool.sum() == 1000 and per_pool.max() - per_pool.min() == 1
+    assert len(per_pool) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_assembled_sequences_are_their_pieces_and_padding(packed):
     expected = packed.toPandas().sort_values("offset").groupby("sequence_id").ids.agg(b"".join)
 
