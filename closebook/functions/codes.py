@@ -1,15 +1,18 @@
 """How codes, labels and folios are compared.
 
 The source databases pad text with trailing spaces and ignore that padding in comparisons. Spark
-does not, so every comparison goes through one of these expressions.
+does not, so every comparison goes through one of these expressions. Building one takes several
+calls to the JVM, so those that every report uses are built once.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@cache
 def code(name: str) -> Column:
     """The code in column `name` without its padding. Case and leading zeros are kept."""
     return F.rtrim(name).alias(name)
@@ -25,6 +28,7 @@ def label_in(name: str, labels: Iterable[str]) -> Column:
     return F.lower(F.rtrim(name)).isin([label.rstrip(" ").lower() for label in labels])
 
 
+@cache
 def payable_folio() -> Column:
     """The folio under which procurement knows a payable: company, hyphen and document number.
 
@@ -43,6 +47,7 @@ def loose_name(name: str) -> Column:
     return F.lower(F.trim(F.regexp_replace(name, " +", " ")))
 
 
+@cache
 def withholds_vat() -> Column:
     """'SI' if the subcontract's VAT is withheld, which flag '0' says; else 'NO', even for null."""
     return F.when(F.rtrim("vat_flag") == "0", "SI").otherwise("NO").alias("withholds_vat")

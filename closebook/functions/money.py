@@ -3,6 +3,8 @@
 Stored money has four decimals and a rate has six, so a converted amount has ten.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ WHOLE_UNITS = "decimal(25,0)"
 _ROOM_FOR_CARRY = "decimal(37,10)"
 
 
+@cache
 def converted(name: str = "amount") -> Column:
     """The money in column `name` in home currency, at the row's own `fx_rate`."""
     return F.col(name) * F.col("fx_rate")

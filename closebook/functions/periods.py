@@ -5,6 +5,7 @@ Time filters compare the bare column with constants, which lets them reach the s
 
 import re
 from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,11 +55,13 @@ def required_time(name: str) -> Column:
     return F.when(text.isNotNull(), F.coalesce(text_time(name), iso, failure))
 
 
+@cache
 def day_of(name: str) -> Column:
     """The date of the time in column `name`."""
     return F.col(name).cast("date")
 
 
+@cache
 def period_of(name: str) -> Column:
     """The period of the time or date in column `name`."""
     return F.date_format(name, "yyyyMM")
@@ -80,11 +83,13 @@ def period_index(name: str) -> Column:
     return F.when(is_period(name), year * 12 + month)
 
 
+@cache
 def on_or_after(name: str, day: date) -> Column:
     """Whether the time in column `name` falls on `day` or later."""
     return F.col(name) >= _midnight(day)
 
 
+@cache
 def on_or_before(name: str, day: date) -> Column:
     """Whether the time in column `name` falls on `day`, up to its last instant, or earlier."""
     return F.col(name) < _midnight(day + timedelta(days=1))

@@ -21,8 +21,10 @@ def key_ranges(rows: DataFrame, *keys: str) -> list[Column]:
     skips the files and row groups outside it. The widest gaps are left out, so a stray id gets a
     range of its own. Finding the ranges runs two small jobs right away.
     """
-    ids = rows.selectExpr(f"posexplode(array({', '.join(keys)})) AS (key, id)").dropna()
-    origins = rows.select(*keys).dropna().first() or [0] * len(keys)
+    ids = rows.selectExpr(f"posexplode(array({', '.join(keys)})) AS (key, id)")
+    ids = ids.where("id IS NOT NULL")
+    complete = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    origins = complete.selectExpr(*keys).first() or [0] * len(keys)
     distance = f"double(id) - array({', '.join(map(str, origins))})[key]"
     group = f"sign({distance}) * ceil(log2(1 + abs({distance})) * {_GROUPS_PER_DOUBLING})"
     spans = ids.groupBy("key", F.expr(group)).agg(F.min("id"), F.max("id")).collect()

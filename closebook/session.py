@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes the whole plan anew after every stage, and these plans are long.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Hot join keys and hot output partitions are split at run time.
     "spark.sql.adaptive.enabled": "true",
