@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from closebook.llm.credentials import STRONG_PARTS, find_credentials
 from closebook.llm.decontamination import mark_leaks
+from closebook.llm.fill_in_middle import fill_in_middle, frame_documents, restored
+from closebook.llm.frames import streamed_sha256
 from closebook.llm.language_model import score_documents
+from closebook.llm.main_text import extract_main_text
 from closebook.llm.minhash import Similarity
 from closebook.llm.near_duplicates import group_near_duplicates
 from closebook.llm.packing import pack_documents
@@ -22,7 +25,7 @@ from closebook.llm.url_rules import (
     with_site_verdicts,
 )
 from closebook.operators.joins import skew_safe_join
-from closebook.sources.scratch import scratch_folder
+from closebook.sources.scratch import materialize, scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -141,3 +144,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, and which one is closest."""
     docs = read_table(spark, folder, "documents")
     return mark_leaks(docs, read_table(spark, folder, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's form and cuts for infilling, with digests of the result and its restoration."""
+    stored = materialize(frame_documents(read_table(spark, folder, "documents")), "frames", "none")
+    return fill_in_middle(stored).select(
+        *["doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"],
+        streamed_sha256("frames").alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text, and its length."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    n_chars = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
