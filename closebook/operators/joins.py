@@ -7,7 +7,7 @@ always have the shape that can be split. Whether a side is small enough to broad
 left to Spark, which checks its size.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,21 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inne
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def star_join(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """Inner-join `rows` to each of `others` in turn, on the column under which it is listed.
+
+    The joins are those of `skew_safe_join`. Spark analyses the whole plan again after every call,
+    and this makes one call on it for each table in place of three.
+    """
+    helpers = []
+    for key, other in others.items():
+        carried = quoted(name for name in other.columns if name != key)
+        other = other.selectExpr(f"hash({key}) AS _hash_{key}", f"{key} AS _other_{key}", *carried)
+        rows = rows.join(other, F.expr(f"hash({key}) = _hash_{key} AND {key} = _other_{key}"))
+        helpers += [f"_hash_{key}", f"_other_{key}"]
+    return rows.drop(*helpers)
+
+
 def with_all_partners(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
     """A left join for keys that may have countless `partners`.
 
@@ -48,9 +63,14 @@ def look_up(rows: DataFrame, other: DataFrame, on: Keys, wanted: Iterable[str])
     `other` is first cut down to distinct rows of these columns, so its copies and its unwanted
     columns never multiply `rows`.
     """
+    return skew_safe_join(rows, cut_down(other, on, wanted), on)
+
+
+def cut_down(rows: DataFrame, on: Keys, wanted: Iterable[str]) -> DataFrame:
+    """The distinct values of the key and of those `wanted` columns that `rows` has."""
     keys, wanted = _names(on), set(wanted)
-    carried = [name for name in other.columns if name in wanted and name not in keys]
-    return skew_safe_join(rows, other.select(*keys, *carried).distinct(), keys)
+    carried = [name for name in rows.columns if name in wanted and name not in keys]
+    return rows.select(*keys, *carried).distinct()
 
 
 def semi_join(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Filters that let a join skip most of a large table before it is shuffled."""
+"""Filters that let a join skip most of a large table before it is shuffled.
+
+Each keeps all rows that have a match and some that don't, so none of them changes a join's result.
+"""
 
 from heapq import nlargest
 from itertools import batched, pairwise
@@ -11,15 +14,55 @@ _RANGES = 8
 _LEAST_GAP_SHARE = 0.05
 # Ids are summarised by their distance from one of them, in this many groups per doubling.
 _GROUPS_PER_DOUBLING = 16
+# A key sets this many bits, all in one 64-bit word of a Bloom filter.
+_BITS_PER_KEY = 4
+
+
+class BloomFilter:
+    """The values of a key, in a form that can be broadcast however many there are.
+
+    It is a table of at most `2**address_bits` words, without those that are empty, so a filter of
+    few keys is small. It is built as part of the query that uses it, once for all its uses there.
+    By default it lets through 1 other key in 20,000 if it holds a million keys, and 1 in 30 if it
+    holds 16 million. With many more than that it gradually ceases to drop anything.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, address_bits: int = 21) -> None:
+        shifts = (f"int(shiftright(xxhash64({key}), {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+        bits = " | ".join(f"shiftleft(1L, {shift})" for shift in shifts)
+        address = f"shiftrightunsigned(xxhash64({key}), {64 - address_bits})"
+        by_address = rows.groupBy(F.expr(f"{address} AS _bloom_address"))
+        self._words = F.broadcast(by_address.agg(F.expr(f"bit_or({bits}) AS _bloom_word")))
+        self._may_hold = F.expr(f"{address} = _bloom_address AND (({bits}) & ~_bloom_word) = 0")
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """The `rows` whose key, of the same name and type, may be in the filter. No shuffle."""
+        return rows.join(self._words, self._may_hold, "left_semi")
+
+    def rejects(self, rows: DataFrame) -> DataFrame:
+        """The `rows` that `sift` drops. Their keys are certainly not in the filter."""
+        return rows.join(self._words, self._may_hold, "left_anti")
+
+
+def key_bounds(rows: DataFrame, *keys: str) -> list[Column]:
+    """For each id column, a filter from its lowest to its highest value in `rows`.
+
+    Ids are usually handed out in time order, so those of one month span a narrow range and a scan
+    skips the files and row groups outside it. The bounds are found when the query runs, in one pass.
+    """
+    extremes = rows.selectExpr(f"array({', '.join(f'min({k}), max({k})' for k in keys)}) AS ends")
+    # Spark would merge subqueries that pick columns of one row, and then hand none of them to a
+    # scan. Those that pick rows stay apart, and still share their pass.
+    listed = extremes.selectExpr("posexplode(ends) AS (number, bound)")
+    bounds = [listed.where(f"number = {n}").drop("number").scalar() for n in range(2 * len(keys))]
+    return [F.col(key).between(*ends) for key, ends in zip(keys, batched(bounds, 2))]
 
 
 def key_ranges(rows: DataFrame, *keys: str) -> list[Column]:
     """For each id column, a filter that keeps a few ranges which hold all its values in `rows`.
 
-    Applied to a table that is about to be joined to `rows`, such a filter loses no match. Ids are
-    usually handed out in time order, so the ids of one month span a narrow range and the scan
-    skips the files and row groups outside it. The widest gaps are left out, so a stray id gets a
-    range of its own. Finding the ranges runs two small jobs right away.
+    Unlike `key_bounds` it leaves out the widest gaps, so a stray id gets a range of its own. For
+    that it runs two small jobs right away.
     """
     ids = rows.selectExpr(f"posexplode(array({', '.join(keys)})) AS (key, id)")
     ids = ids.where("id IS NOT NULL")

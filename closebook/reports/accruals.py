@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.periods import in_periods, on_or_after, on_or_before
-from closebook.operators.joins import look_up, semi_join, skew_safe_join
+from closebook.operators.joins import cut_down, look_up, semi_join, skew_safe_join, star_join
 from closebook.operators.latest import latest_rows
-from closebook.operators.pruning import key_ranges
+from closebook.operators.pruning import BloomFilter, key_bounds
 from closebook.params import DEFAULTS, CloseParams
 from closebook.reports import rules
 from closebook.reports.contracts import reporting_subcontracts
@@ -56,6 +56,7 @@ DETAIL_COLUMNS = (
     "cost_center",
 )
 AMOUNT_COLUMNS = ("company_id", "project_code", "cost_center", "created_period", "converted_amount")
+_DETAIL_TABLES = ("status_history", "statement_lines", "line_allocations")
 
 
 def eligible_allocations(
@@ -79,7 +80,8 @@ def accrual_amounts(
 
     Nothing is summed, and different statements of equal amount merge into one row.
     """
-    return distinct_amounts(accrual_rows(open_extracts(spark, source), params, AMOUNT_COLUMNS))
+    amounts = accrual_rows(open_extracts(spark, source), params, AMOUNT_COLUMNS)
+    return amounts.withColumnRenamed("cost_center", "cost_item")
 
 
 def accruals_by_legal_name(
@@ -143,19 +145,23 @@ def distinct_amounts(accruals: DataFrame) -> DataFrame:
 
 
 def narrowed_to_window(tables: Extracts, params: CloseParams) -> Extracts:
-    """Keep the statements that pass rule 1, and of the large tables the ids they refer to."""
+    """Keep the statements that pass rule 1, and of the large tables the rows that concern them.
+
+    A Bloom filter of their ids drops the rows of other statements before any shuffle. If the window
+    is a single month, the bounds of its ids also let the scans skip the files of other months.
+    Both are part of the plan, so no job runs here.
+    """
     statements = tables.statements.where(
         in_periods("created_at", params.period_from, params.period_to)
         & (F.col("with_vat") == params.with_vat)
     )
-    statement_ids, invoice_ids = key_ranges(statements, "statement_id", "invoice_id")
-    return tables.replace(
-        statements=statements,
-        status_history=tables.status_history.where(statement_ids),
-        statement_lines=tables.statement_lines.where(statement_ids),
-        line_allocations=tables.line_allocations.where(statement_ids),
-        invoices=tables.invoices.where(invoice_ids),
-    )
+    if params.period_from == params.period_to:
+        statement_range, invoice_range = key_bounds(statements, "statement_id", "invoice_id")
+        in_range = {name: tables[name].where(statement_range) for name in _DETAIL_TABLES}
+        tables = tables.replace(invoices=tables.invoices.where(invoice_range), **in_range)
+    statement_ids = BloomFilter(statements, "statement_id")
+    details = {name: statement_ids.sift(tables[name]) for name in _DETAIL_TABLES}
+    return tables.replace(statements=statements, **details)
 
 
 def logged_statements(tables: Extracts, params: CloseParams) -> DataFrame:
@@ -201,10 +207,10 @@ def accrue(
     # The statuses are a short, fixed list. In one partition, its copies go without a shuffle.
     statuses = rules.listed_statuses(tables, params.accrual_statuses).coalesce(1)
     subcontracts = reporting_subcontracts(tables, params, columns, params.legal_name)
-    rows = look_up(statements, statuses, "status_id", columns)
-    rows = look_up(rows, invoices, "invoice_id", [*columns, "invoice_period"])
-    rows = rows.where(rules.invoiced_in_another_month())
-    rows = look_up(rows, subcontracts, "subcontract_id", columns)
-    join = skew_safe_join if "cost_center" in columns else semi_join
-    rows = join(rows, rules.charged_centers(tables, params), "statement_id")
-    return rows.select(*columns).distinct()
+    linked = {"status_id": statuses, "invoice_id": invoices, "subcontract_id": subcontracts}
+    linked = {key: cut_down(rows, key, [*columns, "invoice_period"]) for key, rows in linked.items()}
+    centers = rules.charged_centers(tables, params)
+    if "cost_center" not in columns:
+        centers = cut_down(centers, "statement_id", ())
+    rows = star_join(statements, linked | {"statement_id": centers})
+    return rows.where(rules.invoiced_in_another_month()).selectExpr(*columns).distinct()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook import Extracts, analysis, reports
-from closebook.operators import graphs, joins, ordering, subtrees
+from closebook.operators import graphs, joins, ordering, pruning, subtrees
 from closebook.params import DEFAULTS
 from closebook.reports.accruals import narrowed_to_window
 from closebook.sources.layout import arrange_extracts
@@ -100,6 +100,42 @@ def test_a_stray_id_lets_no_other_month_into_the_shuffles(spark, books):
     assert narrowed_to_window(tables, DEFAULTS.closing_month_only()).line_allocations.count() == 21
 
 
+def test_only_rows_of_the_months_statements_reach_the_shuffles(spark, test_data):
+    tables = Extracts.from_folder(spark, str(test_data / "sf0.1"))
+
+    narrowed = narrowed_to_window(tables, DEFAULTS.closing_month_only())
+
+    for table in ("line_allocations", "statement_lines", "status_history"):
+        belonging = bag(tables[table].join(narrowed.statements, "statement_id", "left_semi"))
+        passing = bag(narrowed[table])
+        assert belonging <= passing and passing.total() < 1.01 * belonging.total()
+
+
+def test_building_the_accrual_reports_runs_no_job(spark, test_data):
+    tables = Extracts.from_folder(spark, str(test_data / "sf0.001"))
+    tables.check()
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "building")
+
+    for report in (reports.ledger_accruals, reports.eligible_allocations, reports.accrual_amounts):
+        report(spark, tables)
+    spark.range(1).collect()
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(tracker.getJobIdsForGroup("building")) == 1
+
+
+@pytest.mark.parametrize("address_bits, most_strays", [(21, 1), (11, 900), (2, ROWS)])
+def test_a_bloom_filter_loses_no_key_however_full_it_is(spark, address_bits, most_strays):
+    rows = spark.range(ROWS)
+    wanted = pruning.BloomFilter(rows.where("id % 10 = 0"), "id", address_bits)
+
+    passing = {key for (key,) in tuples(wanted.sift(rows))}
+
+    assert passing >= set(range(0, ROWS, 10)) and len(passing) <= ROWS // 10 + most_strays
+
+
 def test_a_hot_subcontract_is_split_in_the_accrual_join(as_if_large, spark, test_data):
     tables = Extracts.from_folder(spark, str(test_data / "sf0.1"))
     [(busiest,)] = tuples(tables.statements, F.mode("subcontract_id"))
@@ -140,9 +176,12 @@ def test_arranged_extracts_keep_their_rows_in_files_of_separate_id_ranges(spark,
     assert all(bag(arranged[table]) == bag(source[table]) for table in books.rows)
 
 
-def test_the_reports_force_no_broadcast(as_if_large, spark, test_data):
+def test_the_reports_force_no_broadcast_but_of_a_bloom_filter(as_if_large, spark, test_data):
     for report in (reports.accrual_detail, reports.ledger_accruals, reports.open_retentions):
-        assert "Broadcast" not in physical_plan(report(spark, str(test_data / "sf0.001")))
+        plan = physical_plan(report(spark, str(test_data / "sf0.001")))
+        joins_by_broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+        assert all(re.search(r"\[_address#\d+L\], LeftSemi", line) for line in joins_by_broadcast)
+        assert plan.count("BroadcastExchange") == len(joins_by_broadcast) <= 3
 
 
 def test_the_vendor_ranking_is_cut_before_its_shuffle(spark, test_data):
