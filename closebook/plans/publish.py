@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.params import DEFAULTS, CloseParams
 from closebook.reports import accrual_detail, open_retentions
-from closebook.sources.extracts import Source
+from closebook.sources.extracts import Source, open_extracts
+from closebook.sources.schemas import ACCRUAL_TABLES
 from closebook.sources.scratch import scratch_folder
 from closebook.sources.text import export_csv, read_export
 from closebook.sources.versioned import VersionedTable
@@ -13,8 +14,13 @@ from closebook.sources.versioned import VersionedTable
 def publish_accrual_detail(
     spark: SparkSession, source: Source, params: CloseParams = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Save the closing month's accrual detail, replacing that month only, and return it."""
-    detail = accrual_detail(spark, source, params)
+    """Save the closing month's accrual detail, replacing that month only, and return it.
+
+    If any file of its tables is faulty, it raises SchemaError and the saved month stays as it was.
+    """
+    tables = open_extracts(spark, source)
+    tables.check(*ACCRUAL_TABLES)
+    detail = accrual_detail(spark, tables, params)
     target = target or scratch_folder(spark, "accrual-detail")
     table = VersionedTable(spark, target, partition_by="created_period", gather=False)
     table.replace_partitions(detail, [params.period])

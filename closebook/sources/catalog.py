@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.functions.codes import code
 from closebook.operators.joins import skew_safe_join
 from closebook.sources.extracts import Extracts, conformed, table_path
-from closebook.sources.schemas import CLOSE_TABLES, PROCUREMENT, SCHEMAS
+from closebook.sources.schemas import CLOSE_TABLES, PROCUREMENT, SCHEMAS, SchemaError
 from closebook.sources.scratch import scratch_folder
 
 
@@ -38,7 +38,13 @@ class Namespaces:
     def register(
         self, spark: SparkSession, folder: str, tables: Iterable[str] = CLOSE_TABLES
     ) -> None:
-        """Name the extracts in `folder` as external tables. `projects` becomes a view over one."""
+        """Name the extracts in `folder` as external tables. `projects` becomes a view over one.
+
+        A catalog vouches for its tables' columns, so all their files are checked first.
+        """
+        tables, stored = list(tables), Extracts.from_folder(spark, folder)
+        if faults := [fault for table in tables for fault in stored.faults(table)]:
+            raise SchemaError("; ".join(faults))
         for name in (self.procurement, self.accounting):
             location = scratch_folder(spark, "namespace").replace("'", r"\'")
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION '{location}'")

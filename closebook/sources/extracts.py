@@ -1,12 +1,11 @@
 """The source tables of a close, wherever they are kept."""
 
 from collections.abc import Callable, Mapping
-from functools import cache, lru_cache
+from functools import cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from closebook.sources.files import read_checked
 from closebook.sources.schemas import CLOSE_TABLES, SCHEMAS, SchemaError, schema_faults
 
 Reader = Callable[[str], DataFrame]
@@ -26,21 +25,11 @@ class Extracts:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Extracts":
         """Tables kept as `<folder>/<table>.parquet`, read with their declared schemas.
 
-        A table's stored schema is compared with the declared one on opening, so a missing column
-        never passes for nulls. The ledger keeps its own column order and any further columns,
-        because the ledger reports pass them through.
+        On opening a table, each of its files is compared with the declared schema, so a missing
+        column never passes for nulls. The ledger keeps its own column order and any further
+        columns, because the ledger reports pass them through.
         """
-
-        def read(table: str) -> DataFrame:
-            path = table_path(folder, table)
-            try:
-                stored = _stored_schema(spark, path, _first_file(spark, path))
-            except AnalysisException as error:
-                raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error
-            _require_schema(table, stored)
-            return spark.read.schema(stored if table == "ledger" else SCHEMAS[table]).parquet(path)
-
-        return cls(read)
+        return cls(lambda table: read_checked(spark, table, table_path(folder, table)))
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> "Extracts":
@@ -99,31 +88,6 @@ def table_path(folder: str, table: str) -> str:
 
 def conformed(table: str, rows: DataFrame) -> DataFrame:
     """The declared columns of `table` in `rows`, after checking them. A ledger keeps all."""
-    _require_schema(table, rows.schema)
+    if faults := schema_faults(table, rows.schema):
+        raise SchemaError("; ".join(map(str, faults)))
     return rows if table == "ledger" else rows.select(SCHEMAS[table].names)
-
-
-def _require_schema(table: str, stored: StructType) -> None:
-    if faults := schema_faults(table, stored):
-        raise SchemaError("; ".join(faults))
-
-
-@lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, _identity: object) -> StructType:
-    """Reading a schema costs a job, so it is remembered for as long as the files stay the same."""
-    return spark.read.parquet(path).schema
-
-
-def _first_file(spark: SparkSession, path: str) -> object:
-    """The name, size and time of one data file, or something unique if none can be found."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    listings = [files.listStatusIterator(location)] if files.exists(location) else []
-    while listings and listings[-1].hasNext():
-        entry = listings[-1].next()
-        if (name := entry.getPath().getName()).startswith(("_", ".")):
-            continue
-        if entry.isFile():
-            return name, entry.getLen(), entry.getModificationTime()
-        listings.append(files.listStatusIterator(entry.getPath()))
-    return object()

@@ -4,6 +4,8 @@ No table has a key that can be relied on: any column may be null, any row may co
 id may come again with other values.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql.types import (
     DataType,
     DecimalType,
@@ -21,10 +23,29 @@ TEXT = StringType()
 TIME = TimestampNTZType()
 MONEY = DecimalType(19, 4)
 RATE = DecimalType(12, 6)
+# What can be wrong with a table or one of its files, the gravest first.
+FAULT_KINDS = UNREADABLE, MISSING_COLUMN, WRONG_TYPE = "unreadable", "missing_column", "wrong_type"
 
 
 class SchemaError(ValueError):
-    """A source table is missing, lacks a declared column or stores it with another type."""
+    """A source table is missing or unreadable, lacks a declared column or gives it another type."""
+
+
+class Fault(NamedTuple):
+    """One way in which stored rows fall short of their table's declared schema."""
+
+    table: str
+    kind: str
+    column: str | None = None
+    stored_type: str | None = None
+
+    def __str__(self) -> str:
+        if self.kind == UNREADABLE:
+            return f"{self.table} cannot be read"
+        if self.kind == MISSING_COLUMN:
+            return f"{self.table}.{self.column} is missing"
+        declared = SCHEMAS[self.table][self.column].dataType.simpleString()
+        return f"{self.table}.{self.column} is {self.stored_type}, not {declared}"
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -102,18 +123,19 @@ ACCOUNTING = {
 SCHEMAS = PROCUREMENT | ACCOUNTING
 # The tables that every source must have. Not every one keeps dated retention movements.
 CLOSE_TABLES = tuple(table for table in SCHEMAS if table != "retention_movements")
+ACCRUAL_TABLES = tuple(table for table in CLOSE_TABLES if table != "ledger")
+
 
+def schema_faults(table: str, stored: StructType) -> list[Fault]:
+    """How `stored` falls short of the declared schema of `table`, in the order of its columns.
 
-def schema_faults(table: str, stored: StructType) -> list[str]:
-    """How `stored` falls short of the declared schema of `table`. Further columns are no fault."""
+    The order of the stored columns, the case of their names and further columns are no fault.
+    """
     found = {field.name.lower(): field.dataType for field in stored}
     faults = []
     for field in SCHEMAS[table]:
         if field.name not in found:
-            faults.append(f"{table}.{field.name} is missing")
+            faults.append(Fault(table, MISSING_COLUMN, field.name))
         elif found[field.name] != field.dataType:
-            faults.append(
-                f"{table}.{field.name} is {found[field.name].simpleString()}, "
-                f"not {field.dataType.simpleString()}"
-            )
+            faults.append(Fault(table, WRONG_TYPE, field.name, found[field.name].simpleString()))
     return faults
