@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 
 from closebook import analysis, controls, models, plans, reports, streaming, worksheets
 from closebook.params import DEFAULTS, CloseParams
+from closebook.plans.extract_changes import compare_extracts
+from closebook.plans.file_check import check_extract_files, saved_faults
 from closebook.session import build_session
 from closebook.sources.database import Database, IncompleteCopyError, RemoteTable
 from closebook.sources.layout import arrange_extracts
-from closebook.sources.schemas import SCHEMAS
+from closebook.sources.schemas import CLOSE_TABLES, SCHEMAS, SchemaError
 from closebook.sources.scratch import cached
 from closebook.sources.text import load_statement_text
 from closebook.sources.versioned import VersionedTable
@@ -79,6 +81,24 @@ def _list(_: argparse.Namespace) -> None:
         print(f"  {name:<32} {_summary(job)}")
 
 
+def _check(arguments: argparse.Namespace) -> None:
+    """Check every file of an extract, save the findings, and fail if any file is faulty."""
+    spark = build_session()
+    batches = check_extract_files(spark, arguments.source, arguments.target, arguments.tables)
+    _show_all(batches.orderBy("table_name", "batch"))
+    faults = saved_faults(spark, arguments.target)
+    if faulty_files := faults.select("path").distinct().count():
+        faults.select("path", "description").orderBy("path").show(arguments.rows, truncate=False)
+        raise SchemaError(f"faulty files: {faulty_files}")
+
+
+def _compare(arguments: argparse.Namespace) -> None:
+    """Save what changed since an earlier extract, and show the statements that it concerns most."""
+    changes = compare_extracts(build_session(), arguments.earlier, arguments.source, arguments.target)
+    most_first = (changes["added_rows"] + changes["removed_rows"]).desc()
+    changes.orderBy(most_first, "table_name", "statement_id").show(arguments.rows, truncate=False)
+
+
 def _close(arguments: argparse.Namespace) -> None:
     """Save the three reports of a month-end close, and show their control totals."""
     params = _params(arguments)
@@ -166,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(_list)
+    check = command(_check, "source", "target")
+    check.add_argument("--tables", nargs="+", choices=SCHEMAS, default=CLOSE_TABLES, metavar="NAME")
+    compare = command(_compare, "earlier", "source", "target")
     command(_close, "source", "target", with_settings=True)
     run = command(_run, "source", with_settings=True)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that `list` shows")
@@ -175,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--source", metavar="FOLDER")
     follow.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
     follow.add_argument("--compact", action="store_true", help="fold earlier batches first")
-    for previewing in (run, follow):
+    for previewing in (check, compare, run, follow):
         previewing.add_argument("--rows", type=int, default=30, help="rows to show (30)")
     extract = command(_extract, "target")
     extract.add_argument("--connection", required=True, metavar="FILE", help="settings, as JSON")

@@ -92,6 +92,21 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """How many rows the last action on this DataFrame wrote to shuffles."""
+
+    def written(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return written(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        own = step.metrics().get("shuffleRecordsWritten")
+        below = (step.children().apply(n) for n in range(step.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(map(written, below))
+
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def _tuples(table):
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
