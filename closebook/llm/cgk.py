@@ -1,120 +1,192 @@
-"""Finds windows of a text that are close to one of many passages in edit distance.
+"""Keys that a window of words is likely to share with any other that is a few edits away.
 
 The CGK embedding walks along a window. At every step it writes down the word that it stands on, and
 a random bit for that step and word decides whether it moves on. Two walks that an edit has put out
 of step drift until they meet again, so a small edit distance becomes a small Hamming distance
-(Chakraborty, Goldenberg and Koucký, 2016). Sampling a few coordinates of the embedding then gives
-a locality-sensitive key (Zhang and Zhang, "EmbedJoin", 2017).
+(Chakraborty, Goldenberg and Koucký, 2016). Sampling a few steps of the embedding then gives a
+locality-sensitive key (Zhang and Zhang, "EmbedJoin", 2017).
 
-Words are positive numbers, and `FOREIGN` stands for every word that no passage has.
+Walks and tables depend on the width of a window alone, so a window is embedded once for any number
+of items. Words are signed 64-bit hashes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from closebook.llm.ragged import Ragged
 from closebook.llm.words import mix
 
-FOREIGN = 0
-_TABLES_PER_WALK = 4
-_SAMPLES_PER_KEY = 6
-_WINDOWS_AT_ONCE = 2**13
-_PROBES = 1000
-
-
-class _Walk:
-    """One embedding of windows of `width` words, and the hash tables that sample it."""
-
-    def __init__(self, passages: Ragged, width: int, random: np.random.Generator) -> None:
-        # A walk moves on at every other step, so this many take it through a window on average.
-        steps = 2 * width
-        self._width = width
-        self._coins = random.integers(2**31, size=steps, dtype=np.int32) | 1
-        shape = (_TABLES_PER_WALK, _SAMPLES_PER_KEY)
-        self._coordinates = random.integers(steps, size=shape)
-        self._weights = random.integers(2**64, size=(*shape, 1), dtype=np.uint64) | 1
-        keys = self._keys(_scrambled(passages.values), passages.offsets[:-1])
-        self._filed_keys, sizes = np.unique(keys, return_counts=True)
-        self._buckets = Ragged.of_lengths(np.argsort(keys) % len(passages), sizes)
-
-    def collisions(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The passages, and the `starts` of the windows that share a key with them, as two rows."""
-        keys = self._keys(words, starts)
-        buckets = np.searchsorted(self._filed_keys[:-1], keys)
-        hits = np.flatnonzero(self._filed_keys[buckets] == keys)
-        passages = self._buckets.take(buckets[hits])
-        return np.array([passages.values, np.repeat(starts[hits % len(starts)], passages.lengths)])
-
-    def embed(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A column for each window. A walk that has left its window writes zeros."""
-        embedded = np.empty((len(self._coins), len(starts)), np.int32)
-        places, ends = starts.copy(), starts + self._width
-        for step, (written, coin) in enumerate(zip(embedded, self._coins)):
-            words.take(places, mode="clip", out=written)
-            if step >= self._width:
-                written *= places < ends
-            places += written * coin < 0
-        return embedded
-
-    def _keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return (self.embed(words, starts)[self._coordinates] * self._weights).sum(axis=1).ravel()
-
-
-class WindowIndex:
-    """Passages of about one length, for windows that are as long as the shortest of them.
-
-    Walks are added until `recall` of a set of probes is found, with two standard errors to spare.
-    A probe is a passage with all its allowed `edits` made at random. Copies with fewer edits are
-    found more often, and an exact copy always.
+WIDTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48)
+# Walk 0 moves on at every step. Its key of a few words in a row makes sure of exact copies.
+_STRAIGHT, _STRAIGHT_WORDS = 0, 6
+_TABLES_PER_WALK = 2
+_WINDOWS_PER_ITEM = 5
+_MERGING_STEPS = (4, 12, 32)
+_WINDOWS_AT_ONCE = 2**14
+_PROBES = 500
+
+
+class Table(NamedTuple):
+    """One way of making a key: the number of a walk, and the steps that are sampled."""
+
+    walk: int
+    steps: tuple[int, ...]
+
+
+class Walk:
+    """One embedding of the windows at ascending `starts`, for a number of steps.
+
+    Two walkers that have met stay together, so they are merged now and then. Of walkers that start
+    at every word, only about one in five is left after 32 steps.
+    """
+
+    def __init__(self, number: int, words: np.ndarray, starts: np.ndarray, steps: int) -> None:
+        self._written, self._places = [], []
+        self._merged, self._latest_starts = {}, []
+        places = starts
+        for step, coin in enumerate(coins(number, steps)):
+            if step in _MERGING_STEPS:
+                is_last = np.append(places[:-1] != places[1:], True)
+                self._merged[step] = np.cumsum(is_last) - is_last
+                kept = np.flatnonzero(is_last)
+                places, starts = places.take(kept), starts.take(kept)
+            written = words.take(places, mode="clip")
+            written *= coin
+            self._written.append(written)
+            self._places.append(places)
+            self._latest_starts.append(starts)
+            places = places + 1 if number == _STRAIGHT else places - (written >> 63)
+
+    def keys(self, steps: tuple[int, ...]) -> np.ndarray:
+        """A key for each walker that is left at the first of `steps`."""
+        keys = self._written[steps[-1]]
+        for later, earlier in pairwise(reversed(steps)):
+            for merged in reversed(self._merges(earlier, later)):
+                keys = keys.take(merged)
+            keys = keys + self._written[earlier]
+        return keys
+
+    def trace(self, walkers: np.ndarray, steps: tuple[int, ...]) -> np.ndarray:
+        """For some of those walkers, rows of their latest start and their places at `steps`."""
+        rows = [self._latest_starts[steps[0]][walkers], self._places[steps[0]][walkers]]
+        for earlier, later in pairwise(steps):
+            for merged in self._merges(earlier, later):
+                walkers = merged[walkers]
+            rows.append(self._places[later][walkers])
+        return np.array(rows)
+
+    def _merges(self, earlier: int, later: int) -> list[np.ndarray]:
+        return [merged for step, merged in self._merged.items() if earlier < step <= later]
+
+
+def coins(walk: int, steps: int) -> np.ndarray:
+    """Odd numbers. A step writes its coin times the word, and moves on if that is negative."""
+    numbers = np.arange(1, steps + 1, dtype=np.uint64) + np.uint64(walk << 32)
+    return (mix(numbers) | 1).view(np.int64)
+
+
+def window_widths(lengths: np.ndarray, edit_percent: int) -> np.ndarray:
+    """For items of these lengths, the widest window that even their shortest copy fills."""
+    shortest = lengths - lengths * edit_percent // 100
+    return np.take(WIDTHS, np.searchsorted(WIDTHS, shortest, "right") - 1)
+
+
+def item_lengths(width: int, edit_percent: int) -> np.ndarray:
+    """The lengths that have this window. Any item that is longer still is a row of such parts."""
+    lengths = np.arange(width, 3 * width)
+    return lengths[window_widths(lengths, edit_percent) == width]
+
+
+def item_keys(items: Ragged, width: int, tables: Iterable[Table]) -> np.ndarray:
+    """The `window_keys` of overlapping windows that cover each item from end to end."""
+    spare = items.lengths - width
+    counts = np.minimum(spare + 1, np.maximum(_WINDOWS_PER_ITEM, 4 * spare // width + 2))
+    windows = Ragged.of_lengths(np.repeat(items.offsets[:-1], counts), counts)
+    owners = windows.rows()
+    starts = windows.values + windows.places() * spare[owners] // np.maximum(counts - 1, 1)[owners]
+    return window_keys(items, starts, tables)
+
+
+def window_keys(
+    texts: Ragged,
+    starts: np.ndarray,
+    tables: Iterable[Table],
+    choose: Callable[[np.ndarray], np.ndarray] = lambda keys: np.arange(len(keys)),
+) -> np.ndarray:
+    """The distinct keys of the windows at `starts`, as far as `choose` returns their indexes.
+
+    Two rows give the number of each one's text, and the key. A key only counts if it is made of
+    different places, by a walk that stays within one text.
     """
+    by_walk = groupby(sorted(tables), key=lambda table: table.walk)
+    samplings = {number: [table.steps for table in some] for number, some in by_walk}
 
-    def __init__(self, passages: Ragged, edits: np.ndarray, recall: float) -> None:
-        self._width, self._edits = int(passages.lengths.min()), int(edits.max())
-        self._is_foreign = np.ones(passages.values.max() + 2, bool)
-        self._is_foreign[passages.values] = False
-        self.walks: list[_Walk] = []
-
-        random = np.random.default_rng(self._width)
-        sources = random.integers(len(passages), size=_PROBES)
-        margin = [FOREIGN] * (self._edits + 1)
-        probes = [margin + _edited(passages[row], edits[row], random) + margin for row in sources]
-        missed = Ragged.of_lists(probes, passages.values.dtype)
-        allowed = _PROBES * (1 - recall) - 2 * np.sqrt(_PROBES * recall * (1 - recall))
-        while len(missed) > max(allowed, 0):
-            self.walks.append(_Walk(passages, self._width, random))
-            found, starts = self.candidates(missed.values, self.walks[-1:])
-            probe = missed.rows()[starts]
-            in_place = starts - missed.offsets[probe] - len(margin) <= edits[found]
-            left = np.setdiff1d(np.arange(len(missed)), probe[in_place & (found == sources[probe])])
-            missed, sources = missed.take(left), sources[left]
-
-    def candidates(self, words: np.ndarray, walks: Sequence[_Walk] = ()) -> np.ndarray:
-        """Passages and the starts of windows that collide with them, as two rows.
-
-        There is a window at every word. Each word that these passages lack costs an edit, so a
-        window with too many of those cannot match and is not embedded.
-        """
-        foreign = np.zeros(len(words) + 1, np.int32)
-        np.cumsum(self._is_foreign.take(words, mode="clip"), out=foreign[1:])
-        starts = np.flatnonzero(foreign[self._width :] - foreign[: -self._width] <= self._edits)
-        found = [np.zeros((2, 0), np.int64)]
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            some = starts[first : first + _WINDOWS_AT_ONCE]
-            stretch = _scrambled(words[some[0] : some[-1] + self._width])
-            for walk in walks or self.walks:
-                found.append(walk.collisions(stretch, some - some[0]) + [[0], [some[0]]])
-        return np.hstack(found)
-
-
-def _scrambled(words: np.ndarray) -> np.ndarray:
-    return mix(np.arange(1, words.max() + 2, dtype=np.uint64)).astype(np.int32)[words]
-
-
-def _edited(passage: np.ndarray, edits: int, random: np.random.Generator) -> list[int]:
-    words = passage.tolist()
-    for where, kind in zip(random.random(edits), random.integers(3, size=edits)):
-        removed, added = ((1, 1), (1, 0), (0, 1))[kind]
-        place = int(where * len(words))
-        words[place : place + removed] = [FOREIGN] * added
-    return words
+    def pairs(some: np.ndarray) -> Iterator[np.ndarray]:
+        for number, sampled in samplings.items():
+            walk = Walk(number, texts.values, some, max(map(max, sampled)) + 1)
+            for steps in sampled:
+                keys = walk.keys(steps)
+                chosen = choose(keys)
+                trail = walk.trace(chosen, steps)
+                rows = np.searchsorted(texts.offsets, trail[0], "right") - 1
+                counts = (trail[-1] < texts.offsets[rows + 1]) & (trail[1:-1] < trail[2:]).all(0)
+                yield np.array([rows, keys[chosen]])[:, counts]
+
+    firsts = range(0, len(starts), _WINDOWS_AT_ONCE)
+    return distinct_pairs(distinct_pairs(pairs(starts[n : n + _WINDOWS_AT_ONCE])) for n in firsts)
+
+
+def distinct_pairs(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The distinct pairs of text and key in all `parts`, in order."""
+    pairs = np.hstack([np.zeros((2, 0), np.int64), *parts])
+    pairs = pairs[:, np.lexsort(pairs[::-1])]
+    return pairs[:, np.diff(pairs, prepend=-1).any(axis=0)]
+
+
+def tables_for(width: int, edit_percent: int, recall: float) -> tuple[Table, ...]:
+    """As many tables as it takes to find copies of items of this window `width` with `recall`.
+
+    Walks are added until that share of probes is found, with two standard errors to spare. Probes
+    have all the edits allowed, on the length that allows most. Deletions, insertions and
+    substitutions must each reach the recall on their own, and without the straight walk.
+    """
+    tables = [Table(_STRAIGHT, tuple(range(min(width, _STRAIGHT_WORDS))))]
+    lengths = item_lengths(width, edit_percent)
+    length = lengths[np.argmax(lengths * edit_percent // 100 / lengths)]
+    if not (edits := length * edit_percent // 100):
+        return tuple(tables)
+
+    random = np.random.default_rng(width)
+    items, copies, kinds = _probes(length, edits, random)
+    allowed = max(_PROBES * (1 - recall) - 2 * np.sqrt(_PROBES * recall * (1 - recall)), 0)
+    for walk in count(_STRAIGHT + 1):
+        new = [Table(walk, _sampled_steps(width, random)) for _ in range(_TABLES_PER_WALK)]
+        tables += new
+        filed = item_keys(items, width, new)[1]
+        rows, keys = window_keys(copies, np.arange(len(copies.values)), new)
+        missed = np.setdiff1d(np.arange(len(items)), rows[np.isin(keys, filed)])
+        items, copies, kinds = items.take(missed), copies.take(missed), kinds[missed]
+        if np.bincount(kinds, minlength=1).max() <= allowed:
+            return tuple(tables)
+
+
+def _sampled_steps(width: int, random: np.random.Generator) -> tuple[int, ...]:
+    """One step from each of a few equal parts of a walk. It takes two steps a word on average."""
+    samples = 2 if width < 4 else 3 if width < 6 else 4
+    edges = np.linspace(0, 2 * width, samples + 1).astype(int)
+    return tuple(random.integers(edges[:-1], edges[1:]).tolist())
+
+
+def _probes(length: int, edits: int, random: np.random.Generator) -> tuple:
+    """Random items, their copies with `edits` of one kind at random places, and that kind."""
+    items = random.integers(-(2**63), 2**63, size=(3 * _PROBES, length))
+    others = random.integers(-(2**63), 2**63, size=items.shape)
+    edited = random.permuted(np.broadcast_to(np.arange(length) < edits, items.shape), axis=1)
+    kinds = np.arange(len(items)) % 3
+    removes, adds = (kinds != 1)[:, None], (kinds != 0)[:, None]
+    present = np.stack([edited & adds, ~(edited & removes)], axis=2)
+    copies = Ragged.of_lengths(np.stack([others, items], axis=2)[present], present.sum(axis=(1, 2)))
+    return Ragged.of_lengths(items.ravel(), [length] * len(items)), copies, kinds

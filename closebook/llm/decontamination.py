@@ -1,87 +1,117 @@
 """Finds benchmark items in documents, even with some of their words changed, added or dropped.
 
-Every item-sized window of every document is looked up by its CGK embedding, and each collision is
-confirmed by its exact edit distance in words. Case and punctuation are ignored. The benchmark goes
-to the documents in blocks of bounded size, one pass each, so the corpus is never shuffled.
+1. The executors embed the items' windows and store their keys as an index, however many there are.
+   Only a Bloom filter of those keys, of bounded size, is broadcast.
+2. One pass over the corpus embeds its item-sized windows, and keeps the keys that pass the filter.
+3. These keys are joined to the index, which names candidate items for a document.
+4. Each candidate is confirmed by the exact edit distance, in words, of the whole item.
+
+A window is as long as the item's shortest possible copy, rounded down to one of `cgk.WIDTHS`, and
+several overlapping ones cover the item. Case and punctuation are ignored, and words are told apart
+by 64-bit hashes. Only documents that have a key of some item are ever shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from closebook.llm.cgk import FOREIGN, WindowIndex
+from closebook.llm.cgk import WIDTHS, tables_for, window_widths
 from closebook.llm.documents import row_key, whole_text, without_rows
-from closebook.llm.edit_distance import substring_distance
-from closebook.llm.lexicon import PIECE_BATCH_BYTES, Lexicon
+from closebook.llm.item_copies import KeyScheme, TermHasher, copy_distances
+from closebook.llm.key_filter import KeyFilter
+from closebook.llm.lexicon import PIECE_BATCH_BYTES
 from closebook.llm.ragged import Ragged
-from closebook.llm.tasks import broadcast, text_function
-from closebook.llm.words import terms_of
+from closebook.llm.tasks import broadcast, byte_slices, record_batch, text_function
+from closebook.operators.joins import skew_safe_join
 from closebook.sources.scratch import materialize
 
-_LEAK = pa.struct({"item_id": pa.int64(), "edits": pa.int32()})
-_LEAKS = pa.schema({"leaks": pa.list_(_LEAK)})
-# Passages whose lengths differ by less than this factor share their windows.
-_LENGTH_STEP = 1.25
-# What an item weighs in a block besides its text.
-_ITEM_CHARS = 64
+_WORDS = pa.schema({"words": pa.binary(), "item_words": pa.int64()})
+_INDEX = pa.schema({"item": pa.int64(), "key": pa.int64()})
+_KEYS = pa.schema({"keys": pa.list_(pa.int64())})
+_ITEM_BATCH_BYTES = 2**19
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """An item has leaked if editing up to `edit_percent` of its words makes it occur in a text.
 
-    Copies with that many edits are found with probability `recall`. An item of more than
-    `passage_words` is cut into equal passages, any of which counts for it. Items of fewer than
-    `min_words` occur by chance and are not searched for. `block_chars` bounds what is broadcast.
+    Copies with that many edits are found with probability `recall`, whichever kind of edit they
+    have, and unchanged ones always. `filter_bytes` bounds what is broadcast and changes no result.
+    It should be a kilobyte for each item, or else more keys are shuffled in vain.
     """
 
     edit_percent: int = 20
     recall: float = 0.95
-    min_words: int = 5
-    passage_words: int = 64
-    block_chars: int = 2**22
+    filter_bytes: int = 2**26
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_percent <= 30 and 0 < self.recall < 1):
             raise ValueError("edit_percent must be from 0 to 30, and recall between 0 and 1")
-        if not 0 < 2 * self.min_words <= self.passage_words:
-            raise ValueError("min_words must be positive, and at most half of passage_words")
+
+    def scheme(self, item_lengths: np.ndarray) -> KeyScheme:
+        """The tables that items of these lengths need."""
+        widths = np.unique(window_widths(item_lengths, self.edit_percent)).tolist()
+        tables = {width: tables_for(width, self.edit_percent, self.recall) for width in widths}
+        return KeyScheme(self.edit_percent, tables)
 
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """The `row` key of each document with each `item_id` in it, and the fewest `edits` needed.
+    """The `row` key of each document with each `item_id` in it, its `edits` and its `item_words`.
 
-    `benchmark` has an `item_id` and a `text`. Items without text are never found. Items with equal
-    texts are each reported, and those without an id as one.
+    `edits` is the fewest that make the whole item occur anywhere in the whole text, however long
+    either is. `benchmark` has an `item_id` and a `text`. Every item with a word is searched for; use
+    `item_words` to set aside those that are short enough to occur by chance. Items with equal texts
+    are each reported, and those that share an id, or lack one, as the closest of them.
     """
-    texts = docs.select(row_key(docs), whole_text()).toDF("row", "text")
-    leaks = texts.select("row", F.lit(0).cast("long"), F.lit(0)).limit(0)
-    for block in _blocks(benchmark, search.block_chars):
-        leaks = leaks.union(_search_block(texts, LeakFinder(block, search)))
-    leaks = leaks.toDF("row", "item_id", "edits")
-    return leaks.groupBy("row", "item_id").agg(F.min("edits").alias("edits"))
+    hasher = broadcast(docs.sparkSession, TermHasher())
+    listed = materialize(_hashed_items(benchmark, hasher), "benchmark-items")
+    items = listed.select("item", "words").distinct()
+    # All items beyond this length have the widest window, so only a few numbers are fetched.
+    lengths = listed.select(F.least("item_words", F.lit(2 * WIDTHS[-1]))).distinct()
+    scheme = search.scheme(lengths.toArrow()[0].to_numpy())
+
+    index = materialize(_index(items, scheme), "benchmark-index")
+    suspects = _suspects(docs, scheme, KeyFilter.of(index, search.filter_bytes), hasher)
+    # Spark takes exploded rows to be as few as they were before, so it must not broadcast them.
+    keys = suspects.select("row", F.explode("keys").alias("key")).hint("merge")
+    pairs = skew_safe_join(keys, index.dropna(), "key").select("row", "item").distinct()
+    candidates = (
+        skew_safe_join(pairs, items, "item")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("item", "words")).alias("candidates"))
+    )
+    leaks = _confirmed(skew_safe_join(suspects, candidates, "row"), hasher, search.edit_percent)
+    return (
+        skew_safe_join(leaks, listed, "item")
+        .groupBy("row", "item_id")
+        .agg(F.min(F.struct("edits", "item_words")).alias("closest"))
+        .select("row", "item_id", "closest.*")
+    )
 
 
 def mark_leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Per row `doc_id`, `contaminated`, `n_items`, and the closest item's `item_id` and `edits`.
+    """Per row `doc_id`, `contaminated`, `n_items`, and the closest item as `find_leaks` gives it.
 
-    Of items that are equally close, the smallest id is named. A null or empty text is clean, and
-    so is every text if the benchmark is empty. Repeated rows and rows without an id are marked
-    each, other columns are ignored, and an empty table gives an empty result.
+    Of items that are equally close, the longest is named, and of those the smallest id. A null or
+    empty text is clean, and so is every text if the benchmark is empty. A very long text is searched
+    whole. Repeated rows and rows without an id are marked each, other columns are ignored, and an
+    empty table gives an empty result.
     """
+    closest = F.min(F.struct("edits", -F.col("item_words"), "item_id", "item_words"))
     found = (
         find_leaks(docs, benchmark, search)
         .groupBy("row")
-        .agg(F.count("*").alias("n_items"), F.min(F.struct("edits", "item_id")).alias("closest"))
+        .agg(F.count("*").alias("n_items"), closest.alias("closest"))
     )
     return (
         docs.select(row_key(docs).alias("row"))
@@ -90,105 +120,85 @@ def mark_leaks(
             "row.doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
             F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            "closest.item_id",
-            "closest.edits",
+            *["closest.item_id", "closest.edits", "closest.item_words"],
         )
     )
 
 
 def drop_leaks(
-    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch(), min_words: int = 1
 ) -> DataFrame:
-    """The rows of `docs` that hold no benchmark item, with all their columns."""
-    return without_rows(docs, find_leaks(docs, benchmark, search), are_rare=True)
-
-
-class LeakFinder:
-    """The index of one block of items, given as pairs of id and text."""
-
-    def __init__(self, items: list[tuple[int, str]], search: LeakSearch) -> None:
-        self._numbers: dict[str, int] = {}
-        self._item_ids, passages = [], []
-        for item_id, text in items:
-            words = [self._numbers.setdefault(t, len(self._numbers) + 1) for t in terms_of(text)]
-            if len(words) >= search.min_words:
-                parts = np.array_split(words, -(-len(words) // search.passage_words))
-                passages += parts
-                self._item_ids += [item_id] * len(parts)
-        self._passages = Ragged.of_lists(passages, np.uint32)
-        self._edits = self._passages.lengths * search.edit_percent // 100
-        sizes = np.floor(np.log(self._passages.lengths) / np.log(_LENGTH_STEP))
-        self.indexes = [
-            (rows, WindowIndex(self._passages.take(rows), self._edits[rows], search.recall))
-            for rows in (np.flatnonzero(sizes == size) for size in np.unique(sizes))
-        ]
-
-    def leaks(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
-        """For each text, the ids of the items in it with their edit distances."""
-        words = self._spaced(self._lexicon.encode(texts))
-        found = [{} for _ in range(len(texts))]
-        for passage, row, low, high in self._stretches(words):
-            stretch = words.values[low:high].tolist()
-            edits = substring_distance(self._passages[passage].tolist(), stretch)
-            if edits <= self._edits[passage]:
-                item_id = self._item_ids[passage]
-                found[row][item_id] = min(edits, found[row].get(item_id, edits))
-        return [list(items.items()) for items in found]
-
-    @cached_property
-    def _lexicon(self) -> Lexicon:
-        def translate(pieces: list[str]) -> Ragged:
-            number = self._numbers.get
-            terms = [[number(term, FOREIGN) for term in terms_of(piece)] for piece in pieces]
-            return Ragged.of_lists(terms, np.uint32)
-
-        return Lexicon(translate, np.uint32)
-
-    def _spaced(self, words: Ragged) -> Ragged:
-        """Each text between enough foreign words that its neighbours in the batch play no part."""
-        margin = self._edits.max(initial=0) + 1
-        edges = np.repeat(np.concatenate([words.offsets[:-1], words.offsets[1:]]), margin)
-        spaced = np.insert(words.values, edges, FOREIGN)
-        return Ragged.of_lengths(spaced, words.lengths + 2 * margin)
-
-    def _stretches(self, words: Ragged) -> list[tuple[int, int, int, int]]:
-        """Passage, text and range of words to verify. Overlapping ranges are merged."""
-        stretches = []
-        for rows, index in self.indexes:
-            members, starts = np.unique(index.candidates(words.values), axis=1)
-            passages, texts = rows[members], np.searchsorted(words.offsets, starts, "right") - 1
-            slack = 2 * self._edits[passages]
-            ends = starts + self._passages.lengths[passages]
-            lows = np.maximum(starts - slack, words.offsets[texts])
-            highs = np.minimum(ends + slack, words.offsets[texts + 1])
-            opens = (np.diff(passages, prepend=-1) != 0) | (lows >= np.roll(highs, 1))
-            closes = np.roll(opens, -1)
-            stretches += zip(passages[opens], texts[opens], lows[opens], highs[closes])
-        return stretches
-
-
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in a fixed order, fetched one partition at a time and cut into blocks."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    total = items.select(F.sum(F.length("text") + _ITEM_CHARS)).first()[0] or 0
-    ordered = items.orderBy("item_id", "text").coalesce(total // block_chars + 1)
-    block, size = [], 0
-    for item_id, text in ordered.toLocalIterator():
-        block.append((item_id, text))
-        size += len(text) + _ITEM_CHARS
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _search_block(texts: DataFrame, finder: LeakFinder) -> DataFrame:
-    shared = broadcast(texts.sparkSession, finder)
-    search = text_function(lambda some: [shared.value.leaks(some)], _LEAKS, PIECE_BATCH_BYTES)
-    searched = texts.select("row", search("text")["leaks"].alias("leaks"))
-    # With a plain inline, Spark would search every text a second time to filter out empty lists.
-    leaks = searched.select("row", F.inline_outer("leaks")).where(F.col("edits").isNotNull())
-    stored = materialize(leaks, "leaks")
+    """The rows of `docs` that hold no benchmark item of `min_words` or more.
+
+    Null and empty texts stay, and very long ones are searched whole. Repeated rows stay or go
+    together, whether or not they have an id. All columns pass through, whatever their names. An
+    empty table stays empty, and an empty benchmark drops nothing.
+    """
+    leaks = find_leaks(docs, benchmark, search)
+    return without_rows(docs, leaks.where(F.col("item_words") >= min_words))
+
+
+def _hashed_items(benchmark: DataFrame, hasher: Broadcast) -> DataFrame:
+    """Each `item_id` with its `words`, their number, and an `item` key that equal texts share."""
+
+    def hash_terms(texts: pa.Array) -> list:
+        words = hasher.value(texts)
+        return [words.to_binary(), words.lengths]
+
+    hashed = text_function(hash_terms, _WORDS).asNondeterministic()(whole_text())
+    return (
+        benchmark.select(F.col("item_id").cast("long"), hashed.alias("hashed"))
+        .select("item_id", "hashed.*", F.xxhash64("hashed.words").alias("item"))
+        .where(F.col("item_words") > 0)
+        .distinct()
+    )
+
+
+def _index(items: DataFrame, scheme: KeyScheme) -> DataFrame:
+    """Each `item` with each `key` of its windows, and without an item the keys of their runs."""
+
+    def file_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in byte_slices(batch["words"], _ITEM_BATCH_BYTES):
+                words = Ragged.of_binary(batch["words"][rows], np.int64)
+                (owners, keys), runs = scheme.item_keys(words)
+                yield record_batch(_INDEX, [batch["item"][rows].take(owners), keys])
+                yield record_batch(_INDEX, [pa.nulls(len(runs)), runs])
+
+    spread = items.repartition(items.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(file_keys, from_arrow_schema(_INDEX))
+
+
+def _suspects(docs: DataFrame, scheme: KeyScheme, filed: KeyFilter, hasher: Broadcast) -> DataFrame:
+    """The `row` key and `text` of the documents that have any filed `keys`."""
+    shared = broadcast(docs.sparkSession, filed)
+
+    def look_up(texts: pa.Array) -> list:
+        keys = scheme.text_keys(hasher.value(texts), shared.value)
+        return [pa.ListArray.from_arrays(keys.offsets, keys.values)]
+
+    # Or else Spark would search every text a second time, to filter before it selects.
+    search = text_function(look_up, _KEYS, PIECE_BATCH_BYTES).asNondeterministic()
+    texts = docs.select(row_key(docs), whole_text()).toDF("row", "text")
+    searched = texts.withColumn("keys", search("text")["keys"])
+    stored = materialize(searched.where(F.size("keys") > 0), "leak-suspects")
     shared.unpersist()
     return stored
+
+
+def _confirmed(suspects: DataFrame, hasher: Broadcast, edit_percent: int) -> DataFrame:
+    """The `row` of each text with those of its `candidates` that it holds, as `item` and `edits`."""
+
+    def distances(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+        found = []
+        for rows in byte_slices(texts):
+            words = hasher.value(texts[rows])
+            for row, items in enumerate(candidates[rows]):
+                items = (np.frombuffer(item, np.int64) for item in items.as_py())
+                found.append(copy_distances(words[row], items, edit_percent))
+        return pa.array(found, pa.list_(pa.int32()))
+
+    measure = F.arrow_udf(distances, "array<int>").asNondeterministic()
+    edits = measure("text", "candidates.words").alias("edits")
+    measured = suspects.select("row", "candidates.item", edits)
+    return measured.select("row", F.inline(F.arrays_zip("item", "edits"))).where("edits >= 0")

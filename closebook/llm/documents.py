@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import skew_safe_join
+from closebook.operators.pruning import BloomFilter
 from closebook.sources.scratch import materialize
 
 
@@ -23,15 +24,16 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_hash.alias("text_hash"))
 
 
-def without_rows(docs: DataFrame, findings: DataFrame, are_rare: bool = False) -> DataFrame:
+def without_rows(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The `docs`, with all their columns, whose key is not a `row` of `findings`.
 
-    Findings that make up a share of the corpus are too many to broadcast, and a hash join spares
-    sorting the texts. If they `are_rare`, they are stored, and Spark chooses by their size.
+    Findings grow with the corpus and cannot be broadcast, but a Bloom filter of them can. It clears
+    most rows on the spot, so only the others are shuffled. For that, `docs` is read twice.
     """
-    keys = findings.select("row").distinct()
-    keys = materialize(keys, "unwanted-rows") if are_rare else keys.hint("shuffle_hash")
-    return docs.join(keys, row_key(docs) == keys["row"], "left_anti")
+    keys = materialize(findings.select("row").distinct(), "unwanted-rows")
+    unwanted, wrapped = BloomFilter(keys, "row"), _wrapped(docs)
+    cleared = unwanted.sift(wrapped).join(keys.hint("merge"), "row", "left_anti")
+    return unwanted.rejects(wrapped).union(cleared).select("document.*")
 
 
 def one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -39,6 +41,9 @@ def one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
     If these differ in other columns, it is the one whose JSON comes first.
     """
-    wrapped = docs.select(row_key(docs), F.struct("*")).toDF("row", "document")
     first = F.min_by("document", F.to_json("document")).alias("document")
-    return skew_safe_join(wrapped, keys, "row").groupBy(keys.columns).agg(first)
+    return skew_safe_join(_wrapped(docs), keys, "row").groupBy(keys.columns).agg(first)
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(docs), F.struct("*")).toDF("row", "document")

@@ -23,7 +23,8 @@ def substring_distance(passage: Sequence[Hashable], text: Sequence[Hashable]) ->
         level = (((free & rises) + rises) ^ rises) | free
         grown, shrunk = falls | ~(level | rises), rises & level
         distance += bool(grown & bottom) - bool(shrunk & bottom)
-        best = min(best, distance)
+        if (best := min(best, distance)) == 0:
+            break
         falls = grown << 1 & level & everywhere
         rises = (shrunk << 1 | ~(grown << 1 | level)) & everywhere
     return best

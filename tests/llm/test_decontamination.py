@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -6,12 +7,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closebook.llm.decontamination import LeakFinder, LeakSearch, drop_leaks, find_leaks, mark_leaks
+from closebook.llm import cgk
+from closebook.llm.decontamination import LeakSearch, drop_leaks, find_leaks, mark_leaks
 from closebook.llm.edit_distance import substring_distance
+from closebook.llm.item_copies import TermHasher, copy_distances
+from closebook.llm.key_filter import KeyFilter
 from tests.llm.corpus import ODD_ROWS, WORDS, documents, odd_documents, prose, words
 from tests.support import bag, frame, tuples
 
 ITEMS = [(number, prose(1000 + number, 12 + number % 50)) for number in range(150)]
+# How many words an edit removes, and how many it adds.
+DELETION, INSERTION, SUBSTITUTION = EDITS = (1, 0), (0, 1), (1, 1)
 
 
 def benchmark(spark, items=ITEMS):
@@ -35,45 +41,127 @@ def test_the_bit_parallel_distance_equals_the_table(passage, text):
     assert substring_distance(passage, text) == table_distance(passage, text)
 
 
+def edited(item, edits, kinds, chance):
+    copy = item.split()
+    for place in sorted(chance.sample(range(len(copy)), edits), reverse=True):
+        removed, added = chance.choice(kinds)
+        copy[place : place + removed] = chance.choices(WORDS, k=added)
+    return copy
+
+
+def leaks_in(texts, items=ITEMS, search=LeakSearch()):
+    """For each text its items and their distances, by the steps of the search within one task."""
+    hasher = TermHasher()
+    item_words, text_words = hasher(pa.array(text for _, text in items)), hasher(pa.array(texts))
+    scheme = search.scheme(item_words.lengths)
+    (owners, keys), runs = scheme.item_keys(item_words)
+    filed = KeyFilter.empty(len(keys), search.filter_bytes)
+    filed.add(np.concatenate([keys, runs]))
+    index = defaultdict(set)
+    for owner, key in zip(owners.tolist(), keys.tolist()):
+        index[key].add(owner)
+    text_keys, found = scheme.text_keys(text_words, filed), []
+    for row in range(len(texts)):
+        named = sorted({owner for key in text_keys[row].tolist() for owner in index[key]})
+        edits = copy_distances(text_words[row], [item_words[n] for n in named], search.edit_percent)
+        found.append([(items[n][0], some) for n, some in zip(named, edits) if some >= 0])
+    return found
+
+
+@settings(max_examples=300, derandomize=True, deadline=None)
+@given(st.text("ab", min_size=1, max_size=25), st.text("abc", max_size=80), st.integers(0, 30))
+def test_narrowing_a_text_to_possible_copies_changes_no_distance(item, text, percent):
+    numbers = [np.array(list(map(ord, letters)), np.int64) for letters in (item, text)]
+    distance = table_distance(item, text)
+
+    expected = distance if distance <= len(item) * percent // 100 else -1
+    assert copy_distances(numbers[1], numbers[:1], percent) == [expected]
+
+
+def test_merged_walkers_give_the_keys_of_walking_every_window_alone():
+    text, steps = TermHasher()(pa.array([prose(1, 400)])).values, (2, 9, 20, 41)
+
+    def key_of(place):
+        written = []
+        for coin in cgk.coins(7, 42).tolist():
+            written.append(int(text[place]) * coin % 2**64)
+            place += written[-1] >> 63
+        return sum(written[step] for step in steps) % 2**64
+
+    keys = cgk.Walk(7, text, np.arange(300), 42).keys(steps)
+    assert keys.view(np.uint64).tolist() == [key_of(start) for start in range(300)]
+
+
+@pytest.mark.parametrize("kinds", [[DELETION], [INSERTION], [SUBSTITUTION], EDITS])
 @pytest.mark.parametrize("recall", [0.8, 0.95])
-def test_the_most_edited_copies_are_found_with_the_recall_asked_for(recall):
+def test_the_most_edited_copies_are_found_with_the_recall_asked_for(recall, kinds):
     chance, planted = random.Random(5), []
-    for number, (item_id, item) in enumerate(ITEMS * 4):
-        copy = item.split()
-        for _ in range(len(copy) // 5):
-            place = chance.randrange(len(copy))
-            removed, added = chance.choice([(1, 1), (1, 0), (0, 1)])
-            copy[place : place + removed] = chance.choices(WORDS, k=added)
+    items = ITEMS + [(200 + n, prose(n, size)) for n, size in enumerate([5, 10, 65, 150] * 8)]
+    for number, (item_id, item) in enumerate(items * 3):
+        copy = edited(item, len(item.split()) // 5, kinds, chance)
         text = words(number, number % 30) + copy + words(-number, number % 7)
-        planted.append((" ".join(text), (item_id, table_distance(item.split(), text))))
+        planted.append((" ".join(text), (item_id, substring_distance(item.split(), text))))
     texts, expected = zip(*planted)
-    finder = LeakFinder(ITEMS, LeakSearch(recall=recall))
 
-    found = finder.leaks(pa.array(texts))
+    found = leaks_in(texts, items, LeakSearch(recall=recall))
 
-    assert all(leaks in ([], [leak]) for leaks, leak in zip(found, expected))
-    assert np.mean([bool(leaks) for leaks in found]) >= recall
-    assert finder.leaks(pa.array(texts[::-1])) == found[::-1]
+    assert np.mean([leak in leaks for leaks, leak in zip(found, expected)]) >= recall
+    assert leaks_in(texts[::-1], items, LeakSearch(recall=recall)) == found[::-1]
 
 
 def test_exact_copies_are_always_found_and_distant_ones_never():
-    finder = LeakFinder(ITEMS, LeakSearch())
     restyled = [f"“{',\n'.join(item.upper().split())}!”" for _, item in ITEMS]
     spoilt = [" ".join(w if n % 3 else "x" for n, w in enumerate(t.split())) for _, t in ITEMS]
 
-    assert finder.leaks(pa.array(restyled)) == [[(item_id, 0)] for item_id, _ in ITEMS]
-    assert not any(finder.leaks(pa.array([*spoilt, prose(1, 20_000)])))
+    assert leaks_in(restyled) == [[(item_id, 0)] for item_id, _ in ITEMS]
+    assert not any(leaks_in([*spoilt, prose(1, 20_000)]))
+
+
+def test_leaks_are_those_of_a_scan_of_all_documents_against_all_items(spark):
+    chance = random.Random(3)
+    items = list(enumerate(prose(900 + n, n) for n in [2, 3, 4, 5, 7, 10, 15, 33, 64, 65, 500]))
+    texts = [prose(number, 200) for number in range(20)]
+    for _, item in items * 12:
+        copy = edited(item, chance.randint(0, len(item.split()) * 3 // 10), EDITS, chance)
+        texts.append(" ".join(words(chance.random(), 20) + copy + words(chance.random(), 9)))
+    texts += [" ".join(item.split()[: len(item.split()) * 2 // 3]) for _, item in items]
+
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items))
+
+    scanned = {
+        (doc_id, item_id, edits, len(item.split()))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in items
+        if (edits := substring_distance(item.split(), text.split())) <= len(item.split()) // 5
+    }
+    found = set(tuples(leaks, "row.doc_id", "item_id", "edits", "item_words"))
+    assert found <= scanned and len(found) >= 0.95 * len(scanned)
+    assert all(edits > 0 for _, _, edits, _ in scanned - found)
+    assert {size for *_, size in found} == {len(item.split()) for _, item in items}
 
 
-def test_long_short_unspaced_and_repeated_items(spark):
-    long, unspaced = words(7, 200), "天地玄黄宇宙洪荒日月盈昃"
-    items = [(1, " ".join(long)), (2, "ta ne"), (3, None), *[(n, unspaced) for n in (4, 5, None)]]
-    docs = documents(spark, enumerate([" ".join(long[90:160]), "ta ne", f"前{unspaced[:-1]}後"]))
+def test_short_unspaced_and_repeated_items(spark):
+    unspaced = "天地玄黄宇宙洪荒日月盈昃"
+    items = [(1, "!"), (2, "ta ne"), (3, None), *[(n, unspaced) for n in (4, 5, 5, None)]]
+    docs = documents(spark, enumerate(["ne ta!", "Ta, ne", f"前{unspaced[:-1]}後"]))
 
-    leaks = find_leaks(docs, benchmark(spark, items), LeakSearch(block_chars=150))
+    leaks = find_leaks(docs, benchmark(spark, items))
 
-    found = {(0, 1, 0), (2, 4, 1), (2, 5, 1), (2, None, 1)}
+    found = {(1, 2, 0), (2, 4, 1), (2, 5, 1), (2, None, 1)}
     assert bag(leaks, "row.doc_id", "item_id", "edits") == dict.fromkeys(found, 1)
+    assert bag(drop_leaks(docs, benchmark(spark, items), min_words=3), "doc_id").keys() == {(0,), (1,)}
+
+
+def test_the_executors_build_the_filter_that_one_task_would(spark):
+    keys = spark.range(100_000).selectExpr("xxhash64(id) AS key")
+    values = keys.toArrow()["key"].to_numpy()
+    alone = KeyFilter.empty(len(values), 2**22)
+    alone.add(values)
+
+    shared = KeyFilter.of(keys, 2**22)
+
+    assert np.array_equal(shared.cells, alone.cells) and len(shared.cells) == 2**22
+    assert len(shared.passing(values)) == len(values) and len(shared.passing(~values)) == 0
 
 
 def test_odd_rows_are_each_marked_and_keep_their_columns(spark):
@@ -82,13 +170,14 @@ def test_odd_rows_are_each_marked_and_keep_their_columns(spark):
 
     marked, kept = (job(docs, benchmark(spark, items)) for job in (mark_leaks, drop_leaks))
 
-    assert bag(marked.where("contaminated")) == {(7, True, 2, 4, 0): 1, (None, True, 1, 3, 0): 1}
-    assert marked.count() == docs.count() and kept.columns == docs.columns
+    clean = [(doc_id, False, 0, None, None, None) for doc_id, _ in ODD_ROWS]
+    assert bag(marked) == Counter([*clean, (7, True, 2, 9, 0, 21), (None, True, 1, 3, 0, 15)])
+    assert kept.columns == docs.columns
     assert bag(kept) == bag(odd_documents(spark))
 
 
 def test_nothing_to_search_and_nothing_to_search_for(spark):
     clean = mark_leaks(documents(spark, [ITEMS[1]]), benchmark(spark, []))
 
-    assert tuples(clean) == [(1, False, 0, None, None)]
+    assert tuples(clean) == [(1, False, 0, None, None, None)]
     assert mark_leaks(documents(spark, []), benchmark(spark)).isEmpty()
