@@ -1,9 +1,9 @@
 """Stupid-backoff scores (Brants et al., "Large language models in machine translation", 2007).
 
-There is no model to load. For each order, the documents are exploded into n-grams, these are
-partitioned by hash, and each partition is summed to a part of the count table and joined back to
-the n-grams that met in it. The counts then return to their documents and are summed to scores.
-No n-gram is pruned, and the number of partitions grows with the corpus.
+There is no model to load. For each order, the documents are exploded into rows of n-gram hashes.
+Spark aggregates these to a count table, partitioned by hash, and joins it back to the exploded rows.
+The counts then return to their documents and are summed to scores. No n-gram is pruned. The
+commonest one has a single row for every few megabytes of text, and its join can be split as well.
 """
 
 from collections.abc import Iterator
@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from closebook.llm import ngram_blocks
+from closebook.llm import ngram_chunks
 from closebook.llm.tasks import deal_groups, map_documents, releasing_shuffles
+from closebook.operators.joins import skew_safe_join
 from closebook.sources.scratch import materialize
 
-# A chunk's number is that of the task that made it, and in these low bits its place in the task.
+# Spark's row ids hold the number of the task, and in these low bits the place within the task.
 _SERIAL_BITS = 33
 
 
@@ -28,7 +29,7 @@ def score_documents(
     order: int = 3,
     backoff: float = 0.4,
     chunk_bytes: int = 2**22,
-    shard_words: int = 2**20,
+    passes: int = 4,
 ) -> DataFrame:
     """Per row `doc_id`, `n_words`, `n_backoffs`, `n_unseen`, `log10_score` and `perplexity`.
 
@@ -40,59 +41,72 @@ def score_documents(
     The counts are those of `corpus`. Without one, each document is scored on all other rows of
     `docs`, since on its own counts every text would look fluent.
 
-    A text that is null or has no words has a score of 0 and a null perplexity. Repeated rows are
-    each other's corpus. Rows without an id are scored like any other, other columns are ignored,
-    and an empty table gives an empty result.
+    The shuffles of one order are several times as large as the text. So its hashes are counted and
+    joined in `passes`, each of which frees its disk space for the next. That changes no result.
+
+    A text that is null or has no words has a score of 0 and a null perplexity, and a very long one
+    is scored whole. Repeated rows are each other's corpus. Rows without an id are scored like any
+    other, other columns are ignored, and an empty table gives an empty result.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("order must be positive, and backoff above 0 and at most 1")
+    if min(order, passes) < 1 or not 0 < backoff <= 1:
+        raise ValueError("order and passes must be positive, and backoff above 0 and at most 1")
     chunks = _chunks(docs, chunk_bytes, is_scored=True, is_counted=corpus is None)
     if corpus is not None:
         chunks = chunks.union(_chunks(corpus, chunk_bytes, is_scored=False, is_counted=True))
     # Stored, so that a chunk's number and content stay the same for every later step and retry.
-    chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "word-chunks")
+    chunks = materialize(chunks.withColumn("id", F.monotonically_increasing_id()), "word-chunks")
     counted = F.col("n_words") * F.col("is_counted").cast("long")
-    task, serial = F.shiftright("chunk", _SERIAL_BITS), F.col("chunk") % 2**_SERIAL_BITS
-    sizes = chunks.select(F.sum("n_words"), F.sum(counted), F.count("*"), F.max(serial) + 1)
-    all_words, corpus_words, chunk_count, most_per_task = sizes.fillna(0).first()
-
-    # One order at a time, so that the cluster's disks only ever hold one shuffle of n-grams.
-    with releasing_shuffles(docs.sparkSession):
-        joined = [_joined(chunks, n, all_words // shard_words + 1) for n in range(order, 0, -1)]
+    task, serial = F.shiftright("id", _SERIAL_BITS), F.col("id") % 2**_SERIAL_BITS
+    sizes = chunks.select(F.sum(counted), F.count("*"), F.max(serial) + 1)
+    corpus_words, chunk_count, most_per_task = sizes.fillna(0).first()
+    chunks = chunks.withColumn("chunk", (task * most_per_task + serial).cast("int"))
 
     def by_chunk(rows: DataFrame) -> GroupedData:
-        turn = (task * most_per_task + serial) % (chunk_count + 1)
-        dealt = deal_groups(rows.withColumn("turn", turn.cast("int")), "turn", chunk_count + 1)
-        return dealt.groupBy("turn", "chunk")
+        return deal_groups(rows, "chunk", chunk_count + 1).groupBy("chunk")
+
+    with releasing_shuffles(docs.sparkSession):
+        joined = [_totals(chunks, 1, 0, 1)]
+        joined += [_totals(chunks, n, k, passes) for n in range(2, order + 1) for k in range(passes)]
 
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        return ngram_blocks.score_chunk(chunk.to_pylist()[0], counts, corpus_words, order, backoff)
+        return ngram_chunks.score_chunk(chunk.to_pylist()[0], counts, corpus_words, order, backoff)
 
     return (
         by_chunk(chunks.where("is_scored"))
         .cogroup(by_chunk(reduce(DataFrame.union, joined)))
-        .applyInArrow(score, from_arrow_schema(ngram_blocks.SCORES))
+        .applyInArrow(score, from_arrow_schema(ngram_chunks.SCORES))
         .withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
     )
 
 
 def _chunks(docs: DataFrame, chunk_bytes: int, is_scored: bool, is_counted: bool) -> DataFrame:
-    chunks = map_documents(docs, ngram_blocks.make_chunk, ngram_blocks.CHUNKS, chunk_bytes)
+    chunks = map_documents(docs, ngram_chunks.make_chunk, ngram_chunks.CHUNKS, chunk_bytes)
     return chunks.withColumns({"is_scored": F.lit(is_scored), "is_counted": F.lit(is_counted)})
 
 
-def _joined(chunks: DataFrame, order: int, shards: int) -> DataFrame:
-    """The counts of the scored chunks' n-grams of one order."""
+def _totals(chunks: DataFrame, order: int, share: int, shares: int) -> DataFrame:
+    """For each scored chunk, the corpus's counts of one share of its n-grams of one order."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in batch.to_struct_array():
-                yield ngram_blocks.explode_ngrams(chunk.as_py(), order, shards)
-
-    blocks = chunks.drop("doc_ids").mapInArrow(explode, from_arrow_schema(ngram_blocks.BLOCKS))
-    joined = (
-        deal_groups(blocks, "shard", shards)
-        .groupBy("shard")
-        .applyInArrow(ngram_blocks.count_and_join, from_arrow_schema(ngram_blocks.JOINED))
+                yield ngram_chunks.explode_ngrams(chunk.as_py(), order, share, shares)
+
+    ngrams = chunks.drop("doc_ids").mapInArrow(explode, from_arrow_schema(ngram_chunks.NGRAMS))
+    # A chunk knows its own counts, so the table needs only n-grams that several chunks have.
+    counts = (
+        ngrams.groupBy("ngram")
+        .agg(F.sum("count").alias("total"), F.count("*").alias("chunks"))
+        .where((F.col("chunks") > 1) & (F.col("total") > 0))
+    )
+    wanted = ngrams.where(F.col("place").isNotNull())
+    # Spark takes exploded rows to be as few as they were before, so it must not broadcast them.
+    totals = (
+        skew_safe_join(wanted, counts.hint("merge"), "ngram")
+        .select(F.shiftright("place", ngram_chunks.SLOT_BITS).cast("int"), "place", "total")
+        .toDF("chunk", "place", "total")
+        .groupBy("chunk")
+        .applyInArrow(ngram_chunks.gather_totals, from_arrow_schema(ngram_chunks.TOTALS))
     )
-    return materialize(joined.withColumn("order", F.lit(order)), "ngram-counts", compression="zstd")
+    part = {"order": F.lit(order), "share": F.lit(share), "shares": F.lit(shares)}
+    return materialize(totals, "ngram-totals").withColumns(part)

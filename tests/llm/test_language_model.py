@@ -1,11 +1,15 @@
+import re
 from collections import Counter
 from math import log10
 
 import pytest
 
+from closebook.llm import language_model
 from closebook.llm.language_model import score_documents
+from closebook.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
-from tests.support import tuples
+from tests.support import physical_plan, settings, tuples
+from tests.test_scaling import AS_IF_LARGE
 
 
 def words_of(text):
@@ -30,17 +34,35 @@ def brute_force(text, counts, order):
 
 
 @pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_document_is_scored_on_all_others_across_chunks_and_shards(spark, order):
+def test_each_document_is_scored_on_all_others_across_chunks_and_passes(spark, order):
     texts = [f"{prose(number % 7, 9)} {prose(number, number % 40)}" for number in range(150)]
     total = sum((ngrams(text, order) for text in texts), Counter())
     docs = documents(spark, enumerate(texts)).repartition(3)
 
-    scored = score_documents(docs, order=order, chunk_bytes=2000, shard_words=300)
+    scored = score_documents(docs, order=order, chunk_bytes=2000, passes=2)
 
     expected = [brute_force(text, total - ngrams(text, order), order) for text in texts]
     assert dict(tuples(scored, "doc_id", "log10_score")) == pytest.approx(dict(enumerate(expected)))
 
 
+def test_counts_are_aggregated_and_joined_by_spark_which_splits_a_hot_word(spark, monkeypatch):
+    plans = []
+
+    def recording(rows, purpose):
+        rows.toArrow()
+        plans.append(physical_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(language_model, "materialize", recording)
+    docs = spark.range(2000, numPartitions=4).selectExpr("id AS doc_id", "'the w' || id AS text")
+
+    with settings(spark, AS_IF_LARGE):
+        score_documents(docs, order=1, chunk_bytes=4)
+
+    assert re.search(r"HashAggregate\(keys=\[ngram#\w+\], functions=\[partial_sum", plans[-1])
+    assert re.search(r"SortMergeJoin\(skew=true\) \[\S+ ngram", plans[-1])
+
+
 def test_a_worked_example_on_another_corpus(spark):
     corpus = documents(spark, [(1, "a b c"), (2, "A b d b")])
     docs = documents(spark, [(9, "a b c b x")])
