@@ -23,6 +23,7 @@ SIGNATURE = pa.schema(
         "fingerprint": pa.binary(),
         "half_keys": pa.list_(pa.int64()),
         "parity": pa.list_(pa.int64()),
+        "wide_parity": pa.list_(pa.int64()),
     }
 )
 
@@ -63,13 +64,19 @@ class Similarity:
 
 
 def sign_texts(texts: pa.Array, similarity: Similarity) -> list:
-    """The columns of SIGNATURE. Left half keys are even and right ones odd."""
+    """The columns of SIGNATURE. Left half keys are even and right ones odd.
+
+    Parity bits say little once a set has more shingles than bits. Such a set also gets a
+    `wide_parity`, of the next power of two.
+    """
     sets = _shingle_sets(texts, similarity.shingle_words)
+    wide_words = 1 << np.frexp((sets.lengths - 1) // 64)[1].astype(np.int64)
     return [
         sets.lengths,
         [xxh3_128_digest(sets[row]) for row in range(len(sets))],
         _as_lists(_half_keys(sets, similarity)),
-        _as_lists(_parity(sets)),
+        _parity(sets, np.full(len(sets), PARITY_WORDS)),
+        _parity(sets, wide_words * (wide_words > PARITY_WORDS)),
     ]
 
 
@@ -100,12 +107,16 @@ def _half_keys(sets: Ragged, similarity: Similarity) -> np.ndarray:
     return keys
 
 
-def _parity(sets: Ragged) -> np.ndarray:
-    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
-    bits = PARITY_WORDS * 64
-    flips = np.zeros(len(sets) * bits, np.uint8)
-    np.add.at(flips, sets.rows() * bits + (sets.values % bits).astype(np.int64), np.uint8(1))
-    return np.packbits(flips & 1).view(np.uint64).reshape(len(sets), PARITY_WORDS)
+def _parity(sets: Ragged, words: np.ndarray) -> pa.Array:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits.
+
+    Folding the second half of a set's `words` onto the first gives its parity of half the size.
+    """
+    offsets, rows = np.concatenate([[0], np.cumsum(words)]), sets.rows()
+    places = offsets[rows] * 64 + (sets.values.view(np.int64) & (words[rows] * 64 - 1))
+    flips = np.zeros(offsets[-1] * 64, np.uint8)
+    np.add.at(flips, places[words[rows] > 0], np.uint8(1))
+    return pa.ListArray.from_arrays(offsets, np.packbits(flips & 1).view(np.int64))
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:

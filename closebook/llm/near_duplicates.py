@@ -8,26 +8,28 @@
 4. Buckets that still hold several components are settled in passes, which never compare two
    members of one component and end only when no colliding pair is left undecided.
 
-Every link is confirmed on the full shingle sets. No bucket is capped.
+Parity sketches, sized to the sets, prove most of those pairs to be too far apart. Every link is
+confirmed on the full shingle sets. No bucket is capped.
 """
 
-from collections.abc import Iterator
-from functools import lru_cache
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.components import label_components
+from closebook.llm.confirmation import confirmed
 from closebook.llm.documents import one_of_each, row_key, whole_text, without_rows
 from closebook.llm.minhash import PARITY_WORDS, SIGNATURE, Similarity, sign_texts
 from closebook.llm.tasks import releasing_shuffles, text_function
 from closebook.operators.joins import skew_safe_join
+from closebook.operators.pruning import BloomFilter
 from closebook.sources.scratch import materialize
 
 _PIVOT_GROWTH = 32
 _TILE_MEMBERS = 4096
 _DRAWS = 2**20
+# Shuffling a member once more costs about as much as looking at this many pairs.
+_PAIRS_PER_ROW = 50
+_SKETCH = ("n_shingles", "parity", "wide_parity")
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _originals(signed: DataFrame) -> DataFrame:
-    same_for_all = [F.first(name).alias(name) for name in ("n_shingles", "half_keys", "parity")]
+    same_for_all = [F.first(name).alias(name) for name in ("half_keys", *_SKETCH)]
     return (
         signed.where((F.col("n_shingles") > 0) & F.col("row.doc_id").isNotNull())
         .groupBy("fingerprint")
@@ -83,23 +85,24 @@ def _originals(signed: DataFrame) -> DataFrame:
 def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the originals that have a link."""
     halves = materialize(_shared_half_keys(originals, between="doc_id"), "half-keys")
+    colliding = materialize(_hubs(halves), "hubs")
+    their_texts = BloomFilter(colliding, "doc_id").sift(texts.select("*", "row.doc_id"))
     candidates = (
-        _hubs(halves)
-        .join(halves, "doc_id")
-        .join(originals.select("doc_id", "row", "n_shingles", "parity"), "doc_id")
+        colliding.join(halves, "doc_id")
+        .join(originals.select("doc_id", "row", *_SKETCH), "doc_id")
         .hint("shuffle_hash")
-        .join(texts, "row")
+        .join(their_texts.drop("doc_id"), "row")
         .dropDuplicates(["row"])
     )
     candidates = materialize(candidates, "candidates")
     spokes = candidates.where(F.col("doc_id") != F.col("hub")).select("doc_id", "hub")
-    labels = label_components(_confirmed(spokes, candidates, similarity))
+    labels = label_components(confirmed(spokes, candidates, similarity))
 
     members, pivots = _contested(candidates, labels), _PIVOT_GROWTH
     while True:
         members = materialize(_with_pivots(_labelled(members, labels), pivots), "contested")
         pairs = _pivot_pairs(members, similarity.percent)
-        links = materialize(_confirmed(pairs, candidates, similarity), "late-links")
+        links = materialize(confirmed(pairs, candidates, similarity), "late-links")
         if not links.isEmpty():
             labels = label_components(labels.union(links))
         members = members.where(~F.col("is_pivot"))
@@ -171,39 +174,48 @@ def _hubs(halves: DataFrame) -> DataFrame:
 
 
 def _contested(candidates: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets with several components.
+    """The members of buckets with several components, by the `cell` in which they are to meet.
 
-    The buckets of one `left` half key are settled together, so a member's signature travels once
-    for all of them.
+    Where the buckets of one `left` half key hold much the same members, they make up one cell, so
+    that a pair meets once for all of them. Where that would bring more pairs together than the
+    buckets do, each bucket is a cell of its own.
     """
     labelled = _labelled(candidates, labels).withColumn("half_keys", F.concat("lefts", "rights"))
     halves = materialize(_shared_half_keys(labelled, between="component_id"), "contested-keys")
     members = _in_tables(halves).select("bucket", "left", "doc_id", "component_id")
-    return (
+    by_left = materialize(
         _join_exploded(members, _mixed(members, "bucket", "component_id"), "bucket")
-        .select("doc_id", "left")
-        .distinct()
+        .groupBy("doc_id", "left")
+        .agg(F.collect_list("bucket"), F.sum(F.col("count") + float(_PAIRS_PER_ROW)))
+        .toDF("doc_id", "left", "buckets", "cost_apart"),
+        "contested-buckets",
+    )
+    is_split = F.avg("cost_apart") < F.count("*") + _PAIRS_PER_ROW
+    cells = F.when(F.col("is_split"), F.col("buckets")).otherwise(F.array("left"))
+    return (
+        _join_exploded(by_left, by_left.groupBy("left").agg(is_split.alias("is_split")), "left")
         .join(halves.select("doc_id", "lefts", "rights"), "doc_id")
-        .join(candidates.select("doc_id", "n_shingles", "parity"), "doc_id")
+        .join(candidates.select("doc_id", *_SKETCH), "doc_id")
+        .select("doc_id", "left", F.explode(cells).alias("cell"), "lefts", "rights", *_SKETCH)
     )
 
 
 def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
-    """Keep the half keys that have several components, and draw about `pivots` members of each.
+    """Keep the cells that have several components, and draw about `pivots` members of each.
 
     Pivots come from outside the largest component. They meet all other members and then leave, so
-    a half key is settled once all outsiders have been pivots or have joined. Starting with few
-    lets a large group that the hubs missed merge before its members would meet one another.
+    a cell is settled once all outsiders have been pivots or have joined. Starting with few lets a
+    large group that the hubs missed merge before its members would meet one another.
     """
-    sizes = members.groupBy("left", "component_id").count()
-    open_keys = (
-        sizes.groupBy("left")
+    sizes = members.groupBy("cell", "component_id").count()
+    open_cells = (
+        sizes.groupBy("cell")
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component_id")).alias("main"))
         .withColumn("outsiders", F.col("size") - F.col("main.count"))
         .where(F.col("outsiders") > 0)
     )
     is_outsider = F.col("component_id") != F.col("main.component_id")
-    return _join_exploded(members, open_keys, "left").select(
+    return _join_exploded(members, open_cells, "cell").select(
         *members.columns,
         F.ceil(F.col("size") / _TILE_MEMBERS).alias("tiles"),
         is_outsider.alias("is_outsider"),
@@ -214,48 +226,48 @@ def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
 def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Each pivot with those bucket mates of other components that may be near copies of it.
 
-    The members of a hot half key are cut into tiles, and its pivots visit each. A pair is taken
-    only under the smallest left half key that it shares.
+    The members of a hot cell are cut into tiles, and its pivots visit each. A pair is taken only in
+    the cell of the first bucket that it shares.
     """
     mates = members.withColumn("tile", _draw() % F.col("tiles")).alias("mate")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     pivots = members.where("is_pivot").withColumn("tile", every_tile).alias("pivot")
-    first_shared = F.array_min(F.array_intersect("pivot.lefts", "mate.lefts"))
+    left, right = (
+        F.array_min(F.array_intersect(f"pivot.{side}", f"mate.{side}")) for side in ("lefts", "rights")
+    )
     # Signatures compress so well that Spark might take far too many for few enough to broadcast.
     return (
         pivots.hint("merge")
-        .join(mates, ["left", "tile"])
+        .join(mates, ["cell", "tile"])
         .where(F.col("pivot.component_id") != F.col("mate.component_id"))
         .where(~F.col("mate.is_pivot") | (F.col("pivot.doc_id") < F.col("mate.doc_id")))
-        .where(_may_be_similar(percent))
-        .where(F.arrays_overlap("pivot.rights", "mate.rights") & (first_shared == F.col("left")))
+        .where(_may_be_similar(_differing_bits(), percent))
+        .where(right.isNotNull() & F.col("cell").isin(left, left.bitwiseXOR(right)))
+        .where(_may_be_similar(_differing_wide_bits(), percent))
         .select("mate.doc_id", "pivot.doc_id")
     )
 
 
-def _may_be_similar(percent: int) -> Column:
+def _may_be_similar(differing_bits: Column, percent: int) -> Column:
     """False only if sizes or parity bits prove that too many shingles are in one text alone."""
-    differing_bits = sum(
-        F.bit_count(F.col("pivot.parity")[word].bitwiseXOR(F.col("mate.parity")[word]))
-        for word in range(PARITY_WORDS)
-    )
     one, other = F.col("pivot.n_shingles"), F.col("mate.n_shingles")
     unshared = F.greatest(differing_bits, F.abs(one - other))
     return unshared * (100 + percent) <= (one + other) * (100 - percent)
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ids whose texts are near copies."""
+def _differing_bits() -> Column:
+    words = (f"bit_count(pivot.parity[{n}] ^ mate.parity[{n}])" for n in range(PARITY_WORDS))
+    return F.expr(" + ".join(words))
+
+
+def _differing_wide_bits() -> Column:
+    """A sketch of twice the other's size is folded. Null unless both have one that can be compared."""
+    one, other = F.col("pivot.wide_parity"), F.col("mate.wide_parity")
+    size = F.least(F.size(one), F.size(other))
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=4)(similarity.shingles)
-        for batch in batches:
-            both = zip(batch["one_text"], batch["other_text"])
-            holds = [similarity.holds(shingles(a.as_py()), shingles(b.as_py())) for a, b in both]
-            yield batch.select(["one", "other"]).filter(holds)
+    def add_word(total: Column, word: Column) -> Column:
+        folded = F.coalesce(F.get(one, word + size), F.get(other, word + size), F.lit(0))
+        return total + F.bit_count(one[word].bitwiseXOR(other[word]).bitwiseXOR(folded))
 
-    texts = candidates.select("doc_id", F.col("text").cast("binary"))
-    pairs = pairs.toDF("one", "other")
-    for end in pairs.columns:
-        pairs = skew_safe_join(pairs, texts.toDF(end, f"{end}_text"), end)
-    return pairs.mapInArrow(confirm, "one long, other long")
+    are_comparable = (size > 0) & (F.size(one) + F.size(other) <= 3 * size)
+    return F.when(are_comparable, F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), add_word))

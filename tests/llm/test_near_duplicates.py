@@ -5,8 +5,9 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from closebook.llm import near_duplicates
+from closebook.llm import confirmation, near_duplicates
 from closebook.llm.components import label_components
 from closebook.llm.minhash import Similarity, sign_texts
 from closebook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -37,8 +38,26 @@ def brute_force(texts, width):
     return [(n, len(sets[n]), labels[n], labels[n] == n) for n in range(len(texts))]
 
 
-@pytest.mark.parametrize(("width", "most_changes"), [(2, 7), (5, 3)])
-def test_groups_near_the_threshold_equal_brute_force(spark, monkeypatch, width, most_changes):
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each batch of full comparisons."""
+    counts = []
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return confirmation.confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("width", "most_changes", "row_cost"), [(2, 7, 50), (5, 3, -1000)])
+def test_groups_near_the_threshold_equal_brute_force(
+    spark, monkeypatch, width, most_changes, row_cost
+):
+    monkeypatch.setattr(near_duplicates, "_PAIRS_PER_ROW", row_cost)
+    monkeypatch.setattr(confirmation, "_TILE_SHINGLES", 500)
+    monkeypatch.setattr(confirmation, "_TILE_VISITORS", 8)
     monkeypatch.setattr(near_duplicates, "_PIVOT_GROWTH", 4)
     monkeypatch.setattr(near_duplicates, "_TILE_MEMBERS", 8)
     chance, chain = random.Random(width), [words(0, 100)]
@@ -58,14 +77,28 @@ def test_groups_near_the_threshold_equal_brute_force(spark, monkeypatch, width,
     assert sorted(tuples(groups.drop("row"))) == brute_force(texts, width)
 
 
-def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch):
-    compared, confirmed = [], near_duplicates._confirmed
+def test_long_texts_from_one_template_are_not_compared_pair_by_pair(spark, compared):
+    chance, template = random.Random(1), [f"w{number}" for number in range(4090)]
+    texts = [edited(template, 550, chance) for _ in range(200)]
+    # These near copies have more than 4,096 shingles, so their sketches are of another size.
+    texts += [edited(text, 190, chance) + words(1, 20) for text in texts[:20]]
+
+    groups = group_near_duplicates(documents(spark, enumerate(map(" ".join, texts))), PAIRS)
+
+    assert dict(tuples(groups, "doc_id", "component_id")) == {n: n % 200 for n in range(220)}
+    assert sum(compared) < 300
+
+
+def test_a_text_travels_once_for_each_tile_however_many_pairs_it_is_in(spark):
+    sizes = spark.range(100).selectExpr("id AS doc_id", "0L AS hub", "10000L AS n_shingles")
+    pairs = frame(spark, combinations(range(100), 2), "visitor long, anchor long")
+
+    seats = confirmation._seats(pairs, sizes)
+
+    assert seats.count() <= 5 * 100 and tuples(seats, F.sum(F.size("anchors"))) == [(4950,)]
 
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return confirmed(pairs, *others)
 
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+def test_a_large_group_costs_about_one_comparison_per_member(spark, compared):
     chance = random.Random(1)
     texts = [" ".join(edited(words(1, 150), 2, chance)) for _ in range(1000)] + [prose(2)] * 1000
 
@@ -79,7 +112,7 @@ def test_pairs_on_the_threshold_collide_as_often_as_they_should():
     texts = [" ".join(f"{n}-{k}" for k in range(size)) for n in range(1500) for size in (41, 51)]
     assert PAIRS.holds(*(PAIRS.shingles(text.encode()) for text in texts[:2]))
 
-    _, _, half_keys, parity = sign_texts(pa.array(texts), PAIRS)
+    _, _, half_keys, parity, _ = sign_texts(pa.array(texts), PAIRS)
 
     half_keys, parity = np.array(half_keys.to_pylist()), np.array(parity.to_pylist())
     agree = half_keys[::2] == half_keys[1::2]
