@@ -3,6 +3,9 @@
 A public tokenizer was fitted to ordinary text, so it spends more tokens on shouting, symbol runs
 and encoded data, falls back to bytes on damaged encodings, and repeats itself on lists and spam.
 What is ordinary differs by language and script, so each of those gets bands around its medians.
+
+Junk must not set its own band. So texts with few letters have a rule of their own, copies of a text
+count once, and a group that is too small to be trusted borrows the bands of larger ones.
 """
 
 from dataclasses import dataclass
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.llm.documents import row_key, whole_text, without_rows
+from closebook.llm.documents import row_key, whole_text
 from closebook.llm.tasks import broadcast, text_function
 from closebook.llm.text_measures import MEASURES, measure_texts
 from closebook.llm.vocabularies import load_vocabulary
@@ -19,15 +22,22 @@ from closebook.sources.scratch import materialize
 
 _GROUP = ["lang", "script"]
 _FERTILITY = ["chars_per_token", "fallback_share", "token_entropy"]
+_LIMITS = ["min_chars_per_token", "max_chars_per_token", "max_fallback_share", "min_token_entropy"]
 _BATCH_BYTES = 2**21
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base limits, and how far a text may lie from the medians of its language and script."""
+    """The base limits, and how far a text may lie from the medians of its language and script.
+
+    `min_letter_share` of the characters in words must be letters. A language and script get bands of
+    their own from `min_group_texts` distinct texts on.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
+    min_letter_share: float = 0.5
+    min_group_texts: int = 8
     chars_per_token_factors: tuple[float, float] = (0.8, 1.3)
     token_entropy_factor: float = 0.945
     fallback_margin: float = 0.1
@@ -36,7 +46,7 @@ class QualityRules:
 def measure_quality(
     docs: DataFrame, vocabulary: str, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Per row its `row` key, `lang`, the measures of its whole text, and `base_failed`.
+    """Per row its `row` key, `lang`, the measures of its text, `base_failed`, and the `document`.
 
     Words are split at ASCII white space. `word_chars` counts their code points, `n_dup_lines` the
     lines with a word that equal an earlier one, and `n_repeat_words` the words in a run of three
@@ -48,33 +58,36 @@ def measure_quality(
     too_short = F.col("n_words") < rules.min_words
     repetitive = F.col("n_repeat_words") * 100 > F.col("n_words") * rules.max_repeat_percent
     return (
-        docs.select(row_key(docs), lang, measure(whole_text()))
-        .toDF("row", "lang", "measures")
-        .select("row", "lang", "measures.*")
+        docs.select(row_key(docs), lang, measure(whole_text()), F.struct("*"))
+        .toDF("row", "lang", "measures", "document")
+        .select("row", "lang", "measures.*", "document")
         .withColumn("base_failed", too_short | repetitive)
     )
 
 
 def fertility_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The limits for each `lang` and `script`, from all its texts that pass the base rules.
+    """The limits for each `lang` and `script` that has enough texts which pass the other rules.
 
-    The medians are exact to three decimals. They come from histograms, so a language costs a few
-    thousand rows however many texts it has.
+    The medians are exact to three decimals, and the lower of two middle values. They come from
+    histograms, so a language costs a few thousand rows however many texts it has.
     """
     histograms = (
-        measured.where(~F.col("base_failed"))
+        measured.where(~F.col("base_failed") & ~_has_few_letters(rules))
+        .select(*_GROUP, *_FERTILITY, "row.text_hash")
+        .distinct()
         .unpivot(_GROUP, _FERTILITY, "measure", "value")
         .groupBy(*_GROUP, "measure", F.round("value", 3).alias("value"))
         .count()
     )
     bins = Window.partitionBy(*_GROUP, "measure")
-    past_half = F.sum("count").over(bins.orderBy("value")) * 2 >= F.sum("count").over(bins)
+    texts = F.sum("count").over(bins)
+    past_half = F.sum("count").over(bins.orderBy("value")) * 2 >= texts
     chars, fallback, entropy = (
         F.min(F.when(F.col("measure") == name, F.col("value"))) for name in _FERTILITY
     )
     return (
-        histograms.withColumn("past_half", past_half)
-        .where("past_half")
+        histograms.withColumn("counts", past_half & (texts >= rules.min_group_texts))
+        .where("counts")
         .groupBy(*_GROUP)
         .agg(
             (chars * rules.chars_per_token_factors[0]).alias("min_chars_per_token"),
@@ -94,35 +107,69 @@ def judge_quality(
     """Per row its `doc_id`, its measures, `kept`, and in `rejected_by` the first rule it fails.
 
     `bands` are fitted to `docs` unless given, for instance as fitted to a trusted corpus. A text
-    whose language and script have no band is judged by the base rules alone.
+    whose language and script have no band is held to the widest limits that its script has in any
+    language, or else that its language, if known, has in any script. If there are none, only the
+    base rules and the share of letters count.
+
+    A null or empty text measures 0 throughout and fails on its length, and a very long one is
+    measured whole. A value on a limit passes. Repeated rows and rows without an id are judged each,
+    other columns are ignored, and an empty table gives an empty result.
+    """
+    return _judged(measure_quality(docs, vocabulary, rules).drop("document"), rules, bands)
+
+
+def drop_low_quality(
+    docs: DataFrame,
+    vocabulary: str,
+    rules: QualityRules = QualityRules(),
+    bands: DataFrame | None = None,
+) -> DataFrame:
+    """The rows of `docs` that `judge_quality` keeps.
 
-    A null or empty text measures 0 throughout and fails on its length. A value on a limit passes.
-    Repeated rows and rows without an id are judged each, other columns are ignored, and an empty
-    table gives an empty result.
+    They are stored beside their measures and sifted by the small table of bands, so no text is
+    shuffled. Null and empty texts go. Each row is judged on its own `lang`, even if its id and text
+    are repeated. All columns pass through, whatever their names, and an empty table stays empty.
     """
-    measured = materialize(measure_quality(docs, vocabulary, rules), "quality-measures")
+    judged = _judged(measure_quality(docs, vocabulary, rules), rules, bands)
+    return judged.where("kept").select("document.*")
+
+
+def _judged(measured: DataFrame, rules: QualityRules, bands: DataFrame | None) -> DataFrame:
+    measured = materialize(measured, "quality-measures")
     if bands is None:
         bands = materialize(fertility_bands(measured, rules), "fertility-bands")
+    limits = materialize(_limits(measured.select(_GROUP).distinct(), bands), "fertility-limits")
     return (
-        skew_safe_join(measured, bands, _GROUP, "left")
-        .select("row.doc_id", *measured.columns, _first_failure().alias("rejected_by"))
+        skew_safe_join(measured, limits, _GROUP, "left")
+        .select("row.doc_id", *measured.columns, _first_failure(rules).alias("rejected_by"))
         .withColumn("kept", F.col("rejected_by").isNull())
     )
 
 
-def drop_low_quality(
-    docs: DataFrame, vocabulary: str, rules: QualityRules = QualityRules()
-) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps, with all their columns."""
-    return without_rows(docs, judge_quality(docs, vocabulary, rules).where(~F.col("kept")))
+def _limits(groups: DataFrame, bands: DataFrame) -> DataFrame:
+    """For each group its own limits, or those that it borrows."""
+    widest = F.struct([(F.min if name[:3] == "min" else F.max)(name).alias(name) for name in _LIMITS])
+    sources = {
+        "own": (bands, _GROUP),
+        "of_script": (bands, ["script"]),
+        "of_language": (bands.where(F.col("lang") != ""), ["lang"]),
+    }
+    for name, (lenders, key) in sources.items():
+        groups = groups.join(lenders.groupBy(key).agg(widest.alias(name)), key, "left")
+    return groups.withColumn("limits", F.coalesce(*sources)).select(*_GROUP, "limits.*")
+
+
+def _has_few_letters(rules: QualityRules) -> Column:
+    return F.col("n_letters") < F.col("word_chars") * rules.min_letter_share
 
 
-def _first_failure() -> Column:
+def _first_failure(rules: QualityRules) -> Column:
     usual = F.col("chars_per_token").between(
         F.col("min_chars_per_token"), F.col("max_chars_per_token")
     )
     return (
         F.when(F.col("base_failed"), "base")
+        .when(_has_few_letters(rules), "letter_share")
         .when(F.col("fallback_share") > F.col("max_fallback_share"), "fallback_share")
         .when(~usual, "chars_per_token")
         .when(F.col("token_entropy") < F.col("min_token_entropy"), "token_entropy")

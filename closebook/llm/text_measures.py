@@ -3,9 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from closebook.llm.ragged import Ragged
+from closebook.llm.scripts import count_letters
 from closebook.llm.vocabularies import Vocabulary
 from closebook.llm.words import is_word_byte, split_words
 
@@ -16,6 +16,7 @@ MEASURES = pa.schema(
         "n_symbols": pa.int64(),
         "n_dup_lines": pa.int64(),
         "n_repeat_words": pa.int64(),
+        "n_letters": pa.int64(),
         "script": pa.string(),
         "n_tokens": pa.int64(),
         "chars_per_token": pa.float64(),
@@ -25,35 +26,6 @@ MEASURES = pa.schema(
 )
 ENTROPY_WINDOW = 128
 _SYMBOLS = "#*$%&|<>"
-# The Unicode scripts that are told apart. Texts in any other, or without letters, are "Other".
-_SCRIPTS = (
-    "Other",
-    "Latin",
-    "Greek",
-    "Cyrillic",
-    "Hebrew",
-    "Arabic",
-    "Devanagari",
-    "Bengali",
-    "Tamil",
-    "Thai",
-    "Hangul",
-    "Hiragana",
-    "Katakana",
-    "Han",
-)
-
-
-def _script_numbers() -> np.ndarray:
-    plane = "".join(map(chr, range(0x10000)))
-    numbers = np.zeros(len(plane), np.uint8)
-    for number, script in enumerate(_SCRIPTS[1:], 1):
-        for run in regex.finditer(rf"\p{{Script={script}}}+", plane):
-            numbers[run.start() : run.end()] = number
-    return numbers
-
-
-_SCRIPT_OF = _script_numbers()
 
 
 def measure_texts(texts: pa.Array, vocabulary: Vocabulary) -> list:
@@ -68,7 +40,7 @@ def measure_texts(texts: pa.Array, vocabulary: Vocabulary) -> list:
         characters.count(np.isin(characters.values, list(map(ord, _SYMBOLS)), kind="sort")),
         [_duplicate_lines(text) for text in texts.cast(pa.large_binary()).to_pylist()],
         _repeated_words(words, len(distinct)),
-        _main_scripts(characters),
+        *count_letters(characters),
         tokens.lengths,
         characters.lengths / at_least_one,
         tokens.count(vocabulary.is_fallback[tokens.values]) / at_least_one,
@@ -101,14 +73,6 @@ def _repeated_words(words: Ragged, distinct: int) -> np.ndarray:
     return words.count(covered)
 
 
-def _main_scripts(characters: Ragged) -> pa.Array:
-    cells = characters.rows() * len(_SCRIPTS) + _SCRIPT_OF.take(characters.values, mode="clip")
-    letters = np.bincount(cells, minlength=len(characters) * len(_SCRIPTS))
-    letters = letters.reshape(-1, len(_SCRIPTS))
-    letters[:, 0] = 0
-    return pa.array(_SCRIPTS).take(letters.argmax(axis=1))
-
-
 def _token_entropy(tokens: Ragged) -> np.ndarray:
     """The mean entropy of windows that cover the text, as a share of the greatest possible.
 
