@@ -79,6 +79,7 @@ WEAK_PARTS = (
 PARTS = STRONG_PARTS + WEAK_PARTS
 _SCOPE_END = Part("scope", "scope", r"(\n)(?=[ \t\r]*+(?:\[[\w .-]++\]|---)?[ \t\r]*+\n)")
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_BLOCK_CHARS = 512
 
 
 def find_credentials(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 256) -> DataFrame:
@@ -88,8 +89,9 @@ def find_credentials(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int
     most `reach` code points lie between them. Spans of different kinds may overlap, and are ordered
     by start, ties as in `parts`.
 
-    A null or empty text has no spans. Repeated rows and rows without an id get their spans each,
-    other columns are ignored, and an empty table gives an empty result.
+    A null or empty text has no spans, and a very long one is scanned whole. Repeated rows and rows
+    without an id get their spans each, other columns are ignored, and an empty table gives an empty
+    result.
     """
     found = _spans_by_row(docs, parts, reach)
     rows = docs.select(row_key(docs).alias("row")).join(found, "row", "left")
@@ -106,7 +108,8 @@ def redact_credentials(
     """`docs` with `mask` in place of each span; spans that overlap or touch share one mask.
 
     If there is a `length_column`, it gets the new length of each changed text. All rows and other
-    columns stay as they are, and so does a text without spans, even a null one.
+    columns stay as they are, and so does a text without spans, even a null one. Time and memory are
+    in proportion to a text's length, however many spans it has.
     """
     found = materialize(_spans_by_row(docs, parts, reach), "credential-spans")
     masked = _masked(whole_text(docs["text"]), found["spans"], mask)
@@ -207,9 +210,9 @@ def _linked(found: DataFrame, reach: int) -> DataFrame:
         F.col("partner.start") - F.col("weak.end"), F.col("weak.start") - F.col("partner.end")
     )
     same_keys = [F.col(f"weak.{key}") == F.col(f"partner.{key}") for key in keys]
-    return weak.alias("weak").join(
-        partners.alias("partner"), [*same_keys, between.between(0, reach)], "left_semi"
-    )
+    # Spark takes exploded rows to be as few as they were before, so it must not broadcast them.
+    partners = partners.alias("partner").hint("merge")
+    return weak.alias("weak").join(partners, [*same_keys, between.between(0, reach)], "left_semi")
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
@@ -220,12 +223,16 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         F.arrays_zip(ends.alias("low"), starts.alias("high")),
         lambda gap, number: (gap.low < gap.high) | (number == 0) | (number == F.size(spans)),
     )
-    # Slicing an array costs the length of the slice, whereas a substring scans from the start.
+
+    def cut_out(blocks: Column, gap: Column) -> Column:
+        first, last = (F.floor(place / _BLOCK_CHARS) for place in (gap.low, gap.high))
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substr(around, gap.low % _BLOCK_CHARS + 1, gap.high - gap.low)
+
+    # A substring is found by scanning from the start, so it is taken from nearby blocks only.
     kept = _let(
-        F.regexp_extract_all(text, F.lit("(?s)."), 0),
-        lambda characters: F.transform(
-            gaps, lambda gap: F.array_join(F.slice(characters, gap.low + 1, gap.high - gap.low), "")
-        ),
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0),
+        lambda blocks: F.transform(gaps, lambda gap: cut_out(blocks, gap)),
     )
     return F.array_join(kept, mask)
 

@@ -5,9 +5,10 @@ import re
 from collections import Counter
 from unittest.mock import patch
 
+import regex
 from pyspark.sql import DataFrameWriter
 
-from closebook.llm.credentials import find_credentials, redact_credentials
+from closebook.llm.credentials import PARTS, SECRET, find_credentials, redact_credentials
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import bag, physical_plan, tuples
 
@@ -34,8 +35,8 @@ LINKED = {
 }
 
 
-def spans_of(spark, texts):
-    found = dict(tuples(find_credentials(documents(spark, enumerate(texts)))))
+def spans_of(spark, texts, **settings):
+    found = dict(tuples(find_credentials(documents(spark, enumerate(texts)), **settings)))
     return [[tuple(span.values()) for span in found[number]] for number in range(len(texts))]
 
 
@@ -66,6 +67,42 @@ def test_weak_parts_are_reported_only_near_a_complementary_one(spark):
     assert {text: [(kind, text[a:b]) for kind, a, b in spans] for text, spans in found} == LINKED
 
 
+def linked_spans(text, reach):
+    """All spans, by trying every part against every other one."""
+    breaks = [m.start() for m in re.finditer(r"\n(?=[ \t\r]*(\[[\w .-]+\]|---)?[ \t\r]*\n)", text)]
+    found = [
+        (*match.span(1), rank, part)
+        for rank, part in enumerate(PARTS)
+        for match in regex.finditer(part.pattern, text, regex.ASCII)
+        if len(match[1]) >= part.min_length
+    ]
+
+    def complement(one, other):
+        (_, end, _, first), (start, last, _, second) = sorted([one, other])
+        in_one_scope = not any(end <= place < last for place in breaks)
+        is_near = in_one_scope and 0 <= start - end <= reach
+        return is_near and (first.role == SECRET) != (second.role == SECRET)
+
+    kept = [one for one in found if not one[3].is_weak or any(complement(one, o) for o in found)]
+    return [(part.kind, start, end) for start, end, _, part in sorted(kept, key=lambda s: s[:3:2])]
+
+
+def test_linked_spans_equal_those_of_trying_all_pairs(spark):
+    chance = random.Random(2)
+    pieces = ["user=ann", "pwd=hunter2", "host: db.test", "db://ann:pw@db.test", ACCESS, OPAQUE, HEX]
+    pieces += ["\n\n", "\n[next]\n", "\n", "é🏗", "-" * 12, "-" * 19, "-" * 45]
+    texts = [" ".join(chance.choices(pieces, k=chance.randrange(16))) for _ in range(500)]
+
+    assert spans_of(spark, texts, reach=20) == [linked_spans(text, 20) for text in texts]
+
+
+def test_a_text_of_many_megabytes_is_masked_in_the_right_places(spark):
+    filler = ["🏗é " * size for size in (170, 171, 512, 1_500_000, 1)]
+    docs = documents(spark, [(1, f"{HEX} ".join(filler))])
+
+    assert tuples(redact_credentials(docs, "?"), "text") == [("? ".join(filler),)]
+
+
 def test_a_text_full_of_credentials_is_masked_throughout(spark):
     docs = documents(spark, [(1, "é user=ann pwd=hunter2\n" * 20_000)])
     assert tuples(redact_credentials(docs, "?"), "text") == [("é user=? pwd=?\n" * 20_000,)]
