@@ -72,16 +72,21 @@ class FactorizationMachine:
         for step in range(1, descent.steps + 1):
             drawn = np.hstack([random.choice(rows, descent.batch_rows // 2) for rows in classes])
             batch = examples.take(drawn)
-            predicted, terms, sums = model._forward(batch)
-            errors = ((predicted - labels[drawn]) / len(drawn)).astype(np.float32)
-            rows = batch.features.rows()
-            slopes = (errors[rows] * batch.values)[:, None]
-            model.bias -= float(errors.sum())
-            move_weights(batch.features.values, slopes, descent.weight_penalty)
+            of_bias, of_weights, of_vectors = model.gradients(batch, labels[drawn])
+            model.bias -= of_bias
+            move_weights(batch.features.values, of_weights, descent.weight_penalty)
             penalty = descent.vector_penalty * min(2 * step / descent.steps, 1) ** 3
-            move_vectors(batch.features.values, slopes * (sums[rows] - terms), penalty)
+            move_vectors(batch.features.values, of_vectors, penalty)
         return model
 
+    def gradients(self, examples: Examples, labels: np.ndarray) -> tuple:
+        """The mean loss's slope in the bias, and by occurrence of a feature in weight and vector."""
+        predicted, terms, sums = self._forward(examples)
+        errors = ((predicted - labels) / len(labels)).astype(np.float32)
+        rows = examples.features.rows()
+        slopes = (errors[rows] * examples.values)[:, None]
+        return float(errors.sum()), slopes, slopes * (sums[rows] - terms)
+
     def predict(self, examples: Examples) -> np.ndarray:
         """The probability of class 1 for each row, were both classes equally common."""
         return self._forward(examples)[0]

@@ -3,8 +3,12 @@
 Unlike additive weights, it can learn that two terms are harmful together and harmless apart, such
 as an insult and the mention of a group. A term's first letters are a feature too, so that forms of
 a word that the labels never show count like those that they do.
+
+A text is scored in overlapping windows that cover it, and is as toxic as the worst of them. So a
+toxic passage cannot hide in a long text, and terms interact only if they stand near each other.
 """
 
+from collections.abc import Iterable
 from functools import cached_property
 
 import numpy as np
@@ -22,6 +26,9 @@ from closebook.llm.words import terms_of
 from closebook.sources.scratch import materialize
 
 _STEM_LETTERS = 4
+# About 80 words. Each window begins half way through the one before.
+_WINDOW_FEATURES = 128
+_WINDOWS_AT_ONCE = 2**11
 _SCORE = pa.schema({"score": pa.float64()})
 _BATCH_BYTES = 2**21
 
@@ -39,6 +46,9 @@ def fit_toxicity(
     The model is fitted on a sample, drawn by hash, of at most `class_rows` texts and `class_bytes`
     of text from each class. Texts are taken whole, and copies once. An id with both labels counts
     as toxic, and null labels are ignored. Without both classes, all texts get the same score.
+
+    Labels don't say where in a text the harm is. So a first model is fitted to whole texts, and the
+    final one to the window of each text that the first finds worst.
     """
     labels = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
@@ -53,47 +63,69 @@ def fit_toxicity(
         ids_and_texts(docs)
         .join(F.broadcast(clean.union(toxic)), "doc_id")
         .dropDuplicates(["doc_id"])
-        .select(F.xxhash64("text", "toxic").alias("draw"), "toxic", "text")
-        .dropDuplicates(["draw"])
+        .select(F.xxhash64("text", "toxic").alias("draw"), "doc_id", "toxic", "text")
     )
     sample = _within_budget(materialize(drawn, "toxicity-sample"), class_bytes)
-    examples = _HashedTerms(buckets).of_sample(sample["text"].combine_chunks())
-    return FactorizationMachine.fit(examples, sample["toxic"].to_numpy(), buckets, descent)
+    texts, terms = sample["text"].combine_chunks(), _HashedTerms(buckets)
+    batches = [terms.of(texts[rows]) for rows in (slice(0), *byte_slices(texts))]
+
+    def fit(passages: Iterable[Ragged]) -> FactorizationMachine:
+        columns = [(rows.values, rows.lengths, values) for rows, values in map(_examples, passages)]
+        features, lengths, values = map(np.concatenate, zip(*columns))
+        examples = Examples(Ragged.of_lengths(features, lengths), values)
+        return FactorizationMachine.fit(examples, sample["toxic"].to_numpy(), buckets, descent)
+
+    rough = fit(batches)
+    return fit(_worst_windows(features, rough)[0] for features in batches)
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Add `score`, from 0 to 1, to every row. It depends on the text alone, and needs no shuffle.
 
-    A null or empty text gets the score of the model's bias. Repeated rows are scored each, an empty
-    table stays empty, and other columns pass through, except one that is already called `score`.
+    A null or empty text gets the score of the model's bias, and a very long one that of its worst
+    window, wherever that is. Repeated rows are scored each, an empty table stays empty, and other
+    columns pass through, except one that is already called `score`.
     """
     shared = broadcast(docs.sparkSession, (model, _HashedTerms(len(model.weights))))
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         machine, terms = shared.value
-        return [machine.predict(terms.of_batch(texts))]
+        return [_worst_windows(terms.of(texts), machine)[1]]
 
     scored = text_function(score, _SCORE, _BATCH_BYTES)(whole_text())
     return docs.withColumn("score", scored["score"])
 
 
+def _worst_windows(features: Ragged, model: FactorizationMachine) -> tuple[Ragged, np.ndarray]:
+    """For each text the features of the window that scores highest, and that score."""
+    stride = _WINDOW_FEATURES // 2
+    counts = np.maximum(-(-features.lengths // stride) - 1, 1)
+    by_text = Ragged.of_lengths(np.repeat(features.lengths, counts), counts)
+    sizes, texts = np.minimum(by_text.values, _WINDOW_FEATURES), by_text.rows()
+    starts = features.offsets[texts] + np.minimum(by_text.places() * stride, by_text.values - sizes)
+    scores = np.empty(len(starts))
+    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+        some = slice(first, first + _WINDOWS_AT_ONCE)
+        scores[some] = model.predict(_examples(features.spans(starts[some], sizes[some])))
+    worst = np.lexsort((scores, texts))[by_text.offsets[1:] - 1]
+    return features.spans(starts[worst], sizes[worst]), scores[worst]
+
+
+def _examples(passages: Ragged) -> Examples:
+    """A feature's value is the root of its share of the passage, so all passages have length 1."""
+    features, counts = passages.tally()
+    shares = counts / np.repeat(passages.lengths, features.lengths)
+    return Examples(features, np.sqrt(shares).astype(np.float32))
+
+
 class _HashedTerms:
-    """A feature's value is the root of its share of the text, so all texts have length 1."""
+    """Turns texts into their features, in the order of their words."""
 
     def __init__(self, buckets: int) -> None:
         self._buckets = buckets
 
-    def of_batch(self, texts: pa.Array) -> Examples:
-        occurrences = self._lexicon.encode(texts)
-        features, counts = occurrences.tally()
-        shares = counts / np.repeat(occurrences.lengths, features.lengths)
-        return Examples(features, np.sqrt(shares).astype(np.float32))
-
-    def of_sample(self, texts: pa.Array) -> Examples:
-        batches = [self.of_batch(texts[rows]) for rows in (slice(0), *byte_slices(texts))]
-        columns = [(features.values, features.lengths, values) for features, values in batches]
-        features, lengths, values = map(np.concatenate, zip(*columns))
-        return Examples(Ragged.of_lengths(features, lengths), values)
+    def of(self, texts: pa.Array) -> Ragged:
+        return self._lexicon.encode(texts)
 
     @cached_property
     def _lexicon(self) -> Lexicon:
@@ -109,12 +141,13 @@ class _HashedTerms:
 
 
 def _within_budget(drawn: DataFrame, class_bytes: int) -> pa.Table:
-    """Fetch, in the order of their draws, the texts of each class that still fit its budget."""
-    room, chosen = [class_bytes, class_bytes], []
-    sizes = drawn.select("draw", "toxic", F.octet_length("text")).collect()
-    for draw, label, size in sorted(sizes):
-        if size <= room[label]:
+    """Fetch, in the order of their draws, each class's distinct texts that still fit its budget."""
+    room, chosen = [class_bytes, class_bytes], {}
+    sizes = drawn.select("draw", "doc_id", "toxic", F.octet_length("text")).collect()
+    for draw, doc_id, label, size in sorted(sizes):
+        if draw not in chosen and size <= room[label]:
             room[label] -= size
-            chosen.append(draw)
-    chosen = drawn.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    return drawn.join(F.broadcast(chosen), "draw").toArrow().sort_by("draw")
+            chosen[draw] = doc_id
+    ids = pa.table({"doc_id": pa.array(chosen.values(), pa.int64())})
+    fetched = drawn.join(F.broadcast(drawn.sparkSession.createDataFrame(ids)), "doc_id")
+    return fetched.toArrow().sort_by("draw")

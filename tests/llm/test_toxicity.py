@@ -1,15 +1,19 @@
 """The insults and groups here are nonsense words, made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from xxhash import xxh32_intdigest
 
+from closebook.llm import toxicity
 from closebook.llm.factorization import Descent, Examples, FactorizationMachine
 from closebook.llm.ragged import Ragged
 from closebook.llm.toxicity import fit_toxicity, with_toxicity
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, words
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, words
 from tests.support import bag, frame, tuples
 
 QUICK = {"buckets": 2**14, "descent": Descent(steps=20)}
@@ -32,6 +36,61 @@ def test_the_score_sums_over_all_pairs_of_features():
     assert model.predict(examples) == pytest.approx(1 / (1 + np.exp([-0.3, -logit, -0.3])))
 
 
+def test_gradients_equal_finite_differences_of_the_loss():
+    chance, labels = np.random.default_rng(2), np.array([1, 0])
+    examples = Examples(Ragged.of_lists([[0, 1, 2], [3, 4]], np.uint32), chance.random(5))
+    parameters = chance.normal(size=1 + 5 + 5 * 3)
+
+    def model(flat):
+        return FactorizationMachine(flat[0], flat[1:6], flat[6:].reshape(5, 3))
+
+    def loss(flat):
+        return -np.log(np.abs(1 - labels - model(flat).predict(examples))).mean()
+
+    found = np.concatenate(list(map(np.ravel, model(parameters).gradients(examples, labels))))
+
+    nudges = np.eye(len(parameters)) * 1e-6
+    slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in nudges]
+    assert found == pytest.approx(slopes, abs=1e-6)
+
+
+def test_a_text_scores_as_the_worst_of_its_windows(spark):
+    chance = np.random.default_rng(3)
+    model = FactorizationMachine(-1, chance.normal(size=64), chance.normal(size=(64, 2)) / 3)
+    texts = [words(size, size) for size in (0, 1, 90, 100, 110, 150, 700)]
+
+    def score(window):
+        values = {key: (count / len(window)) ** 0.5 for key, count in Counter(window).items()}
+        logit = model.bias + sum(model.weights[key] * value for key, value in values.items())
+        for a, b in combinations(values, 2):
+            logit += model.vectors[a] @ model.vectors[b] * values[a] * values[b]
+        return 1 / (1 + np.exp(-logit))
+
+    def worst(text):
+        named = [name for word in text for name in [word] + [f"{word[:4]}-"] * (len(word) > 4)]
+        hashed = [xxh32_intdigest(name.encode()) % 64 for name in named]
+        inner = [hashed[start : start + 128] for start in range(0, len(hashed) - 128, 64)]
+        return max(map(score, [*inner, hashed[-128:]]))
+
+    scored = with_toxicity(documents(spark, enumerate(" ".join(t).upper() for t in texts)), model)
+
+    assert [s for (s,) in tuples(scored, "score")] == pytest.approx(list(map(worst, texts)), 1e-4)
+
+
+def test_a_toxic_passage_stays_flagged_among_thousands_of_clean_words(spark):
+    def passage(seed, insults):
+        return " ".join(words(seed, 15) + ["grubbish"] * insults + words(-seed, 15))
+
+    rows = [(n, f"{passage(n, 2 * (n % 2))} {prose(n + 0.5, n % 90)}") for n in range(400)]
+    labels = labels_of(spark, [(n, n % 2) for n in range(400)])
+    model = fit_toxicity(documents(spark, rows), labels, buckets=2**14)
+    buried = [(n, f"{prose(1, 3000)} {passage(999, n)} {prose(2, 2000)}") for n in (0, 2)]
+
+    scores = dict(tuples(with_toxicity(documents(spark, buried), model), "doc_id", "score"))
+
+    assert scores[0] < 0.3 and scores[2] > 0.7
+
+
 def test_terms_that_only_harm_together_are_learned_where_weights_alone_fail(spark):
     chance, rows, truth = random.Random(1), [], []
     for number in range(1500):
@@ -51,12 +110,17 @@ def test_terms_that_only_harm_together_are_learned_where_weights_alone_fail(spar
 
 
 def test_the_sample_keeps_to_its_bounds_and_takes_copies_once(spark, monkeypatch):
-    monkeypatch.setattr(FactorizationMachine, "fit", lambda _, labels, *rest: np.bincount(labels))
+    fit = Mock(wraps=FactorizationMachine.fit)
+    monkeypatch.setattr(toxicity, "FactorizationMachine", Mock(fit=fit))
     rows = [(number, f"text {min(number, 153):05}") for number in range(200)]
     labels = labels_of(spark, [(number, int(number >= 150)) for number in range(200)])
 
-    assert list(fit_toxicity(documents(spark, rows), labels, class_rows=60)) == [60, 4]
-    assert list(fit_toxicity(documents(spark, rows), labels, class_bytes=75)) == [7, 4]
+    def class_sizes(**bound):
+        fit_toxicity(documents(spark, rows), labels, **QUICK, **bound)
+        return list(np.bincount(fit.call_args.args[1]))
+
+    assert class_sizes(class_rows=60) == [60, 4]
+    assert class_sizes(class_bytes=75) == [7, 4]
 
 
 def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark):
