@@ -10,6 +10,9 @@ Documents are dealt by hash into pools of a fixed size, and each pool is packed
 4. A tier's sequences are grouped into steps of equal numbers of tokens, and dealt to the ranks of
    a step so that these have about equal attention costs.
 
+The sequences that fill no step in their pool are then grouped in the same way across all pools, so
+only the very last step of each tier can be short.
+
 After Yao et al., "Hierarchical Balance Packing", 2025.
 """
 
@@ -30,6 +33,7 @@ from closebook.llm.documents import ids_and_texts, one_of_each, row_key
 from closebook.llm.ragged import Ragged
 from closebook.llm.tasks import broadcast, deal_groups, record_batch
 from closebook.llm.vocabularies import load_vocabulary
+from closebook.operators.ordering import with_running_total
 from closebook.sources.scratch import materialize
 
 _PIECES = pa.schema(
@@ -87,8 +91,15 @@ def pack_documents(
     The texts are shuffled once. The result depends on the rows alone, not on their order or
     partitioning; ties go by id and text. A null or empty text is the end id alone. Repeated rows
     are each packed, spread evenly over the pools, and so are rows without an id. Other columns are
-    ignored, and an empty table gives no pieces.
+    ignored, and an empty table gives no pieces. A very long text just has many.
     """
+    return complete_steps(pack_pools(docs, vocabulary, end_id, layout), layout)
+
+
+def pack_pools(
+    docs: DataFrame, vocabulary: str, end_id: int, layout: PackingLayout = PackingLayout()
+) -> DataFrame:
+    """The pieces, with a null `step_id` and `rank` where their pool could not fill a step."""
     shared = broadcast(docs.sparkSession, load_vocabulary(vocabulary))
 
     def pack_pool(rows: pa.Table) -> pa.Table:
@@ -101,8 +112,31 @@ def pack_documents(
     return pools.applyInArrow(pack_pool, from_arrow_schema(_PIECES))
 
 
+def complete_steps(pieces: DataFrame, layout: PackingLayout = PackingLayout()) -> DataFrame:
+    """Give the sequences that `pack_pools` left over steps of their own, with ids below 0.
+
+    The pieces are stored first, so drop the columns that are not needed. Only leftovers are shuffled.
+    """
+    pieces, is_left_over = materialize(pieces, "pieces", "zstd"), F.col("step_id").isNull()
+    left_over = pieces.where(is_left_over).drop("step_id", "rank")
+    sequences = left_over.groupBy("tier", "sequence_id").agg(F.expr("-sum(length * length) AS ease"))
+    sequences = materialize(sequences.withColumn("one", F.lit(1)), "left-over-sequences")
+    place, turns = F.col("running_total") - 1, _turns(layout.ranks)
+    step = F.floor(place * F.col("tier") / (layout.ranks * layout.tiers[-1]))
+    steps = with_running_total(sequences, ["tier"], ["ease", "sequence_id"], "one").select(
+        "sequence_id",
+        (-F.shiftleft(F.col("tier").cast("long"), _POOL_SHIFT) + step).alias("step_id"),
+        F.get(F.lit(turns), (place % len(turns)).cast("int")).alias("rank"),
+    )
+    return pieces.where(~is_left_over).unionByName(left_over.join(steps, "sequence_id"))
+
+
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
-    """One row per sequence: its `ids`, padded to its tier, and the `lengths` of its pieces."""
+    """One row per sequence: its `ids`, padded to its tier, and the `lengths` of its pieces.
+
+    It takes the rows of `pack_documents`, which has no nulls or repeats in the columns used here.
+    No group exceeds the longest tier. Other columns are ignored, and no pieces give no sequences.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     return (
@@ -141,14 +175,16 @@ def _pieces(pool: int, doc_ids: pa.Array, ids: Ragged, layout: PackingLayout) ->
     sequence_ids, step_ids = count(pool << _POOL_SHIFT), count(pool << _POOL_SHIFT)
     placed = []
     for tier, sequences in _pack_tiers(ids.lengths.tolist(), layout.tiers).items():
-        for step in _balanced_steps(sequences, layout.ranks, layout.tiers[-1] // tier):
-            step_id = next(step_ids)
+        per_rank = layout.tiers[-1] // tier
+        for step in _balanced_steps(sequences, layout.ranks, per_rank):
+            step_id, is_short = next(step_ids), len(step) < layout.ranks * per_rank
             for rank, sequence in step:
                 sequence_id, offset = next(sequence_ids), 0
                 for piece in sequence:
-                    placed.append((*piece, sequence_id, offset, tier, step_id, rank))
+                    placed.append((*piece, sequence_id, offset, tier, step_id, rank, is_short))
                     offset += piece.length
-    length, document, start, *place = np.array(placed).T
+    length, document, start, *place, step_id, rank, is_short = np.array(placed).T
+    place += [pa.array(column, mask=is_short == 1) for column in (step_id, rank)]
     cut = [ids.values[first:][:size] for first, size in zip(ids.offsets[document] + start, length)]
     content = Ragged.of_lengths(np.concatenate(cut, dtype="<u4"), length).to_binary()
     columns = [doc_ids.take(document), start, length, ids.lengths[document], *place, content]
@@ -222,6 +258,10 @@ def _balanced_steps(
 ) -> Iterator[list[tuple[int, list[_Piece]]]]:
     """Steps of sequences of similar attention cost, dealt to the ranks back and forth."""
     by_cost = sorted(sequences, key=lambda pieces: -sum(piece.length**2 for piece in pieces))
-    turns = [*range(ranks), *reversed(range(ranks))]
+    turns = _turns(ranks)
     for step in batched(by_cost, ranks * per_rank):
         yield [(turns[place % len(turns)], sequence) for place, sequence in enumerate(step)]
+
+
+def _turns(ranks: int) -> list[int]:
+    return [*range(ranks), *reversed(range(ranks))]

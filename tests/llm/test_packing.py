@@ -1,10 +1,11 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from closebook.llm import tasks
-from closebook.llm.packing import PackingLayout, assemble_sequences, pack_documents
+from closebook.llm.packing import PackingLayout, assemble_sequences, pack_documents, pack_pools
 from closebook.llm.queries import WORD_VOCABULARY
 from closebook.llm.vocabularies import load_vocabulary
 from closebook.sources.scratch import materialize
@@ -68,6 +69,47 @@ def test_the_ranks_of_a_step_get_equal_tokens_and_similar_attention_costs(packed
     assert pieces.groupby("step_id").tier.nunique().max() == 1
 
 
+def test_only_the_last_step_of_a_tier_is_short_however_many_pools_there_are(spark):
+    layout = PackingLayout(SMALL.tiers, ranks=3, pool_bytes=20_000)
+
+    pieces = pack_documents(documents(spark, ROWS), WORD_VOCABULARY, END, layout).toPandas()
+
+    assert (pieces.sequence_id // 2**32).nunique() > 20
+    for tier, own in pieces.groupby("tier"):
+        loads = own.groupby(["step_id", "rank"]).sequence_id.nunique().unstack(fill_value=0)
+        assert loads.values.sum() == own.sequence_id.nunique()
+        assert (loads != 512 // tier).any(axis=1).sum() <= 1
+
+
+def plainly_packed(lengths, tiers):
+    """The lengths of each sequence's pieces, by searching a list for every gap."""
+    waiting = [min(tiers[-1], size - at) for size in lengths for at in range(0, size, tiers[-1])]
+    sequences = []
+    while waiting:
+        tier = gap = min(tier for tier in tiers if tier >= max(waiting))
+        pieces = []
+        while gap and waiting:
+            fitting = [size for size in waiting if size <= gap]
+            closing = [max(pair) for pair in combinations([0, *fitting], 2) if sum(pair) == gap]
+            chosen = max((closing if pieces else []) or fitting or [min(waiting)])
+            waiting.remove(chosen)
+            waiting += [chosen - gap] * (chosen > gap)
+            pieces.append(min(chosen, gap))
+            gap -= pieces[-1]
+        sequences.append((tier, *pieces))
+    return Counter(sequences)
+
+
+def test_a_pool_is_packed_as_a_plain_search_would_pack_it(spark):
+    rows, whole = ROWS[:300], load_vocabulary(WORD_VOCABULARY).encode_whole
+
+    pieces = pack_pools(documents(spark, rows), WORD_VOCABULARY, END, PackingLayout(SMALL.tiers))
+
+    by_sequence = pieces.toPandas().sort_values("offset").groupby(["sequence_id", "tier"])
+    found = Counter((tier, *own.length) for (_, tier), own in by_sequence)
+    assert found == plainly_packed([len(whole(text)) + 1 for _, text in rows], SMALL.tiers)
+
+
 def test_a_gap_is_filled_from_a_shorter_tier_or_else_by_a_cut(spark):
     docs = documents(spark, [(size, "a " * (size - 1)) for size in (11, 6, 5, 4)])
 
