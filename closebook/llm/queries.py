@@ -11,7 +11,7 @@ from closebook.llm.language_model import score_documents
 from closebook.llm.main_text import extract_main_text
 from closebook.llm.minhash import Similarity
 from closebook.llm.near_duplicates import group_near_duplicates
-from closebook.llm.packing import pack_documents
+from closebook.llm.packing import complete_steps, pack_pools
 from closebook.llm.quality import judge_quality
 from closebook.llm.token_counts import with_token_counts
 from closebook.llm.token_files import read_token_files, write_token_files
@@ -22,6 +22,7 @@ from closebook.llm.url_rules import (
     SiteRule,
     judge_urls,
     mine_url_rules,
+    url_tokens,
     with_site_verdicts,
 )
 from closebook.operators.joins import skew_safe_join
@@ -36,24 +37,26 @@ SITE_RULES = (
     SiteRule(BLOCK, "example.com", "/de/"),
     SiteRule(ALLOW, "org", "/fr/"),
 )
+# Words that give away gambling, pharmacy, adult, advertising and link-farm hosts.
+SPAM_WORDS = "bets betting casino poker slots pills viagra adult porn xxx ads spam warez".split()
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of `docs` in sequences of up to 4,096 tokens, with their ids and a checksum."""
-    pieces = pack_documents(docs, WORD_VOCABULARY, end_id=2)
-    return pieces.select(
+def packed_pieces(docs: DataFrame, with_ids: bool = True) -> DataFrame:
+    """The pieces of `docs` in sequences of up to 4,096 tokens, with a checksum of their ids."""
+    pieces = pack_pools(docs, WORD_VOCABULARY, end_id=2).select(
         *["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"],
         *["sequence_id", "offset", "tier", "step_id", "rank", "ids"],
     )
+    return complete_steps(pieces if with_ids else pieces.drop("ids"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return packed_pieces(read_table(spark, folder, "documents")).drop("ids")
+    return packed_pieces(read_table(spark, folder, "documents"), with_ids=False)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,22 +125,31 @@ def token_file_index(spark: SparkSession, folder: str, target: str | None = None
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page, by the site rules or else by rules mined from labelled pages.
+def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page, by the site rules or else by rules mined from labelled URLs.
 
-    A page is labelled by the site rule that fits it. Failing that, if its path ends in the number
-    of a labelled document, it is unwanted when that document is toxic or of low quality.
+    `labelled` has a `url` and a boolean `unwanted`. By default, `weak_url_labels` stands in for it.
+    """
+    pages = read_table(spark, folder, "pages")
+    if labelled is None:
+        labelled = weak_url_labels(pages, read_table(spark, folder, "labels"))
+    return judge_urls(pages, SITE_RULES, mine_url_rules(labelled))
+
+
+def weak_url_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labels for the pages that no site rule decides.
+
+    A page is unwanted if its host has one of `SPAM_WORDS`, or if its path ends in the number of a
+    document that is labelled as toxic or of low quality. All others count as wanted.
     """
-    pages = read_table(spark, folder, "pages").select("page_id", "url")
     number = F.regexp_extract("path", r"/([0-9]+)(\.html|/)?$", 1).try_cast("long")
-    listed = with_site_verdicts(pages, SITE_RULES).withColumn("doc_id", number)
-    labels = read_table(spark, folder, "labels").select(
+    undecided = with_site_verdicts(pages.select("url"), SITE_RULES).where(F.col("rule").isNull())
+    labels = labels.select(
         F.col("doc_id").cast("long"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
     )
-    labelled = skew_safe_join(listed, labels, "doc_id", "left").select(
-        "url", F.coalesce(F.col("verdict") == BLOCK, "bad").alias("unwanted")
-    )
-    return judge_urls(pages, SITE_RULES, mine_url_rules(labelled))
+    is_spam = F.arrays_overlap(url_tokens(), F.lit([f"host:{word}" for word in SPAM_WORDS]))
+    labelled = skew_safe_join(undecided.withColumn("doc_id", number), labels, "doc_id", "left")
+    return labelled.select("url", (is_spam | F.col("bad").eqNullSafe(True)).alias("unwanted"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

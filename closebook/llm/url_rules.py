@@ -1,28 +1,24 @@
 """URL filters: a curated list of sites first, then association rules mined from labelled URLs.
 
-FP-growth finds the combinations of tokens that are frequent among unwanted URLs. Those with enough
-support and confidence over all labelled URLs become rules, and URLs meet them through an inverted
-index that lists each rule under its rarest token.
-
-Every token of every URL counts. Tokens that occur in exactly the same URLs, like the words of one
-long path, are mined as one and told apart again in the finished rules.
+Every token of every URL counts. URLs meet the mined rules through an inverted index that lists each
+rule under its rarest token.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.documents import whole_text
-from closebook.operators.joins import anti_join, skew_safe_join
+from closebook.llm.url_mining import MinedRules, Mining, mine_rules
+from closebook.operators.joins import skew_safe_join
 from closebook.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)([^#]*)"
+_TOKEN = r"(?:[0-9]++\.){3}[0-9]++|\p{L}+|\p{N}+"
 
 
 @dataclass(frozen=True)
@@ -34,26 +30,6 @@ class SiteRule:
     path: str
 
 
-@dataclass(frozen=True)
-class Mining:
-    """What a rule of up to `rule_tokens` tokens must reach.
-
-    It must fit `min_support` of the unwanted URLs, and `min_urls` of them at least. FP-growth lists
-    every subset of a basket, so a long one is handed over in parts of `rule_tokens` runs of
-    `run_tokens` tokens. That sets the cost only; the rules are the same for any `run_tokens`.
-    """
-
-    min_support: float = 0.01
-    min_urls: int = 10
-    min_confidence: float = 0.85
-    rule_tokens: int = 3
-    run_tokens: int = 3
-
-    def __post_init__(self) -> None:
-        if min(self.min_urls, self.rule_tokens, self.run_tokens) < 1:
-            raise ValueError("min_urls, rule_tokens and run_tokens must be positive")
-
-
 def with_site_verdicts(pages: DataFrame, sites: Sequence[SiteRule]) -> DataFrame:
     """Add the `url`'s `host` and `path`, the longest `rule` that fits, and its `verdict`, or null.
 
@@ -74,60 +50,32 @@ def with_site_verdicts(pages: DataFrame, sites: Sequence[SiteRule]) -> DataFrame
     ).withColumns({"rule": best[0], "verdict": best[1]})
 
 
-def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
+def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> MinedRules:
     """Rules from a table of `url` and boolean `unwanted`.
 
-    Returns their `tokens`, the `anchor` to index them by, `support` in unwanted URLs, and
-    `confidence`. A rule that only adds tokens to another one is left out. Repeated rows count once
-    and rows without a label not at all; without unwanted URLs there are no rules.
+    Repeated rows count once and rows without a label not at all; without unwanted URLs there are no
+    rules. Don't label URLs by the site rules: what these say of one site would be learned for all.
     """
     urls = labelled.select("url", F.col("unwanted").cast("boolean")).dropna().distinct()
-    urls = materialize(urls.withColumn("url_tokens", _url_tokens()), "labelled-urls")
-    least = max(ceil(urls.where("unwanted").count() * mining.min_support), mining.min_urls)
-    support, total = F.count_if("unwanted").alias("support"), F.count("*").alias("total")
-    confidence = (F.count_if("unwanted") / F.count("*")).alias("confidence")
-
-    occurrences = urls.select(
-        F.xxhash64("url", "unwanted"), "unwanted", F.explode("url_tokens")
-    ).toDF("url", "unwanted", "token")
-    frequent = occurrences.groupBy("token").agg(support, total, F.bit_xor("url").alias("cover"))
-    frequent = materialize(frequent.where(F.col("support") >= least), "frequent-tokens")
-    leaders = frequent.groupBy("cover", "total").agg(F.min("token").alias("token"))
-    combinations = _frequent_combinations(occurrences.where("unwanted"), leaders, least, mining)
-    candidates = (
-        combinations.withColumn("token", F.explode("tokens"))
-        .join(leaders, "token")
-        .groupBy("tokens")
-        .agg(F.min(F.struct("total", "token"))["token"].alias("anchor"))
-    )
-    rules = (
-        _matches(urls, materialize(candidates, "url-candidates"))
-        .groupBy("tokens", "anchor")
-        .agg(support, confidence)
-        .where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence))
-    )
-    rules = materialize(rules, "confident-rules")
-    implied = _matches(rules.select(F.col("tokens").alias("url_tokens")), rules).where(
-        F.size("url_tokens") > F.size("tokens")
-    )
-    minimal = anti_join(rules, implied.select(F.col("url_tokens").alias("tokens")), "tokens")
-    return materialize(_spelled_out(minimal, leaders, frequent, mining), "url-rules")
+    examples = urls.select(F.xxhash64("url", "unwanted"), "unwanted", url_tokens())
+    return mine_rules(materialize(examples.toDF("url", "unwanted", "url_tokens"), "urls"), mining)
 
 
-def judge_urls(pages: DataFrame, sites: Sequence[SiteRule], mined: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, sites: Sequence[SiteRule], mined: MinedRules) -> DataFrame:
     """Per row `page_id`, `host`, `path`, `rule`, `verdict`, `mined_rule` and its `confidence`.
 
     A site's rule decides if one fits. Otherwise a URL is blocked if it has all the tokens of a rule
     in `mined`, which comes from `mine_url_rules`. The most confident such rule is named, and of
     equal ones the last in alphabetical order.
 
-    Null and malformed URLs have no tokens and are allowed. Repeated rows and rows without an id
-    are judged each, other columns are ignored, and an empty table gives an empty result.
+    Null and malformed URLs have no tokens and are allowed, and very long ones count in full.
+    Repeated rows and rows without an id are judged each, other columns are ignored, and an empty
+    table gives an empty result.
     """
     urls = pages.select("page_id", whole_text("url").alias("url"))
     described = F.struct("confidence", F.array_join("tokens", " ").alias("mined_rule"))
     matched = (
-        _matches(urls.withColumn("url_tokens", _url_tokens()), mined)
+        mined.matches(urls.withColumn("url_tokens", url_tokens()))
         .groupBy("url")
         .agg(F.max(described).alias("best"))
     )
@@ -138,73 +86,15 @@ def judge_urls(pages: DataFrame, sites: Sequence[SiteRule], mined: DataFrame) ->
     )
 
 
-def _url_part(number: int) -> Column:
-    return F.regexp_extract(whole_text("url"), _HOST_AND_PATH, number)
-
-
-def _url_tokens() -> Column:
-    """The distinct runs of letters, each marked with where it stands, as in "host:casino"."""
+def url_tokens() -> Column:
+    """The `url`'s distinct runs of letters, runs of digits and IP addresses, as in "host:casino"."""
 
     def tokens(number: int, place: str) -> Column:
-        words = F.regexp_extract_all(F.lower(_url_part(number)), F.lit(r"\p{L}+"), 0)
+        words = F.regexp_extract_all(F.lower(_url_part(number)), F.lit(_TOKEN), 0)
         return F.transform(words, lambda word: F.concat(F.lit(f"{place}:"), word))
 
     return F.array_distinct(F.concat(tokens(1, "host"), tokens(2, "path"), tokens(3, "query")))
 
 
-def _frequent_combinations(
-    occurrences: DataFrame, leaders: DataFrame, least: int, mining: Mining
-) -> DataFrame:
-    """All combinations that `least` URLs have, and some that only several parts of fewer do."""
-    baskets = (
-        skew_safe_join(occurrences, leaders, "token")
-        .groupBy("url")
-        .agg(F.sort_array(F.collect_set("token")).alias("whole"))
-    )
-    baskets = materialize(_in_parts(baskets, mining), "url-baskets")
-    growth = FPGrowth(
-        minSupport=(least - 0.5) / max(baskets.count(), least),
-        numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= mining.rule_tokens)
-    return itemsets.select(F.sort_array("items").alias("tokens"))
-
-
-def _in_parts(baskets: DataFrame, mining: Mining) -> DataFrame:
-    """The `items` of every choice of `rule_tokens` runs, so any rule's tokens meet in some part.
-
-    A basket that has no more runs than that is its own only part.
-    """
-    runs = F.greatest(F.ceil(F.size("whole") / mining.run_tokens), F.lit(mining.rule_tokens))
-    run = F.slice("whole", F.col("run") * mining.run_tokens + 1, mining.run_tokens)
-    parts = baskets.withColumns({"run": F.lit(-1), "items": F.array().cast("array<string>")})
-    for to_choose in range(mining.rule_tokens, 0, -1):
-        later = F.sequence(F.col("run") + 1, (runs - to_choose).cast("int"))
-        parts = parts.withColumn("run", F.explode(later))
-        parts = parts.withColumn("items", F.concat("items", run))
-    return parts.select("items")
-
-
-def _spelled_out(
-    rules: DataFrame, leaders: DataFrame, frequent: DataFrame, mining: Mining
-) -> DataFrame:
-    """Each rule with, for each of its tokens, any token that occurs in the same URLs."""
-    peers = leaders.withColumnRenamed("token", "leader").join(frequent, ["cover", "total"])
-    peers = peers.select("leader", "token")
-    anchor = F.when(F.col("leader") == F.col("anchor"), F.col("token")).otherwise(F.col("anchor"))
-    rules = rules.withColumn("spelled", F.array().cast("array<string>"))
-    for place in range(mining.rule_tokens):
-        rules = rules.withColumn("leader", F.get("tokens", place))
-        rules = (
-            skew_safe_join(rules, peers, "leader", "left")
-            .withColumns({"spelled": F.array_append("spelled", F.col("token")), "anchor": anchor})
-            .drop("leader", "token")
-        )
-    return rules.withColumn("tokens", F.sort_array(F.array_compact("spelled"))).drop("spelled")
-
-
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each URL with every rule whose tokens it has. Spark broadcasts the index if it is small."""
-    by_token = urls.withColumn("anchor", F.explode_outer("url_tokens"))
-    has_all = F.size(F.array_except("tokens", "url_tokens")) == 0
-    return skew_safe_join(by_token, rules, "anchor").where(has_all)
+def _url_part(number: int) -> Column:
+    return F.regexp_extract(whole_text("url"), _HOST_AND_PATH, number)

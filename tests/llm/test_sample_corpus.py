@@ -99,7 +99,8 @@ def test_language_model_scores_match_their_sql(spark, folder):
     pd.testing.assert_frame_equal(scores, expected, check_dtype=False, rtol=1e-9)
 
 
-def test_mined_rules_decide_only_where_no_site_rule_fits(spark, folder):
+def test_mined_rules_decide_only_where_no_site_rule_fits(spark, test_data):
+    folder = str(test_data / "sf0.1")
     judged = by_id(queries.url_verdicts(spark, folder))
     verdicts = {site.host + site.path: site.verdict for site in queries.SITE_RULES}
     listed, others = judged[judged.rule.notna()], judged[judged.rule.isna()]
@@ -108,6 +109,8 @@ def test_mined_rules_decide_only_where_no_site_rule_fits(spark, folder):
     assert list(listed.verdict) == list(listed.rule.map(verdicts))
     assert list(others.verdict == "block") == list(others.mined_rule.notna())
     assert set(others.verdict) == {"allow", "block"}
+    is_spam = others.host.str.contains("|".join(queries.SPAM_WORDS))
+    assert list(others.verdict == "block") == list(is_spam)
 
 
 def test_exactly_the_documents_with_a_benchmark_item_are_marked(spark, folder, texts):

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from closebook.llm.queries import SITE_RULES
-from closebook.llm.url_rules import Mining, judge_urls, mine_url_rules
+from closebook.llm.url_mining import Mining
+from closebook.llm.url_rules import judge_urls, mine_url_rules
 from tests.llm.corpus import CLASHING, WORDS
 from tests.support import bag, frame, tuples
 
@@ -38,7 +39,7 @@ def labelled(spark, rows):
 def brute_force_rules(examples):
     seen, bad = Counter(), Counter()
     for _, unwanted, tokens in examples:
-        subsets = [frozenset(c) for size in (1, 2, 3) for c in combinations(tokens, size)]
+        subsets = [frozenset(c) for size in range(len(tokens)) for c in combinations(tokens, size + 1)]
         seen.update(subsets)
         bad.update(subsets * unwanted)
     good = [rule for rule in bad if bad[rule] >= 10 and bad[rule] / seen[rule] >= 0.85]
@@ -46,7 +47,13 @@ def brute_force_rules(examples):
 
 
 def by_tokens(mined):
-    return {frozenset(t): rest for t, *rest in tuples(mined, "tokens", "support", "confidence")}
+    """The rules, with every choice of one token from each of their classes."""
+    classes = tuples(mined.classes)
+    return {
+        frozenset(choice): counts
+        for leaders, *counts in tuples(mined.rules, "tokens", "support", "confidence")
+        for choice in product(*([t for t, of in classes if of == leader] for leader in leaders))
+    }
 
 
 def test_the_longest_fitting_site_rule_decides_for_every_odd_row(spark):
@@ -78,19 +85,20 @@ def test_mined_rules_equal_the_brute_force_ones_and_hold_for_new_urls(spark):
     assert bag(judged.where("verdict = 'block'"), "page_id") == {(0,): 1, (3,): 1}
 
 
-@pytest.mark.parametrize("run_tokens", [1, 3])
-def test_long_urls_lose_no_rule_even_of_tokens_that_always_come_together(spark, run_tokens):
+@pytest.mark.parametrize("basket_tokens", [1, 7, 20])
+def test_long_urls_lose_no_rule_even_of_tokens_that_always_come_together(spark, basket_tokens):
     chance, examples = random.Random(2), []
     for number in range(300):
-        path = chance.sample(WORDS[:20], 13) + ["free", "prize"] * (number % 2)
+        path = chance.sample(WORDS[:11], chance.randint(5, 9)) + ["free", "prize"] * (number % 2)
         unwanted = {"ta", "ver", "prize"} <= set(path) or chance.random() < 0.2
         tokens = {"host:x", *(f"path:{word}" for word in path)}
         examples.append((f"http://x/{'/'.join(path)}/{number}", unwanted, tokens))
     rows = labelled(spark, [example[:2] for example in examples])
 
-    mined = mine_url_rules(rows, Mining(run_tokens=run_tokens))
+    mined = mine_url_rules(rows, Mining(basket_tokens=basket_tokens))
 
     assert by_tokens(mined) == brute_force_rules(examples)
+    assert max(map(len, by_tokens(mined))) > 4
     fresh = ["http://y/ta/ver/free", "http://y/ta/ver/prize", "http://y/free/prize"]
     judged = judge_urls(pages(spark, enumerate(fresh)), [], mined)
     assert bag(judged.where("verdict = 'block'"), "page_id") == {(0,): 1, (1,): 1}
@@ -102,6 +110,37 @@ def test_a_frequent_url_with_very_many_tokens_is_mined_and_matched_whole(spark):
 
     mined = mine_url_rules(labelled(spark, rows), Mining(min_urls=5))
 
-    assert tuples(mined, "tokens", "support") == [(["path:spam"], 20)]
+    assert tuples(mined.rules, "tokens", "support") == [(["path:spam"], 20)]
     judged = judge_urls(pages(spark, [(1, f"http://y/{long_path * 20}/spam")]), [], mined)
     assert tuples(judged, "verdict", "mined_rule") == [("block", "path:spam")]
+
+
+def test_a_pattern_of_four_tokens_and_a_numeric_host_are_learned(spark):
+    paths = ["/".join(some) for size in (3, 4) for some in combinations(["a", "b", "c", "77"], size)]
+    rows = [(f"http://x/{path}?{n}", len(path) == 8) for n, path in enumerate(paths * 12, 1000)]
+    rows += [(f"http://203.0.113.{7 + n % 2}/{n}", n % 2 == 0) for n in range(24)]
+
+    mined = mine_url_rules(labelled(spark, rows))
+
+    pattern = frozenset({"path:a", "path:b", "path:c", "path:77"})
+    assert by_tokens(mined) == {pattern: [12, 1], frozenset({"host:203.0.113.7"}): [12, 1]}
+
+
+def test_a_pattern_of_three_long_paths_is_one_rule(spark):
+    paths = ["/".join(WORDS[first : first + 40]) for first in (0, 40, 80)]
+    urls = ["/".join(parts) for parts in product(*(("", path) for path in paths))]
+    rows = [(f"http://x/{url}?{n}", url == urls[-1]) for n, url in enumerate(urls * 20)]
+
+    mined = mine_url_rules(labelled(spark, rows))
+
+    assert tuples(mined.rules, F.size("tokens"), "support") == [(3, 20)]
+    assert mined.classes.count() == 120
+
+
+def test_a_template_of_many_harmless_tokens_is_not_mined_beyond_its_first_rules(spark):
+    template = [(f"http://x/{'/'.join(WORDS[:40])}?{n}", True) for n in range(20)]
+    harmless = [(f"http://x/{word}?{n}", False) for n, word in enumerate(WORDS[:40] * 9, 20)]
+
+    mined = mine_url_rules(labelled(spark, template + harmless))
+
+    assert bag(mined.rules, F.size("tokens")) == {(2,): 40 * 39 // 2}
