@@ -4,6 +4,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. Its result is written to the shared folder, and the next stage reads it from there.
+
+All stages take texts whole, however long, and accept null ids and an empty table. All but the last
+return the columns that they were given, whatever their names.
 """
 
 import argparse
@@ -20,27 +23,47 @@ from closebook.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive texts, and those that tokenise unlike their language."""
+    """Drop short and repetitive texts, and those that tokenise unlike their language.
+
+    Null and empty texts are too short, and a text right on a limit stays. A null `lang` is a language
+    of its own. Repeated rows are judged each, but count once towards their language's bands.
+    """
     return drop_low_quality(docs, PIECE_VOCABULARY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its runs of five words."""
+    """Keep one document of each group that shares 80% of its runs of five words.
+
+    It is the one with the smallest id, and of rows equal in id and text one stays. Null and empty
+    texts, and rows without an id, belong to no group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, exactly or slightly edited."""
+    """Drop the documents that hold a benchmark item, exactly or slightly edited.
+
+    A copy with exactly a fifth of its words edited still counts. Null and empty texts stay, repeated
+    rows stay or go together, and an empty benchmark drops nothing.
+    """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and their linked parts, and bring `n_chars` up to date where it exists."""
+    """Mask credentials and their linked parts, and bring `n_chars` up to date where it exists.
+
+    Every row stays, and repeated ones are masked each. Null and empty texts are left as they are.
+    Spans that overlap or touch share one mask.
+    """
     return redact_credentials(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack; one row for each piece of a sequence, with its ids."""
+    """Tokenise and pack; one row for each piece of a sequence, with its ids.
+
+    A null or empty text is its end id alone, and a long one is cut into several pieces. Repeated rows
+    are packed each, ties go by id and text, and other columns are left out.
+    """
     return packed_pieces(docs)
 
 
