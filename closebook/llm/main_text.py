@@ -9,6 +9,7 @@ text in links and in elements that the page itself marks as menus, adverts or co
 count towards a ratio, and the regions are finally fitted to the element that holds most of them.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -21,8 +22,16 @@ from closebook.llm.html_lines import HEADINGS, LAYOUT, Block, Page, read_page
 from closebook.llm.tasks import text_function
 
 _EXTRACTED = pa.schema({"text": pa.string(), "n_lines": pa.int64(), "n_kept_lines": pa.int64()})
+# How much text counts towards its element's claim if it lies outside the content regions.
+_SPARSE_FACTOR = 0.25
 # How much more a region counts if its element also holds the page's title.
-_TITLE_FACTOR = 3
+_TITLE_FACTOR = 5
+# Headings that announce what is not the article, in English, German, Spanish and French.
+_APPENDED = re.compile(
+    r"[\W\d]*(?:(?:readers?'? )?comments?|responses|replies|leave a (?:comment|reply)"
+    r"|related(?: articles| links| posts| stories)?|kommentare?|comentarios?|commentaires?)[\W\d]*",
+    re.IGNORECASE,
+)
 _LISTS = frozenset(("dl", "ol", "ul"))
 
 
@@ -75,7 +84,7 @@ def article_lines(page: Page, extraction: Extraction = Extraction()) -> list[str
         return []
     counts = [(len(text), links, tags, block.in_content) for text, links, tags, block in page.lines]
     chars, link_chars, tags, in_content = np.array(counts).T
-    usable = ~_covered(page, _furniture(page, chars - link_chars))
+    usable = ~_covered(page, _furniture(page, chars - link_chars)) & ~_appended(page)
     weights = (chars - link_chars) * usable.astype(float)
     if weights @ in_content:
         weights[in_content == 0] *= extraction.outside_weight
@@ -87,7 +96,8 @@ def article_lines(page: Page, extraction: Extraction = Extraction()) -> list[str
     threshold = content_threshold(smoothed[weights > 0])
     in_region = (smoothed >= threshold) & (weights > 0)
 
-    first, end = _article_range(page, weights * in_region, in_region & (ratios >= threshold))
+    content = np.where(in_region, weights, weights * _SPARSE_FACTOR)
+    first, end = _article_range(page, content, in_region & (ratios >= threshold))
     menus = _menus(page, first, end, link_chars - extraction.max_link_share * chars, weights)
     kept = np.flatnonzero((usable & ~_covered(page, menus))[first:end]) + first
     return [page.lines[number].text for number in kept]
@@ -124,6 +134,17 @@ def _furniture(page: Page, own_chars: np.ndarray) -> list[Block]:
     return [block for block in page.blocks if block.is_furniture and not wraps_page(block)]
 
 
+def _appended(page: Page) -> np.ndarray:
+    """Whether each line stands under a heading such as "3 comments"."""
+    marked, end, level = np.zeros(len(page.lines), bool), 0, ""
+    for number, (text, _, _, block) in enumerate(page.lines):
+        if block.tag in HEADINGS and (number >= end or block.tag <= level):
+            announces = block.tag != "h1" and _APPENDED.fullmatch(text)
+            end, level = block.parent.end if announces else 0, block.tag
+        marked[number] = number < end
+    return marked
+
+
 def _article_range(page: Page, content: np.ndarray, is_dense: np.ndarray) -> tuple[int, int]:
     """The lines of the box with most `content`, and of the boxes that continue it."""
     boxes = _boxes(page)
@@ -147,16 +168,18 @@ def _article_range(page: Page, content: np.ndarray, is_dense: np.ndarray) -> tup
     parts = {best} | ({outer} & titled - {body})
     for box in set(homes) - {body, best}:
         is_alike = (boxes[box.parent], box.tag, box.classes) == (outer, best.tag, best.classes)
-        if is_alike or boxes[box.parent] is best:
-            if box in with_dense or box.tag == "section" or (is_alike and box.classes):
-                parts.add(box)
+        is_section = box.tag == "section" or page.lines[box.first].block.tag == "h2"
+        if is_alike and (is_section or box.classes or (box in with_dense and best not in titled)):
+            parts.add(box)
+        elif boxes[box.parent] is best and (is_section or box in with_dense):
+            parts.add(box)
     lines = [number for number, home in enumerate(homes) if home in parts]
     follows_title = lines[0] > 0 and page.lines[lines[0] - 1].block.tag == "h1"
     return lines[0] - follows_title, lines[-1] + 1
 
 
 def _loose_range(page: Page, homes: list[Block], is_dense: np.ndarray) -> tuple[int, int]:
-    """For an article without a box: its dense lines, and the like lines and headings next to them."""
+    """For an article without a box: its dense lines, and like lines and headings beside them."""
     dense = np.flatnonzero(is_dense).tolist()
     dense = [number for number in dense if homes[number] is page.blocks[0]] or dense
     kinds = [(line.block.parent, line.block.tag, line.block.classes) for line in page.lines]

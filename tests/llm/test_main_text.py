@@ -33,10 +33,13 @@ LAYOUTS = {
         <div class=x4><h1>{title}</h1>{opening}<div class=x5><h3>More</h3>{menu}</div>{rest}</div>
         <div class=x6>{menu}<p>{advert}</p></div></div><div class=x7>{comments}</div>
         <div class=x8>{legal}</div>""",
-    "table": """<form><table><tr><td colspan=2>{site}<tr><td>{menu}<td><h1>{title}</h1>{opening}{rest}
-        <td>{advert}<tr><td>{legal}</table></form>""",
+    "table": """<form><table><tr><td colspan=2>{site}<tr><td>{menu}<td><h1>{title}</h1>
+        {opening}{rest}<td>{advert}<tr><td>{legal}</table></form>""",
     "sections": """<div>{menu}</div><div><h1>{title}</h1><div class=part>{opening}</div>
         <div class=part>{rest}</div></div><div>{legal}</div>""",
+    "bare": """<div>{menu}</div><div><p>{notice}</p></div><div><h1>{title}</h1>{opening}{rest}</div>
+        <div>{remarks}</div><div><p>{legal}</p></div>""",
+    "headed": """{menu}<div><h2>{title}</h2>{opening}{rest}<h3>9 Comments</h3>{remarks}</div>""",
     "flat": """{menu}<div>{advert}</div><h1>{title}</h1>{opening}{rest}<div>{legal}</div>""",
 }
 
@@ -59,6 +62,7 @@ def made_up_page(layout, seed):
         rest="".join(f"<p>{paragraph}" for paragraph in paragraphs[1:]) + "</p>",
         menu=f"<ul>{''.join(f'<li><a href=/{n}>{text(1, 3)}</a>' for n in range(6))}</ul>",
         comments="".join(f"<div><b>{text(1, 2)}</b><p>{text(5, 60)}</p></div>" for _ in range(5)),
+        remarks="".join(f"<p>{text(20, 90)}</p>" for _ in range(5)),
         **{name: text(4, 10) for name in ("site", "notice", "advert", "legal")},
     )
     head = "<head><title>T</title><style>p{}</style><script>x = '<p>no</p>'</script></head>"
@@ -103,7 +107,7 @@ def test_lines_count_their_tags_and_links():
     [
         ("<p>a &amp;lt; b&nbsp;&#x1F3D7;&eacute; \n\t c</p>", "a &lt; b 🏗é c"),
         ("<article>un<b>bro</b>ken<br>next<!-- not this --><p>last", "unbroken next last"),
-        ("<article><p>See <a href=x>this long title of a link</a>", "See this long title of a link"),
+        ("<article><p>See <a href=x>a link's long title</a>", "See a link's long title"),
         ("<article><p>a<table><tr><td>1<td><a href=x>2</a></table><ol><li>b</ol>", "a 1 2 b"),
         ("<p>shown<span hidden>no</span><i style='DISPLAY: none'>no</i> too", "shown too"),
         ("no markup, and 1 < 2", "no markup, and 1 < 2"),
