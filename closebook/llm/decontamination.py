@@ -67,9 +67,9 @@ def find_leaks(
     """The `row` key of each document with each `item_id` in it, its `edits` and its `item_words`.
 
     `edits` is the fewest that make the whole item occur anywhere in the whole text, however long
-    either is. `benchmark` has an `item_id` and a `text`. Every item with a word is searched for; use
-    `item_words` to set aside those that are short enough to occur by chance. Items with equal texts
-    are each reported, and those that share an id, or lack one, as the closest of them.
+    either is. `benchmark` has an `item_id` and a `text`. Every item with a word is searched for;
+    use `item_words` to set aside those that are short enough to occur by chance. Items with equal
+    texts are each reported, and those that share an id, or lack one, as the closest of them.
     """
     hasher = broadcast(docs.sparkSession, TermHasher())
     listed = materialize(_hashed_items(benchmark, hasher), "benchmark-items")
@@ -103,9 +103,9 @@ def mark_leaks(
     """Per row `doc_id`, `contaminated`, `n_items`, and the closest item as `find_leaks` gives it.
 
     Of items that are equally close, the longest is named, and of those the smallest id. A null or
-    empty text is clean, and so is every text if the benchmark is empty. A very long text is searched
-    whole. Repeated rows and rows without an id are marked each, other columns are ignored, and an
-    empty table gives an empty result.
+    empty text is clean, and so is every text if the benchmark is empty. A very long text is
+    searched whole. Repeated rows and rows without an id are marked each, other columns are ignored,
+    and an empty table gives an empty result.
     """
     closest = F.min(F.struct("edits", -F.col("item_words"), "item_id", "item_words"))
     found = (
@@ -187,7 +187,7 @@ def _suspects(docs: DataFrame, scheme: KeyScheme, filed: KeyFilter, hasher: Broa
 
 
 def _confirmed(suspects: DataFrame, hasher: Broadcast, edit_percent: int) -> DataFrame:
-    """The `row` of each text with those of its `candidates` that it holds, as `item` and `edits`."""
+    """Each text's `row` with those of its `candidates` that it holds, as `item` and `edits`."""
 
     def distances(texts: pa.Array, candidates: pa.Array) -> pa.Array:
         found = []

@@ -80,7 +80,7 @@ class FactorizationMachine:
         return model
 
     def gradients(self, examples: Examples, labels: np.ndarray) -> tuple:
-        """The mean loss's slope in the bias, and by occurrence of a feature in weight and vector."""
+        """The mean loss's slopes in the bias, and in weight and vector for each row's features."""
         predicted, terms, sums = self._forward(examples)
         errors = ((predicted - labels) / len(labels)).astype(np.float32)
         rows = examples.features.rows()

@@ -1,9 +1,9 @@
 """What a task does to find edited copies of items in a batch of texts.
 
 An edit spoils no more runs of q words than q. So every copy has, close together, a known number of
-its item's runs (Jokinen and Ukkonen, 1991). That bound loses no copy, and is used twice: windows are
-embedded only where a copy of some item could be, and an item's distance is computed only where a
-copy of that item could be.
+its item's runs (Jokinen and Ukkonen, 1991). That bound loses no copy, and is used twice: windows
+are embedded only where a copy of some item could be, and an item's distance is computed only where
+a copy of that item could be.
 """
 
 from collections.abc import Iterable, Mapping

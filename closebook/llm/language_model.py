@@ -1,13 +1,14 @@
 """Stupid-backoff scores (Brants et al., "Large language models in machine translation", 2007).
 
 There is no model to load. For each order, the documents are exploded into rows of n-gram hashes.
-Spark aggregates these to a count table, partitioned by hash, and joins it back to the exploded rows.
-The counts then return to their documents and are summed to scores. No n-gram is pruned. The
+Spark aggregates these to a count table, partitioned by hash, and joins it back to the exploded
+rows. The counts then return to their documents and are summed to scores. No n-gram is pruned. The
 commonest one has a single row for every few megabytes of text, and its join can be split as well.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -65,8 +66,9 @@ def score_documents(
         return deal_groups(rows, "chunk", chunk_count + 1).groupBy("chunk")
 
     with releasing_shuffles(docs.sparkSession):
-        joined = [_totals(chunks, 1, 0, 1)]
-        joined += [_totals(chunks, n, k, passes) for n in range(2, order + 1) for k in range(passes)]
+        joined = [_totals(chunks, order=1, share=0, shares=1)]
+        for length, share in product(range(2, order + 1), range(passes)):
+            joined.append(_totals(chunks, length, share, passes))
 
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
         return ngram_chunks.score_chunk(chunk.to_pylist()[0], counts, corpus_words, order, backoff)

@@ -232,9 +232,8 @@ def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
     mates = members.withColumn("tile", _draw() % F.col("tiles")).alias("mate")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     pivots = members.where("is_pivot").withColumn("tile", every_tile).alias("pivot")
-    left, right = (
-        F.array_min(F.array_intersect(f"pivot.{side}", f"mate.{side}")) for side in ("lefts", "rights")
-    )
+    left = F.array_min(F.array_intersect("pivot.lefts", "mate.lefts"))
+    right = F.array_min(F.array_intersect("pivot.rights", "mate.rights"))
     # Signatures compress so well that Spark might take far too many for few enough to broadcast.
     return (
         pivots.hint("merge")
@@ -261,7 +260,7 @@ def _differing_bits() -> Column:
 
 
 def _differing_wide_bits() -> Column:
-    """A sketch of twice the other's size is folded. Null unless both have one that can be compared."""
+    """A sketch of twice the other's size is folded. Null if they cannot be compared."""
     one, other = F.col("pivot.wide_parity"), F.col("mate.wide_parity")
     size = F.least(F.size(one), F.size(other))
 

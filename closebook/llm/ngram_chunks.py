@@ -1,8 +1,8 @@
 """The per-task steps of stupid-backoff scoring: exploding texts, and adding up their scores.
 
 A *chunk* is a few megabytes of documents, as word hashes. It explodes into one row for each of its
-distinct n-grams, with their count. An n-gram's `place` is the chunk's number followed by its position
-among those rows, so the n-gram itself need not travel back with its total.
+distinct n-grams, with their count. An n-gram's `place` is the chunk's number followed by its
+position among those rows, so the n-gram itself need not travel back with its total.
 """
 
 import numpy as np
@@ -109,7 +109,8 @@ def _in_own_document(ngram: np.ndarray, documents: np.ndarray) -> np.ndarray:
 
 def _words(chunk: dict) -> Ragged:
     codes = _unpacked(chunk["codes"], chunk["n_words"], np.int32)
-    return Ragged.of_lengths(np.frombuffer(chunk["word_hashes"], np.uint64)[codes], chunk["lengths"])
+    hashes = np.frombuffer(chunk["word_hashes"], np.uint64)
+    return Ragged.of_lengths(hashes[codes], chunk["lengths"])
 
 
 def _packed(numbers: np.ndarray) -> bytes:

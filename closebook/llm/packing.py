@@ -115,11 +115,13 @@ def pack_pools(
 def complete_steps(pieces: DataFrame, layout: PackingLayout = PackingLayout()) -> DataFrame:
     """Give the sequences that `pack_pools` left over steps of their own, with ids below 0.
 
-    The pieces are stored first, so drop the columns that are not needed. Only leftovers are shuffled.
+    The pieces are stored first, so drop the columns that are not needed. Only leftovers are
+    shuffled.
     """
     pieces, is_left_over = materialize(pieces, "pieces", "zstd"), F.col("step_id").isNull()
     left_over = pieces.where(is_left_over).drop("step_id", "rank")
-    sequences = left_over.groupBy("tier", "sequence_id").agg(F.expr("-sum(length * length) AS ease"))
+    ease = -F.sum(F.col("length") * F.col("length"))
+    sequences = left_over.groupBy("tier", "sequence_id").agg(ease.alias("ease"))
     sequences = materialize(sequences.withColumn("one", F.lit(1)), "left-over-sequences")
     place, turns = F.col("running_total") - 1, _turns(layout.ranks)
     step = F.floor(place * F.col("tier") / (layout.ranks * layout.tiers[-1]))

@@ -57,9 +57,9 @@ def summarise_runs(found: DataFrame) -> DataFrame:
     """One narrow row for each row of `find_periodic_runs`, for reports and for comparing corpora.
 
     It has `n_runs`; the `start`, `length` and `period` of the longest run, with its number of
-    periods in thousandths as `exponent_milli`; and the SHA-256 of the runs, one "start,length,period"
-    a line, and of the collapsed text. Of equally long runs the first counts. Without a run, the four
-    columns that describe it are null.
+    periods in thousandths as `exponent_milli`; and the SHA-256 of the runs, one
+    "start,length,period" a line, and of the collapsed text. Of equally long runs the first counts.
+    Without a run, the four columns that describe it are null.
     """
 
     def as_line(run: Column) -> Column:

@@ -22,7 +22,6 @@ from closebook.sources.scratch import materialize
 
 _GROUP = ["lang", "script"]
 _FERTILITY = ["chars_per_token", "fallback_share", "token_entropy"]
-_LIMITS = ["min_chars_per_token", "max_chars_per_token", "max_fallback_share", "min_token_entropy"]
 _BATCH_BYTES = 2**21
 
 
@@ -30,8 +29,8 @@ _BATCH_BYTES = 2**21
 class QualityRules:
     """The base limits, and how far a text may lie from the medians of its language and script.
 
-    `min_letter_share` of the characters in words must be letters. A language and script get bands of
-    their own from `min_group_texts` distinct texts on.
+    `min_letter_share` of the characters in words must be letters. A language and script get bands
+    of their own from `min_group_texts` distinct texts on.
     """
 
     min_words: int = 50
@@ -148,7 +147,10 @@ def _judged(measured: DataFrame, rules: QualityRules, bands: DataFrame | None) -
 
 def _limits(groups: DataFrame, bands: DataFrame) -> DataFrame:
     """For each group its own limits, or those that it borrows."""
-    widest = F.struct([(F.min if name[:3] == "min" else F.max)(name).alias(name) for name in _LIMITS])
+    widest = F.struct(
+        *(F.min(name).alias(name) for name in ("min_chars_per_token", "min_token_entropy")),
+        *(F.max(name).alias(name) for name in ("max_chars_per_token", "max_fallback_share")),
+    )
     sources = {
         "own": (bands, _GROUP),
         "of_script": (bands, ["script"]),

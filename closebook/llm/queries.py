@@ -159,7 +159,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's form and cuts for infilling, with digests of the result and its restoration."""
+    """Each document's form and cuts for infilling, and digests of the result and its inverse."""
     stored = materialize(frame_documents(read_table(spark, folder, "documents")), "frames", "none")
     return fill_in_middle(stored).select(
         *["doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"],

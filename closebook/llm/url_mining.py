@@ -2,10 +2,11 @@
 
 FP-growth finds the combinations that are frequent among unwanted URLs. Those with enough support
 and confidence over all labelled URLs become rules, unless a part of them is a rule already. Nothing
-but support and confidence limits a rule's length. Three things keep the work down, and lose no rule:
+but support and confidence limits a rule's length. Three things keep the work down, and lose no
+rule:
 
 - Tokens that occur in exactly the same URLs, like the words of one long path, form one class.
-- A class that is a rule by itself, or that every URL has, is in no longer rule and leaves the baskets.
+- A class that is a rule by itself, or that every URL has, leaves the baskets.
 - FP-growth lists all frequent subsets, which for long baskets are countless. So their combinations
   are grown one token at a time instead, and only while they are not yet rules.
 """
@@ -31,8 +32,8 @@ _SCORED = ["tokens", "anchor", "support", "total"]
 class Mining:
     """A rule must fit `min_support` of the unwanted URLs, and `min_urls` of them at least.
 
-    Baskets of more than `basket_tokens` classes count as long. That sets the cost only; the rules are
-    the same for any value. `rule_tokens` is for those who want short rules only.
+    Baskets of more than `basket_tokens` classes count as long. That sets the cost only; the rules
+    are the same for any value. `rule_tokens` is for those who want short rules only.
     """
 
     min_support: float = 0.01
@@ -85,7 +86,8 @@ def mine_rules(examples: DataFrame, mining: Mining) -> MinedRules:
 
     scored = [singles]
     if short_count:
-        scored.append(_scored(_frequent_combinations(short, leaders, share, mining), baskets, least))
+        combinations = _frequent_combinations(short, leaders, share, mining)
+        scored.append(_scored(combinations, baskets, least))
     if long_count:
         scored += _grown(singles.where(may_grow), long, share * long_count, baskets, least, mining)
     confident = reduce(DataFrame.union, scored).where(mining.is_confident)
@@ -97,7 +99,7 @@ def mine_rules(examples: DataFrame, mining: Mining) -> MinedRules:
 
 
 def _frequent_classes(examples: DataFrame, least: int) -> DataFrame:
-    """Each frequent `token` with its counts, and the first of those in the same URLs as `leader`."""
+    """Each frequent `token` with its counts, and as `leader` the first one in the same URLs."""
     cover = ["cover", "support", "total"]
     frequent = (
         examples.select("url", "unwanted", F.explode("url_tokens").alias("token"))

@@ -87,7 +87,7 @@ def judge_urls(pages: DataFrame, sites: Sequence[SiteRule], mined: MinedRules) -
 
 
 def url_tokens() -> Column:
-    """The `url`'s distinct runs of letters, runs of digits and IP addresses, as in "host:casino"."""
+    """The `url`'s distinct words, numbers and IP addresses, each marked as in "host:casino"."""
 
     def tokens(number: int, place: str) -> Column:
         words = F.regexp_extract_all(F.lower(_url_part(number)), F.lit(_TOKEN), 0)

@@ -89,8 +89,8 @@ def linked_spans(text, reach):
 
 def test_linked_spans_equal_those_of_trying_all_pairs(spark):
     chance = random.Random(2)
-    pieces = ["user=ann", "pwd=hunter2", "host: db.test", "db://ann:pw@db.test", ACCESS, OPAQUE, HEX]
-    pieces += ["\n\n", "\n[next]\n", "\n", "é🏗", "-" * 12, "-" * 19, "-" * 45]
+    pieces = ["user=ann", "pwd=hunter2", "host: db.test", "db://ann:pw@db.test", ACCESS, OPAQUE]
+    pieces += [HEX, "\n\n", "\n[next]\n", "\n", "é🏗", "-" * 12, "-" * 19, "-" * 45]
     texts = [" ".join(chance.choices(pieces, k=chance.randrange(16))) for _ in range(500)]
 
     assert spans_of(spark, texts, reach=20) == [linked_spans(text, 20) for text in texts]

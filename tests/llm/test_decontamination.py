@@ -149,7 +149,8 @@ def test_short_unspaced_and_repeated_items(spark):
 
     found = {(1, 2, 0), (2, 4, 1), (2, 5, 1), (2, None, 1)}
     assert bag(leaks, "row.doc_id", "item_id", "edits") == dict.fromkeys(found, 1)
-    assert bag(drop_leaks(docs, benchmark(spark, items), min_words=3), "doc_id").keys() == {(0,), (1,)}
+    kept = drop_leaks(docs, benchmark(spark, items), min_words=3)
+    assert bag(kept, "doc_id") == {(0,): 1, (1,): 1}
 
 
 def test_the_executors_build_the_filter_that_one_task_would(spark):

@@ -39,7 +39,8 @@ def labelled(spark, rows):
 def brute_force_rules(examples):
     seen, bad = Counter(), Counter()
     for _, unwanted, tokens in examples:
-        subsets = [frozenset(c) for size in range(len(tokens)) for c in combinations(tokens, size + 1)]
+        sizes = range(1, len(tokens) + 1)
+        subsets = [frozenset(some) for size in sizes for some in combinations(tokens, size)]
         seen.update(subsets)
         bad.update(subsets * unwanted)
     good = [rule for rule in bad if bad[rule] >= 10 and bad[rule] / seen[rule] >= 0.85]
@@ -116,7 +117,7 @@ def test_a_frequent_url_with_very_many_tokens_is_mined_and_matched_whole(spark):
 
 
 def test_a_pattern_of_four_tokens_and_a_numeric_host_are_learned(spark):
-    paths = ["/".join(some) for size in (3, 4) for some in combinations(["a", "b", "c", "77"], size)]
+    paths = ["/".join(some) for n in (3, 4) for some in combinations(["a", "b", "c", "77"], n)]
     rows = [(f"http://x/{path}?{n}", len(path) == 8) for n, path in enumerate(paths * 12, 1000)]
     rows += [(f"http://203.0.113.{7 + n % 2}/{n}", n % 2 == 0) for n in range(24)]
 
