@@ -25,8 +25,9 @@ from closebook.sources.scratch import materialize
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive texts, and those that tokenise unlike their language.
 
-    Null and empty texts are too short, and a text right on a limit stays. A null `lang` is a language
-    of its own. Repeated rows are judged each, but count once towards their language's bands.
+    Null and empty texts are too short, and a text right on a limit stays. A null `lang` is a
+    language of its own. Repeated rows are judged each, but count once towards their language's
+    bands.
     """
     return drop_low_quality(docs, PIECE_VOCABULARY)
 
@@ -43,8 +44,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, exactly or slightly edited.
 
-    A copy with exactly a fifth of its words edited still counts. Null and empty texts stay, repeated
-    rows stay or go together, and an empty benchmark drops nothing.
+    A copy with exactly a fifth of its words edited still counts. Null and empty texts stay,
+    repeated rows stay or go together, and an empty benchmark drops nothing.
     """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -61,8 +62,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack; one row for each piece of a sequence, with its ids.
 
-    A null or empty text is its end id alone, and a long one is cut into several pieces. Repeated rows
-    are packed each, ties go by id and text, and other columns are left out.
+    A null or empty text is its end id alone, and a long one is cut into several pieces. Repeated
+    rows are packed each, ties go by id and text, and other columns are left out.
     """
     return packed_pieces(docs)
 
