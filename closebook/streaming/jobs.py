@@ -4,20 +4,45 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from closebook.sources import schemas
 from closebook.sources.changes import ChangeTable
-from closebook.sources.schemas import SCHEMAS
+from closebook.sources.schemas import MISSING_COLUMN, SCHEMAS, Fault
 from closebook.sources.scratch import cached
 from closebook.sources.versioned import VersionedTable
 
+# For each type, an arbitrary value that no real row has.
+_TELLTALES = {
+    schemas.ID: "-7046029254386353131",
+    schemas.FLAG: "-1640531527",
+    schemas.TEXT: "missing column 9e3779b97f4a7c15",
+    schemas.TIME: "6180-03-03 09:08:07.498948",
+    schemas.MONEY: "-161803398874989.4848",
+    schemas.RATE: "-161803.398875",
+}
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream with the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that land in `folder`, as a stream with the declared schema of `table`.
+
+    A batch fails if one of its files lacks a column that the job uses, and is tried again on the
+    next run. Files cannot be checked before they land, so the reader fills a missing column with a
+    telltale value in place of nulls.
+    """
+    marked, columns = StructType(), []
+    for field in SCHEMAS[table]:
+        telltale = f"CAST('{_TELLTALES[field.dataType]}' AS {field.dataType.simpleString()})"
+        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": telltale})
+        failure = F.raise_error(f"{Fault(table, MISSING_COLUMN, field.name)} in a file in {folder}")
+        value = F.col(field.name)
+        columns.append(F.when(value == F.expr(telltale), failure).otherwise(value))
+    reader = spark.readStream.schema(marked).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(columns).toDF(*marked.names)
 
 
 @dataclass(frozen=True)

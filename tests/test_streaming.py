@@ -44,6 +44,19 @@ def run_until_stopped(job, publication):
         job.catch_up()
 
 
+@pytest.mark.parametrize("column", ["subcontract_id", "created_at", "amount"])
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, tmp_path, target, column):
+    feed = Feed(spark, tmp_path, "statements")
+    lacking = arrow_table([claim(1, 10)], SCHEMAS["statements"]).drop_columns(column)
+    pq.write_table(lacking, tmp_path / "statements" / "lacking.parquet")
+    job = streaming.follow_monthly_billing(feed.stream, target)
+
+    with pytest.raises(StreamingQueryException, match=f"statements.{column} is missing"):
+        job.catch_up()
+
+    assert job.result().isEmpty()
+
+
 def test_accruals_appear_as_their_payables_arrive(spark, books, tmp_path, target):
     folder = worked_example(books).write()
     documents, feed = books.rows["ap_documents"], Feed(spark, tmp_path, "ap_documents")
