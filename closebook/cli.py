@@ -94,7 +94,8 @@ def _check(arguments: argparse.Namespace) -> None:
 
 def _compare(arguments: argparse.Namespace) -> None:
     """Save what changed since an earlier extract, and show the statements that it concerns most."""
-    changes = compare_extracts(build_session(), arguments.earlier, arguments.source, arguments.target)
+    spark = build_session()
+    changes = compare_extracts(spark, arguments.earlier, arguments.source, arguments.target)
     most_first = (changes["added_rows"] + changes["removed_rows"]).desc()
     changes.orderBy(most_first, "table_name", "statement_id").show(arguments.rows, truncate=False)
 

@@ -1,7 +1,7 @@
 """Differences between tables as multisets: whole rows are compared, nulls are equal, copies count.
 
-Changes are held as distinct rows with a signed number of `COPIES`, so a row that was added a billion
-times is stored, shuffled and joined once.
+Changes are held as distinct rows with a signed number of `COPIES`, so a row that was added a
+billion times is stored, shuffled and joined once.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -48,7 +48,8 @@ def key_bounds(rows: DataFrame, *keys: str) -> list[Column]:
     """For each id column, a filter from its lowest to its highest value in `rows`.
 
     Ids are usually handed out in time order, so those of one month span a narrow range and a scan
-    skips the files and row groups outside it. The bounds are found when the query runs, in one pass.
+    skips the files and row groups outside it. The bounds are found when the query runs, in one
+    pass.
     """
     extremes = rows.selectExpr(f"array({', '.join(f'min({k}), max({k})' for k in keys)}) AS ends")
     # Spark would merge subqueries that pick columns of one row, and then hand none of them to a

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import code, payable_folio
-from closebook.operators.joins import look_up, with_all_partners
+from closebook.operators.joins import look_up, semi_join, with_all_partners
 from closebook.operators.multisets import COPIES, row_changes, with_changes
 from closebook.operators.pruning import BloomFilter
+from closebook.params import DEFAULTS, CloseParams
+from closebook.reports.accruals import ELIGIBLE_COLUMNS, accrual_rows
 from closebook.sources.bundles import Bundle
 from closebook.sources.extracts import Extracts, Source, open_extracts
-from closebook.sources.scratch import scratch_folder
+from closebook.sources.scratch import materialize, scratch_folder
 
 UNDATED_TABLES = ("ap_documents", "statement_lines", "line_allocations", "status_history")
 _COUNTS = ("added_rows", "removed_rows")
@@ -49,11 +51,41 @@ def saved_changes(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 
 def apply_changes(spark: SparkSession, earlier: Source, target: str) -> Extracts:
-    """The `earlier` extract with its undated tables brought up to date by the changes at `target`."""
+    """The `earlier` extract, with the changes saved at `target` applied to its undated tables."""
     earlier, changes = open_extracts(spark, earlier), saved_changes(spark, target)
     return earlier.replace(**{t: with_changes(earlier[t], changes[t]) for t in UNDATED_TABLES})
 
 
+def restated_accruals(
+    spark: SparkSession,
+    earlier: Source,
+    newer: Source,
+    params: CloseParams = DEFAULTS,
+    target: str | None = None,
+) -> DataFrame:
+    """List the accruals that changes to the undated tables have added or withdrawn.
+
+    Rows are those of `eligible_allocations`, with a `change` of "added" or "withdrawn". Statements,
+    invoices and contracts are taken from the newer extract throughout. The rules are applied again
+    only to the statements that `compare_extracts` names, whose changes are saved at `target`.
+    """
+    earlier, newer = open_extracts(spark, earlier), open_extracts(spark, newer)
+    concerned = compare_extracts(spark, earlier, newer, target)
+    statements = materialize(semi_join(newer.statements, concerned, "statement_id"), "revisited")
+    after = newer.replace(statements=statements)
+    before = after.replace(**{table: earlier[table] for table in UNDATED_TABLES})
+    added, withdrawn = (
+        accrual_rows(tables, params, ELIGIBLE_COLUMNS).withColumn("change", F.lit(change))
+        for tables, change in ((after, "added"), (before, "withdrawn"))
+    )
+    return (
+        added.union(withdrawn)
+        .groupBy(*ELIGIBLE_COLUMNS)
+        .agg(F.when(F.count("*") == 1, F.min("change")).alias("change"))
+        .where(F.col("change").isNotNull())
+    )
+
+
 def changes_by_statement(changes: Mapping[str, DataFrame], newer: Extracts) -> DataFrame:
     """Per `table_name` and `statement_id`, the `added_rows` and `removed_rows`.
 
@@ -73,7 +105,8 @@ def changes_by_statement(changes: Mapping[str, DataFrame], newer: Extracts) -> D
 
 def _billed_statements(folios: DataFrame, tables: Extracts) -> DataFrame:
     """The distinct pairs of `folio` and `statement_id`, for these folios and few others."""
-    invoices = BloomFilter(folios, "folio").sift(tables.invoices.select("invoice_id", code("folio")))
+    invoices = tables.invoices.select("invoice_id", code("folio"))
+    invoices = BloomFilter(folios, "folio").sift(invoices)
     statements = BloomFilter(invoices, "invoice_id").sift(tables.statements)
     pairs = look_up(invoices.distinct(), statements, "invoice_id", ["statement_id"])
     return pairs.select("folio", "statement_id").distinct()

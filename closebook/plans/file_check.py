@@ -39,8 +39,8 @@ def check_extract_files(
     """Judge every file of an extract, save the findings, and return them summed up by batch.
 
     A batch is a folder within a table, such as `batch=201912`, and is called by what follows the
-    equals sign. Files outside such a folder make up the batch "all". Its `verdict` is the gravest of
-    its files' faults, with the `column_name` concerned. Only a batch that is "sound" has a
+    equals sign. Files outside such a folder make up the batch "all". Its `verdict` is the gravest
+    of its files' faults, with the `column_name` concerned. Only a batch that is "sound" has a
     `row_count`, and a `null_count` of the cells in its declared columns.
 
     Two results are published together at `target`: `files`, with every file and its counts, and
@@ -55,7 +55,7 @@ def check_extract_files(
 
 
 def saved_faults(spark: SparkSession, target: str) -> DataFrame:
-    """What the last check at `target` found: each faulty `path` with a `description` of its fault."""
+    """What the last check at `target` found: each faulty `path`, with a `description`."""
     return Bundle(spark, target).read("faults")
 
 
@@ -85,8 +85,8 @@ def batch_verdicts(files: DataFrame) -> DataFrame:
 
 def _judge_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Per file its `faults` and counts. A table without any file counts as one unreadable file."""
-    unreadable = _described([Fault(table, UNREADABLE)])[0]
-    unreadable = F.array(F.struct(*(F.lit(v).cast("string").alias(n) for n, v in unreadable.items())))
+    (fault,) = _described([Fault(table, UNREADABLE)])
+    unreadable = F.array(F.struct([F.lit(fault[f]).cast("string").alias(f) for f in _FAULT_FIELDS]))
     path = table_path(folder, table)
     try:
         stored = StoredTable(spark, table, path)
@@ -120,7 +120,7 @@ def _with_faults(stored: StoredTable) -> DataFrame:
 
 
 def _counts(stored: StoredTable) -> DataFrame:
-    """Per file the rows that its footer promises, and the rows and nulls that can really be read."""
+    """Per file the rows that its footer promises, and the rows and nulls that can be read."""
     declared = SCHEMAS[stored.table]
     reader = stored.spark.read.schema(declared).option("ignoreCorruptFiles", True)
     rows = reader.option("parquet.page.verify-checksum.enabled", True).parquet(stored.path)

@@ -207,10 +207,14 @@ def accrue(
     # The statuses are a short, fixed list. In one partition, its copies go without a shuffle.
     statuses = rules.listed_statuses(tables, params.accrual_statuses).coalesce(1)
     subcontracts = reporting_subcontracts(tables, params, columns, params.legal_name)
-    linked = {"status_id": statuses, "invoice_id": invoices, "subcontract_id": subcontracts}
-    linked = {key: cut_down(rows, key, [*columns, "invoice_period"]) for key, rows in linked.items()}
     centers = rules.charged_centers(tables, params)
     if "cost_center" not in columns:
-        centers = cut_down(centers, "statement_id", ())
-    rows = star_join(statements, linked | {"statement_id": centers})
-    return rows.where(rules.invoiced_in_another_month()).selectExpr(*columns).distinct()
+        centers = cut_down(centers, "statement_id", columns)
+    linked = {
+        "status_id": cut_down(statuses, "status_id", columns),
+        "invoice_id": cut_down(invoices, "invoice_id", [*columns, "invoice_period"]),
+        "subcontract_id": cut_down(subcontracts, "subcontract_id", columns),
+        "statement_id": centers,
+    }
+    rows = star_join(statements, linked).where(rules.invoiced_in_another_month())
+    return rows.selectExpr(*columns).distinct()

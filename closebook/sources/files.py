@@ -32,7 +32,7 @@ _LAYOUTS_AT_ONCE = 16
 
 @dataclass(frozen=True)
 class Layout:
-    """Files that store the same columns in the same way. `schema` is None if they are unreadable."""
+    """Files that store the same columns in the same way. Unreadable ones have no `schema`."""
 
     key: str
     first_file: str
@@ -147,7 +147,7 @@ def _file_schema(spark: SparkSession, uri: str) -> StructType:
 
 
 def _layout_finder() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that reads footers. It is self-contained, so executors need not have this package."""
+    """The task that reads footers. It is self-contained, so executors don't need this package."""
 
     def connect(scheme: str, authority: str) -> tuple[FileSystem | None, str]:
         try:

@@ -4,13 +4,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from closebook import Extracts, SchemaError
+from closebook import Extracts, SchemaError, reports
 from closebook.cli import main
 from closebook.operators.multisets import row_changes, with_changes
 from closebook.plans.extract_changes import (
     UNDATED_TABLES,
     apply_changes,
     compare_extracts,
+    restated_accruals,
     saved_changes,
 )
 from tests.books import APPROVED, worked_example
@@ -100,6 +101,23 @@ def test_changes_are_counted_under_the_statements_they_concern(spark, books, tar
     assert all(bag(updated[table]) == bag(expected[table]) for table in UNDATED_TABLES)
 
 
+def test_restated_accruals_are_the_difference_of_two_whole_runs(spark, test_data):
+    tables = Extracts.from_folder(spark, str(test_data / "sf0.01"))
+
+    def lacking_some_rows(seed):
+        kept = F.expr(f"pmod(xxhash64({seed}, *), 12) > 0")
+        return tables.replace(**{table: tables[table].where(kept) for table in UNDATED_TABLES})
+
+    earlier, newer = lacking_some_rows(1), lacking_some_rows(2)
+
+    restated = restated_accruals(spark, earlier, newer)
+
+    before, after = (bag(reports.eligible_allocations(spark, side)) for side in (earlier, newer))
+    added = [(*row, "added") for row in after - before]
+    withdrawn = [(*row, "withdrawn") for row in before - after]
+    assert added and withdrawn and bag(restated) == Counter(added + withdrawn)
+
+
 def test_an_extract_has_no_changes_against_itself_and_none_against_a_faulty_one(
     spark, books, target, tmp_path
 ):

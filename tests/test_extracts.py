@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,10 +14,10 @@ from closebook.sources.catalog import (
     default_namespace,
     temporary_namespaces,
 )
-from closebook.sources.procurement import load_procurement
+from closebook.sources.procurement import load_procurement, loaded_statement_links
 from closebook.sources.scratch import materialize, scratch_folder, staged
 from tests.books import worked_example
-from tests.support import bag, frame, tuples
+from tests.support import assert_result, bag, frame, tuples
 
 
 def test_check_names_every_fault(spark, tmp_path):
@@ -65,6 +66,23 @@ def test_two_lists_and_text_dates_load_into_tables_that_give_the_same_reports(sp
         load_procurement(units, entities, undatable, f"{target}-again")
 
 
+def test_loaded_statements_are_listed_once_for_each_distinct_link(spark, books):
+    books.subcontract(1, buyer_tax_id="B1 ")
+    books.subcontract(2, org_id=9)
+    books.add("org_units", org_id=101, tax_id="B1", legal_name="Buyer Uno S.A.")
+    for _ in range(2):
+        books.statement(1, approved_at="2019-12-11 23:59:59")
+    books.statement(2, subcontract_id=3, invoice_id=None, created_at=None)
+    days = date(2019, 12, 10), date(2019, 12, 11), date(2020, 1, 2)
+
+    assert_result(
+        loaded_statement_links(Extracts.from_folder(spark, books.write())),
+        "statement_id long, created_date date, approved_date date, issued_date date,"
+        "project_code string, legal_name string",
+        [(1, *days, "P1", "Buyer One S.A."), (1, *days, "P1", "Buyer Uno S.A."), (2, *[None] * 5)],
+    )
+
+
 def test_reports_run_on_catalog_tables_which_are_forgotten_afterwards(spark, books):
     folder = worked_example(books).write()
     files, namespaces = sorted(Path(folder).iterdir()), spark.catalog.listDatabases()

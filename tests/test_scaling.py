@@ -146,7 +146,7 @@ def test_a_hot_subcontract_is_split_in_the_accrual_join(as_if_large, spark, test
 
     accruals.toArrow()
 
-    assert re.search(r"Join\(skew=true\) \[\S+ subcontract_id", physical_plan(accruals))
+    assert re.search(r"Join\(skew=true\) \[hash\(subcontract_id", physical_plan(accruals))
 
 
 def test_a_monthly_close_pushes_its_filters_into_the_scans(spark, test_data):
@@ -180,7 +180,7 @@ def test_the_reports_force_no_broadcast_but_of_a_bloom_filter(as_if_large, spark
     for report in (reports.accrual_detail, reports.ledger_accruals, reports.open_retentions):
         plan = physical_plan(report(spark, str(test_data / "sf0.001")))
         joins_by_broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
-        assert all(re.search(r"\[_address#\d+L\], LeftSemi", line) for line in joins_by_broadcast)
+        assert all("], [_bloom_address#" in line for line in joins_by_broadcast)
         assert plan.count("BroadcastExchange") == len(joins_by_broadcast) <= 3
 
 
