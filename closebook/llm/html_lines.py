@@ -53,6 +53,11 @@ _FURNITURE_NAMES = frozenset(
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names like "has-sidebar" and "post-header" mention furniture without being any.
+_MENTION = re.compile(
+    r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+|(?:article|entry|post|story)[-_]*header",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Two things on which the parser raises: endless decimal references, and unknown marked sections.
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
@@ -124,7 +129,7 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS or tag in _BREAKS:
             self._end_line()
         self._tags += not self._hiding
-        if tag in _VOID:
+        if tag in _VOID or (tag == "a" and "href" not in values):
             return
         if tag in _BLOCKS:
             self._block.has_blocks = True
@@ -183,7 +188,8 @@ def _is_hidden(values: dict[str, str]) -> bool:
 
 def _new_block(tag: str, values: dict[str, str], parent: Block, first: int) -> Block:
     role, classes = values.get("role", "").lower(), values.get("class", "")
-    names = set(map(str.lower, _NAME.findall(f"{classes} {values.get('id', '')}")))
+    identifiers = _MENTION.sub("", f"{classes} {values.get('id', '')}")
+    names = set(map(str.lower, _NAME.findall(identifiers)))
     is_main = "main" in (tag, role)
     is_article = "article" in (tag, role) or values.get("itemprop") == "articleBody"
     is_page_header = (tag == "header" or "header" in names) and not parent.in_content

@@ -110,6 +110,8 @@ def test_lines_count_their_tags_and_links():
         ("<article><p>See <a href=x>a link's long title</a>", "See a link's long title"),
         ("<article><p>a<table><tr><td>1<td><a href=x>2</a></table><ol><li>b</ol>", "a 1 2 b"),
         ("<p>shown<span hidden>no</span><i style='DISPLAY: none'>no</i> too", "shown too"),
+        ("<a name=top><p>an anchor is no link", "an anchor is no link"),
+        ("<div class='page no-ads'><div class=post-header>Title</div><p>text", "Title text"),
         ("no markup, and 1 < 2", "no markup, and 1 < 2"),
         ("<nav><a href=x>Home</a></nav><footer>All rights reserved</footer>", ""),
         ("<ul><li><a href=x>only</a><li><a href=y>links</a></ul>", ""),
