@@ -38,8 +38,8 @@ def check_extract_files(
 ) -> DataFrame:
     """Judge every file of an extract, save the findings, and return them summed up by batch.
 
-    A batch is a folder within a table, such as `batch=201912`, and is called by what follows the
-    equals sign. Files outside such a folder make up the batch "all". Its `verdict` is the gravest
+    A batch is a folder within a table, such as `201912` or `batch=201912`, and is called
+    "201912". Files outside such a folder make up the batch "all". Its `verdict` is the gravest
     of its files' faults, with the `column_name` concerned. Only a batch that is "sound" has a
     `row_count`, and a `null_count` of the cells in its declared columns.
 
@@ -121,11 +121,10 @@ def _with_faults(stored: StoredTable) -> DataFrame:
 
 def _counts(stored: StoredTable) -> DataFrame:
     """Per file the rows that its footer promises, and the rows and nulls that can be read."""
-    declared = SCHEMAS[stored.table]
-    reader = stored.spark.read.schema(declared).option("ignoreCorruptFiles", True)
+    reader = stored.reader().option("ignoreCorruptFiles", True)
     rows = reader.option("parquet.page.verify-checksum.enabled", True).parquet(stored.path)
     by_file = rows.groupBy(F.col("_metadata.file_path").alias("path"))
-    nulls = sum(F.count("*") - F.count(name) for name in declared.names)
+    nulls = sum(F.count("*") - F.count(name) for name in SCHEMAS[stored.table].names)
     read = by_file.agg(F.count("*").alias("row_count"), nulls.alias("null_count"))
     promised = by_file.agg(F.count("*").alias("promised_rows"))
     return promised.join(read, "path", "left").withColumn("path", _plain_path("path"))

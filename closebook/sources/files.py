@@ -21,7 +21,7 @@ import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,23 +44,34 @@ class Layout:
 class StoredTable:
     """A source table's Parquet file, or its folder with the files that were there on opening.
 
+    Files count at any depth. A declared column may also be supplied by folders that are named
+    `<column>=<value>`.
+
     Attributes:
-        layouts: In the order of their first files. A declared column may also be supplied by
-            folders that are named `<column>=<value>`.
+        layouts: In the order of their first files.
     """
 
     def __init__(self, spark: SparkSession, table: str, path: str) -> None:
         """List and inspect the files. Raises SchemaError only if there are none."""
         self.spark, self.table, self.path = spark, table, path
+        self._by_folder: set[str] = set()
         try:
-            self._rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+            self._rows = self.reader().parquet(path)
         except AnalysisException as error:
             raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error
         self._files = self._rows.inputFiles()
         if not self._files:
             raise SchemaError(f"{table} has no files")
+        self._by_folder = set.intersection(*map(self._folder_columns, self._files))
+        if table != "ledger":
+            self._by_folder &= set(SCHEMAS[table].names)
         self.layouts = self._layouts()
 
+    def reader(self) -> DataFrameReader:
+        """A reader of the declared columns that takes in every file, sound or not."""
+        reader = self.spark.read.schema(SCHEMAS[self.table])
+        return reader.option("recursiveFileLookup", not self._by_folder)
+
     def files(self) -> DataFrame:
         """The `path` of every file, as a URI, and the key of its `layout`."""
         paths = self.spark.createDataFrame(pa.table({"path": self._files}))
@@ -75,16 +86,17 @@ class StoredTable:
         """
         if complaints := self._complaints():
             raise SchemaError("; ".join(complaints))
-        declared = SCHEMAS[self.table]
-        if self.table == "ledger":
-            fields = {}
-            for layout in self.layouts:
-                fields |= {f.name.lower(): f for f in layout.schema if f.name.lower() not in fields}
-            stored = StructType(list(fields.values()))
-            if stored.names != declared.names:
-                return self.spark.read.schema(stored).parquet(self.path)
-        is_partitioned = self.table != "ledger" and self._folder_columns(self._files[0])
-        return self._rows.select(declared.names) if is_partitioned else self._rows
+        wanted = self._all_columns() if self.table == "ledger" else SCHEMAS[self.table]
+        if wanted.names == SCHEMAS[self.table].names and not self._by_folder:
+            return self._rows
+        rows = self.reader().schema(wanted).parquet(self.path)
+        return rows if self.table == "ledger" else rows.select(wanted.names)
+
+    def _all_columns(self) -> StructType:
+        fields = {}
+        for layout in self.layouts:
+            fields |= {f.name.lower(): f for f in layout.schema if f.name.lower() not in fields}
+        return StructType(list(fields.values()))
 
     def _layouts(self) -> list[Layout]:
         if len(self._files) == 1:
@@ -99,7 +111,7 @@ class StoredTable:
             stored = _file_schema(self.spark, first_file)
         except (Py4JJavaError, PySparkException):
             return Layout(key, first_file, file_count, None, [Fault(self.table, UNREADABLE)])
-        by_folder = self._folder_columns(first_file) - {name.lower() for name in stored.names}
+        by_folder = self._by_folder - {name.lower() for name in stored.names}
         stored = StructType([*stored, *(f for f in SCHEMAS[self.table] if f.name in by_folder)])
         return Layout(key, first_file, file_count, stored, schema_faults(self.table, stored))
 
