@@ -43,7 +43,7 @@ def find_periodic_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
     first period, and `n_dropped` counts the others.
 
     A null or empty text has no runs and collapses to "". A very long text is searched whole, in one
-    task, which needs about 200 bytes a word. Repeated rows and rows without an id are searched
+    task, which needs about 130 bytes a word. Repeated rows and rows without an id are searched
     each, other columns are left out, and an empty table gives no rows. Nothing is shuffled.
     """
     if min_words < 2:

@@ -1,5 +1,7 @@
 """The operators with their production settings, and the pipeline, on the sample tables."""
 
+import html
+import re
 import zlib
 from hashlib import sha256
 
@@ -11,10 +13,13 @@ import pytest
 import corpus_pipeline
 from closebook.definitions import sql_definition
 from closebook.llm import queries
+from closebook.llm.html_lines import read_page
+from closebook.llm.main_text import article_lines
 from closebook.llm.vocabularies import load_vocabulary
 from closebook.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 from tests.llm.test_credentials import strong_spans
+from tests.llm.test_fill_in_middle import digest, plainly_transformed
 from tests.llm.test_near_duplicates import brute_force
 from tests.support import bag, tuples
 
@@ -121,6 +126,29 @@ def test_exactly_the_documents_with_a_benchmark_item_are_marked(spark, folder, t
     assert list(marked.n_items) == [sum(item in text for item in items) for text in texts]
 
 
+def test_infilled_documents_equal_plain_strings_and_are_restored(spark, folder):
+    docs = table(folder, "documents")
+
+    infilled = by_id(queries.infilled_documents(spark, folder))
+
+    outputs = [plainly_transformed(*row)[-1] for row in zip(docs.doc_id, docs.text)]
+    assert list(infilled.output_sha256) == list(map(digest, outputs))
+    assert list(infilled.restored_sha256) == list(map(digest, docs.text))
+
+
+def test_page_texts_are_the_articles_even_if_no_tag_or_class_names_them(spark, folder):
+    pages = table(folder, "pages").html
+    articles = [re.sub("<.*?>", " ", re.split("</?article>", page)[1]) for page in pages]
+    expected = [" ".join(html.unescape(article).split()) for article in articles]
+    telling = r'(?:article|nav|footer|div class="ad")>'
+
+    extracted = by_id(queries.page_texts(spark, folder))
+
+    assert list(extracted.text) == expected and list(extracted.n_chars) == list(map(len, expected))
+    unnamed = [" ".join(article_lines(read_page(re.sub(telling, "div>", page)))) for page in pages]
+    assert np.mean(np.array(unnamed) == expected) > 0.98
+
+
 def test_every_stage_of_the_pipeline_takes_effect_and_no_more(spark, folder):
     docs = queries.read_table(spark, folder, "documents")
     outputs = [docs]
