@@ -5,7 +5,8 @@ it also reads every value, carries on after a fault, and leaves a list of the fi
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +48,8 @@ def check_extract_files(
     `faults`, with a row for each fault of each file. See `saved_faults`.
     """
     findings = Bundle(spark, target or scratch_folder(spark, "file-check"))
-    judged = reduce(DataFrame.union, (_judge_table(spark, folder, table) for table in tables))
+    with ThreadPoolExecutor() as pool:
+        judged = reduce(DataFrame.union, pool.map(partial(_judge_table, spark, folder), tables))
     files = findings.write("files", judged)
     findings.write("faults", files.select("table_name", "batch", "path", F.inline("faults")))
     findings.publish()
