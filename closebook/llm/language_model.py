@@ -2,13 +2,12 @@
 
 There is no model to load. For each order, the documents are exploded into rows of n-gram hashes.
 Spark aggregates these to a count table, partitioned by hash, and joins it back to the exploded
-rows. The counts then return to their documents and are summed to scores. No n-gram is pruned. The
-commonest one has a single row for every few megabytes of text, and its join can be split as well.
+rows. The counts then return to their documents and are summed to scores. All counts are exact, and
+no key is hot: even the commonest n-gram has a single row for every few megabytes of text.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -30,7 +29,7 @@ def score_documents(
     order: int = 3,
     backoff: float = 0.4,
     chunk_bytes: int = 2**22,
-    passes: int = 4,
+    passes: int = 3,
 ) -> DataFrame:
     """Per row `doc_id`, `n_words`, `n_backoffs`, `n_unseen`, `log10_score` and `perplexity`.
 
@@ -44,6 +43,7 @@ def score_documents(
 
     The shuffles of one order are several times as large as the text. So its hashes are counted and
     joined in `passes`, each of which frees its disk space for the next. That changes no result.
+    A task holds its part of the count table, so give Spark a shuffle partition for every 100 MB.
 
     A text that is null or has no words has a score of 0 and a null perplexity, and a very long one
     is scored whole. Repeated rows are each other's corpus. Rows without an id are scored like any
@@ -67,8 +67,11 @@ def score_documents(
 
     with releasing_shuffles(docs.sparkSession):
         joined = [_totals(chunks, order=1, share=0, shares=1)]
-        for length, share in product(range(2, order + 1), range(passes)):
-            joined.append(_totals(chunks, length, share, passes))
+        for length in range(2, order + 1):
+            # Nearly all words are known elsewhere, so they would rule out too few pairs to pay.
+            informed = chunks if length == 2 else _with_shorter(chunks, joined[-1])
+            shares = [_totals(informed, length, share, passes) for share in range(passes)]
+            joined.append(reduce(DataFrame.union, shares))
 
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
         return ngram_chunks.score_chunk(chunk.to_pylist()[0], counts, corpus_words, order, backoff)
@@ -95,16 +98,11 @@ def _totals(chunks: DataFrame, order: int, share: int, shares: int) -> DataFrame
                 yield ngram_chunks.explode_ngrams(chunk.as_py(), order, share, shares)
 
     ngrams = chunks.drop("doc_ids").mapInArrow(explode, from_arrow_schema(ngram_chunks.NGRAMS))
-    # A chunk knows its own counts, so the table needs only n-grams that several chunks have.
-    counts = (
-        ngrams.groupBy("ngram")
-        .agg(F.sum("count").alias("total"), F.count("*").alias("chunks"))
-        .where((F.col("chunks") > 1) & (F.col("total") > 0))
-    )
-    wanted = ngrams.where(F.col("place").isNotNull())
-    # Spark takes exploded rows to be as few as they were before, so it must not broadcast them.
+    # Written so that no part of it is pushed down, since both sides of the join share a shuffle.
+    is_wanted = F.least(F.col("place") + 1, F.col("total") - F.col("count")) > 0
     totals = (
-        skew_safe_join(wanted, counts.hint("merge"), "ngram")
+        _with_counts(ngrams, are_words=order == 1)
+        .where(is_wanted)
         .select(F.shiftright("place", ngram_chunks.SLOT_BITS).cast("int"), "place", "total")
         .toDF("chunk", "place", "total")
         .groupBy("chunk")
@@ -112,3 +110,29 @@ def _totals(chunks: DataFrame, order: int, share: int, shares: int) -> DataFrame
     )
     part = {"order": F.lit(order), "share": F.lit(share), "shares": F.lit(shares)}
     return materialize(totals, "ngram-totals").withColumns(part)
+
+
+def _with_counts(ngrams: DataFrame, are_words: bool) -> DataFrame:
+    """Join the rows to their count table. It needs only the n-grams that several chunks have.
+
+    Most words recur, so they are summed before a shuffle of their own, and their join can be split.
+    Most longer n-grams are unique, so they are shuffled just once, for the sum and the join alike.
+    """
+    if not are_words:
+        tasks = int(ngrams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ngrams = ngrams.repartition(tasks, "ngram")
+    counts = (
+        ngrams.groupBy("ngram")
+        .agg(F.sum("count"), F.min("place") < F.max("place"))
+        .toDF("ngram", "total", "is_shared")
+        .where("is_shared")
+    )
+    # Spark takes exploded rows to be as few as they were before, so it must not broadcast them.
+    if are_words:
+        return skew_safe_join(ngrams, counts.hint("merge"), "ngram")
+    return ngrams.join(counts.hint("shuffle_hash"), "ngram")
+
+
+def _with_shorter(chunks: DataFrame, totals: DataFrame) -> DataFrame:
+    shorter = F.collect_list(F.struct(totals.columns)).alias("shorter")
+    return chunks.join(totals.groupBy("chunk").agg(shorter).hint("merge"), "chunk", "left")

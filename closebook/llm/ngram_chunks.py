@@ -22,7 +22,7 @@ CHUNKS = pa.schema(
         "word_hashes": pa.binary(),
     }
 )
-NGRAMS = pa.schema({"ngram": pa.int64(), "count": pa.int64(), "place": pa.int64()})
+NGRAMS = pa.schema([pa.field(name, pa.int64(), False) for name in ("ngram", "count", "place")])
 SLOT_BITS = 32
 TOTALS = pa.schema({"chunk": pa.int32(), "slots": pa.int64(), "totals": pa.binary()})
 SCORES = pa.schema(
@@ -44,14 +44,23 @@ def make_chunk(doc_ids: pa.Array, texts: pa.Array) -> list:
 
 
 def explode_ngrams(chunk: dict, order: int, share: int, shares: int) -> pa.RecordBatch:
-    """The chunk's NGRAMS in one of equal `shares` of all hashes. Only scored ones have a place."""
+    """The chunk's NGRAMS in one of equal `shares` of all hashes. Unscored ones have place -1.
+
+    If the chunk comes with the totals of its `shorter` n-grams, one is left out unless both its
+    beginning and its ending were found in other chunks. No other chunk can have it then.
+    """
     words = _words(chunk)
     hashes = hash_ngrams(words, order)
     chosen = (_share_of(hashes, shares) == share) & (words.places() >= order - 1)
     ngrams, counts = np.unique(hashes[chosen], return_counts=True)
-    places = (chunk["chunk"] << SLOT_BITS) + np.arange(len(ngrams))
-    places = places if chunk["is_scored"] else pa.nulls(len(ngrams))
-    return record_batch(NGRAMS, [ngrams.view(np.int64), counts * chunk["is_counted"], places])
+    slots = np.arange(len(ngrams))
+    if chunk["is_scored"] and "shorter" in chunk:
+        is_shared = _ends_shared_ngram(words, order - 1, chunk["shorter"] or [])
+        possible = np.sort(hashes[chosen & is_shared & np.roll(is_shared, 1)])
+        slots = np.flatnonzero(np.bincount(np.searchsorted(ngrams, possible)))
+    places = np.where(chunk["is_scored"], (chunk["chunk"] << SLOT_BITS) + slots, -1)
+    counts = counts[slots] * chunk["is_counted"]
+    return record_batch(NGRAMS, [ngrams[slots].view(np.int64), counts, places])
 
 
 def gather_totals(joined: pa.Table) -> pa.Table:
@@ -73,7 +82,7 @@ def score_chunk(
     for order in range(1, top_order + 1):
         complete = places >= order - 1
         hashes, ngram = np.unique(hash_ngrams(words, order)[complete], return_inverse=True)
-        totals = _totals(hashes, joined.filter(pc.field("order") == order))[ngram]
+        totals = _totals(hashes, joined.filter(pc.field("order") == order).to_pylist())[ngram]
         if chunk["is_counted"]:
             # An n-gram that no other chunk has is not in the count table.
             totals = np.maximum(totals, np.bincount(ngram)[ngram])
@@ -89,10 +98,17 @@ def score_chunk(
     return pa.Table.from_batches([record_batch(SCORES, columns)])
 
 
-def _totals(hashes: np.ndarray, joined: pa.Table) -> np.ndarray:
+def _ends_shared_ngram(words: Ragged, order: int, joined: list[dict]) -> np.ndarray:
+    complete, is_shared = words.places() >= order - 1, np.zeros(len(words.values), bool)
+    hashes, ngram = np.unique(hash_ngrams(words, order)[complete], return_inverse=True)
+    is_shared[complete] = (_totals(hashes, joined) > 0)[ngram]
+    return is_shared
+
+
+def _totals(hashes: np.ndarray, joined: list[dict]) -> np.ndarray:
     """The total of each of the sorted `hashes`, or 0 if it found none."""
     totals = np.zeros(len(hashes), np.int64)
-    for row in joined.to_pylist():
+    for row in joined:
         first = np.count_nonzero(_share_of(hashes, row["shares"]) < row["share"])
         totals[first : first + row["slots"]] = _unpacked(row["totals"], row["slots"], np.int64)
     return totals

@@ -57,10 +57,11 @@ def test_counts_are_aggregated_and_joined_by_spark_which_splits_a_hot_word(spark
     docs = spark.range(2000, numPartitions=4).selectExpr("id AS doc_id", "'the w' || id AS text")
 
     with settings(spark, AS_IF_LARGE):
-        score_documents(docs, order=1, chunk_bytes=4)
+        score_documents(docs, order=2, chunk_bytes=4, passes=1)
 
-    assert re.search(r"HashAggregate\(keys=\[ngram#\w+\], functions=\[partial_sum", plans[-1])
-    assert re.search(r"SortMergeJoin\(skew=true\) \[\S+ ngram", plans[-1])
+    assert re.search(r"HashAggregate\(keys=\[ngram#\w+\], functions=\[partial_sum", plans[1])
+    assert re.search(r"SortMergeJoin\(skew=true\) \[\S+ ngram", plans[1])
+    assert re.search(r"ShuffledHashJoin \[ngram.*ReusedExchange \[ngram", plans[2], re.DOTALL)
 
 
 def test_a_worked_example_on_another_corpus(spark):
