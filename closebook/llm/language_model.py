@@ -103,8 +103,8 @@ def _totals(chunks: DataFrame, order: int, share: int, shares: int) -> DataFrame
     totals = (
         _with_counts(ngrams, are_words=order == 1)
         .where(is_wanted)
-        .select(F.shiftright("place", ngram_chunks.SLOT_BITS).cast("int"), "place", "total")
-        .toDF("chunk", "place", "total")
+        .select("place", "total")
+        .mapInArrow(ngram_chunks.bundle_totals, from_arrow_schema(ngram_chunks.BUNDLES))
         .groupBy("chunk")
         .applyInArrow(ngram_chunks.gather_totals, from_arrow_schema(ngram_chunks.TOTALS))
     )

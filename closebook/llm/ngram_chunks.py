@@ -5,6 +5,10 @@ distinct n-grams, with their count. An n-gram's `place` is the chunk's number fo
 position among those rows, so the n-gram itself need not travel back with its total.
 """
 
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +28,7 @@ CHUNKS = pa.schema(
 )
 NGRAMS = pa.schema([pa.field(name, pa.int64(), False) for name in ("ngram", "count", "place")])
 SLOT_BITS = 32
+BUNDLES = pa.schema({"chunk": pa.int32(), "slots": pa.binary(), "totals": pa.binary()})
 TOTALS = pa.schema({"chunk": pa.int32(), "slots": pa.int64(), "totals": pa.binary()})
 SCORES = pa.schema(
     {
@@ -50,25 +55,39 @@ def explode_ngrams(chunk: dict, order: int, share: int, shares: int) -> pa.Recor
     beginning and its ending were found in other chunks. No other chunk can have it then.
     """
     words = _words(chunk)
-    hashes = hash_ngrams(words, order)
-    chosen = (_share_of(hashes, shares) == share) & (words.places() >= order - 1)
-    ngrams, counts = np.unique(hashes[chosen], return_counts=True)
+    ngrams, ends = _ngrams(words, order, share, shares)
     slots = np.arange(len(ngrams))
     if chunk["is_scored"] and "shorter" in chunk:
         is_shared = _ends_shared_ngram(words, order - 1, chunk["shorter"] or [])
-        possible = np.sort(hashes[chosen & is_shared & np.roll(is_shared, 1)])
-        slots = np.flatnonzero(np.bincount(np.searchsorted(ngrams, possible)))
+        first_ends = ends.values[ends.offsets[:-1]]
+        slots = np.flatnonzero(is_shared[first_ends] & is_shared[first_ends - 1])
     places = np.where(chunk["is_scored"], (chunk["chunk"] << SLOT_BITS) + slots, -1)
-    counts = counts[slots] * chunk["is_counted"]
+    counts = ends.lengths[slots] * chunk["is_counted"]
     return record_batch(NGRAMS, [ngrams[slots].view(np.int64), counts, places])
 
 
-def gather_totals(joined: pa.Table) -> pa.Table:
-    """One row of TOTALS from each `place` of a chunk that found a `total`."""
-    slots = joined["place"].to_numpy() % 2**SLOT_BITS
+def bundle_totals(joined: Iterator[pa.RecordBatch], rows: int = 2**19) -> Iterator[pa.RecordBatch]:
+    """BUNDLES of each `place` that found a `total`: of about `rows` at a time, one for each chunk.
+
+    This is a partial aggregation, so it never makes more rows than it is given.
+    """
+    held, held_rows = [], 0
+    for batch in joined:
+        held.append(batch)
+        held_rows += len(batch)
+        if held_rows >= rows:
+            yield _bundles(pa.concat_batches(held))
+            held, held_rows = [], 0
+    if held_rows:
+        yield _bundles(pa.concat_batches(held))
+
+
+def gather_totals(bundles: pa.Table) -> pa.Table:
+    """One row of TOTALS from all BUNDLES of a chunk."""
+    slots = Ragged.of_binary(bundles["slots"], np.uint32).values
     totals = np.zeros(slots.max() + 1, np.int64)
-    totals[slots] = joined["total"].to_numpy()
-    return pa.table([joined["chunk"][:1], [len(totals)], [_packed(totals)]], schema=TOTALS)
+    totals[slots] = Ragged.of_binary(bundles["totals"], np.int64).values
+    return pa.table([bundles["chunk"][:1], [len(totals)], [_packed(totals)]], schema=TOTALS)
 
 
 def score_chunk(
@@ -80,28 +99,69 @@ def score_chunk(
     context = corpus_words - words.lengths[documents] * chunk["is_counted"]
     ratio, matched = 1 / (context + 1), np.zeros(len(places), np.int64)
     for order in range(1, top_order + 1):
-        complete = places >= order - 1
-        hashes, ngram = np.unique(hash_ngrams(words, order)[complete], return_inverse=True)
-        totals = _totals(hashes, joined.filter(pc.field("order") == order).to_pylist())[ngram]
+        ngrams, ends = _ngrams(words, order)
+        totals = _totals(ngrams, joined.filter(pc.field("order") == order).to_pylist())
+        own = 0
         if chunk["is_counted"]:
             # An n-gram that no other chunk has is not in the count table.
-            totals = np.maximum(totals, np.bincount(ngram)[ngram])
-            totals -= _in_own_document(ngram, documents[complete])
+            totals, own = np.maximum(totals, ends.lengths), _in_own_document(ends, documents)
         count = np.zeros(len(places), np.int64)
-        count[complete] = totals
-        seen = count > 0
+        count[ends.values] = np.repeat(totals, ends.lengths) - own
+        seen = np.flatnonzero(count > 0)
         ratio[seen], matched[seen] = count[seen] / context[seen], order
         context = np.roll(count, 1)
     backoffs = np.minimum(places + 1, top_order) - matched
-    sums = [backoffs, (matched == 0).astype(np.int64), np.log10(ratio * backoff**backoffs)]
-    columns = [chunk["doc_ids"], words.lengths, *map(words.sum, sums)]
-    return pa.Table.from_batches([record_batch(SCORES, columns)])
+    scores = np.log10(ratio) + backoffs * np.log10(backoff)
+    sums = map(words.sum, [backoffs, (matched == 0).astype(np.int64), scores])
+    return pa.Table.from_batches([record_batch(SCORES, [chunk["doc_ids"], words.lengths, *sums])])
+
+
+def positions_by_key(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """The distinct unsigned 64-bit `keys` at `positions`, and where each is, both in rising order.
+
+    Sorting numbers is many times faster than sorting indexes, so each position rides in the low
+    bits of its key. The few keys that differ in those bits alone are put in order afterwards.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = np.sort(keys[positions] & ~low_bits | positions.view(np.uint64))
+    positions = (tagged & low_bits).view(np.int64)
+    keys = keys[positions]
+    if (keys[1:] < keys[:-1]).any():
+        in_order = np.argsort(keys, stable=True)
+        positions, keys = positions[in_order], keys[in_order]
+    offsets = np.flatnonzero(_edges(keys))
+    return keys[offsets[:-1]], Ragged(positions, offsets)
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Whether a run of equal values starts at each place. One more place marks the end."""
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    return is_edge
+
+
+def _ngrams(
+    words: Ragged, order: int, share: int = 0, shares: int = 1
+) -> tuple[np.ndarray, Ragged]:
+    """The sorted hashes of the distinct n-grams in a share, and the words at which each ends."""
+    hashes, chosen = hash_ngrams(words, order), words.places() >= order - 1
+    if shares > 1:
+        chosen &= _share_of(hashes, shares) == share
+    return positions_by_key(hashes, np.flatnonzero(chosen))
+
+
+def _bundles(joined: pa.RecordBatch) -> pa.RecordBatch:
+    places = joined["place"].to_numpy().view(np.uint64)
+    chunks, rows = positions_by_key(places >> SLOT_BITS << SLOT_BITS, np.arange(len(places)))
+    columns = places.astype(np.uint32), joined["total"].to_numpy()
+    bundles = [Ragged(column[rows.values], rows.offsets).to_binary() for column in columns]
+    return record_batch(BUNDLES, [chunks >> SLOT_BITS, *bundles])
 
 
 def _ends_shared_ngram(words: Ragged, order: int, joined: list[dict]) -> np.ndarray:
-    complete, is_shared = words.places() >= order - 1, np.zeros(len(words.values), bool)
-    hashes, ngram = np.unique(hash_ngrams(words, order)[complete], return_inverse=True)
-    is_shared[complete] = (_totals(hashes, joined) > 0)[ngram]
+    ngrams, ends = _ngrams(words, order)
+    is_shared = np.zeros(len(words.values), bool)
+    is_shared[ends.values] = np.repeat(_totals(ngrams, joined) > 0, ends.lengths)
     return is_shared
 
 
@@ -109,7 +169,7 @@ def _totals(hashes: np.ndarray, joined: list[dict]) -> np.ndarray:
     """The total of each of the sorted `hashes`, or 0 if it found none."""
     totals = np.zeros(len(hashes), np.int64)
     for row in joined:
-        first = np.count_nonzero(_share_of(hashes, row["shares"]) < row["share"])
+        first = bisect_left(hashes, row["share"], key=partial(_share_of, shares=row["shares"]))
         totals[first : first + row["slots"]] = _unpacked(row["totals"], row["slots"], np.int64)
     return totals
 
@@ -118,9 +178,12 @@ def _share_of(hashes: np.ndarray, shares: int) -> np.ndarray:
     return (hashes >> 32) * shares >> 32
 
 
-def _in_own_document(ngram: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    _, own, own_counts = np.unique(documents << 32 | ngram, return_inverse=True, return_counts=True)
-    return own_counts[own]
+def _in_own_document(ends: Ragged, documents: np.ndarray) -> np.ndarray:
+    """For each of the `ends` of n-grams, how often its document has that n-gram."""
+    is_edge = _edges(documents[ends.values])
+    is_edge[ends.offsets] = True
+    counts = np.diff(np.flatnonzero(is_edge))
+    return np.repeat(counts, counts)
 
 
 def _words(chunk: dict) -> Ragged:

@@ -2,9 +2,13 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from closebook.llm import language_model
+from closebook.llm import language_model, ngram_chunks
 from closebook.llm.language_model import score_documents
 from closebook.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
@@ -89,3 +93,31 @@ def test_odd_rows_are_each_scored_whole(spark):
 def test_nothing_to_score_and_nothing_to_count(spark):
     assert score_documents(documents(spark, [])).isEmpty()
     assert tuples(score_documents(documents(spark, [(1, None)]))) == [(1, 0, 0, 0, 0, None)]
+
+
+@given(st.lists(st.tuples(st.sampled_from([0, 2**40, 2**63]), st.integers(0, 9), st.booleans())))
+def test_keys_that_differ_only_in_their_low_bits_are_kept_apart(rows):
+    keys = [high + low for high, low, _ in rows]
+    chosen = np.flatnonzero([is_chosen for *_, is_chosen in rows])
+
+    distinct, positions = ngram_chunks.positions_by_key(np.array(keys, np.uint64), chosen)
+
+    assert distinct.tolist() == sorted({keys[at] for at in chosen})
+    for row, key in enumerate(distinct.tolist()):
+        assert positions[row].tolist() == [at for at in chosen if keys[at] == key]
+
+
+@pytest.mark.parametrize("rows", [1, 25, 1000])
+def test_totals_reach_their_chunks_however_they_are_bundled(rows):
+    chunks = [0, 7, 2**31 - 1]
+    places = [(chunk << ngram_chunks.SLOT_BITS) + slot for slot in range(40) for chunk in chunks]
+    joined = pa.table({"place": places, "total": places}).to_batches(max_chunksize=7)
+
+    bundles = pa.Table.from_batches(ngram_chunks.bundle_totals(iter(joined), rows))
+
+    for chunk in chunks:
+        own = bundles.filter(bundles["chunk"].to_numpy() == chunk)
+        slots = np.frombuffer(b"".join(own["slots"].to_pylist()), np.uint32).tolist()
+        totals = np.frombuffer(b"".join(own["totals"].to_pylist()), np.int64).tolist()
+        assert slots == list(range(40))
+        assert totals == [(chunk << ngram_chunks.SLOT_BITS) + slot for slot in slots]
