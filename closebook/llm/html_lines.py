@@ -52,6 +52,10 @@ _FURNITURE_NAMES = frozenset(
     navigation newsletter notice pager pagination popup promo recommended related replies reply
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Inline elements that can hold an advert, and the words of a class or id that say so. Other names
+# are not to be trusted there: a span named "comment" is as likely to be part of a code listing.
+_ADVERT_SLOTS = frozenset(("ins", "span"))
+_ADVERT_NAMES = frozenset("ad ads adsbygoogle advert adverts advertisement promo sponsored".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names like "has-sidebar" and "post-header" mention furniture without being any.
 _MENTION = re.compile(
@@ -67,7 +71,10 @@ _CHUNK_CHARS = 2**16
 
 @dataclass(slots=True, eq=False)
 class Block:
-    """A block element, which holds the lines from `first` up to `end`."""
+    """A block element, which holds the lines from `first` up to `end`.
+
+    Furniture `is_doubtful` if only a part of its name says so, as in "post comments-open".
+    """
 
     tag: str
     classes: str = ""
@@ -77,6 +84,7 @@ class Block:
     is_furniture: bool = False
     is_article: bool = False
     in_content: bool = False
+    is_doubtful: bool = False
     has_blocks: bool = False
 
 
@@ -109,7 +117,7 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._block = Block("body")
         self._page = Page([], [self._block])
-        self._open: list[tuple[str, bool]] = []
+        self._open: list[tuple[str, bool, bool]] = []
         self._depths: Counter[str] = Counter()
         self._hiding = 0
         self._pieces: list[str] = []
@@ -120,22 +128,25 @@ class _LineReader(HTMLParser):
             self._tags = 0
             return
         if tag in _BLOCKS:
+            if self._block.tag in _ADVERT_SLOTS and self._block.parent.tag == "p":
+                self._close("p")
             while self._block.tag in _ENDED_BY.get(tag, ("p",)):
                 self._close(self._block.tag)
         elif tag in ("a", "option"):
             self._close(tag)
         values = {name: value or "" for name, value in attrs}
         hides = tag in _UNSEEN or (bool(values) and _is_hidden(values))
-        if tag in _BLOCKS or tag in _BREAKS:
+        is_block = tag in _BLOCKS or _is_inline_furniture(tag, values)
+        if is_block or tag in _BREAKS:
             self._end_line()
         self._tags += not self._hiding
         if tag in _VOID or (tag == "a" and "href" not in values):
             return
-        if tag in _BLOCKS:
+        if is_block:
             self._block.has_blocks = True
             self._block = _new_block(tag, values, self._block, len(self._page.lines))
             self._page.blocks.append(self._block)
-        self._open.append((tag, hides))
+        self._open.append((tag, hides, is_block))
         self._depths[tag] += 1
         self._hiding += hides
 
@@ -164,8 +175,8 @@ class _LineReader(HTMLParser):
         """End the innermost open `tag`, if there is one, and all that was opened inside it."""
         closed = None
         while closed != tag and self._depths.get(tag):
-            closed, hides = self._open.pop()
-            if closed in _BLOCKS:
+            closed, hides, is_block = self._open.pop()
+            if is_block:
                 self._end_line()
                 self._block.end = len(self._page.lines)
                 self._block = self._block.parent
@@ -186,18 +197,39 @@ def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
 
 
+def _is_inline_furniture(tag: str, values: dict[str, str]) -> bool:
+    """Whether it is an advert within a line, or a custom element like <site-footer>."""
+    if "-" in tag:
+        names = _names(tag, {})
+        return "header" in names or not names.isdisjoint(_FURNITURE_NAMES)
+    return tag in _ADVERT_SLOTS and not _names(tag, values).isdisjoint(_ADVERT_NAMES)
+
+
+def _names(tag: str, values: dict[str, str]) -> set[str]:
+    """The words by which a page calls an element. A label of several words is prose, not a name."""
+    identifiers = [values[name] for name in ("class", "id", "itemprop") if name in values]
+    if "-" in tag:
+        identifiers.append(tag)
+    if values.get("aria-label", "").isalpha():
+        identifiers.append(values["aria-label"])
+    if not identifiers:
+        return set()
+    return set(map(str.lower, _NAME.findall(_MENTION.sub("", " ".join(identifiers)))))
+
+
 def _new_block(tag: str, values: dict[str, str], parent: Block, first: int) -> Block:
-    role, classes = values.get("role", "").lower(), values.get("class", "")
-    identifiers = _MENTION.sub("", f"{classes} {values.get('id', '')}")
-    names = set(map(str.lower, _NAME.findall(identifiers)))
+    role, names = values.get("role", "").lower(), _names(tag, values)
     is_main = "main" in (tag, role)
     is_article = "article" in (tag, role) or values.get("itemprop") == "articleBody"
     is_page_header = (tag == "header" or "header" in names) and not parent.in_content
-    is_furniture = not is_main and (
-        is_page_header
-        or tag in _FURNITURE_TAGS
-        or role in _FURNITURE_ROLES
-        or (tag not in HEADINGS and not names.isdisjoint(_FURNITURE_NAMES))
+    is_marked = (
+        is_page_header or tag in _FURNITURE_TAGS or tag in _ADVERT_SLOTS or role in _FURNITURE_ROLES
+    )
+    is_named = tag not in HEADINGS and not names.isdisjoint(_FURNITURE_NAMES)
+    return Block(
+        *(tag, values.get("class", ""), parent, first, first),
+        is_furniture=not is_main and (is_marked or is_named),
+        is_article=is_article,
+        in_content=parent.in_content or is_main or is_article,
+        is_doubtful=is_named and not is_marked and not names <= _FURNITURE_NAMES,
     )
-    in_content = parent.in_content or is_main or is_article
-    return Block(tag, classes, parent, first, first, is_furniture, is_article, in_content)

@@ -85,6 +85,7 @@ def article_lines(page: Page, extraction: Extraction = Extraction()) -> list[str
     counts = [(len(text), links, tags, block.in_content) for text, links, tags, block in page.lines]
     chars, link_chars, tags, in_content = np.array(counts).T
     usable = ~_covered(page, _furniture(page, chars - link_chars)) & ~_appended(page)
+    usable &= ~_covered(page, _replies(page, usable))
     weights = (chars - link_chars) * usable.astype(float)
     if weights @ in_content:
         weights[in_content == 0] *= extraction.outside_weight
@@ -122,16 +123,44 @@ def content_threshold(values: np.ndarray) -> float:
 
 
 def _furniture(page: Page, own_chars: np.ndarray) -> list[Block]:
-    """The blocks that are marked as furniture, but for those that wrap the page as a whole."""
-    totals = _running(own_chars)
-    titles = _running([line.block.tag == "h1" for line in page.lines])
+    """The blocks that are marked as furniture, but for those that wrap the page or its article.
+
+    A doubtful one wraps the article if, with other furniture set aside, it holds every title and
+    most of the remaining text. So it doesn't matter how long the comments beside it are.
+    """
+    is_title = _tagged(page, "h1")
+    totals, titles = _running(own_chars), _running(is_title)
 
     def wraps_page(block: Block) -> bool:
-        held = totals[block.end] - totals[block.first]
-        has_title = titles[block.end] > titles[block.first]
-        return held > totals[-1] * (0.5 if has_title else 0.9 if block.tag == "form" else 1)
+        share = 0.5 if _held(titles, block) else 0.9 if block.tag == "form" else 1
+        return _held(totals, block) > totals[-1] * share
+
+    marked = [block for block in page.blocks if block.is_furniture and not wraps_page(block)]
+    certain = [block for block in marked if not (block.is_doubtful and _held(titles, block))]
+    if len(certain) == len(marked):
+        return marked
+    is_left = ~_covered(page, certain)
+    prose, titles_left = _running(own_chars * (is_left & ~is_title)), _running(is_left & is_title)
 
-    return [block for block in page.blocks if block.is_furniture and not wraps_page(block)]
+    def wraps_article(block: Block) -> bool:
+        return _held(titles_left, block) == titles_left[-1] and _held(prose, block) > prose[-1] / 2
+
+    return [block for block in marked if not wraps_article(block)]
+
+
+def _replies(page: Page, usable: np.ndarray) -> list[Block]:
+    """The articles within an article that follow its title and text. HTML nests comments so."""
+    articles = [block for block in page.blocks if block.tag == "article"]
+    if len(articles) < 2:
+        return []
+    seen = [_running(usable & _tagged(page, tag)) for tag in ("h1", "p")]
+    replies, outer = [], articles[0]
+    for block in articles[1:]:
+        if block.first < outer.end and all(upto[block.first] > upto[outer.first] for upto in seen):
+            replies.append(block)
+        else:
+            outer = block
+    return replies
 
 
 def _appended(page: Page) -> np.ndarray:
@@ -225,5 +254,13 @@ def _covered(page: Page, blocks: list[Block]) -> np.ndarray:
     return np.cumsum(changes[:-1]) > 0
 
 
+def _tagged(page: Page, tag: str) -> np.ndarray:
+    return np.array([line.block.tag == tag for line in page.lines])
+
+
+def _held(running: list, block: Block) -> float:
+    return running[block.end] - running[block.first]
+
+
 def _running(values: np.ndarray | list) -> list:
     return [0, *np.cumsum(values).tolist()]

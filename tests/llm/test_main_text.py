@@ -41,6 +41,21 @@ LAYOUTS = {
         <div>{remarks}</div><div><p>{legal}</p></div>""",
     "headed": """{menu}<div><h2>{title}</h2>{opening}{rest}<h3>9 Comments</h3>{remarks}</div>""",
     "flat": """{menu}<div>{advert}</div><h1>{title}</h1>{opening}{rest}<div>{legal}</div>""",
+    "misnamed": """<nav>{menu}</nav><div class="content sidebar-right">
+        <article class="post comments-open"><h1>{title}</h1>{opening}{rest}</article></div>
+        <div id=comments>{remarks}{remarks}{comments}</div><footer>{legal}</footer>""",
+    "custom": """<site-header>{site}{menu}</site-header><sidebar-layout><article><h1>{title}</h1>
+        {opening}<ins class=adsbygoogle>{advert}</ins><span class=sponsored>{advert}</span>{rest}
+        <cookie-notice>{notice}</cookie-notice></article></sidebar-layout>
+        <site-footer>{legal}</site-footer>""",
+    "nested": """<nav>{menu}</nav><article><h1>{title}</h1>{opening}{rest}<section>
+        <article>{remarks}</article><article><p>{advert}</p></article></section></article>""",
+    "microdata": """<div>{menu}</div><article><h1>{title}</h1>{opening}
+        <div aria-label=Advertisement>{advert}</div>{rest}<div itemprop=comment>{remarks}</div>
+        </article><div>{legal}</div>""",
+    "teasers": """<nav>{menu}</nav><div class=story><h1>{title}</h1>{opening}{rest}</div><div>
+        <article><h3><a href=x>{site}</a></h3><p>{advert}</p></article>
+        <article><h3><a href=y>{site}</a></h3><p>{notice}</p></article></div>""",
 }
 
 
@@ -118,6 +133,11 @@ def test_lines_count_their_tags_and_links():
         ("<p>before<script>never closed", "before"),
         ("<![odd[ x ]]></div></p><p>still &#" + "9" * 5000 + "; read", "still � read"),
         ("<div class=a><p>one</p></div><div class=b><p>two</p></div>", "one"),
+        ("<article><p>a <span class=ad>buy</span> b<span class=ad>unclosed<p>c", "a b c"),
+        ("<article><pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
+        ("<article><p>a<word-mark>b</word-mark><div aria-label='How ads work'>c", "ab c"),
+        ("<article><nav><p>menu</nav><article><h2>inner</h2><p>text</article>", "inner text"),
+        ("<div class=masthead><h1>Site</h1><p>motto</div><footer>all rights are reserved", ""),
     ],
 )
 def test_worked_cases(html, text):
@@ -129,7 +149,8 @@ def test_worked_cases(html, text):
     st.lists(
         st.sampled_from(
             """<p> </p> <div> </div> <td> <tr> <li> <a> </a> <h1> <nav> </nav> <article> </article>
-            <svg> </svg> <br> <form> <section> <![ <!-- --> < > & &# word long-word \0""".split()
+            <svg> </svg> <br> <form> <section> <![ <!-- --> < > & &# word long-word \0
+            <ad-slot> </ad-slot> <span/class=ad> <span> </span>""".split()
         )
     )
 )
