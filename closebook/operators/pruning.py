@@ -44,6 +44,17 @@ class BloomFilter:
         return rows.join(self._words, self._may_hold, "left_anti")
 
 
+def worth_pruning(*tables: DataFrame) -> bool:
+    """Whether any of the stored `tables` is too large for Spark to broadcast, or of unknown size.
+
+    A filter costs a pass of its own, which takes longer than reading a smaller table whole. The
+    sizes are those that Spark plans with, so no job runs.
+    """
+    limit = tables[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    plans = (table._jdf.queryExecution().optimizedPlan() for table in tables)
+    return any(plan.stats().sizeInBytes() > limit for plan in plans)
+
+
 def key_bounds(rows: DataFrame, *keys: str) -> list[Column]:
     """For each id column, a filter from its lowest to its highest value in `rows`.
 

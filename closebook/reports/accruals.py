@@ -18,10 +18,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.codes import code, payable_folio
 from closebook.functions.periods import in_periods, on_or_after, on_or_before
 from closebook.operators.joins import cut_down, look_up, semi_join, skew_safe_join, star_join
 from closebook.operators.latest import latest_rows
-from closebook.operators.pruning import BloomFilter, key_bounds
+from closebook.operators.pruning import BloomFilter, key_bounds, worth_pruning
 from closebook.params import DEFAULTS, CloseParams
 from closebook.reports import rules
 from closebook.reports.contracts import reporting_subcontracts
@@ -148,22 +149,37 @@ def narrowed_to_window(tables: Extracts, params: CloseParams) -> Extracts:
     """Keep the statements that pass rule 1, and of the large tables the rows that concern them.
 
     A Bloom filter of their ids drops the rows of other statements before any shuffle. If the window
-    is a single month, the bounds of its ids also let the scans skip the files of other months.
-    Both are part of the plan, so no job runs here.
+    is a single month of large tables, more is left out; see `_narrowed_to_month`. All filters are
+    part of the plan, so no job runs here, and none changes a result.
     """
     statements = tables.statements.where(
         in_periods("created_at", params.period_from, params.period_to)
         & (F.col("with_vat") == params.with_vat)
     )
-    if params.period_from == params.period_to:
-        statement_range, invoice_range = key_bounds(statements, "statement_id", "invoice_id")
-        in_range = {name: tables[name].where(statement_range) for name in _DETAIL_TABLES}
-        tables = tables.replace(invoices=tables.invoices.where(invoice_range), **in_range)
+    linked = (tables[name] for name in (*_DETAIL_TABLES, "invoices"))
+    if params.period_from == params.period_to and worth_pruning(*linked):
+        tables = _narrowed_to_month(tables, statements)
     statement_ids = BloomFilter(statements, "statement_id")
     details = {name: statement_ids.sift(tables[name]) for name in _DETAIL_TABLES}
     return tables.replace(statements=statements, **details)
 
 
+def _narrowed_to_month(tables: Extracts, statements: DataFrame) -> Extracts:
+    """Skip the files of other months, and drop their invoices and payables before any shuffle.
+
+    Files are skipped by the bounds of the month's ids. Payables have no id, and may be posted in
+    any month, so the filter is passed down the chain: from statements to invoices by id, and from
+    the invoices that are left to payables by folio.
+    """
+    statement_range, invoice_range = key_bounds(statements, "statement_id", "invoice_id")
+    details = {name: tables[name].where(statement_range) for name in _DETAIL_TABLES}
+    invoices = BloomFilter(statements, "invoice_id").sift(tables.invoices.where(invoice_range))
+    folios = BloomFilter(invoices.select(code("folio")).dropna(), "folio")
+    return tables.replace(invoices=invoices, **details).transform(
+        "ap_documents", lambda rows: folios.sift(rows.select("*", payable_folio())).drop("folio")
+    )
+
+
 def logged_statements(tables: Extracts, params: CloseParams) -> DataFrame:
     """The statements whose current status accrues and appears in their history."""
     accruing = rules.listed_statuses(tables, params.accrual_statuses)

@@ -54,6 +54,10 @@ class Extracts:
         """The same tables, except for those given."""
         return Extracts(lambda table: frames[table] if table in frames else self[table])
 
+    def transform(self, table: str, step: Callable[[DataFrame], DataFrame]) -> "Extracts":
+        """The same tables, with `step` applied to `table`. That is opened only if it is used."""
+        return Extracts(lambda name: step(self[name]) if name == table else self[name])
+
     def check(self, *tables: str) -> None:
         """Raise one SchemaError for every fault of the named tables, by default of a close's."""
         faults = [fault for table in tables or CLOSE_TABLES for fault in self.faults(table)]

@@ -16,7 +16,7 @@ from closebook.definitions import sql_definition
 from closebook.sources.catalog import catalog_unit_projects
 from closebook.sources.schemas import SCHEMAS
 from tests.books import Books
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, settings
 
 ESTIMATES = {
     "approx_amount_quantiles",
@@ -135,6 +135,14 @@ def test_job_matches_its_definition(comparisons, request, name):
     assert comparisons[request.node.name].result() > 0, f"{name} has no rows to compare"
 
 
+@pytest.mark.parametrize("name", ["accrual_detail", "ledger_accruals", "accrual_journal"])
+def test_a_monthly_job_matches_its_definition_when_planned_as_large(spark, rough_extracts, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = EXACT_JOBS[name](spark, rough_extracts)
+        assert_scalable(result)
+        assert assert_matches_sql(result, sql_definition(name), rough_extracts) > 0
+
+
 @pytest.mark.parametrize("name", [*ROWS_EVEN_WITHOUT_INPUT, *STORING_OR_ITERATING])
 def test_job_copes_with_empty_tables(comparisons, request, name):
     assert comparisons[request.node.name].result() == ROWS_EVEN_WITHOUT_INPUT.get(name, 0)

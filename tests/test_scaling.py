@@ -111,7 +111,52 @@ def test_only_rows_of_the_months_statements_reach_the_shuffles(spark, test_data)
         assert belonging <= passing and passing.total() < 1.01 * belonging.total()
 
 
-def test_building_the_accrual_reports_runs_no_job(spark, test_data):
+def test_only_the_months_invoices_and_payables_reach_the_shuffles(as_if_large, spark, test_data):
+    tables = Extracts.from_folder(spark, str(test_data / "sf0.1"))
+
+    narrowed = narrowed_to_window(tables, DEFAULTS.closing_month_only())
+
+    invoices = tables.invoices.join(narrowed.statements, "invoice_id", "left_semi")
+    posts_invoice = F.expr("rtrim(company_id || '-' || ref_no) = rtrim(folio)")
+    payables = tables.ap_documents.join(invoices, posts_invoice, "left_semi")
+    for table, rows in (("invoices", invoices), ("ap_documents", payables)):
+        belonging, passing = bag(rows), bag(narrowed[table])
+        assert belonging <= passing and passing.total() < 1.01 * belonging.total()
+
+
+@pytest.mark.parametrize(
+    "report", [reports.accruals_with_ap_period, reports.accrual_detail_as_of_close]
+)
+def test_narrowing_large_tables_to_a_month_changes_no_result(spark, test_data, report):
+    source = str(test_data / "sf0.01")
+    whole = report(spark, source)
+    with settings(spark, AS_IF_LARGE):
+        narrowed = report(spark, source)
+
+    assert "Subquery" in physical_plan(narrowed) and "Subquery" not in physical_plan(whole)
+    expected = bag(whole)
+    assert expected and bag(narrowed) == expected
+
+
+def test_a_month_is_narrowed_without_payables_if_these_come_as_a_feed(as_if_large, spark, books):
+    books.statement(1, created_at="2019-12-10")
+    stored = Extracts.from_folder(spark, books.write())
+    frames = {table: stored[table] for table in books.rows if table != "ap_documents"}
+
+    narrowed = narrowed_to_window(Extracts.from_frames(frames), DEFAULTS.closing_month_only())
+
+    assert narrowed.invoices.count() == 1
+
+
+def test_tables_are_pruned_if_any_is_large_or_of_unknown_size(spark):
+    small, large = spark.range(10), spark.range(10**10)
+    unknown = spark.createDataFrame(spark.sparkContext.emptyRDD(), small.schema)
+
+    assert not pruning.worth_pruning(small, small)
+    assert pruning.worth_pruning(small, large) and pruning.worth_pruning(unknown)
+
+
+def test_building_the_accrual_reports_runs_no_job(as_if_large, spark, test_data):
     tables = Extracts.from_folder(spark, str(test_data / "sf0.001"))
     tables.check()
     tracker = spark.sparkContext.statusTracker()
@@ -149,7 +194,7 @@ def test_a_hot_subcontract_is_split_in_the_accrual_join(as_if_large, spark, test
     assert re.search(r"Join\(skew=true\) \[hash\(subcontract_id", physical_plan(accruals))
 
 
-def test_a_monthly_close_pushes_its_filters_into_the_scans(spark, test_data):
+def test_a_monthly_close_pushes_its_filters_into_the_scans(as_if_large, spark, test_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(reports.ledger_accruals(spark, str(test_data / "sf0.01")))
 
@@ -181,7 +226,8 @@ def test_the_reports_force_no_broadcast_but_of_a_bloom_filter(as_if_large, spark
         plan = physical_plan(report(spark, str(test_data / "sf0.001")))
         joins_by_broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
         assert all("], [_bloom_address#" in line for line in joins_by_broadcast)
-        assert plan.count("BroadcastExchange") == len(joins_by_broadcast) <= 3
+        # One for each of five linked tables, and one for the invoices behind the filter of folios.
+        assert plan.count("BroadcastExchange") == len(joins_by_broadcast) <= 6
 
 
 def test_the_vendor_ranking_is_cut_before_its_shuffle(spark, test_data):
