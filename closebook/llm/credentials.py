@@ -82,18 +82,23 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _BLOCK_CHARS = 512
 
 
-def find_credentials(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 256) -> DataFrame:
+def find_credentials(
+    docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 256, whole_matches: bool = False
+) -> DataFrame:
     """Per row its `doc_id` and `spans`: structs of `kind`, `start` and `end`.
 
     Places count code points, with the end left out. Parts are linked if they do not overlap and at
     most `reach` code points lie between them. Spans of different kinds may overlap, and are ordered
     by start, ties as in `parts`.
 
+    A span covers a part's value. With `whole_matches`, that of a strong part covers all that its
+    pattern matched, so an assignment starts at its name. Links are always measured between values.
+
     A null or empty text has no spans, and a very long one is scanned whole. Repeated rows and rows
     without an id get their spans each, other columns are ignored, and an empty table gives an empty
     result.
     """
-    found = _spans_by_row(docs, parts, reach)
+    found = _spans_by_row(docs, parts, reach, whole_matches)
     rows = docs.select(row_key(docs).alias("row")).join(found, "row", "left")
     return rows.select("row.doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
@@ -123,11 +128,15 @@ def redact_credentials(
     return docs.join(found, row_key(docs) == found["row"], "left").select(columns)
 
 
-def _spans_by_row(docs: DataFrame, parts: Sequence[Part], reach: int) -> DataFrame:
+def _spans_by_row(
+    docs: DataFrame, parts: Sequence[Part], reach: int, whole_matches: bool = False
+) -> DataFrame:
     found = materialize(_located(docs, parts), "credential-parts")
     columns = ["row", "start", "rank", "end", "kind"]
-    reported = found.where(~F.col("is_weak")).select(columns)
-    reported = reported.union(_linked(found, reach).select(columns))
+    strong = found.where(~F.col("is_weak"))
+    if whole_matches:
+        strong = strong.withColumn("start", F.col("end") - F.col("match_length"))
+    reported = strong.select(columns).union(_linked(found, reach).select(columns))
     in_order = F.array_sort(F.collect_set(F.struct(columns[1:])))
     spans = F.transform(in_order, lambda span: F.struct(span.kind, span.start, span.end))
     return reported.groupBy("row").agg(spans.cast(_SPANS).alias("spans"))
@@ -160,7 +169,9 @@ def _located(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(is_scope_end).over(of_text))
         .where(F.col("is_long_enough") & ~is_scope_end)
-        .select("row", "scope", "start", "end", "rank", "kind", "is_secret", "is_weak")
+        .select(
+            "row", "scope", "start", "end", "match_length", "rank", "kind", "is_secret", "is_weak"
+        )
     )
 
 
@@ -181,6 +192,7 @@ def _matches(part: Part, rank: int) -> Column:
             F.lit(part.is_weak).alias("is_weak"),
             number.alias("number"),
             (F.length(match.gap) + F.length(match.whole)).alias("advance"),
+            F.length(match.whole).alias("match_length"),
             F.length(match.span).alias("length"),
             (F.length(match.span) >= part.min_length).alias("is_long_enough"),
         ),

@@ -3,12 +3,14 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 from unittest.mock import patch
 
 import regex
 from pyspark.sql import DataFrameWriter
 
 from closebook.llm.credentials import PARTS, SECRET, find_credentials, redact_credentials
+from closebook.llm.queries import credential_report
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import bag, physical_plan, tuples
 
@@ -40,10 +42,10 @@ def spans_of(spark, texts, **settings):
     return [[tuple(span.values()) for span in found[number]] for number in range(len(texts))]
 
 
-def strong_spans(text):
+def strong_spans(text, assign_group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     assigned = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
-    spans = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 8]
+    spans = [("assign", *m.span(assign_group)) for m in assigned if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -61,6 +63,34 @@ def test_strong_spans_equal_the_brute_force_ones(spark):
     assert strong == [strong_spans(text) for text in texts]
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    base = {
+        "🏗 API_key\" : 'abcdefgh'": "assign:2:22",
+        f"token={HEX}": "assign:0:38,hex:6:38",
+        f"secret={ACCESS}": "assign:0:27,access:7:27",
+        f"{HEX}apikey=abcdefgh passwd:12345678": "hex:0:33,assign:32:47,assign:48:63",
+        "token=abcdefg token=abcdefgh": "assign:14:28",
+        None: "",
+    }
+    documents(spark, enumerate(base)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    report = credential_report(spark, str(tmp_path))
+
+    assert sorted(tuples(report, "doc_id", "spans", "base_sha256")) == [
+        (doc_id, spans, sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(base.values())
+    ]
+
+
+def test_whole_matches_change_no_link(spark):
+    texts = ["user=ann" + " " * gap + "token=abcdefgh" for gap in (250, 251)]
+
+    assert spans_of(spark, texts, whole_matches=True) == [
+        [("account", 5, 8), ("assign", 258, 272)],
+        [("assign", 259, 273)],
+    ]
+
+
 def test_weak_parts_are_reported_only_near_a_complementary_one(spark):
     found = zip(LINKED, spans_of(spark, list(LINKED)))
 

@@ -64,7 +64,8 @@ def test_quality_verdicts_agree_with_the_labels(spark, folder):
 
 
 def test_the_credential_report_digests_the_strong_spans(spark, folder, texts):
-    listed = [",".join("{}:{}:{}".format(*span) for span in strong_spans(text)) for text in texts]
+    matches = [strong_spans(text, assign_group=0) for text in texts]
+    listed = [",".join("{}:{}:{}".format(*span) for span in spans) for spans in matches]
 
     report = by_id(queries.credential_report(spark, folder))
 
