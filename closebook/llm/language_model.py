@@ -63,7 +63,8 @@ def score_documents(
     chunks = chunks.withColumn("chunk", (task * most_per_task + serial).cast("int"))
 
     def by_chunk(rows: DataFrame) -> GroupedData:
-        return deal_groups(rows, "chunk", chunk_count + 1).groupBy("chunk")
+        # A chunk is too little work to pay for a Python task of its own.
+        return deal_groups(rows, "chunk", min(chunk_count + 1, _partitions(rows))).groupBy("chunk")
 
     with releasing_shuffles(docs.sparkSession):
         joined = [_totals(chunks, order=1, share=0, shares=1)]
@@ -108,8 +109,7 @@ def _totals(chunks: DataFrame, order: int, share: int, shares: int) -> DataFrame
         .groupBy("chunk")
         .applyInArrow(ngram_chunks.gather_totals, from_arrow_schema(ngram_chunks.TOTALS))
     )
-    part = {"order": F.lit(order), "share": F.lit(share), "shares": F.lit(shares)}
-    return materialize(totals, "ngram-totals").withColumns(part)
+    return materialize(totals, "ngram-totals").withColumn("order", F.lit(order))
 
 
 def _with_counts(ngrams: DataFrame, are_words: bool) -> DataFrame:
@@ -118,12 +118,14 @@ def _with_counts(ngrams: DataFrame, are_words: bool) -> DataFrame:
     Most words recur, so they are summed before a shuffle of their own, and their join can be split.
     Most longer n-grams are unique, so they are shuffled just once, for the sum and the join alike.
     """
+    is_shared = F.count("*") > 1
     if not are_words:
-        tasks = int(ngrams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ngrams = ngrams.repartition(tasks, "ngram")
+        ngrams = ngrams.repartition(_partitions(ngrams), "ngram")
+        # The sum and the join share a shuffle only if they read the same columns.
+        is_shared = F.min("place") < F.max("place")
     counts = (
         ngrams.groupBy("ngram")
-        .agg(F.sum("count"), F.min("place") < F.max("place"))
+        .agg(F.sum("count"), is_shared)
         .toDF("ngram", "total", "is_shared")
         .where("is_shared")
     )
@@ -136,3 +138,7 @@ def _with_counts(ngrams: DataFrame, are_words: bool) -> DataFrame:
 def _with_shorter(chunks: DataFrame, totals: DataFrame) -> DataFrame:
     shorter = F.collect_list(F.struct(totals.columns)).alias("shorter")
     return chunks.join(totals.groupBy("chunk").agg(shorter).hint("merge"), "chunk", "left")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,12 +2,11 @@
 
 A *chunk* is a few megabytes of documents, as word hashes. It explodes into one row for each of its
 distinct n-grams, with their count. An n-gram's `place` is the chunk's number followed by its
-position among those rows, so the n-gram itself need not travel back with its total.
+*slot*, the position of the word at which it first ends. So the n-gram itself need not travel back
+with its total, and no step has to sort n-grams that it has no use for just to number the others.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 
 from closebook.llm.ragged import Ragged
 from closebook.llm.tasks import record_batch
-from closebook.llm.words import hash_ngrams, hash_words, split_words
+from closebook.llm.words import hash_ngrams, hash_words, mix, split_words
 
 CHUNKS = pa.schema(
     {
@@ -29,7 +28,7 @@ CHUNKS = pa.schema(
 NGRAMS = pa.schema([pa.field(name, pa.int64(), False) for name in ("ngram", "count", "place")])
 SLOT_BITS = 32
 BUNDLES = pa.schema({"chunk": pa.int32(), "slots": pa.binary(), "totals": pa.binary()})
-TOTALS = pa.schema({"chunk": pa.int32(), "slots": pa.int64(), "totals": pa.binary()})
+TOTALS = pa.schema({"chunk": pa.int32(), "has_total": pa.binary(), "totals": pa.binary()})
 SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -39,6 +38,7 @@ SCORES = pa.schema(
         "log10_score": pa.float64(),
     }
 )
+_CELLS_PER_TOTAL = 32
 
 
 def make_chunk(doc_ids: pa.Array, texts: pa.Array) -> list:
@@ -51,19 +51,15 @@ def make_chunk(doc_ids: pa.Array, texts: pa.Array) -> list:
 def explode_ngrams(chunk: dict, order: int, share: int, shares: int) -> pa.RecordBatch:
     """The chunk's NGRAMS in one of equal `shares` of all hashes. Unscored ones have place -1.
 
-    If the chunk comes with the totals of its `shorter` n-grams, one is left out unless both its
-    beginning and its ending were found in other chunks. No other chunk can have it then.
+    If the chunk comes with the totals of its `shorter` n-grams, nearly all are left out whose
+    beginning or ending was found in no other chunk. No other chunk can have these.
     """
-    words = _words(chunk)
-    ngrams, ends = _ngrams(words, order, share, shares)
-    slots = np.arange(len(ngrams))
-    if chunk["is_scored"] and "shorter" in chunk:
-        is_shared = _ends_shared_ngram(words, order - 1, chunk["shorter"] or [])
-        first_ends = ends.values[ends.offsets[:-1]]
-        slots = np.flatnonzero(is_shared[first_ends] & is_shared[first_ends - 1])
+    if order == 1:
+        ngrams, counts, slots = _count_words(chunk, share, shares)
+    else:
+        ngrams, counts, slots = _count_longer(chunk, order, share, shares)
     places = np.where(chunk["is_scored"], (chunk["chunk"] << SLOT_BITS) + slots, -1)
-    counts = ends.lengths[slots] * chunk["is_counted"]
-    return record_batch(NGRAMS, [ngrams[slots].view(np.int64), counts, places])
+    return record_batch(NGRAMS, [ngrams.view(np.int64), counts * chunk["is_counted"], places])
 
 
 def bundle_totals(joined: Iterator[pa.RecordBatch], rows: int = 2**19) -> Iterator[pa.RecordBatch]:
@@ -83,32 +79,37 @@ def bundle_totals(joined: Iterator[pa.RecordBatch], rows: int = 2**19) -> Iterat
 
 
 def gather_totals(bundles: pa.Table) -> pa.Table:
-    """One row of TOTALS from all BUNDLES of a chunk."""
-    slots = Ragged.of_binary(bundles["slots"], np.uint32).values
-    totals = np.zeros(slots.max() + 1, np.int64)
-    totals[slots] = Ragged.of_binary(bundles["totals"], np.int64).values
-    return pa.table([bundles["chunk"][:1], [len(totals)], [_packed(totals)]], schema=TOTALS)
+    """One row of TOTALS from all BUNDLES of a chunk: a bit for each slot, and their totals."""
+    slots = Ragged.of_binary(bundles["slots"], np.uint32).values.astype(np.int64)
+    has_total = np.zeros(slots.max() + 1, bool)
+    totals = np.empty(len(has_total), np.int64)
+    has_total[slots], totals[slots] = True, Ragged.of_binary(bundles["totals"], np.int64).values
+    bits, packed = np.packbits(has_total).tobytes(), _packed(totals.compress(has_total))
+    return pa.table([bundles["chunk"][:1], [bits], [packed]], schema=TOTALS)
 
 
 def score_chunk(
     chunk: dict, joined: pa.Table, corpus_words: int, top_order: int, backoff: float
 ) -> pa.Table:
-    """The SCORES of a chunk's documents, from its TOTALS of each `order` and `share`."""
+    """The SCORES of a chunk's documents, from its TOTALS of each `order`."""
     words = _words(chunk)
-    documents, places = words.rows(), words.places()
-    context = corpus_words - words.lengths[documents] * chunk["is_counted"]
-    ratio, matched = 1 / (context + 1), np.zeros(len(places), np.int64)
+    documents, places = words.rows().astype(np.int32), words.places()
+    context = np.repeat(corpus_words - words.lengths * chunk["is_counted"], words.lengths)
+    ratio, matched = 1 / (context + 1), np.zeros(len(places), np.int32)
+    is_seen = np.ones(len(places), bool)
     for order in range(1, top_order + 1):
-        ngrams, ends = _ngrams(words, order)
-        totals = _totals(ngrams, joined.filter(pc.field("order") == order).to_pylist())
-        own = 0
+        # An n-gram can only have been seen if both its beginning and its ending were.
+        possible = np.flatnonzero(is_seen & np.roll(is_seen, 1) & _ends_whole_ngram(words, order))
+        _, ends = positions_by_key(hash_ngrams(words, order), possible)
+        count = _totals_by_slot(joined.filter(pc.field("order") == order).to_pylist(), len(places))
+        totals, lengths, own = count.take(_firsts(ends)), ends.lengths, 0
         if chunk["is_counted"]:
             # An n-gram that no other chunk has is not in the count table.
-            totals, own = np.maximum(totals, ends.lengths), _in_own_document(ends, documents)
-        count = np.zeros(len(places), np.int64)
-        count[ends.values] = np.repeat(totals, ends.lengths) - own
-        seen = np.flatnonzero(count > 0)
-        ratio[seen], matched[seen] = count[seen] / context[seen], order
+            totals, own = np.maximum(totals, lengths), _in_own_document(ends, documents)
+        count[ends.values] = np.repeat(totals, lengths) - own
+        is_seen = count > 0
+        np.divide(count, context, out=ratio, where=is_seen)
+        matched += is_seen
         context = np.roll(count, 1)
     backoffs = np.minimum(places + 1, top_order) - matched
     scores = np.log10(ratio) + backoffs * np.log10(backoff)
@@ -123,14 +124,18 @@ def positions_by_key(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarra
     bits of its key. The few keys that differ in those bits alone are put in order afterwards.
     """
     low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
-    tagged = np.sort(keys[positions] & ~low_bits | positions.view(np.uint64))
-    positions = (tagged & low_bits).view(np.int64)
-    keys = keys[positions]
+    tagged = keys.take(positions)
+    tagged &= ~low_bits
+    tagged |= positions.view(np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    positions = tagged.view(np.int64)
+    keys = keys.take(positions)
     if (keys[1:] < keys[:-1]).any():
         in_order = np.argsort(keys, stable=True)
         positions, keys = positions[in_order], keys[in_order]
     offsets = np.flatnonzero(_edges(keys))
-    return keys[offsets[:-1]], Ragged(positions, offsets)
+    return keys.take(offsets[:-1]), Ragged(positions, offsets)
 
 
 def _edges(values: np.ndarray) -> np.ndarray:
@@ -140,14 +145,36 @@ def _edges(values: np.ndarray) -> np.ndarray:
     return is_edge
 
 
-def _ngrams(
-    words: Ragged, order: int, share: int = 0, shares: int = 1
-) -> tuple[np.ndarray, Ragged]:
-    """The sorted hashes of the distinct n-grams in a share, and the words at which each ends."""
-    hashes, chosen = hash_ngrams(words, order), words.places() >= order - 1
-    if shares > 1:
-        chosen &= _share_of(hashes, shares) == share
-    return positions_by_key(hashes, np.flatnonzero(chosen))
+def _count_words(chunk: dict, share: int, shares: int) -> tuple[np.ndarray, ...]:
+    """The hashes, counts and slots of a share of the words. Their codes spare these a sort."""
+    codes, hashes = _coded_words(chunk)
+    slots = np.full(len(hashes), len(codes))
+    np.minimum.at(slots, codes, np.arange(len(codes)))
+    chosen = _is_in_share(hashes, share, shares)
+    return hashes[chosen], np.bincount(codes)[chosen], slots[chosen]
+
+
+def _count_longer(chunk: dict, order: int, share: int, shares: int) -> tuple[np.ndarray, ...]:
+    """The hashes, counts and slots of a share of the n-grams. Those left out are never sorted."""
+    words = _words(chunk)
+    hashes = hash_ngrams(words, order)
+    chosen = _ends_whole_ngram(words, order) & _is_in_share(hashes, share, shares)
+    if chunk["is_scored"] and "shorter" in chunk:
+        may_be_shared = _may_have_total(hash_ngrams(words, order - 1), chunk["shorter"] or [])
+        chosen &= may_be_shared & np.roll(may_be_shared, 1)
+    ngrams, ends = positions_by_key(hashes, np.flatnonzero(chosen))
+    return ngrams, ends.lengths, _firsts(ends)
+
+
+def _firsts(ends: Ragged) -> np.ndarray:
+    return ends.values.take(ends.offsets[:-1])
+
+
+def _ends_whole_ngram(words: Ragged, order: int) -> np.ndarray:
+    is_end = np.ones(len(words.values), bool)
+    for place in range(order - 1):
+        is_end[words.offsets[:-1][words.lengths > place] + place] = False
+    return is_end
 
 
 def _bundles(joined: pa.RecordBatch) -> pa.RecordBatch:
@@ -158,38 +185,54 @@ def _bundles(joined: pa.RecordBatch) -> pa.RecordBatch:
     return record_batch(BUNDLES, [chunks >> SLOT_BITS, *bundles])
 
 
-def _ends_shared_ngram(words: Ragged, order: int, joined: list[dict]) -> np.ndarray:
-    ngrams, ends = _ngrams(words, order)
-    is_shared = np.zeros(len(words.values), bool)
-    is_shared[ends.values] = np.repeat(_totals(ngrams, joined) > 0, ends.lengths)
-    return is_shared
+def _may_have_total(hashes: np.ndarray, joined: list[dict]) -> np.ndarray:
+    """True for all `hashes` that equal one at a slot with a total, and for 2 or 3% of the others.
+
+    Each hash picks a cell of a table, which takes no sort. Equal hashes get equal answers, so an
+    n-gram is counted at all of its places or at none, and a false alarm costs only a needless row.
+    """
+    slots = [_slots(row) for row in joined]
+    bits = (_CELLS_PER_TOTAL * sum(map(len, slots)) + 1).bit_length()
+    cells, is_marked = (mix(hashes) >> (64 - bits)).view(np.int64), np.zeros(2**bits, bool)
+    for some in slots:
+        is_marked[cells.take(some)] = True
+    return is_marked.take(cells)
 
 
-def _totals(hashes: np.ndarray, joined: list[dict]) -> np.ndarray:
-    """The total of each of the sorted `hashes`, or 0 if it found none."""
-    totals = np.zeros(len(hashes), np.int64)
+def _totals_by_slot(joined: list[dict], n_words: int) -> np.ndarray:
+    """The total at each slot that found one, and 0 at all other words."""
+    totals = np.zeros(n_words, np.int64)
     for row in joined:
-        first = bisect_left(hashes, row["share"], key=partial(_share_of, shares=row["shares"]))
-        totals[first : first + row["slots"]] = _unpacked(row["totals"], row["slots"], np.int64)
+        slots = _slots(row)
+        totals[slots] = _unpacked(row["totals"], len(slots), np.int64)
     return totals
 
 
-def _share_of(hashes: np.ndarray, shares: int) -> np.ndarray:
-    return (hashes >> 32) * shares >> 32
+def _slots(totals: dict) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(totals["has_total"], np.uint8)).view(bool))
+
+
+def _is_in_share(hashes: np.ndarray, share: int, shares: int) -> np.ndarray:
+    first, last = 2**64 * share // shares, 2**64 * (share + 1) // shares - 1
+    return (hashes >= np.uint64(first)) & (hashes <= np.uint64(last))
 
 
 def _in_own_document(ends: Ragged, documents: np.ndarray) -> np.ndarray:
     """For each of the `ends` of n-grams, how often its document has that n-gram."""
-    is_edge = _edges(documents[ends.values])
+    is_edge = _edges(documents.take(ends.values))
     is_edge[ends.offsets] = True
     counts = np.diff(np.flatnonzero(is_edge))
     return np.repeat(counts, counts)
 
 
-def _words(chunk: dict) -> Ragged:
+def _coded_words(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
     codes = _unpacked(chunk["codes"], chunk["n_words"], np.int32)
-    hashes = np.frombuffer(chunk["word_hashes"], np.uint64)
-    return Ragged.of_lengths(hashes[codes], chunk["lengths"])
+    return codes, np.frombuffer(chunk["word_hashes"], np.uint64)
+
+
+def _words(chunk: dict) -> Ragged:
+    codes, hashes = _coded_words(chunk)
+    return Ragged.of_lengths(hashes.take(codes), chunk["lengths"])
 
 
 def _packed(numbers: np.ndarray) -> bytes:

@@ -121,3 +121,59 @@ def test_totals_reach_their_chunks_however_they_are_bundled(rows):
         totals = np.frombuffer(b"".join(own["totals"].to_pylist()), np.int64).tolist()
         assert slots == list(range(40))
         assert totals == [(chunk << ngram_chunks.SLOT_BITS) + slot for slot in slots]
+
+
+def chunk_of(texts):
+    columns = ngram_chunks.make_chunk(pa.array(range(len(texts))), pa.array(texts))
+    row = {name: value for name, (value,) in zip(ngram_chunks.CHUNKS.names, columns)}
+    return row | {"chunk": 0, "is_scored": True, "is_counted": True}
+
+
+def exploded(chunk, order):
+    return [ngram_chunks.explode_ngrams(chunk, order, share, 3) for share in range(3)]
+
+
+@pytest.mark.parametrize(
+    ("order", "known", "expected"), [(1, {}, 0), (2, {}, 499), (3, {"shorter": None}, 0)]
+)
+def test_exploding_sorts_no_words_and_nothing_that_is_left_out(monkeypatch, order, known, expected):
+    sort, sizes = ngram_chunks.positions_by_key, []
+
+    def recording(keys, positions):
+        sizes.append(len(positions))
+        return sort(keys, positions)
+
+    monkeypatch.setattr(ngram_chunks, "positions_by_key", recording)
+
+    exploded(chunk_of([" ".join(f"w{number % 70}" for number in range(500))]) | known, order)
+
+    assert sum(sizes) == expected
+
+
+def test_a_triple_whose_pairs_are_shared_is_exploded_with_its_whole_count():
+    words = [f"w{number}" for number in np.random.default_rng(1).integers(30, size=20_000)]
+    chunk, shorter, shared = chunk_of([" ".join(words)]), [], set()
+    for pairs in exploded(chunk, 2):
+        places = pairs["place"].to_pylist()[::2]
+        shared.update(tuple(words[end - 1 : end + 1]) for end in places)
+        bundles = ngram_chunks.bundle_totals([pa.record_batch({"place": places, "total": places})])
+        shorter += ngram_chunks.gather_totals(pa.Table.from_batches(bundles)).to_pylist()
+
+    rows = pa.Table.from_batches(exploded(chunk | {"shorter": shorter}, 3)).to_pylist()
+
+    found = {tuple(words[row["place"] - 2 : row["place"] + 1]): row["count"] for row in rows}
+    triples = Counter(zip(words, words[1:], words[2:]))
+    needed = {triple for triple in triples if {triple[:2], triple[1:]} <= shared}
+    assert found.items() <= triples.items()
+    assert needed <= found.keys() and len(rows) == len(found) < 1.1 * len(needed)
+
+
+def test_documents_are_scored_on_another_corpus_across_chunks_and_passes(spark):
+    texts = [f"{prose(number % 7, 9)} {prose(number % 50, number % 40)}" for number in range(150)]
+    total = sum((ngrams(text, 3) for text in texts[:40]), Counter())
+    corpus, docs = documents(spark, enumerate(texts[:40])), documents(spark, enumerate(texts))
+
+    scored = score_documents(docs, corpus, chunk_bytes=2000)
+
+    expected = [brute_force(text, total, 3) for text in texts]
+    assert dict(tuples(scored, "doc_id", "log10_score")) == pytest.approx(dict(enumerate(expected)))
